@@ -1,0 +1,50 @@
+"""Alternating least squares as joins and aggregations.
+
+Spark ML's estimator cannot start from given vectors, shows no intermediate models, and keeps all
+ratings of an id in one task. These sweeps serve the jobs that need otherwise.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factorloom.functions.sampling import uniform
+from factorloom.model import FactorModel, Vectors
+from factorloom.operators.lookup import Join
+from factorloom.operators.matrix import RatingMatrix
+from factorloom.operators.ridge import normal_sums, solve, total_gram
+from factorloom.params import AlsParams
+from factorloom.sources.scratch import materialize
+
+
+def random_start(matrix: RatingMatrix, params: AlsParams) -> Vectors:
+    """A repeatable random vector of length one for every user."""
+    elements = [1 - uniform("user_id", params.seed, dim) for dim in range(params.rank)]
+    drawn = matrix.users.select(F.col("user_id").alias("id"), F.array(*elements).alias("features"))
+    return Vectors(drawn, params.rank, matrix.n_users).directions()
+
+
+def sweep(matrix: RatingMatrix, users: Vectors, params: AlsParams) -> Iterator[FactorModel]:
+    """Yield the model after each iteration: all items are solved for, and then all users."""
+    with matrix.repeated_joins(users.width) as (by_user, by_item):
+        for _ in range(params.iterations):
+            items = _solve_side("item_id", users, "user_id", by_user, params)
+            users = _solve_side("user_id", items, "item_id", by_item, params)
+            yield FactorModel(users, items)
+
+
+def _solve_side(
+    key: str, partners: Vectors, partner_key: str, join_ratings: Join, params: AlsParams
+) -> Vectors:
+    rank = params.rank
+    rated = join_ratings(partners.frame.selectExpr(f"id AS {partner_key}", "features"))
+    solved = solve(
+        normal_sums(rated, key, rank, params.confidence),
+        rank,
+        params.reg_lambda,
+        nonnegative=params.nonnegative,
+        shared_gram=None if params.confidence is None else total_gram(partners.frame, rank),
+    )
+    written = materialize(solved.withColumnRenamed(key, "id"))
+    return Vectors(written.frame, rank, written.rows)
