@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 USER, PRODUCT = "user", "product"
 SIDE_KEYS = {USER: "user_id", PRODUCT: "item_id"}
+OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
 PAIR = ["user_id", "item_id"]
 RATING_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at"]
 

@@ -1,90 +1,108 @@
-"""Fit factor models by alternating least squares."""
+"""Fit factor models by alternating least squares.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+Two solvers minimise the same loss. Spark ML's estimator takes a single long fit if the ratings suit
+it. The blocked alternation does what the estimator cannot: it spreads a popular id over many tasks,
+runs many fits in the same passes, starts from given vectors and shows the iterations in between.
+"""
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from factorloom.limits import task_rows
+from factorloom.functions.least_squares import solve_nonnegative, solve_systems
+from factorloom.functions.ratings import PRODUCT, USER
+from factorloom.functions.sampling import uniform_rows
 from factorloom.model import FactorModel, Vectors
-from factorloom.operators.lookup import HotKeys, lookup
+from factorloom.operators.alternation import Alternation, Rule
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.operators.sweeps import random_start, sweep
+from factorloom.operators.spark_ml import fit_with_spark_ml
 from factorloom.params import AlsParams
-from factorloom.sources.scratch import cached
+from factorloom.sources.scratch import materialize
 
-# What Spark ML's estimator can take: it keeps a buffer for every pair of blocks, numbers ids in
-# 32 bits and holds ratings and vectors in single precision.
-_MOST_BLOCKS = 1000
-_LAST_SLOT = 2**31 - 1
-_LARGEST_RATING = 1e6
+# The estimator starts from vectors of mixed signs and needs about this many iterations to catch up
+# with the all-positive start used here.
+_LONG_FIT = 8
 
 
-def fit_als(matrix: RatingMatrix, params: AlsParams) -> FactorModel:
-    """Fit one model. Every rated id gets a vector, and a repeated pair counts each time.
+@dataclass(frozen=True)
+class LeastSquares(Rule):
+    """The vector that minimises an id's squared errors plus its penalty.
 
-    Spark ML's estimator is used whenever the ratings suit it. It gathers an id's ratings in one
-    task, so an id too popular for that sends the fit to the sweeps, which minimise the same loss
-    from sums that are added up where the ratings lie.
+    Users start at ``initial``, or else at random vectors that follow from their id and the seed.
+    The sums are an id's count, the matrix of its normal equations and their right-hand side.
     """
-    if matrix.n_ratings == 0:
-        return FactorModel.empty(matrix.spark, params.rank)
-    if suits_spark_ml(matrix):
-        return _fit_in_blocks(matrix, _by_slot(matrix), params)
-    *_, model = sweep(matrix, random_start(matrix, params), params)
+
+    params: AlsParams
+    parts: Collection[int] | None = None
+    initial: Sequence[float] | None = None
+
+    @property
+    def rank(self) -> int:
+        return self.params.rank
+
+    @property
+    def has_background(self) -> bool:
+        """With implicit feedback, unrated pairs count too."""
+        return self.params.confidence is not None
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        if self.initial is not None:
+            return np.tile(self.initial, (len(ids), 1))
+        drawn = 1 - uniform_rows(ids, self.rank, self.params.seed)
+        return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+
+    def sums(self, partners: np.ndarray, n_ratings: np.ndarray, total: np.ndarray) -> np.ndarray:
+        weight, target = n_ratings, total
+        if self.has_background:
+            weight = self.params.confidence * total
+            target = n_ratings + weight
+        gram = (partners * weight[..., None]).swapaxes(1, 2) @ partners
+        moment = (target[:, None, :] @ partners)[:, 0]
+        return np.column_stack([n_ratings.sum(axis=1), gram.reshape(len(gram), -1), moment])
+
+    def background(self, vectors: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0.0], (vectors.T @ vectors).ravel(), np.zeros(self.rank)])
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        counts, gram, moment = np.split(sums, [1, -self.rank], axis=1)
+        systems = gram + self.params.reg_lambda * counts * np.eye(self.rank).ravel()
+        solve = solve_nonnegative if self.params.nonnegative else solve_systems
+        return solve(systems.reshape(-1, self.rank, self.rank), moment)
+
+
+def fit_als(matrix: RatingMatrix, params: AlsParams) -> FactorModel:
+    """Fit one model. Every rated id gets a vector, and a repeated pair counts each time."""
+    if params.iterations >= _LONG_FIT and (model := fit_with_spark_ml(matrix, params)):
+        return model
+    (model,) = models_of(run_fits(matrix, [LeastSquares(params)]))
     return model
 
 
-@contextmanager
-def repeated_fits(matrix: RatingMatrix) -> Iterator[Callable[[AlsParams], FactorModel]]:
-    """Yield :func:`fit_als` for one matrix, with the input prepared once for all its calls."""
-    if suits_spark_ml(matrix):
-        with cached(_by_slot(matrix)) as slotted:
-            yield partial(_fit_in_blocks, matrix, slotted)
-    else:
-        yield partial(fit_als, matrix)
-
-
-def suits_spark_ml(matrix: RatingMatrix) -> bool:
-    return (
-        matrix.n_ratings > 0
-        and matrix.most_ratings_per_id <= task_rows(matrix.spark)
-        and matrix.blocks <= _MOST_BLOCKS
-        and matrix.last_slot <= _LAST_SLOT
-        and matrix.largest_rating <= _LARGEST_RATING
-    )
-
-
-def _by_slot(matrix: RatingMatrix) -> DataFrame:
-    hot_keys = HotKeys(matrix.ratings)
-    users = matrix.users.selectExpr("user_id", "int(slot) AS user")
-    items = matrix.items.selectExpr("item_id", "int(slot) AS item")
-    slotted = lookup(matrix.ratings, items, "item_id", rows=matrix.n_items, hot_keys=hot_keys)
-    slotted = lookup(slotted, users, "user_id", rows=matrix.n_users, hot_keys=hot_keys)
-    return slotted.selectExpr("user", "item", "float(rating) AS rating")
-
-
-def _fit_in_blocks(matrix: RatingMatrix, slotted: DataFrame, params: AlsParams) -> FactorModel:
-    fitted = ALS(
-        rank=params.rank,
-        regParam=params.reg_lambda,
-        maxIter=params.iterations,
-        seed=params.seed,
-        nonnegative=params.nonnegative,
-        implicitPrefs=params.confidence is not None,
-        alpha=params.confidence or 0.0,
-        numUserBlocks=matrix.blocks,
-        numItemBlocks=matrix.blocks,
-    ).fit(slotted)
-
-    def with_ids(factors: DataFrame, ids: DataFrame, key: str, rows: int) -> Vectors:
-        named = factors.withColumnRenamed("id", "slot").join(ids, "slot")
-        columns = f"{key} AS id", "n_ratings", "CAST(features AS array<double>) AS features"
-        return Vectors(named.selectExpr(*columns), params.rank, rows)
-
-    return FactorModel(
-        with_ids(fitted.userFactors, matrix.users, "user_id", matrix.n_users),
-        with_ids(fitted.itemFactors, matrix.items, "item_id", matrix.n_items),
-    )
+def run_fits(
+    matrix: RatingMatrix, rules: Sequence[LeastSquares], users: DataFrame | None = None
+) -> Alternation:
+    """Fit several models side by side. They must agree in their number of iterations."""
+    (iterations,) = {rule.params.iterations for rule in rules}
+    return Alternation.begin(matrix, rules, users).advance(iterations)
+
+
+def models_of(fits: Alternation) -> list[FactorModel]:
+    """Compute and write the vectors of all fits, and return one model for each."""
+    chosen = {
+        f"{side}_{fit}": F.expr(f"side = '{side}' AND fit = {fit}")
+        for side in (USER, PRODUCT)
+        for fit in range(len(fits.rules))
+    }
+    written = materialize(fits.vectors(), **{name: F.count_if(c) for name, c in chosen.items()})
+
+    def vectors(name: str, rank: int) -> Vectors:
+        rows = written.frame.where(chosen[name]).drop("fit", "side")
+        return Vectors(rows, rank, written.metrics[name])
+
+    return [
+        FactorModel(vectors(f"{USER}_{fit}", rule.rank), vectors(f"{PRODUCT}_{fit}", rule.rank))
+        for fit, rule in enumerate(fits.rules)
+    ]

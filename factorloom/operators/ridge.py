@@ -5,45 +5,34 @@ added up in each task before the shuffle and can be merged later, so an item wit
 ratings costs its reducer no more than any other, and a stream can keep them up to date.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import from_matrix, to_matrix
+from factorloom.functions.least_squares import solve_systems
 
 SUMS = "n_ratings bigint, gram array<double>, moment array<double>"
 
-_DESCENT_STEPS = 5000
-_DESCENT_TOLERANCE = 1e-7
-
 
 def _array_of_sums(terms: list[str], name: str) -> Column:
     return F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS {name}")
 
 
-def _products(rank: int) -> list[str]:
-    """The upper triangle of ``features`` times its transpose, row by row."""
-    return [f"get(features, {row}) * get(features, {col})" for row, col in zip(*np.triu_indices(rank))]
-
-
-def normal_sums(
-    rated: DataFrame, key: str, rank: int, confidence: float | None = None
-) -> DataFrame:
+def normal_sums(rated: DataFrame, key: str, rank: int) -> DataFrame:
     """Sum rows of ``key``, ``rating`` and the partner's ``features`` into the ``SUMS`` columns.
 
-    With a ``confidence``, ``rating`` is a count of implicit events: the target is 1, and the row
-    weighs ``confidence * rating`` more than an unrated pair does.
+    ``gram`` is the upper triangle of the equations' matrix, row by row.
     """
-    products, target = _products(rank), "rating"
-    if confidence is not None:
-        extra_weight = f"{float(confidence)!r}D * rating"
-        products = [f"{extra_weight} * {product}" for product in products]
-        target = f"(1 + {extra_weight})"
+    elements = [f"get(features, {dim})" for dim in range(rank)]
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(elements, 2)]
     return rated.groupBy(key).agg(
         F.expr("count(*) AS n_ratings"),
         _array_of_sums(products, "gram"),
-        _array_of_sums([f"{target} * get(features, {dim})" for dim in range(rank)], "moment"),
+        _array_of_sums([f"rating * {element}" for element in elements], "moment"),
     )
 
 
@@ -56,44 +45,16 @@ def merge_sums(sums: DataFrame, key: str, rank: int) -> DataFrame:
     )
 
 
-def total_gram(vectors: DataFrame, rank: int) -> list[float]:
-    """The ``gram`` of all vectors of a side, which stands for the unrated pairs in implicit fits."""
-    return vectors.agg(_array_of_sums(_products(rank), "gram")).first().gram
-
-
-def solve(
-    sums: DataFrame,
-    rank: int,
-    reg_lambda: float,
-    *,
-    nonnegative: bool = False,
-    shared_gram: list[float] | None = None,
-) -> DataFrame:
+def solve(sums: DataFrame, rank: int, reg_lambda: float) -> DataFrame:
     """Replace the sums with the ``features`` that minimise error + lambda * n_ratings * length²."""
     rows, cols = np.triu_indices(rank)
-    shared = np.asarray(shared_gram or 0.0)
 
     @F.arrow_udf("array<double>")
     def best_vector(n_ratings: pa.Array, gram: pa.Array, moment: pa.Array) -> pa.Array:
         systems = np.empty((len(gram), rank, rank))
-        systems[:, rows, cols] = systems[:, cols, rows] = to_matrix(gram, len(rows)) + shared
+        systems[:, rows, cols] = systems[:, cols, rows] = to_matrix(gram, len(rows))
         systems += reg_lambda * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        targets = to_matrix(moment, rank)
-        vectors = np.linalg.solve(systems, targets[..., None])[..., 0]
-        return from_matrix(_descend(systems, targets, vectors) if nonnegative else vectors)
+        return from_matrix(solve_systems(systems, to_matrix(moment, rank)))
 
     solved = sums.withColumn("features", best_vector("n_ratings", "gram", "moment"))
     return solved.drop("gram", "moment")
-
-
-def _descend(systems: np.ndarray, targets: np.ndarray, unconstrained: np.ndarray) -> np.ndarray:
-    """The best vectors without negative elements, by projected coordinate descent."""
-    vectors = np.maximum(unconstrained, 0.0)
-    for _ in range(_DESCENT_STEPS):
-        before = vectors.copy()
-        for dim in range(vectors.shape[1]):
-            slope = np.einsum("ij,ij->i", systems[:, dim], vectors) - targets[:, dim]
-            vectors[:, dim] = np.maximum(vectors[:, dim] - slope / systems[:, dim, dim], 0.0)
-        if np.all(np.abs(vectors - before) <= _DESCENT_TOLERANCE * vectors.max(1, keepdims=True)):
-            break
-    return vectors

@@ -1,0 +1,77 @@
+"""Run Spark ML's ALS estimator on ratings with 64-bit ids."""
+
+from math import ceil
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factorloom.functions.ratings import PRODUCT, SIDE_KEYS, USER, by_side, one_side
+from factorloom.limits import task_rows
+from factorloom.model import FactorModel, Vectors
+from factorloom.operators.lookup import HotKeys, lookup
+from factorloom.operators.matrix import RatingMatrix
+from factorloom.operators.ordering import number_rows
+from factorloom.params import AlsParams
+from factorloom.sources.scratch import materialize
+
+_FEWEST_BLOCKS = 8
+# What the estimator can take: it keeps a buffer for every pair of blocks, numbers ids in 32 bits
+# and holds ratings and vectors in single precision.
+_MOST_BLOCKS = 1000
+_LAST_SLOT = 2**31 - 1
+_LARGEST_RATING = 1e6
+
+
+def fit_with_spark_ml(matrix: RatingMatrix, params: AlsParams) -> FactorModel | None:
+    """The estimator's model, or None if the ratings do not suit it.
+
+    It gathers all ratings of an id in one task, so no id may outweigh an average block. Each id is
+    replaced by a compact ``slot``. Slots and blocks follow from the data and not from the cluster,
+    so a seed gives the same model everywhere.
+    """
+    blocks = max(_FEWEST_BLOCKS, ceil(matrix.n_ratings / task_rows(matrix.spark)))
+    if matrix.n_ratings == 0 or blocks > _MOST_BLOCKS:
+        return None
+    counted = (
+        by_side(matrix.ratings, "rating")
+        .groupBy("side", "id")
+        .agg(F.expr("count(*) AS n_ratings"), F.expr("max(abs(rating)) AS largest"))
+    )
+    ids = materialize(
+        number_rows(counted, ["side", "id"], blocks, "slot"),
+        suitable=F.expr(
+            f"every(n_ratings <= {matrix.n_ratings // blocks} AND slot <= {_LAST_SLOT}"
+            f" AND largest <= {_LARGEST_RATING})"
+        ),
+        **{side: F.expr(f"count_if(side = '{side}')") for side in SIDE_KEYS},
+    )
+    if not ids.metrics["suitable"]:
+        ids.release()
+        return None
+
+    slotted, hot_keys = matrix.ratings, HotKeys(matrix.ratings)
+    for side, key in SIDE_KEYS.items():
+        slots = one_side(ids.frame, side).selectExpr(key, f"int(slot) AS {side}_slot")
+        slotted = lookup(slotted, slots, key, rows=ids.metrics[side], hot_keys=hot_keys)
+    fitted = ALS(
+        userCol=f"{USER}_slot",
+        itemCol=f"{PRODUCT}_slot",
+        rank=params.rank,
+        regParam=params.reg_lambda,
+        maxIter=params.iterations,
+        seed=params.seed,
+        nonnegative=params.nonnegative,
+        implicitPrefs=params.confidence is not None,
+        alpha=params.confidence or 0.0,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    ).fit(slotted)
+
+    def with_ids(factors: DataFrame, side: str) -> Vectors:
+        own = ids.frame.where(f"side = '{side}'")
+        named = factors.withColumnRenamed("id", "slot").join(own, "slot")
+        vectors = named.selectExpr("id", "n_ratings", "CAST(features AS array<double>) AS features")
+        return Vectors(vectors, params.rank, ids.metrics[side])
+
+    return FactorModel(with_ids(fitted.userFactors, USER), with_ids(fitted.itemFactors, PRODUCT))

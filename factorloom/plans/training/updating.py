@@ -11,11 +11,10 @@ from factorloom.functions.metrics import rmse
 from factorloom.functions.ratings import PRODUCT
 from factorloom.functions.vectors import by_dimension
 from factorloom.model import FactorModel, Vectors
-from factorloom.operators.als import fit_als
+from factorloom.operators.als import LeastSquares, fit_als, models_of, run_fits
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.ridge import normal_sums, solve
-from factorloom.operators.sweeps import sweep
 from factorloom.params import QUICK_FIT, THOROUGH_FIT, AlsParams
 from factorloom.registry import job
 from factorloom.sources.model_store import ModelStore, TableStore, Training, copy_of_store
@@ -61,24 +60,24 @@ def challenge(
     return Contest(n_compared, old, new, True, version)
 
 
-def warm_start(ratings: DataFrame, users: Vectors, params: AlsParams = QUICK_FIT) -> FactorModel | None:
+def warm_start(
+    ratings: DataFrame, users: Vectors, params: AlsParams = QUICK_FIT
+) -> FactorModel | None:
     """Continue a fit from published user vectors; a new user starts at their mean.
 
     The result lives in the same space as the model it started from. It is None if there are no
     vectors to start from or no ratings to fit.
     """
-    means = [F.avg(F.col("features")[dim]) for dim in range(users.rank)]
-    matrix, mean = run_concurrently(
-        ratings.sparkSession, lambda: RatingMatrix(ratings), users.frame.agg(*means).first
+    mean = F.array(*(F.avg(F.get("features", dim)) for dim in range(users.rank)))
+    matrix, known = run_concurrently(
+        ratings.sparkSession,
+        lambda: RatingMatrix(ratings),
+        lambda: materialize(users.frame, mean=mean),
     )
-    if None in mean or matrix.n_ratings == 0:
+    if known.rows == 0 or matrix.n_ratings == 0:
         return None
-    known = users.attach(matrix.users, "user_id", how="left")
-    start = known.select(
-        F.col("user_id").alias("id"), F.coalesce("features", F.lit(list(mean))).alias("features")
-    )
-    start = Vectors(start, users.rank, matrix.n_users)
-    *_, model = sweep(matrix, start, replace(params, rank=users.rank))
+    rule = LeastSquares(replace(params, rank=users.rank), initial=list(known.metrics["mean"]))
+    (model,) = models_of(run_fits(matrix, [rule], known.frame))
     return model
 
 

@@ -1,13 +1,15 @@
 """Other models of the same ratings."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import PAIR, stack_sides
+from factorloom.functions.ratings import PAIR
 from factorloom.operators.als import fit_als
-from factorloom.operators.lookup import Join
+from factorloom.operators.alternation import Alternation, Rule
+from factorloom.operators.averages import DAMPING
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.params import THOROUGH_FIT
 from factorloom.registry import job
@@ -15,30 +17,35 @@ from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import usable_ratings
 
 
-def fit_biases(ratings: DataFrame, damping: float = 25, passes: int = 10) -> DataFrame:
-    """An offset from the ``global_mean`` for every user and item, fitted in alternation.
+@dataclass(frozen=True)
+class DampedOffset(Rule):
+    """The mean of what ``global_mean`` and the partners' offsets leave unexplained.
 
-    Each offset is the mean of what the other side's offsets leave unexplained, damped as though the
-    id had ``damping`` more ratings with nothing left to explain.
+    It is damped as though the id had ``damping`` more ratings with nothing left to explain.
     """
-    matrix = RatingMatrix(ratings)
-    mean = F.lit(matrix.mean_rating).cast("double")
-
-    def refit(key: str, join_ratings: Join, other: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("rating") - mean - F.col("bias"))
-        return (
-            join_ratings(other.drop("n_ratings"))
-            .groupBy(key)
-            .agg(F.expr("count(*) AS n_ratings"), (unexplained / (F.count("*") + damping)).alias("bias"))
-        )
-
-    users, items = (ids.drop("slot").withColumn("bias", F.lit(0.0)) for ids in (matrix.users, matrix.items))
-    with matrix.repeated_joins(width=2) as (by_user, by_item):
-        for _ in range(passes):
-            items = materialize(refit("item_id", by_user, users)).frame
-            users = materialize(refit("user_id", by_item, items)).frame
-    sided = stack_sides(*(side.toDF("id", "n_ratings", "bias") for side in (users, items)))
-    return sided.select("side", "id", "n_ratings", mean.alias("global_mean"), "bias")
+
+    global_mean: float
+    damping: float
+    rank = 1
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        return np.zeros((len(ids), 1))
+
+    def sums(self, partners: np.ndarray, n_ratings: np.ndarray, total: np.ndarray) -> np.ndarray:
+        unexplained = total - n_ratings * (self.global_mean + partners[..., 0])
+        return np.column_stack([n_ratings.sum(axis=1), unexplained.sum(axis=1)])
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        return sums[:, 1:] / (sums[:, :1] + self.damping)
+
+
+def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -> DataFrame:
+    """An offset from the ``global_mean`` for every user and item, fitted in alternation."""
+    n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
+    matrix = RatingMatrix(ratings, n_ratings=n_ratings)
+    fitted = Alternation.begin(matrix, [DampedOffset(mean, damping)]).advance(passes).vectors()
+    global_mean = F.lit(mean).cast("double").alias("global_mean")
+    return fitted.select("side", "id", "n_ratings", global_mean, F.expr("features[0] AS bias"))
 
 
 @job
@@ -57,6 +64,8 @@ def als_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model which items users choose to rate, trusting a pair more the more often it was rated."""
-    events = usable_ratings(spark, data_dir).groupBy(*PAIR).agg(F.expr("double(count(*)) AS rating"))
-    model = fit_als(RatingMatrix(materialize(events).frame), replace(THOROUGH_FIT, confidence=10.0))
+    pairs = usable_ratings(spark, data_dir).groupBy(*PAIR)
+    events = materialize(pairs.agg(F.expr("double(count(*)) AS rating")))
+    matrix = RatingMatrix(events.frame, n_ratings=events.rows)
+    model = fit_als(matrix, replace(THOROUGH_FIT, confidence=10.0))
     return model.by_side().withColumnRenamed("n_ratings", "n_partners")

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
     Going through Arrow makes the rows part of the plan, so reading them starts no Python worker.
     """
-    struct = StructType.fromDDL(schema)
+    struct = struct_type(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(schema)), struct)
+
+
+@cache
+def struct_type(schema: str) -> StructType:
+    """A declared schema, parsed once."""
+    return StructType.fromDDL(schema)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """A declared schema as Arrow has it."""
+    return to_arrow_schema(struct_type(schema))
