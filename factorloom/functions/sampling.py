@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,28 +10,11 @@ from factorloom.errors import InvalidSetting
 
 DEFAULT_SEED = 42
 
-# The increment, and the shifts and multipliers, of the SplitMix64 generator.
-_INCREMENT = 0x9E3779B97F4A7C15
-_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
-
-def uniform(key: str, *seeds: int) -> Column:
-    """A number in [0, 1) that is fixed by the key and the seeds."""
+def uniform(key: str, *seeds: int, scale: float = 1.0) -> Column:
+    """A number from 0 up to ``scale`` that is fixed by the key and the seeds."""
     hashed = f"xxhash64({', '.join(f'{seed}L' for seed in seeds)}, {key})"
-    return F.expr(f"shiftrightunsigned({hashed}, 11) / {2**53}D")
-
-
-def uniform_rows(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """For use inside tasks: ``width`` numbers in [0, 1) per id, fixed by the id and the seed."""
-
-    def mixed(bits: np.ndarray) -> np.ndarray:
-        for shift, multiplier in _MIXING:
-            bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(multiplier)
-        return bits
-
-    steps = np.arange(1, width + 1, dtype=np.uint64) * np.uint64(_INCREMENT)
-    origins = mixed(ids.view(np.uint64)) ^ np.uint64(seed % 2**64)
-    return (mixed(origins[:, None] + steps) >> np.uint64(11)) / 2.0**53
+    return F.expr(f"shiftrightunsigned({hashed}, 11) * {scale / 2**53!r}D")
 
 
 def draw_label(key: str, weights: Mapping[str, float], seed: int) -> Column:

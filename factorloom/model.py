@@ -31,10 +31,14 @@ class Vectors:
     def max_rows(self) -> int:
         return self._bound() if callable(self._bound) else self._bound
 
+    @staticmethod
+    def row_width(rank: int) -> int:
+        """Eight-byte values per row: up to two keys, the array's header and its elements."""
+        return rank + 5
+
     @property
     def width(self) -> int:
-        """Eight-byte values per row: the id, the array's header and its elements."""
-        return self.rank + 4
+        return self.row_width(self.rank)
 
     def directions(self) -> Vectors:
         """The same vectors at length one, without the all-zero ones."""
@@ -91,3 +95,31 @@ class FactorModel:
         pairs = self.items.attach(pairs, "item_id", "_item", how, hot_keys)
         pairs = self.users.attach(pairs, "user_id", "_user", how, hot_keys)
         return pairs.withColumn(name, dot("_user", "_item", self.rank))
+
+
+@dataclass(frozen=True)
+class ModelSet:
+    """Several models in one pair of tables, told apart by a ``model_id`` column."""
+
+    users: Vectors
+    items: Vectors
+
+    def model(self, model_id: int) -> FactorModel:
+        def own(vectors: Vectors) -> Vectors:
+            rows = vectors.frame.where(f"model_id = {model_id}").drop("model_id")
+            return Vectors(rows, vectors.rank, vectors.max_rows)
+
+        return FactorModel(own(self.users), own(self.items))
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Each row once per model that knows its user and item, with ``model_id`` and ``score``.
+
+        A row that names a ``model_id`` itself is scored by that model alone.
+        """
+        joined = pairs
+        for side, vectors in (("user", self.users), ("item", self.items)):
+            table = vectors.frame.selectExpr("model_id", f"id AS {side}_id", f"features AS _{side}")
+            keys = [name for name in ("model_id", f"{side}_id") if name in joined.columns]
+            joined = lookup(joined, table, keys, rows=vectors.max_rows, width=vectors.width)
+        score = dot("_user", "_item", self.users.rank).alias("score")
+        return joined.select(*(c for c in pairs.columns if c != "model_id"), "model_id", score)

@@ -1,108 +1,37 @@
 """Fit factor models by alternating least squares.
 
-Two solvers minimise the same loss. Spark ML's estimator takes a single long fit if the ratings suit
-it. The blocked alternation does what the estimator cannot: it spreads a popular id over many tasks,
-runs many fits in the same passes, starts from given vectors and shows the iterations in between.
+Two solvers minimise the same loss. Spark ML's estimator is slow to set up and quick per iteration,
+so it takes the long and the wide fits. The short ones, and ratings that the estimator cannot take,
+such as an id too popular for one task, are fitted by joins and sums.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorloom.functions.least_squares import solve_nonnegative, solve_systems
-from factorloom.functions.ratings import PRODUCT, USER
-from factorloom.functions.sampling import uniform_rows
-from factorloom.model import FactorModel, Vectors
-from factorloom.operators.alternation import Alternation, Rule
+from factorloom.model import FactorModel, ModelSet
+from factorloom.operators.alternation import alternate
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.spark_ml import fit_with_spark_ml
-from factorloom.params import AlsParams
-from factorloom.sources.scratch import materialize
+from factorloom.params import AlsParams, Fit, shared_params
 
-# The estimator starts from vectors of mixed signs and needs about this many iterations to catch up
-# with the all-positive start used here.
+# The estimator also needs about this many iterations to make up for its start of mixed signs.
 _LONG_FIT = 8
+# From this rank on, an id's sums are too many columns for Spark's generated code.
+_WIDE_FIT = 13
 
 
-@dataclass(frozen=True)
-class LeastSquares(Rule):
-    """The vector that minimises an id's squared errors plus its penalty.
+def fit_als(ratings: DataFrame, params: AlsParams, n_ratings: int | None = None) -> FactorModel:
+    """Fit usable ratings. Every rated id gets a vector, and a repeated pair counts each time."""
+    with RatingMatrix(ratings, n_ratings=n_ratings) as matrix:
+        return fit_together(matrix, [Fit(params)]).model(0)
 
-    Users start at ``initial``, or else at random vectors that follow from their id and the seed.
-    The sums are an id's count, the matrix of its normal equations and their right-hand side.
-    """
 
-    params: AlsParams
-    parts: Collection[int] | None = None
-    initial: Sequence[float] | None = None
-
-    @property
-    def rank(self) -> int:
-        return self.params.rank
-
-    @property
-    def has_background(self) -> bool:
-        """With implicit feedback, unrated pairs count too."""
-        return self.params.confidence is not None
-
-    def start(self, ids: np.ndarray) -> np.ndarray:
-        if self.initial is not None:
-            return np.tile(self.initial, (len(ids), 1))
-        drawn = 1 - uniform_rows(ids, self.rank, self.params.seed)
-        return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
-
-    def sums(self, partners: np.ndarray, n_ratings: np.ndarray, total: np.ndarray) -> np.ndarray:
-        weight, target = n_ratings, total
-        if self.has_background:
-            weight = self.params.confidence * total
-            target = n_ratings + weight
-        gram = (partners * weight[..., None]).swapaxes(1, 2) @ partners
-        moment = (target[:, None, :] @ partners)[:, 0]
-        return np.column_stack([n_ratings.sum(axis=1), gram.reshape(len(gram), -1), moment])
-
-    def background(self, vectors: np.ndarray) -> np.ndarray:
-        return np.concatenate([[0.0], (vectors.T @ vectors).ravel(), np.zeros(self.rank)])
-
-    def solve(self, sums: np.ndarray) -> np.ndarray:
-        counts, gram, moment = np.split(sums, [1, -self.rank], axis=1)
-        systems = gram + self.params.reg_lambda * counts * np.eye(self.rank).ravel()
-        solve = solve_nonnegative if self.params.nonnegative else solve_systems
-        return solve(systems.reshape(-1, self.rank, self.rank), moment)
-
-
-def fit_als(matrix: RatingMatrix, params: AlsParams) -> FactorModel:
-    """Fit one model. Every rated id gets a vector, and a repeated pair counts each time."""
-    if params.iterations >= _LONG_FIT and (model := fit_with_spark_ml(matrix, params)):
-        return model
-    (model,) = models_of(run_fits(matrix, [LeastSquares(params)]))
-    return model
-
-
-def run_fits(
-    matrix: RatingMatrix, rules: Sequence[LeastSquares], users: DataFrame | None = None
-) -> Alternation:
-    """Fit several models side by side. They must agree in their number of iterations."""
-    (iterations,) = {rule.params.iterations for rule in rules}
-    return Alternation.begin(matrix, rules, users).advance(iterations)
-
-
-def models_of(fits: Alternation) -> list[FactorModel]:
-    """Compute and write the vectors of all fits, and return one model for each."""
-    chosen = {
-        f"{side}_{fit}": F.expr(f"side = '{side}' AND fit = {fit}")
-        for side in (USER, PRODUCT)
-        for fit in range(len(fits.rules))
-    }
-    written = materialize(fits.vectors(), **{name: F.count_if(c) for name, c in chosen.items()})
-
-    def vectors(name: str, rank: int) -> Vectors:
-        rows = written.frame.where(chosen[name]).drop("fit", "side")
-        return Vectors(rows, rank, written.metrics[name])
-
-    return [
-        FactorModel(vectors(f"{USER}_{fit}", rule.rank), vectors(f"{PRODUCT}_{fit}", rule.rank))
-        for fit, rule in enumerate(fits.rules)
-    ]
+def fit_together(matrix: RatingMatrix, fits: Sequence[Fit]) -> ModelSet:
+    """Fit several models that share their preparation. A ``model_id`` is a position in ``fits``."""
+    params = shared_params(fits)
+    prefers_estimator = params.iterations >= _LONG_FIT or params.rank >= _WIDE_FIT
+    if prefers_estimator and (models := fit_with_spark_ml(matrix, fits)):
+        return models
+    *_, models = alternate(matrix, fits)
+    return models

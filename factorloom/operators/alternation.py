@@ -1,340 +1,98 @@
-"""Fit the items' vectors from the users' and the users' from the items', in turn.
+"""Alternating least squares as joins and sums.
 
-The ratings stay in their blocks. A half-iteration is one shuffle: every block is cogrouped with
-the vectors of its partners, solves for its own ids, and addresses their vectors to the blocks that
-need them. The pieces of a popular id send out their partial sums instead, which the receivers add
-up and solve, so no task ever holds all of that id's ratings.
-
-Any number of fits, with different parameters or parts of the ratings, advance in the same stages.
+Half an iteration joins every rating with its partner's vector, adds up each id's normal equations
+and solves them. The vectors are then written out, which cuts the lineage and counts them for the
+next join. Several models advance in the same stages, told apart by ``model_id``.
 """
 
-from __future__ import annotations
-
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from math import sqrt
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import from_matrix, to_matrix
-from factorloom.functions.ratings import OTHER_SIDE, PRODUCT, USER
-from factorloom.operators.matrix import Block, RatingMatrix
-from factorloom.sources.scratch import materialize
-from factorloom.sources.tables import arrow_schema, small_table
-
-VECTORS = "fit int, side string, id bigint, n_ratings bigint, features array<double>"
-# Sums over the scored ratings. A pair rated d times has d * d matches with its predictions.
-ERRORS = (
-    "fit int, part int, n_scored bigint, squared_error double, n_matches double,"
-    " matched_error double, total double, squares double, squared_lengths double"
-)
-_PARCELS = "fit int, block int, side string, kind string, ids binary, numbers binary"
-
-# What a parcel holds: a block's own ids with their counts and vectors; vectors for a block of the
-# other side; sums of the pieces of popular ids; or a block's share of the background.
-_OWN, _ROUTED, _PARTIAL, _BACKGROUND = "own", "routed", "partial", "background"
-
-_ITERATIONS_PER_CHECKPOINT = 5
-_CELLS_AT_ONCE = 32_768
-
-
-class Rule(ABC):
-    """How an id's vector of ``rank`` numbers follows from its ratings and its partners' vectors.
-
-    Only the ratings of the given ``parts`` of the matrix count, by default all.
+from factorloom.functions.ratings import OTHER_SIDE, PRODUCT, SIDE_KEYS, USER
+from factorloom.functions.sampling import uniform
+from factorloom.model import ModelSet, Vectors
+from factorloom.operators.matrix import RatingMatrix
+from factorloom.operators.ridge import gram_matrix, normal_sums, solve
+from factorloom.params import AlsParams, Fit, shared_params
+from factorloom.sources.scratch import Materialized, materialize
+
+
+def alternate(
+    matrix: RatingMatrix,
+    fits: Sequence[Fit],
+    start: DataFrame | None = None,
+    *,
+    keep_all: bool = False,
+) -> Iterator[ModelSet]:
+    """Yield the models after each iteration, which solves for the items and then for the users.
+
+    ``start`` holds the matrix's ratings with their user's first vector as ``features``; by default
+    that vector is random. Unless ``keep_all`` is set, an iteration's tables are removed as soon as
+    the next one has replaced them.
     """
+    params = shared_params(fits)
+    if start is None:
+        start = matrix.in_order_of(PRODUCT).withColumn("features", _random_vector(params))
+    rated = start.selectExpr("*", f"explode(sequence(0, {len(fits) - 1})) AS model_id")
+    grams = None
+    if params.is_implicit:
+        first_vectors = start.select("user_id", "features").distinct()
+        grams = [first_vectors.agg(gram_matrix(params.rank)).first()[0]] * len(fits)
+
+    solved: dict[str, Materialized] = {}
+    for _ in range(params.iterations):
+        for side in (PRODUCT, USER):
+            if partners := solved.get(OTHER_SIDE[side]):
+                rated = _with_vectors(matrix, side, partners, params.rank)
+                grams = partners.metrics.get("grams")
+            replaced, solved[side] = solved.get(side), _best_vectors(rated, side, fits, grams)
+            if replaced and not keep_all:
+                replaced.release()
+        yield ModelSet(
+            *(Vectors(solved[s].frame, params.rank, solved[s].rows) for s in (USER, PRODUCT))
+        )
+
+
+def _random_vector(params: AlsParams) -> Column:
+    """A user's vector of about unit length, fixed by the id and the seed.
+
+    Its elements are all positive, like ratings. A start of mixed signs would spend its first
+    iterations on agreeing about the sign.
+    """
+    scale = sqrt(3 / params.rank)
+    return F.array(*(uniform("user_id", params.seed, d, scale=scale) for d in range(params.rank)))
 
-    rank: int
-    parts: Collection[int] | None = None
-    has_background = False
-
-    @abstractmethod
-    def start(self, ids: np.ndarray) -> np.ndarray:
-        """The vectors that users have before the first iteration."""
-
-    @abstractmethod
-    def sums(self, partners: np.ndarray, n_ratings: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Reduce arrays of ids by cells to a row of sums per id, the first being its count."""
-
-    @abstractmethod
-    def solve(self, sums: np.ndarray) -> np.ndarray:
-        """The vector for each row of sums."""
-
-    def background(self, vectors: np.ndarray) -> np.ndarray:
-        """What these vectors add to the sums of every id of the other side, rated or not."""
-        raise NotImplementedError
-
-
-@dataclass(frozen=True)
-class Alternation:
-    """Fits of one matrix after some iterations. A ``fit`` is the position of its rule."""
-
-    matrix: RatingMatrix
-    rules: Sequence[Rule]
-    parcels: DataFrame | None = None
-
-    @classmethod
-    def begin(
-        cls, matrix: RatingMatrix, rules: Sequence[Rule], users: DataFrame | None = None
-    ) -> Alternation:
-        """Start from the rules' vectors, except for ``users`` given as ``id`` and ``features``."""
-        blank = cls(matrix, rules)
-        if users is None and not any(rule.has_background for rule in rules):
-            return blank
-        if users is None:
-            users = small_table(matrix.spark, [], "id bigint, features array<double>")
-        given = blank._per_fit(matrix.send_to_blocks(users.select("id", "features"), USER))
-        opening = partial(_open, n_blocks=matrix.n_blocks)
-        return replace(blank, parcels=blank._in_blocks(USER, given, opening, _PARCELS))
-
-    def advance(self, iterations: int) -> Alternation:
-        """Solve for all items and then for all users, so many times. Long runs are checkpointed."""
-        state = self
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-                state = state.checkpoint()
-            for side in (PRODUCT, USER):
-                step = partial(_solve_block, side=side, n_blocks=self.matrix.n_blocks)
-                state = replace(self, parcels=self._in_blocks(side, state.parcels, step, _PARCELS))
-        return state
-
-    def checkpoint(self) -> Alternation:
-        return replace(self, parcels=materialize(self.parcels).frame)
-
-    def trace(self, iterations: int) -> Alternation:
-        """Follow a single fit: in the result, ``fit`` n is its state after n + 1 iterations."""
-        (rule,), state, states = self.rules, self, []
-        for done in range(iterations):
-            state = state.advance(1).checkpoint()
-            states.append(state.parcels.withColumn("fit", F.lit(done)))
-        return Alternation(self.matrix, [rule] * iterations, reduce(DataFrame.union, states))
-
-    def vectors(self) -> DataFrame:
-        """:data:`VECTORS` for every fit and every id that has a rating in it."""
-        rules, schema = self.rules, arrow_schema(VECTORS)
-
-        def unpack(parcels: pa.Table) -> pa.Table:
-            fit = parcels["fit"][0].as_py()
-            return _table(fit, _list_vectors(rules[fit], parcels), schema)
-
-        # Every block gets the partial sums, and one is enough to report them.
-        kept = self.parcels.where(f"kind = '{_OWN}' OR (kind = '{_PARTIAL}' AND block = 0)")
-        gathered = kept.repartitionById(self.matrix.n_blocks, "block")
-        return gathered.groupBy("block", "fit", "side").applyInArrow(unpack, VECTORS)
-
-    def errors(self) -> DataFrame:
-        """:data:`ERRORS` of every fit on every part, over the pairs whose two ids it knows.
-
-        Ratings meet their vectors where they lie, so measuring a fit takes no join.
-        """
-        by_block = self._in_blocks(PRODUCT, self.parcels, _measure, ERRORS)
-        sums = (F.sum(name).alias(name) for name in by_block.columns[2:])
-        return by_block.groupBy("fit", "part").agg(*sums)
-
-    def _per_fit(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence(0, {len(self.rules) - 1})) AS fit")
-
-    def _in_blocks(
-        self, side: str, inbox: DataFrame | None, action: Callable, result: str
-    ) -> DataFrame:
-        """Call ``action`` for each fit and block of a side, with the rows addressed to it."""
-        rules, n_blocks = self.rules, self.matrix.n_blocks
-        schema, nothing = arrow_schema(result), arrow_schema(_PARCELS).empty_table()
-
-        def run(key: tuple, stored: pa.Table, received: pa.Table) -> pa.Table:
-            number, fit = (value.as_py() for value in key)
-            block = Block.from_bytes(stored["content"][0].as_py()) if stored.num_rows else None
-            return _table(fit, action(rules[fit], number, block, received), schema)
-
-        blocks = self.matrix.write_blocks().where(f"side = '{side}'")
-        blocks = self._per_fit(blocks.repartitionById(n_blocks, "block")).groupBy("block", "fit")
-        if inbox is None:
-            return blocks.applyInArrow(lambda key, stored: run(key, stored, nothing), result)
-        received = inbox.repartitionById(n_blocks, "block").groupBy("block", "fit")
-        return blocks.cogroup(received).applyInArrow(run, result)
-
-
-def fit_rmse(condition: str) -> Column:
-    """The RMSE over the rows of :data:`ERRORS` that meet a condition; null if there is none."""
-    chosen = f"FILTER (WHERE {condition})"
-    return F.expr(f"sqrt(sum(squared_error) {chosen} / sum(n_scored) {chosen})")
-
-
-class _Rows(NamedTuple):
-    """Some ids and a row of numbers for each."""
-
-    ids: np.ndarray
-    numbers: np.ndarray
-
-    def pick(self, at: np.ndarray) -> _Rows:
-        return _Rows(self.ids.take(at), self.numbers.take(at, axis=0))
-
-
-def _table(fit: int, columns: list, schema: pa.Schema) -> pa.Table:
-    if not columns:
-        return schema.empty_table()
-    return pa.table([np.full(len(columns[0]), fit, np.int32), *columns], schema=schema)
-
-
-def _parcel(block: int, side: str, kind: str, rows: _Rows) -> tuple:
-    return block, side, kind, rows.ids.tobytes(), rows.numbers.tobytes()
-
-
-def _opened(parcels: pa.Table, side: str, kind: str, width: int = 1) -> _Rows:
-    """All rows of one kind. ``width`` is that of the result if there are none."""
-    labels = zip(parcels["side"].to_pylist(), parcels["kind"].to_pylist())
-    chosen = [at for at, label in enumerate(labels) if label == (side, kind)]
-    ids, numbers = (
-        np.frombuffer(b"".join(column[at].as_buffer() for at in chosen), dtype)
-        for column, dtype in ((parcels["ids"], np.int64), (parcels["numbers"], np.float64))
-    )
-    return _Rows(ids, numbers.reshape(len(ids), -1 if len(ids) else width))
-
-
-def _popular(rule: Rule, parcels: pa.Table, side: str) -> _Rows:
-    """The count and the vector of every popular id, from the sums of its pieces."""
-    pieces = _opened(parcels, side, _PARTIAL)
-    ids, at = np.unique(pieces.ids, return_inverse=True)
-    sums = np.zeros((len(ids), pieces.numbers.shape[1]))
-    np.add.at(sums, at, pieces.numbers)
-    ids, sums = _Rows(ids, sums).pick(np.flatnonzero(sums[:, 0]))
-    vectors = rule.solve(sums) if len(ids) else np.empty((0, rule.rank))
-    return _Rows(ids, np.hstack([sums[:, :1], vectors]))
-
-
-def _arranged(ids: np.ndarray, rank: int, *sources: _Rows) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of the sorted ``ids``, and which of them some source has."""
-    vectors, known = np.zeros((len(ids), rank)), np.zeros(len(ids), bool)
-    for source in sources:
-        at = np.searchsorted(ids, source.ids).clip(max=len(ids) - 1)
-        wanted = ids[at] == source.ids
-        if not wanted.all():
-            at, source = at[wanted], source.pick(np.flatnonzero(wanted))
-        vectors[at], known[at] = source.numbers[:, -rank:], True
-    return vectors, known
-
-
-def _open(rule: Rule, number: int, block: Block | None, given: pa.Table, n_blocks: int) -> list:
-    """Send out the starting vectors of one block of users."""
-    if block is None:
-        return []
-    source = _Rows(given["id"].to_numpy(), to_matrix(given["features"], rule.rank))
-    vectors, known = _arranged(block.ids, rule.rank, source)
-    vectors[~known] = rule.start(block.ids[~known])
-    parcels = [
-        *_routed(block, USER, vectors, np.ones(len(vectors), bool)),
-        *_backgrounds(rule, USER, vectors[block.is_first_piece], n_blocks),
-    ]
-    return list(zip(*parcels))
-
-
-def _solve_block(
-    rule: Rule, number: int, block: Block | None, inbox: pa.Table, side: str, n_blocks: int
-) -> list:
-    other = OTHER_SIDE[side]
-    # The other side's results are passed along, so that a state holds both halves of the model.
-    parcels = [_parcel(number, other, k, _opened(inbox, other, k)) for k in (_OWN, _PARTIAL)]
-    if block is None:
-        return list(zip(*parcels))
-
-    popular = _popular(rule, inbox, other)
-    routed = _opened(inbox, other, _ROUTED, rule.rank)
-    partners, known = _arranged(block.partners, rule.rank, routed, popular)
-    partners[~known] = rule.start(block.partners[~known])
-    if rule.has_background:
-        shares = _opened(inbox, other, _BACKGROUND).numbers
-        background = shares.sum(axis=0) + rule.background(popular.numbers[:, 1:])
-
-    solved, pieces = np.zeros((len(block.ids), 1 + rule.rank)), []
-    for rows, sums in _sums_in_batches(rule, block, partners):
-        if rule.has_background:
-            sums[block.is_first_piece[rows]] += background
-        is_split = block.is_split[rows]
-        pieces.append(_Rows(block.ids[rows[is_split]], sums[is_split]))
-        rows, sums = _Rows(rows, sums).pick(np.flatnonzero(~is_split & (sums[:, 0] > 0)))
-        solved[rows, 0], solved[rows, 1:] = sums[:, 0], rule.solve(sums)
-
-    is_solved = solved[:, 0] > 0
-    own = _Rows(block.ids, solved).pick(np.flatnonzero(is_solved))
-    parcels.append(_parcel(number, side, _OWN, own))
-    parcels += _routed(block, side, np.ascontiguousarray(solved[:, 1:]), is_solved)
-    parcels += _backgrounds(rule, side, own.numbers[:, 1:], n_blocks)
-    if block.is_split.any():
-        partial_sums = _Rows(*map(np.concatenate, zip(*pieces)))
-        parcels += [_parcel(to, side, _PARTIAL, partial_sums) for to in range(n_blocks)]
-    return list(zip(*parcels))
-
-
-def _sums_in_batches(
-    rule: Rule, block: Block, partners: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids with about as many cells are padded to equal length and summed as one dense array."""
-    counted = np.isin(block.part, rule.parts or [], invert=rule.parts is None)
-    sizes = np.diff(block.starts)
-    classes = np.ceil(2 * np.log2(sizes))
-    for size_class in np.unique(classes):
-        alike = np.flatnonzero(classes == size_class)
-        places = np.arange(sizes[alike].max())
-        per_batch = max(1, _CELLS_AT_ONCE // max(len(places), rule.rank))
-        for rows in np.split(alike, range(per_batch, len(alike), per_batch)):
-            is_real = places < sizes[rows, None]
-            cells = block.starts[rows, None] + places * is_real
-            weight = (is_real & counted[cells]).astype(float)
-            n_ratings, total = weight * block.n_ratings[cells], weight * block.total[cells]
-            yield rows, rule.sums(partners.take(block.partner_at[cells], axis=0), n_ratings, total)
-
-
-def _routed(block: Block, side: str, vectors: np.ndarray, is_sent: np.ndarray) -> list[tuple]:
-    in_use = is_sent[block.route_from]
-    receivers, firsts = np.unique(block.route_to[in_use], return_index=True)
-    batches = np.split(block.route_from[in_use], firsts[1:])
-    rows = _Rows(block.ids, vectors)
-    return [_parcel(int(to), side, _ROUTED, rows.pick(at)) for to, at in zip(receivers, batches)]
-
-
-def _backgrounds(rule: Rule, side: str, vectors: np.ndarray, n_blocks: int) -> list[tuple]:
-    if not rule.has_background:
-        return []
-    share = _Rows(np.zeros(1, np.int64), rule.background(vectors))
-    return [_parcel(to, side, _BACKGROUND, share) for to in range(n_blocks)]
-
-
-def _list_vectors(rule: Rule, parcels: pa.Table) -> list:
-    side = parcels["side"][0].as_py()
-    sources = _opened(parcels, side, _OWN, 1 + rule.rank), _popular(rule, parcels, side)
-    ids, numbers = map(np.concatenate, zip(*sources))
-    counts = numbers[:, 0].astype(np.int64)
-    return [pa.repeat(side, len(ids)), ids, counts, from_matrix(numbers[:, 1:])]
-
-
-def _measure(rule: Rule, number: int, block: Block | None, inbox: pa.Table) -> list:
-    if block is None:
-        return []
 
-    def side_of(ids: np.ndarray, side: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
-        sources = _opened(inbox, side, kind, rule.rank), _popular(rule, inbox, side)
-        return _arranged(ids, rule.rank, *sources)
+def _with_vectors(matrix: RatingMatrix, side: str, partners: Materialized, rank: int) -> DataFrame:
+    key = SIDE_KEYS[OTHER_SIDE[side]]
+    table = partners.frame.selectExpr("model_id", f"id AS {key}", "features")
+    return matrix.with_partners(side, table, rows=partners.rows, width=Vectors.row_width(rank))
 
-    items, item_known = side_of(block.ids, PRODUCT, _OWN)
-    users, user_known = side_of(block.partners, USER, _ROUTED)
-    item_at = np.repeat(np.arange(len(block.ids)), np.diff(block.starts))
-    user_at = block.partner_at.astype(np.intp)
-    scores = np.einsum("ij,ij->i", users.take(user_at, axis=0), items.take(item_at, axis=0))
-    lengths = np.square(users).sum(axis=1)[user_at] + np.square(items).sum(axis=1)[item_at]
 
-    count, squares = block.n_ratings.astype(float), np.square(block.total)
-    squares[count > 1] = block.squares_of_repeats
-    mean = block.total / count
-    errors = (squares - mean * block.total).clip(min=0) + count * np.square(mean - scores)
+def _best_vectors(
+    rated: DataFrame, side: str, fits: Sequence[Fit], grams: list[list[float]] | None
+) -> Materialized:
+    """Solve for one side of every model.
 
-    # Slot 0 takes the cells that cannot be scored.
-    slots = (block.part.astype(np.intp) + 1) * (item_known[item_at] & user_known[user_at])
-    amounts = count, errors, count * count, count * errors, block.total, squares, count * lengths
-    n_scored, *sums = (np.bincount(slots, amount)[1:] for amount in amounts)
-    parts = np.flatnonzero(n_scored)
-    return [parts.astype(np.int32), n_scored[parts].astype(np.int64), *(s[parts] for s in sums)]
+    With implicit feedback the unrated pairs count too. They are never listed: each model's Gram
+    matrix of all partners, in ``grams``, stands for them.
+    """
+    params, key = fits[0].params, SIDE_KEYS[side]
+    cases = " ".join(f"WHEN {number} THEN {fit.rows}" for number, fit in enumerate(fits))
+    counted = rated.where(f"CASE model_id {cases} END")
+    metrics = {}
+    if params.is_implicit:
+        trust = f"{params.confidence!r}D * rating"
+        sums = normal_sums(counted, key, params.rank, weight=trust, target=f"1 + {trust}")
+        with_unrated = F.zip_with("gram", F.get(F.lit(grams), "model_id"), lambda a, b: a + b)
+        sums = sums.withColumn("gram", with_unrated)
+        own = (gram_matrix(params.rank, f"double(model_id = {at})") for at in range(len(fits)))
+        metrics["grams"] = F.array(*own)
+    else:
+        sums = normal_sums(counted, key, params.rank)
+    lambdas = ", ".join(f"{fit.params.reg_lambda!r}D" for fit in fits)
+    best = solve(sums, params.rank, F.expr(f"array({lambdas})[model_id]"), params.nonnegative)
+    return materialize(best.withColumnRenamed(key, "id"), **metrics)

@@ -1,43 +1,41 @@
-"""Join many facts to a table with one row per key, whatever the sizes and the skew.
+"""Join many facts to a table of their keys, whatever the sizes and the skew.
 
 A table whose counted size fits the broadcast limit is broadcast. Otherwise the facts are split:
 those of the few hot keys stay where they are and meet a broadcast of just those keys' rows, and
 the others, now evenly spread, go through a shuffle join.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.limits import fits_broadcast
-from factorloom.sources.scratch import cached
+from factorloom.operators.frequent import frequent_keys
 
-Join = Callable[[DataFrame], DataFrame]
-
-# A key is hot from this share of the facts, which bounds the number of hot keys.
-_HOT_SHARE = 1 / 2000
-_SKETCH_SIZE = 40_000
+# However wide the shuffle, a hot key holds this share of the facts, which bounds their number.
+_SMALLEST_HOT_SHARE = 1 / 10_000
 
 
 class HotKeys:
-    """Finds the most frequent keys of a fact table, on first need and once per key."""
+    """Finds the keys that would fill half a shuffle partition, on first need and once per key."""
 
     def __init__(self, facts: DataFrame):
         self._facts = facts
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._found: dict[str, list[int]] = {}
+        self._lock = Lock()
 
     def is_hot(self, keys: Sequence[str]) -> Column:
         """A never-null test that works on any table with these key columns."""
-        keys = tuple(keys)
         digest = f"xxhash64({', '.join(keys)})"
-        if keys not in self._found:
-            sketch = f"approx_top_k({digest}, {int(1 / _HOT_SHARE)}, {_SKETCH_SIZE})"
-            total, frequent = self._facts.selectExpr("count(*)", sketch).first()
-            threshold = max(1, total * _HOT_SHARE)
-            self._found[keys] = [item for item, count in frequent if count > threshold]
-        listed = ", ".join(f"{item}L" for item in self._found[keys])
+        with self._lock:
+            if digest not in self._found:
+                partitions = int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
+                found = frequent_keys(self._facts, share, keys=digest).selectExpr("inline(keys)")
+                self._found[digest] = [item for item, count in found.collect() if count > 1]
+        listed = ", ".join(f"{item}L" for item in self._found[digest])
         return F.expr(f"{digest} IN ({listed})" if listed else "false")
 
 
@@ -53,34 +51,21 @@ def lookup(
 ) -> DataFrame:
     """``facts.join(table, on, how)`` for inner, left, semi and anti joins.
 
-    ``rows`` is an upper bound of the table's row count and ``width`` its number of eight-byte
-    values per row, by default one per column. Pass ``hot_keys`` when the facts come from an
-    earlier join, so that skew is measured on that join's input instead of by running it.
+    The table has one row per key, or per key and model. ``rows`` is an upper bound of its row count
+    and ``width`` its number of eight-byte values per row, by default one per column. Pass
+    ``hot_keys`` when the facts come from an earlier join, so that skew is measured on that join's
+    input instead of by running it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(facts.sparkSession, rows, width or len(table.columns)):
         return facts.join(F.broadcast(table), keys, how)
     is_hot = (hot_keys or HotKeys(facts)).is_hot(keys)
-    return _split_join(facts.where(is_hot), facts.where(~is_hot), table, is_hot, keys, how)
-
-
-@contextmanager
-def repeated_lookup(facts: DataFrame, key: str, *, rows: int, width: int) -> Iterator[Join]:
-    """Yield an inner :func:`lookup` for iterative jobs, whose table changes at every step.
-
-    Where a shuffle is needed, the facts are partitioned once and only the table moves after that.
-    """
-    if fits_broadcast(facts.sparkSession, rows, width):
-        yield lambda table: facts.join(F.broadcast(table), key)
-        return
-    is_hot = HotKeys(facts).is_hot([key])
-    arranged = facts.where(~is_hot).repartition(key).sortWithinPartitions(key)
-    with cached(facts.where(is_hot)) as hot, cached(arranged) as cold:
-        yield lambda table: _split_join(hot, cold, table, is_hot, [key], "inner")
+    return split_join(facts.where(is_hot), facts.where(~is_hot), table, is_hot, keys, how)
 
 
-def _split_join(
+def split_join(
     hot: DataFrame, cold: DataFrame, table: DataFrame, is_hot: Column, keys: list[str], how: str
 ) -> DataFrame:
+    """The join of :func:`lookup` for facts that have been divided by ``is_hot`` already."""
     in_place = hot.join(F.broadcast(table.where(is_hot)), keys, how)
     return in_place.unionByName(cold.join(table, keys, how))

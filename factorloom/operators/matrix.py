@@ -1,209 +1,74 @@
-"""The rating matrix, cut into blocks of even size twice: by user and by item."""
+"""Ratings that an iterative fit joins with a new table of users or items at every step."""
 
-from __future__ import annotations
+from collections.abc import Callable
+from contextlib import ExitStack
+from threading import Lock
 
-from collections.abc import Iterator
-from functools import cached_property
-from io import BytesIO
-from math import ceil
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import OTHER_SIDE, PAIR, PRODUCT, SIDE_KEYS, USER
-from factorloom.limits import task_count
-from factorloom.operators.lookup import lookup
-from factorloom.sources.scratch import materialize
-from factorloom.sources.tables import small_table
+from factorloom.functions.ratings import OTHER_SIDE, PAIR, SIDE_KEYS
+from factorloom.limits import fits_broadcast, task_count
+from factorloom.operators.lookup import HotKeys, split_join
+from factorloom.sources.scratch import cached
 
-_RATING_WEIGHT = 2
-# An id is cut into pieces once it would fill this fraction of a block. That is judged from a
-# sample holding about this many rows of such an id.
-_PIECE_SHARE = 0.25
-_SAMPLED_PER_PIECE = 50
+# The memory that a rating takes while it is summed for several models, in plain ratings.
+_RATING_WEIGHT = 4
 
 
-class Block(NamedTuple):
-    """The ratings of some ids of one side, as compressed sparse rows.
+class RatingMatrix(ExitStack):
+    """Usable ratings and the ``extra`` columns that choose among them; a context manager.
 
-    The cells of ``ids[i]`` are those from ``starts[i]`` up to ``starts[i + 1]``. A cell sums up
-    what one id and one of the ``partners`` have rated each other within one ``part``. The vector
-    of ``ids[route_from[j]]`` is needed by block ``route_to[j]`` of the other side.
+    Each layout that a step needs is shuffled once and stays cached, with its lineage, until the
+    ``with`` block ends. Pass ``n_ratings`` if it is known already.
     """
 
-    ids: np.ndarray
-    starts: np.ndarray
-    is_split: np.ndarray
-    is_first_piece: np.ndarray
-    partners: np.ndarray
-    partner_at: np.ndarray
-    part: np.ndarray
-    n_ratings: np.ndarray
-    total: np.ndarray
-    squares_of_repeats: np.ndarray
-    route_from: np.ndarray
-    route_to: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table, number: int, popular: list[Popular]) -> Block:
-        """A row is one rating, unless the rows come with ``n_ratings`` and ``squares``."""
-        column = {name: rows[name].to_numpy() for name in rows.column_names}
-        ids, own_at = np.unique(column["id"], return_inverse=True)
-        partners, partner_at = np.unique(column["partner"], return_inverse=True)
-        routes = np.unique(column["partner_block"] * len(ids) + own_at, return_counts=True)[0]
-
-        shape = len(ids), len(partners), column["part"].max() + 1
-        cell_keys = np.ravel_multi_index((own_at, partner_at, column["part"]), shape)
-        cell_keys, cell_at = np.unique(cell_keys, return_inverse=True)
-        own_at, partner_at, part = np.unravel_index(cell_keys, shape)
-        n_ratings = np.bincount(cell_at, column.get("n_ratings"))
-        squares = np.bincount(cell_at, column.get("squares", column["total"] ** 2))
-        begun_elsewhere = [entry.id for entry in popular if entry.first_block != number]
-        return cls(
-            ids=ids,
-            starts=np.searchsorted(own_at, np.arange(len(ids) + 1)),
-            is_split=np.isin(ids, [entry.id for entry in popular]),
-            is_first_piece=~np.isin(ids, begun_elsewhere),
-            partners=partners,
-            partner_at=_narrowed(partner_at),
-            part=_narrowed(part),
-            n_ratings=_narrowed(n_ratings),
-            total=np.bincount(cell_at, column["total"]),
-            squares_of_repeats=squares[n_ratings > 1],
-            route_from=_narrowed(routes % len(ids)),
-            route_to=_narrowed(routes // len(ids)),
-        )
-
-    def to_bytes(self) -> bytes:
-        buffer = BytesIO()
-        for array in self:
-            np.save(buffer, array)
-        return buffer.getvalue()
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> Block:
-        buffer = BytesIO(content)
-        return cls(*(np.load(buffer) for _ in cls._fields))
-
-
-class Popular(NamedTuple):
-    """An id whose ratings are spread by partner over ``pieces`` consecutive blocks.
-
-    ``witness`` is one of its partners. It goes to the first piece, which is thus never empty.
-    """
-
-    id: int
-    first_block: int
-    pieces: int
-    witness: int
-
-
-class RatingMatrix:
-    """Usable ratings, laid out once for any number of fits.
-
-    A user's ratings lie together in one of ``n_blocks`` user blocks, and an item's in one item
-    block, unless the id is :class:`Popular`. ``part`` sorts the ratings into a few sets numbered
-    from 0, such as folds, of which a fit may use any. Pass ``n_ratings`` if it is known already.
-    """
-
-    def __init__(
-        self, ratings: DataFrame, part: Column | None = None, n_ratings: int | None = None
-    ):
+    def __init__(self, ratings: DataFrame, *extra: str, n_ratings: int | None = None):
+        super().__init__()
         self.spark = ratings.sparkSession
-        part = F.lit(0) if part is None else part.cast("int")
-        self.ratings = ratings.select(*PAIR, "rating", part.alias("part"))
+        self.ratings = ratings.selectExpr(*PAIR, "rating", *extra)
         self.n_ratings = ratings.count() if n_ratings is None else n_ratings
-        self.n_blocks = task_count(self.spark, self.n_ratings, _RATING_WEIGHT)
-        self._blocks = None
-
-    def write_blocks(self) -> DataFrame:
-        """The table of ``side``, ``block`` and its ``content``. Only the first call writes it."""
-        if self._blocks is None:
-            self._blocks = materialize(self._cut_into_blocks()).frame
-        return self._blocks
-
-    def send_to_blocks(self, rows: DataFrame, side: str) -> DataFrame:
-        """Repeat each row of a table of ``id`` for every ``block`` that holds a piece of it."""
-        placed = self._with_pieces(rows, side, "id")
-        every_piece = F.expr("explode(sequence(first_block, first_block + pieces - 1))")
-        block = F.expr(f"int(piece % {self.n_blocks}) AS block")
-        return placed.withColumn("piece", every_piece).select(*rows.columns, block)
-
-    @cached_property
-    def popular(self) -> dict[str, list[Popular]]:
-        """The ids of each side that are cut into pieces: a few per block at the very most."""
-        popular = {USER: [], PRODUCT: []}
-        if self.n_blocks == 1:
-            return popular
-        piece = _PIECE_SHARE * self.n_ratings / self.n_blocks
-        fraction = min(1.0, _SAMPLED_PER_PIECE / piece)
-        both_ways = f"stack(2, '{USER}', user_id, item_id, '{PRODUCT}', item_id, user_id)"
-        found = (
-            self.ratings.select(*PAIR)
-            .sample(fraction, seed=0)
-            .selectExpr(f"{both_ways} AS (side, id, partner)")
-            .groupBy("side", "id")
-            .agg((F.count("*") / (fraction * piece)).alias("pieces"), F.min("partner"))
-            .where("pieces > 1")
-        )
-        next_block = 0
-        for side, id_, pieces, witness in sorted(found.collect()):
-            pieces = min(ceil(pieces), self.n_blocks)
-            popular[side].append(Popular(id_, next_block, pieces, witness))
-            next_block = (next_block + pieces) % self.n_blocks
-        return popular
-
-    def _with_pieces(self, rows: DataFrame, side: str, key: str) -> DataFrame:
-        """Add the fields of :class:`Popular`. Any other id is one piece, placed by its hash."""
-        by_hash = f"pmod(xxhash64({key}), {self.n_blocks})"
-        usual = {"first_block": by_hash, "pieces": "1", "witness": "0L"}
-        if popular := self.popular[side]:
-            schema = f"{key} bigint, first_block bigint, pieces int, witness bigint"
-            table = small_table(self.spark, popular, schema)
-            rows = lookup(rows, table, key, "left", rows=len(popular))
-            usual = {name: f"coalesce({name}, {value})" for name, value in usual.items()}
-        return rows.withColumns({name: F.expr(value) for name, value in usual.items()})
-
-    def _cut_into_blocks(self) -> DataFrame:
-        n_blocks, popular = self.n_blocks, self.popular
-        placed, amounts = self.ratings.withColumnRenamed("rating", "total"), ["total"]
-        if popular[USER] and popular[PRODUCT]:
-            # No cut by partner can spread the repeats of one pair, so they are added up first.
-            user, item = (F.col(SIDE_KEYS[s]).isin([p.id for p in popular[s]]) for s in popular)
-            placed = placed.selectExpr("*", "1L AS n_ratings", "total * total AS squares")
-            amounts += ["n_ratings", "squares"]
-            sums = (F.sum(name).alias(name) for name in amounts)
-            crowded = placed.where(user & item).groupBy(*PAIR, "part").agg(*sums)
-            placed = placed.where(~(user & item)).unionByName(crowded)
-
-        for side, key in SIDE_KEYS.items():
-            piece = f"pmod(hash({SIDE_KEYS[OTHER_SIDE[side]]}) ^ hash(witness), pieces)"
-            block = f"(first_block + {piece}) % {n_blocks} AS {side}_block"
-            placed = self._with_pieces(placed, side, key).selectExpr(*placed.columns, block)
-        both_ways = placed.selectExpr(
-            f"stack(2, {USER}_block, user_id, item_id, {PRODUCT}_block,"
-            f" {n_blocks} + {PRODUCT}_block, item_id, user_id, {USER}_block)"
-            " AS (task, id, partner, partner_block)",
-            "part",
-            *amounts,
-        )
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
-                rows = pa.Table.from_batches(held)
-                is_item, number = divmod(rows["task"][0].as_py(), n_blocks)
-                side = PRODUCT if is_item else USER
-                content = Block.of(rows, number, popular[side]).to_bytes()
-                yield pa.record_batch(
-                    {"side": [side], "block": np.int32([number]), "content": [content]}
-                )
-
-        gathered = both_ways.repartitionById(2 * n_blocks, F.expr("int(task)"))
-        return gathered.mapInArrow(pack, "side string, block int, content binary")
-
-
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max())))
+        self._tasks = task_count(self.spark, self.n_ratings, _RATING_WEIGHT)
+        self._hot_keys = HotKeys(self.ratings)
+        self._layouts: dict[tuple[str, str], DataFrame] = {}
+        self._lock = Lock()
+
+    def in_order_of(self, side: str) -> DataFrame:
+        """The ratings in even ranges of a side's ids. A popular id spans as many as it fills."""
+        key, partner = SIDE_KEYS[side], SIDE_KEYS[OTHER_SIDE[side]]
+
+        def arrange() -> DataFrame:
+            source = self._layouts.get(("ranges", partner), self.ratings)
+            # The partition that a row came from tells apart even the copies of one row.
+            placed = source.withColumn("_origin", F.spark_partition_id())
+            ranged = placed.repartitionByRange(self._tasks, key, partner, "_origin")
+            return ranged.drop("_origin").sortWithinPartitions(key)
+
+        return self._layout("ranges", key, arrange)
+
+    def with_partners(
+        self, side: str, partners: DataFrame, how: str = "inner", *, rows: int, width: int
+    ) -> DataFrame:
+        """Join a table of the other side, leaving the result ready to be summed by ``side``.
+
+        ``rows`` and ``width`` bound the table's size. If it can be broadcast, no rating moves.
+        Otherwise the table is sent to where its ids' ratings lie, and these move on from there.
+        """
+        key, partner = SIDE_KEYS[side], SIDE_KEYS[OTHER_SIDE[side]]
+        if fits_broadcast(self.spark, rows, width):
+            return self.in_order_of(side).join(F.broadcast(partners), partner, how)
+
+        is_hot = self._hot_keys.is_hot([partner])
+        others = self.ratings.where(~is_hot).repartition(self._tasks, partner)
+        hot = self._layout("hot", partner, lambda: self.ratings.where(is_hot))
+        cold = self._layout("cold", partner, lambda: others.sortWithinPartitions(partner))
+        joined = split_join(hot, cold, partners, is_hot, [partner], how)
+        # An id's sums are much wider than a rating, so most ids' ratings are gathered first.
+        salt = F.when(self._hot_keys.is_hot([key]), F.spark_partition_id())
+        return joined.withColumn("_salt", salt).repartition(self._tasks, key, "_salt").drop("_salt")
+
+    def _layout(self, kind: str, key: str, arrange: Callable[[], DataFrame]) -> DataFrame:
+        with self._lock:
+            if (kind, key) not in self._layouts:
+                self._layouts[kind, key] = self.enter_context(cached(arrange()))
+            return self._layouts[kind, key]

@@ -5,6 +5,7 @@ added up in each task before the shuffle and can be merged later, so an item wit
 ratings costs its reducer no more than any other, and a stream can keep them up to date.
 """
 
+from collections.abc import Iterable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,48 +14,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import from_matrix, to_matrix
-from factorloom.functions.least_squares import solve_systems
+from factorloom.functions.least_squares import solve_nonnegative, solve_systems
 
 SUMS = "n_ratings bigint, gram array<double>, moment array<double>"
 
 
-def _array_of_sums(terms: list[str], name: str) -> Column:
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS {name}")
+def _array_of_sums(terms: Iterable[str]) -> str:
+    return f"array({', '.join(f'sum({term})' for term in terms)})"
 
 
-def normal_sums(rated: DataFrame, key: str, rank: int) -> DataFrame:
-    """Sum rows of ``key``, ``rating`` and the partner's ``features`` into the ``SUMS`` columns.
+def _upper_triangle(elements: list[str], weight: str | None) -> str:
+    pairs = combinations_with_replacement(elements, 2)
+    return _array_of_sums(" * ".join(filter(None, (weight, a, b))) for a, b in pairs)
 
-    ``gram`` is the upper triangle of the equations' matrix, row by row.
+
+def gram_matrix(rank: int, weight: str | None = None) -> Column:
+    """The sum of the outer products of ``features``, as its upper triangle row by row."""
+    return F.expr(_upper_triangle([f"get(features, {dim})" for dim in range(rank)], weight))
+
+
+def normal_sums(
+    rated: DataFrame, key: str, rank: int, weight: str | None = None, target: str = "rating"
+) -> DataFrame:
+    """Sum ratings that carry their partner's ``features`` into the ``SUMS`` columns.
+
+    There is one row per ``key``, and per ``model_id`` if the ratings have one. A rating adds its
+    ``weight`` times the vector's outer product to ``gram``, and its ``target`` times the vector to
+    ``moment``.
     """
-    elements = [f"get(features, {dim})" for dim in range(rank)]
-    products = [f"{a} * {b}" for a, b in combinations_with_replacement(elements, 2)]
-    return rated.groupBy(key).agg(
+    keys = [name for name in ("model_id", key) if name in rated.columns]
+    elements = [f"_x{dim}" for dim in range(rank)]
+    # Terms that cannot be null spare the generated code a test in every sum.
+    unpacked = rated.selectExpr(
+        *keys,
+        f"coalesce({weight or 1}, 0D) AS _weight",
+        f"coalesce({target}, 0D) AS _target",
+        *(f"coalesce(get(features, {dim}), 0D) AS {name}" for dim, name in enumerate(elements)),
+    )
+    return unpacked.groupBy(*keys).agg(
         F.expr("count(*) AS n_ratings"),
-        _array_of_sums(products, "gram"),
-        _array_of_sums([f"rating * {element}" for element in elements], "moment"),
+        F.expr(f"{_upper_triangle(elements, weight and '_weight')} AS gram"),
+        F.expr(f"{_array_of_sums(f'_target * {name}' for name in elements)} AS moment"),
     )
 
 
 def merge_sums(sums: DataFrame, key: str, rank: int) -> DataFrame:
     """Combine several rows of sums per key into those of all their ratings together."""
+    cells = range(rank * (rank + 1) // 2)
     return sums.groupBy(key).agg(
         F.expr("sum(n_ratings) AS n_ratings"),
-        _array_of_sums([f"gram[{at}]" for at in range(rank * (rank + 1) // 2)], "gram"),
-        _array_of_sums([f"moment[{dim}]" for dim in range(rank)], "moment"),
+        F.expr(f"{_array_of_sums(f'gram[{at}]' for at in cells)} AS gram"),
+        F.expr(f"{_array_of_sums(f'moment[{dim}]' for dim in range(rank))} AS moment"),
     )
 
 
-def solve(sums: DataFrame, rank: int, reg_lambda: float) -> DataFrame:
+def solve(
+    sums: DataFrame, rank: int, reg_lambda: float | Column, nonnegative: bool = False
+) -> DataFrame:
     """Replace the sums with the ``features`` that minimise error + lambda * n_ratings * length²."""
     rows, cols = np.triu_indices(rank)
+    minimise = solve_nonnegative if nonnegative else solve_systems
 
     @F.arrow_udf("array<double>")
-    def best_vector(n_ratings: pa.Array, gram: pa.Array, moment: pa.Array) -> pa.Array:
+    def best_vector(penalty: pa.Array, gram: pa.Array, moment: pa.Array) -> pa.Array:
         systems = np.empty((len(gram), rank, rank))
         systems[:, rows, cols] = systems[:, cols, rows] = to_matrix(gram, len(rows))
-        systems += reg_lambda * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        return from_matrix(solve_systems(systems, to_matrix(moment, rank)))
+        systems += penalty.to_numpy()[:, None, None] * np.eye(rank)
+        return from_matrix(minimise(systems, to_matrix(moment, rank)))
 
-    solved = sums.withColumn("features", best_vector("n_ratings", "gram", "moment"))
-    return solved.drop("gram", "moment")
+    features = best_vector(F.col("n_ratings") * reg_lambda, "gram", "moment")
+    kept = [name for name in sums.columns if name not in ("gram", "moment")]
+    return sums.select(*kept, features.alias("features"))

@@ -2,8 +2,8 @@
 
 import logging
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from factorloom.errors import InvalidSetting
 from factorloom.functions.sampling import DEFAULT_SEED
@@ -54,6 +54,25 @@ class AlsParams:
         object.__setattr__(self, "reg_lambda", _positive("lambda", self.reg_lambda))
         object.__setattr__(self, "iterations", _positive_whole("iterations", self.iterations))
 
+    @property
+    def is_implicit(self) -> bool:
+        return self.confidence is not None
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One of several models of the same ratings. It learns from the ``rows`` that meet this SQL."""
+
+    params: AlsParams
+    rows: str = "true"
+
+
+def shared_params(fits: Sequence[Fit]) -> AlsParams:
+    """The parameters of fits that run together, and so may differ in nothing but lambda."""
+    if len({replace(fit.params, reg_lambda=1) for fit in fits}) != 1:
+        raise InvalidSetting("fits that run together must agree in all parameters but lambda")
+    return fits[0].params
+
 
 # The preset for routine retraining, and the one for jobs where accuracy matters more than time.
 QUICK_FIT = AlsParams()

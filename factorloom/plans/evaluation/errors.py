@@ -48,7 +48,8 @@ def match_with_predictions(model: FactorModel, held_out: DataFrame) -> DataFrame
 def compare_versions(stored: StoreTables, held_out: DataFrame) -> DataFrame:
     """Every listed version's pair-weighted ``rmse`` and plain ``row_rmse``, in one pass."""
     errors = (
-        stored.score_in_every_version(summarise_pairs(held_out))
+        stored.every_version()
+        .score(summarise_pairs(held_out))
         .groupBy("model_id")
         .agg(
             F.sum("n_ratings").alias("n_scored"),
@@ -68,7 +69,8 @@ def error_percentiles(
     shares = [pct / 100 for pct in percentiles]
     sketch = F.percentile_approx(F.expr("abs(score - rating)"), shares, _PERCENTILE_ACCURACY)
     by_version = (
-        stored.score_in_every_version(held_out.select(*PAIR, "rating"))
+        stored.every_version()
+        .score(held_out.select(*PAIR, "rating"))
         .groupBy("model_id")
         .agg(F.expr("count(*) AS n_scored"), sketch.alias("abs_error"))
         .withColumn("pct", F.lit(list(percentiles)))

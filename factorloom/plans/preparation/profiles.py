@@ -1,11 +1,10 @@
 """Describe the rating matrix: its users and items, its skew and its growth."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import PAIR, PRODUCT, USER, by_side
+from factorloom.operators.frequent import frequent_keys
 from factorloom.operators.ordering import running_totals
 from factorloom.registry import job
 from factorloom.sources.tables import usable_ratings
@@ -49,22 +48,11 @@ def profile_ids(ratings: DataFrame) -> DataFrame:
 
 
 def heavy_keys(ratings: DataFrame, share: float = 0.005) -> DataFrame:
-    """Ids with about ``share`` of the ratings or more, from one pass in constant memory.
-
-    Counts are off by less than a tenth of ``share`` of all rows. Every id at or above the share is
-    listed, and none below four fifths of it.
-    """
-    most, tracked = ceil(1.25 / share), ceil(50 / share)
-    sketched = ratings.agg(
-        F.expr("count(*) AS n_total"),
-        F.expr(f"approx_top_k(user_id, {most}, {tracked}) AS users"),
-        F.expr(f"approx_top_k(item_id, {most}, {tracked}) AS items"),
-    )
-    sided = sketched.selectExpr(
+    """The ids with about ``share`` of the ratings or more, and their estimated ``n_ratings``."""
+    sided = frequent_keys(ratings, share, users="user_id", items="item_id").selectExpr(
         "n_total", f"stack(2, '{USER}', users, '{PRODUCT}', items) AS (side, frequent)"
     )
-    listed = sided.selectExpr("side", "inline(frequent) AS (id, n_ratings)", "n_total")
-    return listed.where(F.col("n_ratings") >= 0.9 * share * F.col("n_total"))
+    return sided.selectExpr("side", "inline(frequent) AS (id, n_ratings)", "n_total")
 
 
 def matrix_growth(ratings: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from factorloom.functions.metrics import rmse
 from factorloom.functions.ratings import PRODUCT
 from factorloom.functions.vectors import by_dimension
 from factorloom.model import FactorModel, Vectors
-from factorloom.operators.als import LeastSquares, fit_als, models_of, run_fits
+from factorloom.operators.als import fit_als
+from factorloom.operators.alternation import alternate
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.ridge import normal_sums, solve
-from factorloom.params import QUICK_FIT, THOROUGH_FIT, AlsParams
+from factorloom.params import QUICK_FIT, THOROUGH_FIT, AlsParams, Fit
 from factorloom.registry import job
 from factorloom.sources.model_store import ModelStore, TableStore, Training, copy_of_store
 from factorloom.sources.scratch import materialize, new_folder
@@ -45,17 +46,17 @@ def challenge(
     not trained on, which rules out edits and repeats of training rows.
     """
     stored = store.tables()
-    current, matrix = stored.current(), RatingMatrix(ratings)
-    challenger = fit_als(matrix, params)
+    current = stored.current()
+    n_ratings, high_mark = ratings.agg(F.count("*"), F.max("rated_at")).first()
+    challenger = fit_als(ratings, params, n_ratings)
 
-    unseen = lookup(later, ratings.select("rating_id"), "rating_id", "left_anti", rows=matrix.n_ratings)
+    unseen = lookup(later, ratings.select("rating_id"), "rating_id", "left_anti", rows=n_ratings)
     both = challenger.score(current.score(unseen, "current"), "challenger")
     n_compared, old, new = both.agg(F.count("*"), rmse("current"), rmse("challenger")).first()
     log.info("RMSE on %d ratings: current %s, challenger %s", n_compared, old, new)
     if not (n_compared and new < old):
         return Contest(n_compared, old, new, False, current.version)
-    high_mark = ratings.agg(F.max("rated_at")).first()[0]
-    training = Training.of(params, matrix.n_ratings, high_mark)
+    training = Training.of(params, n_ratings, high_mark)
     version = store.publish(challenger, stored.greatest_version() + 1, training=training)
     return Contest(n_compared, old, new, True, version)
 
@@ -76,9 +77,12 @@ def warm_start(
     )
     if known.rows == 0 or matrix.n_ratings == 0:
         return None
-    rule = LeastSquares(replace(params, rank=users.rank), initial=list(known.metrics["mean"]))
-    (model,) = models_of(run_fits(matrix, [rule], known.frame))
-    return model
+    with matrix:
+        table = known.frame.selectExpr("id AS user_id", "features")
+        rated = matrix.with_partners(PRODUCT, table, "left", rows=known.rows, width=users.width)
+        start = rated.withColumn("features", F.coalesce("features", F.lit(known.metrics["mean"])))
+        *_, models = alternate(matrix, [Fit(replace(params, rank=users.rank))], start)
+    return models.model(0)
 
 
 def fold_in_items(

@@ -1,14 +1,12 @@
 """Other models of the same ratings."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import PAIR
+from factorloom.functions.ratings import OTHER_SIDE, PAIR, PRODUCT, SIDE_KEYS, USER, stack_sides
 from factorloom.operators.als import fit_als
-from factorloom.operators.alternation import Alternation, Rule
 from factorloom.operators.averages import DAMPING
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.params import THOROUGH_FIT
@@ -16,36 +14,44 @@ from factorloom.registry import job
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import usable_ratings
 
-
-@dataclass(frozen=True)
-class DampedOffset(Rule):
-    """The mean of what ``global_mean`` and the partners' offsets leave unexplained.
-
-    It is damped as though the id had ``damping`` more ratings with nothing left to explain.
-    """
-
-    global_mean: float
-    damping: float
-    rank = 1
-
-    def start(self, ids: np.ndarray) -> np.ndarray:
-        return np.zeros((len(ids), 1))
-
-    def sums(self, partners: np.ndarray, n_ratings: np.ndarray, total: np.ndarray) -> np.ndarray:
-        unexplained = total - n_ratings * (self.global_mean + partners[..., 0])
-        return np.column_stack([n_ratings.sum(axis=1), unexplained.sum(axis=1)])
-
-    def solve(self, sums: np.ndarray) -> np.ndarray:
-        return sums[:, 1:] / (sums[:, :1] + self.damping)
+# How much more an implicit fit trusts a pair for each time that it was rated.
+CONFIDENCE = 10.0
 
 
 def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -> DataFrame:
-    """An offset from the ``global_mean`` for every user and item, fitted in alternation."""
+    """An offset from the ``global_mean`` for every user and item, fitted in alternation.
+
+    An id's ``bias`` is the mean of what its partners' offsets leave unexplained, damped as though
+    it had ``damping`` more ratings with nothing left to explain.
+    """
     n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
-    matrix = RatingMatrix(ratings, n_ratings=n_ratings)
-    fitted = Alternation.begin(matrix, [DampedOffset(mean, damping)]).advance(passes).vectors()
     global_mean = F.lit(mean).cast("double").alias("global_mean")
-    return fitted.select("side", "id", "n_ratings", global_mean, F.expr("features[0] AS bias"))
+    centred = ratings.withColumn("rating", F.col("rating") - global_mean)
+    biases: dict[str, DataFrame] = {}
+    n_ids: dict[str, int] = {}
+
+    def refit(matrix: RatingMatrix, side: str) -> DataFrame:
+        other = OTHER_SIDE[side]
+        if other in biases:
+            partners = biases[other].selectExpr(f"id AS {SIDE_KEYS[other]}", "bias AS explained")
+            rated = matrix.with_partners(side, partners, rows=n_ids[other], width=2)
+        else:
+            rated = matrix.in_order_of(side).selectExpr("*", "0D AS explained")
+        return rated.groupBy(F.expr(f"{SIDE_KEYS[side]} AS id")).agg(
+            F.expr("count(*) AS n_ratings"),
+            F.expr(f"sum(rating - explained) / (count(*) + {damping!r}D) AS bias"),
+        )
+
+    with RatingMatrix(centred, n_ratings=n_ratings) as matrix:
+        for done in range(1, passes + 1):
+            for side in (PRODUCT, USER):
+                biases[side] = refit(matrix, side)
+                # The items are only written to be counted, at first, and to be returned.
+                if side == USER or done in (1, passes):
+                    written = materialize(biases[side])
+                    biases[side], n_ids[side] = written.frame, written.rows
+    fitted = stack_sides(biases[USER], biases[PRODUCT])
+    return fitted.select("side", "id", "n_ratings", global_mean, "bias")
 
 
 @job
@@ -57,8 +63,8 @@ def bias_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def als_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit vectors without negative elements, whose dimensions read as additive tastes."""
-    matrix = RatingMatrix(usable_ratings(spark, data_dir))
-    return fit_als(matrix, replace(THOROUGH_FIT, nonnegative=True)).by_side()
+    params = replace(THOROUGH_FIT, nonnegative=True)
+    return fit_als(usable_ratings(spark, data_dir), params).by_side()
 
 
 @job
@@ -66,6 +72,5 @@ def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model which items users choose to rate, trusting a pair more the more often it was rated."""
     pairs = usable_ratings(spark, data_dir).groupBy(*PAIR)
     events = materialize(pairs.agg(F.expr("double(count(*)) AS rating")))
-    matrix = RatingMatrix(events.frame, n_ratings=events.rows)
-    model = fit_als(matrix, replace(THOROUGH_FIT, confidence=10.0))
+    model = fit_als(events.frame, replace(THOROUGH_FIT, confidence=CONFIDENCE), events.rows)
     return model.by_side().withColumnRenamed("n_ratings", "n_partners")

@@ -1,18 +1,28 @@
-"""The Spark session of the command line."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from pyspark.sql import SparkSession
 
+# Iterative fits and streams run the same few plans over and over, so their generated code is kept,
+# and shared between a stream and the session that started it. The last setting stops PySpark from
+# noting the caller's line for every column expression.
+LAUNCH_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Filled in where ``spark-submit`` has not set them. The first lets adaptive execution split a
 # skewed join even at the price of another shuffle.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
-def open_session(name: str) -> SparkSession:
+def open_session(name: str, builder: SparkSession.Builder | None = None) -> SparkSession:
     """Get or start a session. Master, memory and ``spark.checkpoint.dir`` are the launcher's."""
-    spark = SparkSession.builder.appName(f"factorloom {name}").getOrCreate()
+    builder = (builder or SparkSession.builder).appName(f"factorloom {name}")
+    spark = builder.config(map=LAUNCH_SETTINGS).getOrCreate()
     for setting, value in SQL_DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import PRODUCT, USER, stack_sides
-from factorloom.functions.vectors import dot, is_sound
-from factorloom.model import FactorModel, Vectors
-from factorloom.operators.lookup import HotKeys, lookup
+from factorloom.functions.vectors import is_sound
+from factorloom.model import FactorModel, ModelSet, Vectors
+from factorloom.operators.lookup import lookup
 from factorloom.operators.ordering import last_per_key
 from factorloom.sources.tables import read_table
 
@@ -107,21 +107,14 @@ class StoreTables:
     def greatest_rank(self) -> int:
         return self.models.agg(F.expr("coalesce(max(model_rank), 1)")).first()[0]
 
-    def score_in_every_version(self, pairs: DataFrame) -> DataFrame:
-        """Each row once per version that knows its user and item, with ``model_id`` and ``score``."""
+    def every_version(self) -> ModelSet:
+        """All listed versions at once. They may differ in rank."""
         rank = self.greatest_rank()
-
-        def attach(facts: DataFrame, side: str, key: str, on: list[str], hot: HotKeys) -> DataFrame:
-            table = self.live_vectors(side).selectExpr(
-                "model_id", f"id AS {key}", f"features AS _{side}"
-            )
-            rows = self.rows(FACTOR_TABLES[side])
-            return lookup(facts, table, on, rows=rows, width=rank + 5, hot_keys=hot)
-
-        joined = attach(pairs, PRODUCT, "item_id", ["item_id"], HotKeys(pairs))
-        joined = attach(joined, USER, "user_id", ["model_id", "user_id"], HotKeys(joined))
-        score = dot(f"_{USER}", f"_{PRODUCT}", rank).alias("score")
-        return joined.select(*pairs.columns, "model_id", score)
+        users, items = (
+            Vectors(self.live_vectors(side), rank, partial(self.rows, table))
+            for side, table in FACTOR_TABLES.items()
+        )
+        return ModelSet(users, items)
 
     def _models_of(self, listed: DataFrame, count: int) -> list[PublishedModel]:
         found = [

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from factorloom.limits import BROADCAST_BYTES, TASK_ROWS
+from factorloom.session import open_session
 from factorloom.sources.scratch import CHECKPOINT_DIR
 from tests.odd_data import odd_tables
 from tests.support import settings, write_folder
@@ -13,16 +14,17 @@ from tests.support import settings, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session's zone has daylight saving time, which no result may depend on."""
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    session = open_session("tests", builder)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(CHECKPOINT_DIR, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

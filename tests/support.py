@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
@@ -79,6 +79,12 @@ def plan_of(frame) -> str:
     return printed.getvalue()
 
 
+def largest_share(frame) -> float:
+    """The share of the rows that the busiest task gets."""
+    sizes = Counter(row.task for row in frame.selectExpr("*", "spark_partition_id() task").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(data_dir, statement) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

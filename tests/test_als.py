@@ -6,16 +6,20 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from factorloom.operators.als import fit_als, suits_spark_ml
+from factorloom.errors import InvalidSetting
+from factorloom.limits import BROADCAST_BYTES, TASK_ROWS
+from factorloom.operators.als import fit_als, fit_together
+from factorloom.operators.alternation import alternate
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.operators.sweeps import random_start, sweep
-from factorloom.params import QUICK_FIT, AlsParams
+from factorloom.operators.spark_ml import fit_with_spark_ml
+from factorloom.params import QUICK_FIT, AlsParams, Fit
 from factorloom.plans.training.variants import als_implicit, als_nonnegative, fit_biases
 from factorloom.sources.tables import usable_ratings
 from tests.support import (
     assert_fits,
     assert_same_vectors,
     at,
+    largest_share,
     normal_equations,
     ratings_frame,
     settings,
@@ -29,40 +33,67 @@ def vectors(model):
     return split_sides(model.by_side().collect())
 
 
-def swept(ratings, params):
-    matrix = RatingMatrix(ratings)
-    *_, model = sweep(matrix, random_start(matrix, params), params)
-    return model.by_side()
+def fit_by_joins(matrix, fits):
+    *_, models = alternate(matrix, fits)
+    return models
 
 
 def test_ids_keep_all_their_bits_and_repeats_count(spark, at_any_size, odd_dir):
-    matrix = RatingMatrix(usable_ratings(spark, odd_dir))
-    assert suits_spark_ml(matrix)
-    users, items = vectors(fit_als(matrix, QUICK_FIT))
+    users, items = vectors(fit_als(usable_ratings(spark, odd_dir), QUICK_FIT))
+    rows = usable_rows(odd_dir, "ratings")
     assert {7, 2**32 + 7, -(2**63)} <= users.keys()
+    assert_fits(rows, users, items, 0.01)
+    assert training_rmse(rows, users, items) < np.std([row["rating"] for row in rows])
+
+
+@pytest.mark.parametrize("solver", [fit_with_spark_ml, fit_by_joins])
+def test_models_fitted_together_learn_from_their_own_rows(spark, odd_dir, solver):
+    ratings = usable_ratings(spark, odd_dir).where("user_id != 7 AND item_id != 7")
+    fits = [Fit(AlsParams(3, 0.05), "rating_id < 300"), Fit(AlsParams(3, 0.2))]
+    with RatingMatrix(ratings, "rating_id") as matrix:
+        models = solver(matrix, fits)
+    for model_id, fit in enumerate(fits):
+        rows = [row.asDict() for row in ratings.where(fit.rows).collect()]
+        assert_fits(rows, *vectors(models.model(model_id)), fit.params.reg_lambda)
+        counts = models.model(model_id).users.frame.select("id", "n_ratings").collect()
+        assert dict(counts) == Counter(row["user_id"] for row in rows)
+
+
+def test_only_lambda_may_differ_between_models_fitted_together():
+    with pytest.raises(InvalidSetting):
+        fit_together(None, [Fit(AlsParams(rank=2)), Fit(AlsParams(rank=3))])
+
+
+def test_an_id_too_popular_for_the_estimator_is_fitted_from_sums(spark, odd_dir):
+    fits = [Fit(AlsParams(rank=13, iterations=1))]
+    with RatingMatrix(usable_ratings(spark, odd_dir)) as matrix:
+        assert fit_with_spark_ml(matrix, fits) is None
+        users, items = vectors(fit_together(matrix, fits).model(0))
     assert_fits(usable_rows(odd_dir, "ratings"), users, items, 0.01)
 
 
-def test_an_id_too_popular_for_one_task_is_fitted_from_sums(spark, as_if_huge, odd_dir):
-    with settings(spark, {"spark.factorloom.taskRows": 150}):
-        matrix = RatingMatrix(usable_ratings(spark, odd_dir))
-        assert not suits_spark_ml(matrix)
-        users, items = vectors(fit_als(matrix, QUICK_FIT))
-    rows = usable_rows(odd_dir, "ratings")
-    assert_fits(rows, users, items, 0.01)
-    assert training_rmse(rows, users, items) < np.std([row["rating"] for row in rows])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**27])
+def test_copies_of_one_rating_stay_spread_over_the_tasks(spark, as_if_huge, broadcast_bytes):
+    ids = spark.range(0, 8000, numPartitions=8).selectExpr("IF(id % 2 = 0, 5, id) AS user_id")
+    items = spark.range(8000).selectExpr("id AS item_id")
+    limits = {BROADCAST_BYTES: broadcast_bytes, TASK_ROWS: 1000}
+    with (
+        settings(spark, limits),
+        RatingMatrix(ids.selectExpr("user_id", "user_id AS item_id", "3D AS rating")) as matrix,
+    ):
+        assert largest_share(matrix.in_order_of("product")) < 0.2
+        assert largest_share(matrix.with_partners("user", items, rows=8000, width=1)) < 0.2
 
 
 def test_the_layout_of_the_input_does_not_change_the_model(spark, small_dir):
     ratings = usable_ratings(spark, small_dir)
-    first, _ = vectors(fit_als(RatingMatrix(ratings), QUICK_FIT))
-    second, _ = vectors(fit_als(RatingMatrix(ratings.repartition(7)), QUICK_FIT))
-    assert_same_vectors(first, second, 1e-4)
+    first, _ = vectors(fit_als(ratings, QUICK_FIT))
+    second, _ = vectors(fit_als(ratings.repartition(7), QUICK_FIT))
+    assert_same_vectors(first, second)
 
 
 def test_a_single_rating_can_be_fitted(spark):
-    matrix = RatingMatrix(ratings_frame(spark, [(1, 5, 5, 4.0, at(0))]))
-    users, items = vectors(fit_als(matrix, QUICK_FIT))
+    users, items = vectors(fit_als(ratings_frame(spark, [(1, 5, 5, 4.0, at(0))]), QUICK_FIT))
     assert users[5] @ items[5] == pytest.approx(4.0, rel=0.01)
 
 
@@ -77,12 +108,13 @@ def least_loss_without_negatives(system, target):
     return min(losses)
 
 
-@pytest.mark.parametrize("solver", ["spark_ml", "sweeps"])
+@pytest.mark.parametrize("solver", ["spark_ml", "joins"])
 def test_nonnegative_fit(spark, small_dir, solver):
     if solver == "spark_ml":
         fitted = als_nonnegative(spark, small_dir)
     else:
-        fitted = swept(usable_ratings(spark, small_dir), AlsParams(6, 0.09, 2, nonnegative=True))
+        params = AlsParams(6, 0.09, 2, nonnegative=True)
+        fitted = fit_als(usable_ratings(spark, small_dir), params).by_side()
     users, items = split_sides(fitted.collect())
     rows = usable_rows(small_dir, "ratings")
     assert min(vector.min() for vector in [*users.values(), *items.values()]) >= 0
@@ -92,14 +124,14 @@ def test_nonnegative_fit(spark, small_dir, solver):
         assert loss == pytest.approx(least_loss_without_negatives(system, target), rel=1e-6)
 
 
-@pytest.mark.parametrize("solver", ["spark_ml", "sweeps"])
+@pytest.mark.parametrize("solver", ["spark_ml", "joins"])
 def test_implicit_fit(spark, odd_dir, solver):
     if solver == "spark_ml":
         fitted = als_implicit(spark, odd_dir)
     else:
         counted = usable_ratings(spark, odd_dir).groupBy("user_id", "item_id").count()
         events = counted.selectExpr("user_id", "item_id", "double(count) AS rating")
-        fitted = swept(events, AlsParams(6, 0.09, 2, confidence=10))
+        fitted = fit_als(events, AlsParams(6, 0.09, 2, confidence=10)).by_side()
     users, items = split_sides(fitted.collect())
     times = Counter((row["user_id"], row["item_id"]) for row in usable_rows(odd_dir, "ratings"))
     catalogue, expected = np.array(list(items.values())), {}

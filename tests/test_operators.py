@@ -16,12 +16,7 @@ from factorloom.operators.ordering import number_rows, running_totals, top_per_k
 from factorloom.operators.overlap import closest_by_audience
 from factorloom.plans.preparation.structure import islands
 from factorloom.sources.tables import small_table
-from tests.support import pairs_frame, plan_of, settings, sorted_rows
-
-
-def largest_share(frame) -> float:
-    sizes = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+from tests.support import largest_share, pairs_frame, plan_of, settings, sorted_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
