@@ -130,14 +130,16 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument(f"--{field}", help=f"of the database; ${variable} takes precedence")
 
     logged = argparse.ArgumentParser(add_help=False)
-    logged.add_argument("--log", required=True, help="where the ratings taken and the mark are kept")
+    logged.add_argument("--log", required=True, help="where the ratings taken are kept")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--ratings", required=True, help="Parquet ratings to start from")
     files.add_argument("--feed", required=True, help="folder of later ratings")
 
     polling = argparse.ArgumentParser(add_help=False)
-    polling.add_argument("--poll-seconds", type=float, default=POLL_SECONDS, help="default %(default)s")
+    polling.add_argument(
+        "--poll-seconds", type=float, default=POLL_SECONDS, help="default %(default)s"
+    )
     polling.add_argument("--until-idle", action="store_true", help="exit once nothing is new")
 
     parser = argparse.ArgumentParser(prog="factorloom")

@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY = 24 * 60 * 60
+
 
 def utc_now() -> datetime:
     """The current UTC time, without a zone like every time in the tables."""

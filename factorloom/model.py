@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +104,17 @@ class ModelSet:
     users: Vectors
     items: Vectors
 
+    @classmethod
+    def of(cls, models: Sequence[FactorModel]) -> ModelSet:
+        """Separate models of one rank, numbered from 0."""
+
+        def stacked(sides: list[Vectors]) -> Vectors:
+            frames = (one.frame.withColumn("model_id", F.lit(at)) for at, one in enumerate(sides))
+            rows = sum(one.max_rows for one in sides)
+            return Vectors(reduce(DataFrame.unionByName, frames), sides[0].rank, rows)
+
+        return cls(stacked([one.users for one in models]), stacked([one.items for one in models]))
+
     def model(self, model_id: int) -> FactorModel:
         def own(vectors: Vectors) -> Vectors:
             rows = vectors.frame.where(f"model_id = {model_id}").drop("model_id")

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import map_concurrently
 from factorloom.model import FactorModel, ModelSet
-from factorloom.operators.alternation import alternate
+from factorloom.operators.alternation import fit_by_joins
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.spark_ml import fit_with_spark_ml
 from factorloom.params import AlsParams, Fit, shared_params
@@ -28,10 +29,16 @@ def fit_als(ratings: DataFrame, params: AlsParams, n_ratings: int | None = None)
 
 
 def fit_together(matrix: RatingMatrix, fits: Sequence[Fit]) -> ModelSet:
-    """Fit several models that share their preparation. A ``model_id`` is a position in ``fits``."""
+    """Fit several models of one matrix. A ``model_id`` is a position in ``fits``.
+
+    No model depends in any way on the rows that it does not learn from.
+    """
     params = shared_params(fits)
-    prefers_estimator = params.iterations >= _LONG_FIT or params.rank >= _WIDE_FIT
-    if prefers_estimator and (models := fit_with_spark_ml(matrix, fits)):
-        return models
-    *_, models = alternate(matrix, fits)
-    return models
+    if params.iterations < _LONG_FIT and params.rank < _WIDE_FIT:
+        return fit_by_joins(matrix, fits)
+
+    def fit_alone(fit: Fit) -> FactorModel:
+        estimated = fit_with_spark_ml(matrix.ratings.where(fit.rows), fit.params)
+        return estimated or fit_by_joins(matrix, [fit]).model(0)
+
+    return ModelSet.of(map_concurrently(matrix.spark, fit_alone, fits))

@@ -20,6 +20,14 @@ from factorloom.params import AlsParams, Fit, shared_params
 from factorloom.sources.scratch import Materialized, materialize
 
 
+def fit_by_joins(
+    matrix: RatingMatrix, fits: Sequence[Fit], start: DataFrame | None = None
+) -> ModelSet:
+    """The models after the last iteration of :func:`alternate`."""
+    *_, models = alternate(matrix, fits, start)
+    return models
+
+
 def alternate(
     matrix: RatingMatrix,
     fits: Sequence[Fit],

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.times import period_number
+from factorloom.functions.times import DAY, period_number
 from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import materialize
 
-DAY = 24 * 60 * 60
-
 
 def latest_at_or_before(
     facts: DataFrame, fact_time: str, timeline: DataFrame, time: str, tie_break: str

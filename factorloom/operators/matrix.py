@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,7 @@ class RatingMatrix(ExitStack):
         super().__init__()
         self.spark = ratings.sparkSession
         self.ratings = ratings.selectExpr(*PAIR, "rating", *extra)
-        self.n_ratings = ratings.count() if n_ratings is None else n_ratings
-        self._tasks = task_count(self.spark, self.n_ratings, _RATING_WEIGHT)
+        self._n_ratings = n_ratings
         self._hot_keys = HotKeys(self.ratings)
         self._layouts: dict[tuple[str, str], DataFrame] = {}
         self._lock = Lock()
@@ -67,6 +67,10 @@ class RatingMatrix(ExitStack):
         salt = F.when(self._hot_keys.is_hot([key]), F.spark_partition_id())
         return joined.withColumn("_salt", salt).repartition(self._tasks, key, "_salt").drop("_salt")
 
+    @cached_property
+    def _tasks(self) -> int:
+        return task_count(self.spark, self._n_ratings or self.ratings.count(), _RATING_WEIGHT)
+
     def _layout(self, kind: str, key: str, arrange: Callable[[], DataFrame]) -> DataFrame:
         with self._lock:
             if (kind, key) not in self._layouts:

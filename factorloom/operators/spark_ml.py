@@ -1,24 +1,20 @@
 """Run Spark ML's ALS estimator on ratings with 64-bit ids."""
 
-from collections.abc import Sequence
-from functools import reduce
 from math import ceil
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.concurrency import map_concurrently
 from factorloom.functions.ratings import PRODUCT, SIDE_KEYS, USER, by_side, one_side
 from factorloom.limits import task_rows
-from factorloom.model import ModelSet, Vectors
+from factorloom.model import FactorModel, Vectors
 from factorloom.operators.lookup import HotKeys, lookup
-from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.ordering import number_rows
-from factorloom.params import AlsParams, Fit
+from factorloom.params import AlsParams
 from factorloom.sources.scratch import Materialized, materialize
 
-_FEWEST_BLOCKS = 4
+_FEWEST_BLOCKS = 8
 _BLOCK_WEIGHT = 10
 # What the estimator can take: it keeps a buffer for every pair of blocks, numbers ids in 32 bits
 # and holds ratings and vectors in single precision.
@@ -27,66 +23,55 @@ _LAST_SLOT = 2**31 - 1
 _LARGEST_RATING = 1e6
 
 
-def fit_with_spark_ml(matrix: RatingMatrix, fits: Sequence[Fit]) -> ModelSet | None:
-    """The estimator's models, or None if the ratings do not suit it.
+def fit_with_spark_ml(ratings: DataFrame, params: AlsParams) -> FactorModel | None:
+    """The estimator's model, or None if the ratings do not suit it.
 
     It gathers all ratings of an id in one task, so no id may outweigh an average block. Each id is
     replaced by a compact ``slot``. Slots and blocks follow from the data and not from the cluster,
     so a seed gives the same model everywhere.
     """
-    spark, n_ratings = matrix.spark, matrix.n_ratings
+    spark, n_ratings = ratings.sparkSession, ratings.count()
     if not 0 < n_ratings <= _MOST_BLOCKS * task_rows(spark):
         return None
     blocks = ceil(n_ratings / task_rows(spark, _BLOCK_WEIGHT))
     blocks = min(max(blocks, _FEWEST_BLOCKS), _MOST_BLOCKS)
-    ids = _number_ids(matrix, fits, blocks)
+    ids = _number_ids(ratings, blocks, most_ratings=n_ratings // blocks)
     if not ids.metrics["suitable"]:
         ids.release()
         return None
 
-    slotted, hot_keys = matrix.ratings, HotKeys(matrix.ratings)
+    slotted, hot_keys = ratings, HotKeys(ratings)
     for side, key in SIDE_KEYS.items():
         slots = one_side(ids.frame, side).selectExpr(key, f"int(slot) AS {side}_slot")
         slotted = lookup(slotted, slots, key, rows=ids.metrics[side], hot_keys=hot_keys)
-    if len(fits) > 1:
-        slotted = materialize(slotted).frame
+    fitted = _estimator(params, blocks).fit(slotted)
 
-    def factors(number: int) -> DataFrame:
-        fitted = _estimator(fits[number].params, blocks).fit(slotted.where(fits[number].rows))
-        return fitted.userFactors.union(fitted.itemFactors).selectExpr(
-            f"{number} AS model_id", "id AS slot", "CAST(features AS array<double>) AS features"
+    factors = fitted.userFactors.union(fitted.itemFactors).withColumnRenamed("id", "slot")
+    written = materialize(
+        factors.join(ids.frame, "slot").selectExpr(
+            "side", "id", "n_ratings", "CAST(features AS array<double>) AS features"
         )
-
-    every_model = reduce(DataFrame.union, map_concurrently(spark, factors, range(len(fits))))
-    named = every_model.join(ids.frame, "slot").selectExpr(
-        "side", "model_id", "id", "counts[model_id] AS n_ratings", "features"
     )
-    written, rank = materialize(named).frame, fits[0].params.rank
+    ids.release()
 
     def vectors(side: str) -> Vectors:
-        own = written.where(f"side = '{side}'").drop("side")
-        return Vectors(own, rank, len(fits) * ids.metrics[side])
+        own = written.frame.where(f"side = '{side}'").drop("side")
+        return Vectors(own, params.rank, ids.metrics[side])
 
-    return ModelSet(vectors(USER), vectors(PRODUCT))
+    return FactorModel(vectors(USER), vectors(PRODUCT))
 
 
-def _number_ids(matrix: RatingMatrix, fits: Sequence[Fit], blocks: int) -> Materialized:
-    """Every ``side`` and ``id`` with its ``slot`` and the ``counts`` of its ratings in each fit."""
+def _number_ids(ratings: DataFrame, blocks: int, most_ratings: int) -> Materialized:
+    """Every ``side`` and ``id`` with its ``n_ratings`` and a ``slot`` that no other has."""
     counted = (
-        by_side(matrix.ratings, *matrix.ratings.columns)
+        by_side(ratings, "rating")
         .groupBy("side", "id")
-        .agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr("max(abs(rating)) AS largest"),
-            F.expr(f"array({', '.join(f'count_if({fit.rows})' for fit in fits)}) AS counts"),
-        )
+        .agg(F.expr("count(*) AS n_ratings"), F.expr("max(abs(rating)) AS largest"))
     )
+    suits = f"n_ratings <= {most_ratings} AND slot <= {_LAST_SLOT} AND largest <= {_LARGEST_RATING}"
     return materialize(
         number_rows(counted, ["side", "id"], blocks, "slot"),
-        suitable=F.expr(
-            f"every(n_ratings <= {matrix.n_ratings // blocks} AND slot <= {_LAST_SLOT}"
-            f" AND largest <= {_LARGEST_RATING})"
-        ),
+        suitable=F.expr(f"every({suits})"),
         **{side: F.expr(f"count_if(side = '{side}')") for side in SIDE_KEYS},
     )
 

@@ -1,15 +1,21 @@
 """What changes for users when one version replaces another."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import map_concurrently
 from factorloom.functions.ratings import PAIR
-from factorloom.model import FactorModel
+from factorloom.functions.vectors import dot
+from factorloom.model import FactorModel, Vectors
 from factorloom.plans.serving.recommendations import recommend_items
 from factorloom.registry import job
+from factorloom.sources.scratch import materialize
 from factorloom.sources.store_tables import StoreTables
-from factorloom.sources.tables import read_table
+from factorloom.sources.tables import read_table, usable_feed
+
+# A gap of more standard errors than this arises by chance one time in twenty.
+CLEAR_GAP = 1.96
 
 
 def score_shifts(old: FactorModel, new: FactorModel, requests: DataFrame) -> DataFrame:
@@ -46,6 +52,81 @@ def list_changes(old: FactorModel, new: FactorModel) -> DataFrame:
     )
 
 
+def error_gap(old: FactorModel, new: FactorModel, held_out: DataFrame) -> DataFrame:
+    """One row: how much the new model's mean squared error exceeds the old one's, and a verdict.
+
+    Both are judged on the rows that both can score. One user's errors go together, so the
+    ``standard_error`` comes from leaving out each user in turn. A gap that rests on a single busy
+    user is then 'unclear', however many ratings that user gave.
+    """
+    scored = new.score(old.score(held_out, "old"), "new")
+    users = materialize(
+        scored.groupBy("user_id").agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(pow(rating - old, 2)) AS old"),
+            F.expr("sum(pow(rating - new, 2)) AS new"),
+        ),
+        gap=F.expr("coalesce(sum(new - old), 0)"),
+        n=F.expr("coalesce(sum(n), 0)"),
+    )
+    others = users.metrics["gap"] - F.expr("new - old"), users.metrics["n"] - F.col("n")
+    return users.frame.withColumn("gap_of_others", F.try_divide(*others)).selectExpr(
+        "count(*) AS n_users",
+        "coalesce(sum(n), 0) AS n_compared",
+        "sqrt(sum(old) / sum(n)) AS old_rmse",
+        "sqrt(sum(new) / sum(n)) AS new_rmse",
+        "sum(new - old) / sum(n) AS mse_gap",
+        "sqrt((count(*) - 1) * var_pop(gap_of_others)) AS standard_error",
+        f"CASE WHEN abs(mse_gap) > {CLEAR_GAP}D * standard_error"
+        " THEN IF(mse_gap < 0, 'better', 'worse') ELSE 'unclear' END AS verdict",
+    )
+
+
+def vector_shifts(old: Vectors, new: Vectors) -> DataFrame:
+    """Per ``id`` in both, the ``distance`` and ``similarity`` of its two vectors once aligned.
+
+    Two fits need not share their axes or rank. The old vectors are first turned by the rotation
+    that brings them closest to the new ones, which follows from their summed outer products.
+    """
+    both = materialize(
+        old.frame.selectExpr("id", "features AS old").join(
+            new.frame.selectExpr("id", "features AS new"), "id"
+        ),
+        **{
+            f"{a}_{b}": F.expr(f"coalesce(sum(old[{a}] * new[{b}]), 0)")
+            for a, b in np.ndindex(old.rank, new.rank)
+        },
+    )
+    outer = [[both.metrics[f"{a}_{b}"] for b in range(new.rank)] for a in range(old.rank)]
+    left, _, right = np.linalg.svd(outer, full_matrices=False)
+    turned = (f"{weight}D * old[{a}] * new[{b}]" for (a, b), weight in np.ndenumerate(left @ right))
+    products = both.frame.select(
+        "id",
+        dot("old", "old", old.rank).alias("old_squared"),
+        dot("new", "new", new.rank).alias("new_squared"),
+        F.expr(" + ".join(turned)).alias("aligned"),
+    )
+    return products.selectExpr(
+        "id",
+        "sqrt(abs(old_squared + new_squared - 2 * aligned)) AS distance",
+        "try_divide(aligned, sqrt(old_squared * new_squared)) AS similarity",
+    )
+
+
+@job
+def version_error_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the last version is better or worse than the one before, beyond chance."""
+    new, old = StoreTables.in_folder(spark, data_dir).newest(2)
+    return error_gap(old, new, usable_feed(spark, data_dir))
+
+
+@job
+def item_vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the items that moved between the last two versions, once their axes are aligned."""
+    new, old = StoreTables.in_folder(spark, data_dir).newest(2)
+    return vector_shifts(old.items, new.items).withColumnRenamed("id", "item_id")
+
+
 @job
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per item how far predictions moved between the last two versions."""

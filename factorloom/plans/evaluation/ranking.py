@@ -3,13 +3,14 @@
 from itertools import accumulate
 from math import log2
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.metrics import power_of_two_floor
 from factorloom.functions.ratings import LIKED_FROM, PAIR, is_finite
 from factorloom.model import FactorModel, Vectors
 from factorloom.operators.concordance import count_agreements
+from factorloom.operators.lookup import lookup
 from factorloom.operators.ordering import last_per_key
 from factorloom.plans.serving.recommendations import LIST_LENGTH, recommend_items
 from factorloom.registry import job
@@ -29,7 +30,7 @@ def judge_lists(
     liked = later.where(is_finite("rating") & (F.col("rating") >= LIKED_FROM))
     liked = liked.select(*PAIR).dropna().distinct()
     relevant = materialize(liked.join(rated.select(*PAIR).distinct(), PAIR, "left_anti"))
-    n_relevant = relevant.frame.groupBy(F.col("user_id").alias("id")).agg(F.expr("count(*) AS n_relevant"))
+    n_relevant = relevant.frame.groupBy("user_id").count().toDF("id", "n_relevant")
     judged = model.users.frame.join(n_relevant, "id")
 
     users = Vectors(judged, model.rank, min(relevant.rows, model.users.max_rows))
@@ -63,13 +64,11 @@ def order_accuracy(model: FactorModel, feed: DataFrame) -> DataFrame:
 
 def exposure(model: FactorModel, rated: DataFrame) -> DataFrame:
     """The list places that items get, by the power of two that their number of raters reaches."""
-    pairs = rated.select(*PAIR).dropna().distinct()
-    raters = pairs.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
     slots = recommend_items(model, rated).groupBy("item_id").agg(F.expr("count(*) AS n_slots"))
     items = model.items.frame.selectExpr("id AS item_id")
     # There are at most 64 powers of two, so the window over all groups is tiny.
     return (
-        items.join(raters, "item_id", "left")
+        items.join(_raters(rated), "item_id", "left")
         .join(slots, "item_id", "left")
         .groupBy(power_of_two_floor("n_raters").alias("raters_from"))
         .agg(
@@ -77,10 +76,45 @@ def exposure(model: FactorModel, rated: DataFrame) -> DataFrame:
             F.expr("count(n_slots) AS n_recommended"),
             F.expr("coalesce(sum(n_slots), 0) AS n_slots"),
         )
-        .withColumn("slot_share", F.try_divide("n_slots", F.sum("n_slots").over(Window.partitionBy())))
+        .withColumn("slot_share", F.expr("try_divide(n_slots, sum(n_slots) OVER ())"))
+    )
+
+
+def list_variety(model: FactorModel, rated: DataFrame) -> DataFrame:
+    """Per user, the mean cosine between the listed items, and their mean number of raters.
+
+    The squared length of a sum of n unit vectors is n plus the cosines of all ordered pairs, so no
+    pair is formed. All-zero vectors have no direction and are left out of ``mean_similarity``.
+    """
+    directions = model.items.directions().frame
+    items = (
+        model.items.frame.select("id")
+        .join(directions.select("id", "features"), "id", "left")
+        .withColumnRenamed("id", "item_id")
+        .join(_raters(rated), "item_id", "left")
+    )
+    lists = materialize(recommend_items(model, rated).select(*PAIR)).frame
+    listed = lookup(lists, items, "item_id", rows=model.items.max_rows, width=model.items.width)
+    squared_sum = " + ".join(f"pow(sum(features[{dim}]), 2)" for dim in range(model.rank))
+    n = "count(features)"
+    return listed.groupBy("user_id").agg(
+        F.expr("int(count(*)) AS n_listed"),
+        F.expr(f"try_divide({squared_sum} - {n}, {n} * ({n} - 1)) AS mean_similarity"),
+        F.expr("avg(coalesce(n_raters, 0)) AS mean_raters"),
     )
 
 
+def _raters(rated: DataFrame) -> DataFrame:
+    pairs = rated.select(*PAIR).dropna().distinct()
+    return pairs.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
+
+
+@job
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each user whether their top ten is varied, and whether it holds only hits."""
+    return list_variety(current_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
+
+
 @job
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each user's top ten against the items that they went on to like."""

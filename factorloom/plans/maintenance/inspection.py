@@ -48,7 +48,7 @@ def audit(stored: StoreTables) -> DataFrame:
 
 
 def staleness(model: PublishedModel, ratings: DataFrame) -> DataFrame:
-    """The ids whose vector is an 'orphan', 'missing', 'outdated', or absent because they are 'new'."""
+    """The ids whose vector is an 'orphan', 'missing' or 'outdated', and those that are 'new'."""
     is_later = is_after("rated_at", model.created)
     counts = by_side(ratings, "rated_at").groupBy("side", "id").agg(
         F.count_if(~is_later).alias("n_before"), F.count_if(is_later).alias("n_after")
@@ -72,7 +72,8 @@ def second_moments(model: FactorModel) -> DataFrame:
         for b in range(a, model.rank)
     )
     n_cells = model.rank * (model.rank + 1) // 2
-    elements = model.by_side().selectExpr("side", f"stack({n_cells}, {cells}) AS (dim_a, dim_b, a, b)")
+    one_per_cell = f"stack({n_cells}, {cells}) AS (dim_a, dim_b, a, b)"
+    elements = model.by_side().selectExpr("side", one_per_cell)
     return elements.groupBy("side", "dim_a", "dim_b").agg(
         F.expr("count(*) AS n_vectors"),
         F.expr("avg(a * b) AS mean_product"),

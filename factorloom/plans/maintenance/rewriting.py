@@ -58,9 +58,10 @@ def apply_retention(store: TableStore, keep: int = 2) -> dict[str, int]:
             spark, lambda side: materialize(stored.live_vectors(side)).frame, FACTOR_TABLES
         )
         sizes = stack_sides(users, items).groupBy(F.col("model_id").alias("id")).agg(
-            *(F.expr(f"count_if(side = '{side}') AS {table}") for side, table in FACTOR_TABLES.items())
+            *(F.expr(f"count_if(side = '{s}') AS {table}") for s, table in FACTOR_TABLES.items())
         )
-        servable = stored.versions().join(sizes, "id").where("least(user_factors, product_factors) > 0")
+        complete = sizes.where("user_factors > 0 AND product_factors > 0")
+        servable = stored.versions().join(complete, "id")
         kept = servable.orderBy(F.desc("entry_id")).take(keep)
 
         removed = {"models": before.rows("models") - len(kept)}
@@ -69,7 +70,7 @@ def apply_retention(store: TableStore, keep: int = 2) -> dict[str, int]:
         if any(removed.values()):
             is_kept = F.col("model_id").isin([version.id for version in kept])
             remaining = {
-                "models": stored.models.where(F.col("entry_id").isin([row.entry_id for row in kept])),
+                "models": stored.models.where(F.col("entry_id").isin([v.entry_id for v in kept])),
                 "user_factors": users.where(is_kept),
                 "product_factors": items.where(is_kept),
             }
@@ -91,7 +92,9 @@ def read_documents(store: DocumentStore) -> DataFrame:
 
 
 @job
-def model_store_renumber(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_store_renumber(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Repair a store whose version numbers restarted, into a new store."""
     output = output or new_folder(spark, "renumbered")
     source, target = StoreTables.in_folder(spark, data_dir), TableStore(spark, f"{output}/store")
@@ -102,7 +105,9 @@ def model_store_renumber(spark: SparkSession, data_dir: str, output: str | None
 
 
 @job
-def model_store_retention(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_store_retention(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Shrink a copy of the store to its two newest servable versions."""
     store = copy_of_store(spark, data_dir, output or new_folder(spark, "store"))
     apply_retention(store)
@@ -110,7 +115,9 @@ def model_store_retention(spark: SparkSession, data_dir: str, output: str | None
 
 
 @job
-def model_document_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_document_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the current model as JSON documents, and return them as read back."""
     model = current_model(spark, data_dir)
     store = open_store(spark, output or new_folder(spark, "documents"), backend="documents")

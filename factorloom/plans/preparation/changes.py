@@ -59,8 +59,10 @@ class RatingsMirror:
         """Apply each id's last delivery, writing only the rows that differ; return their number."""
         winners = materialize(last_per_key(feed, ["rating_id"], ["delivery_no"]))
         with self.warehouse.transaction() as change:
-            held = self.TABLE.read_keys(change, winners).selectExpr("rating_id", f"{_CONTENT} AS held")
-            differing = winners.frame.join(held, "rating_id", "left").where(f"NOT held <=> {_CONTENT}")
+            stored = self.TABLE.read_keys(change, winners)
+            held = stored.selectExpr("rating_id", f"{_CONTENT} AS held")
+            compared = winners.frame.join(held, "rating_id", "left")
+            differing = compared.where(f"NOT held <=> {_CONTENT}")
             outcome = "IF(held IS NULL, 'inserted', 'updated') AS outcome"
             written = self.TABLE.upsert(change, differing.selectExpr(*RATING_COLUMNS, outcome))
         winners.release()

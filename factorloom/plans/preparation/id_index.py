@@ -35,7 +35,7 @@ class IdIndex:
             counted = running_totals(unseen, ["side"], ["first_delivery", "id"], nth=F.lit(1))
             idx = F.expr(f"IF(side = '{USER}', {taken[USER]}L, {taken[PRODUCT]}L) + nth - 1")
             added = change.append(
-                "id_index", counted.withColumn("idx", idx), users=F.expr(f"count_if(side = '{USER}')")
+                "id_index", counted.withColumn("idx", idx), users=F.count_if(F.col("side") == USER)
             )
             change.state["n_users"] = n_users + added.metrics["users"]
         return added.rows

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import PAIR, PRODUCT, USER, by_side
 from factorloom.operators.frequent import frequent_keys
-from factorloom.operators.ordering import running_totals
+from factorloom.operators.lookup import lookup
+from factorloom.operators.ordering import last_per_key, running_totals
 from factorloom.registry import job
+from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import usable_ratings
 
 _NODE = ["side", "id"]
@@ -47,6 +49,30 @@ def profile_ids(ratings: DataFrame) -> DataFrame:
     )
 
 
+def agreement_with_others(ratings: DataFrame) -> DataFrame:
+    """How each user's last ratings compare with the mean that the other raters gave the same items.
+
+    Items that nobody else has rated are not compared. ``correlation`` is null if either side never
+    varies. A large deviation with a negative correlation is the mark of a fake or careless account.
+    """
+    opinions = last_per_key(ratings, PAIR, ["rated_at", "rating_id"])
+    votes = materialize(opinions.select(*PAIR, "rating"))
+    totals = votes.frame.groupBy("item_id").agg(F.expr("count(*) n"), F.expr("sum(rating) total"))
+    shared = materialize(totals.where("n > 1"))
+    compared = lookup(votes.frame, shared.frame, "item_id", rows=shared.rows)
+    spreads = "stddev_pop(rating) * stddev_pop(consensus)"
+    return (
+        compared.withColumn("consensus", F.expr("(total - rating) / (n - 1)"))
+        .groupBy("user_id")
+        .agg(
+            F.expr("count(*) AS n_compared"),
+            F.expr("avg(rating - consensus) AS mean_offset"),
+            F.expr("avg(abs(rating - consensus)) AS mean_deviation"),
+            F.expr(f"try_divide(covar_pop(rating, consensus), {spreads}) AS correlation"),
+        )
+    )
+
+
 def heavy_keys(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     """The ids with about ``share`` of the ratings or more, and their estimated ``n_ratings``."""
     sided = frequent_keys(ratings, share, users="user_id", items="item_id").selectExpr(
@@ -70,7 +96,7 @@ def matrix_growth(ratings: DataFrame) -> DataFrame:
     return monthly.select(
         "month_start",
         F.sum("n_ratings").over(so_far).alias("n_ratings"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
+        *(F.hll_sketch_estimate(F.hll_union_agg(n).over(so_far)).alias(n) for n in counted),
     )
 
 
@@ -80,6 +106,12 @@ def rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_ids(usable_ratings(spark, data_dir))
 
 
+@job
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each user rates against the crowd, to spot accounts that distort a fit."""
+    return agreement_with_others(usable_ratings(spark, data_dir))
+
+
 @job
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the users and items that hold half a percent of the ratings or more."""

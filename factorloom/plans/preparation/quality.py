@@ -34,7 +34,8 @@ def count_problems(ratings: DataFrame) -> DataFrame:
         "repeated_id": F.expr("count(*) - count(DISTINCT rating_id)"),
         "repeated_pair": F.expr("count(user_id, item_id) - count(DISTINCT user_id, item_id)"),
     }
-    totals = ratings.agg(F.expr("count(*) AS total"), *(n.alias(name) for name, n in counts.items()))
+    named = (count.alias(name) for name, count in counts.items())
+    totals = ratings.agg(F.expr("count(*) AS total"), *named)
     return totals.unpivot("total", list(counts), "problem", "n_rows").selectExpr(
         "problem", "n_rows", "try_divide(n_rows, total) AS share"
     )
@@ -50,7 +51,7 @@ def validate_sources(sources: Mapping[str, DataFrame], quarantine: str) -> DataF
     """Quarantine the unusable rows of the named sources, and count every source's problems."""
 
     def stacked(step) -> DataFrame:
-        named = (step(rows).select(F.lit(name).alias("source"), "*") for name, rows in sources.items())
+        named = (step(sources[name]).select(F.lit(name).alias("source"), "*") for name in sources)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
     unusable = stacked(unusable_rows)

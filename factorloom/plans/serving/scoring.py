@@ -36,7 +36,7 @@ def score_or_fall_back(model: FactorModel, averages: Averages, pairs: DataFrame)
 
 
 def score_as_published(stored: StoreTables, requests: DataFrame) -> DataFrame:
-    """Add the ``publication`` that was newest at ``requested_at``, its ``model_id`` and ``score``."""
+    """Add the ``publication`` in force at ``requested_at``, its ``model_id`` and its ``score``."""
     timeline = stored.models.selectExpr("created", "entry_id AS publication", "id AS model_id")
     dated = latest_at_or_before(requests, "requested_at", timeline, "created", "publication")
     rank, hot_keys = stored.greatest_rank(), HotKeys(dated)
@@ -57,7 +57,8 @@ def rank_lists(model: FactorModel, requests: DataFrame) -> DataFrame:
     one_list = ["user_id", "requested_at"]
     candidates = requests.select(*one_list, "item_id").dropna().distinct()
     scored = model.score_or_null(candidates).select(*one_list, "item_id", "score")
-    ranked = running_totals(scored, one_list, [F.desc_nulls_last("score"), "item_id"], position=F.lit(1))
+    order = [F.desc_nulls_last("score"), "item_id"]
+    ranked = running_totals(scored, one_list, order, position=F.lit(1))
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
@@ -73,7 +74,8 @@ def coverage_by_day(model: FactorModel, requests: DataFrame) -> DataFrame:
     }
     day = F.col("requested_at").cast("date").alias("request_day")
     counts = (F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items())
-    daily = model.score_or_null(requests).groupBy(day).agg(F.expr("count(*) AS n_requests"), *counts)
+    scored = model.score_or_null(requests)
+    daily = scored.groupBy(day).agg(F.expr("count(*) AS n_requests"), *counts)
     return daily.withColumn("coverage", F.expr("n_scorable / n_requests"))
 
 

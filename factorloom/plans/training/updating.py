@@ -12,7 +12,7 @@ from factorloom.functions.ratings import PRODUCT
 from factorloom.functions.vectors import by_dimension
 from factorloom.model import FactorModel, Vectors
 from factorloom.operators.als import fit_als
-from factorloom.operators.alternation import alternate
+from factorloom.operators.alternation import fit_by_joins
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.ridge import normal_sums, solve
@@ -70,19 +70,16 @@ def warm_start(
     vectors to start from or no ratings to fit.
     """
     mean = F.array(*(F.avg(F.get("features", dim)) for dim in range(users.rank)))
-    matrix, known = run_concurrently(
-        ratings.sparkSession,
-        lambda: RatingMatrix(ratings),
-        lambda: materialize(users.frame, mean=mean),
+    n_ratings, known = run_concurrently(
+        ratings.sparkSession, ratings.count, lambda: materialize(users.frame, mean=mean)
     )
-    if known.rows == 0 or matrix.n_ratings == 0:
+    if known.rows == 0 or n_ratings == 0:
         return None
-    with matrix:
+    with RatingMatrix(ratings, n_ratings=n_ratings) as matrix:
         table = known.frame.selectExpr("id AS user_id", "features")
         rated = matrix.with_partners(PRODUCT, table, "left", rows=known.rows, width=users.width)
         start = rated.withColumn("features", F.coalesce("features", F.lit(known.metrics["mean"])))
-        *_, models = alternate(matrix, [Fit(replace(params, rank=users.rank))], start)
-    return models.model(0)
+        return fit_by_joins(matrix, [Fit(replace(params, rank=users.rank))], start).model(0)
 
 
 def fold_in_items(

@@ -5,11 +5,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import OTHER_SIDE, PAIR, PRODUCT, SIDE_KEYS, USER, stack_sides
+from factorloom.functions.ratings import (
+    OTHER_SIDE,
+    PAIR,
+    PRODUCT,
+    SIDE_KEYS,
+    USER,
+    one_side,
+    stack_sides,
+)
+from factorloom.model import FactorModel, Vectors
 from factorloom.operators.als import fit_als
 from factorloom.operators.averages import DAMPING
+from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.params import THOROUGH_FIT
+from factorloom.params import THOROUGH_FIT, AlsParams
 from factorloom.registry import job
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import usable_ratings
@@ -54,6 +64,39 @@ def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -
     return fitted.select("side", "id", "n_ratings", global_mean, "bias")
 
 
+def fit_with_biases(
+    ratings: DataFrame, params: AlsParams = THOROUGH_FIT, damping: float = 5.0
+) -> FactorModel:
+    """Fit offsets first, and vectors to what they leave unexplained.
+
+    The offsets become two more elements of every vector, so a prediction is still a plain dot
+    product and the model can be published and served like any other.
+    """
+    biases = fit_biases(ratings, damping, passes=2).selectExpr(
+        "side", "id", f"bias + IF(side = '{USER}', global_mean, 0) AS offset"
+    )
+    n_ids, hot_keys, unexplained = biases.count(), HotKeys(ratings), ratings
+    for side, key in SIDE_KEYS.items():
+        joined = lookup(unexplained, one_side(biases, side), key, rows=n_ids, hot_keys=hot_keys)
+        unexplained = joined.selectExpr(*PAIR, "rating - offset AS rating")
+    tastes = fit_als(unexplained, params)
+
+    def extended(vectors: Vectors, side: str, elements: str) -> Vectors:
+        both = vectors.frame.join(biases.where(f"side = '{side}'"), "id")
+        features = f"concat(features, array({elements})) AS features"
+        return Vectors(both.selectExpr("id", "n_ratings", features), params.rank + 2, n_ids)
+
+    return FactorModel(
+        extended(tastes.users, USER, "offset, 1D"), extended(tastes.items, PRODUCT, "1D, offset")
+    )
+
+
+@job
+def als_with_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit vectors around per-user and per-item offsets, which steadies ids with few ratings."""
+    return fit_with_biases(usable_ratings(spark, data_dir)).by_side()
+
+
 @job
 def bias_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell generous raters from good items with one offset per user and per item."""

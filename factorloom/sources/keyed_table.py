@@ -48,7 +48,7 @@ class KeyedTable:
         return untouched.unionByName(patches.drop(_COMMIT))
 
     def read_keys(self, snapshot: Snapshot, wanted: Written) -> DataFrame:
-        """The newest rows of just the keys in ``wanted``. A small batch shuffles none of the table."""
+        """The newest rows of the keys in ``wanted``. A small batch shuffles none of the table."""
         keys = list(self.keys)
         table = self.read(snapshot)
         found = lookup(table, wanted.frame.select(*keys), keys, "left_semi", rows=wanted.rows)

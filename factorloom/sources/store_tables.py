@@ -91,7 +91,8 @@ class StoreTables:
         factors = self.factors(side)
         joined = lookup(factors, spans, "model_id", "left", rows=self.rows("models"), width=6)
         covers = "s.entry_id < entry_id AND (s.until IS NULL OR entry_id <= s.until)"
-        return joined.withColumn("span", F.expr(f"get(filter(spans, s -> {covers}), 0)")).selectExpr(
+        span = F.expr(f"get(filter(spans, s -> {covers}), 0)")
+        return joined.withColumn("span", span).selectExpr(
             *factors.columns, "span.entry_id AS publication", "span.model_rank"
         )
 

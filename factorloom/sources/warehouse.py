@@ -20,12 +20,11 @@ from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from factorloom.errors import CommitConflict
 from factorloom.sources.files import Location
 from factorloom.sources.scratch import Written, write_measured
-from factorloom.sources.tables import small_table
+from factorloom.sources.tables import small_table, struct_type
 
 
 class Part(TypedDict):
@@ -72,7 +71,7 @@ class Transaction(Snapshot):
         """Add rows to a table. Different tables may be written from different threads."""
         house = self.warehouse
         folder = f"{table}/{self.number:08d}-{uuid4().hex[:12]}"
-        conformed = rows.to(StructType.fromDDL(house.schemas[table]))
+        conformed = rows.to(struct_type(house.schemas[table]))
         path = f"{house.root}/{folder}"
         written = write_measured(conformed, path, metrics, house.format, house.options)
         if written.rows:

@@ -15,9 +15,11 @@ from factorloom.sources.warehouse import Transaction, Warehouse
 POLL_SECONDS = 120
 
 _STATE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Keys seen so far outgrow any heap, so they are kept on disk unless the session says otherwise.
 _STATE_ON_DISK = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.providerClass": _ROCKSDB,
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _starting = Lock()
@@ -48,7 +50,7 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
         """Poll the stream until stopped or, with an interval of None, until it is drained."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._handle)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_stream")
         if poll_seconds is None:
             writer = writer.trigger(availableNow=True)

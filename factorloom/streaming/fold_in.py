@@ -30,7 +30,11 @@ class UserFoldIn(Consumer):
     )
 
     def __init__(
-        self, spark: SparkSession, path: str, items: Vectors, reg_lambda: float = QUICK_FIT.reg_lambda
+        self,
+        spark: SparkSession,
+        path: str,
+        items: Vectors,
+        reg_lambda: float = QUICK_FIT.reg_lambda,
     ):
         super().__init__(Warehouse(spark, path, self.HISTORIES.schemas | self.VECTORS.schemas))
         self.items, self.reg_lambda = items, reg_lambda
@@ -53,7 +57,8 @@ class UserFoldIn(Consumer):
         return self.VECTORS.read(self.warehouse.snapshot())
 
     def _sums(self, ratings: DataFrame) -> DataFrame:
-        return normal_sums(self.items.attach(usable(ratings), "item_id"), "user_id", self.items.rank)
+        rated = self.items.attach(usable(ratings), "item_id")
+        return normal_sums(rated, "user_id", self.items.rank)
 
 
 @job

@@ -17,18 +17,20 @@ from factorloom.sources.scratch import Written, materialize, new_folder
 from factorloom.sources.store_tables import current_model
 from factorloom.sources.warehouse import Transaction, Warehouse
 from factorloom.streaming.consumer import Consumer
+from factorloom.streaming.repeats import first_sightings
 from factorloom.streaming.replay import replay_feed
 
 
-def _first_sightings(feed: DataFrame) -> DataFrame:
-    return usable(feed).select(*RATING_COLUMNS).dropDuplicates()
+def _new_ratings(feed: DataFrame) -> DataFrame:
+    return first_sightings(usable(feed).select(*RATING_COLUMNS))
 
 
 def _add_to(table: KeyedTable, change: Transaction, increments: Written) -> None:
     """Add a batch's totals to the stored ones of the same keys."""
     amounts = [name for name in increments.frame.columns if name not in table.keys]
     both = table.read_keys(change, increments).unionByName(increments.frame)
-    table.upsert(change, both.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in amounts)))
+    totals = (F.sum(name).alias(name) for name in amounts)
+    table.upsert(change, both.groupBy(*table.keys).agg(*totals))
 
 
 class DailyError(Consumer):
@@ -45,7 +47,7 @@ class DailyError(Consumer):
         self.model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_sightings(stream)
+        return _new_ratings(stream)
 
     def apply(self, change: Transaction, batch: DataFrame) -> None:
         scored = self.model.score_or_null(materialize(batch).frame)
@@ -85,7 +87,7 @@ class TrendingItems(Consumer):
         self.days, self.count = days, count
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_sightings(stream)
+        return _new_ratings(stream)
 
     def apply(self, change: Transaction, batch: DataFrame) -> None:
         increments = materialize(
@@ -127,7 +129,9 @@ def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None =
 
 
 @job
-def stream_trending_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trending_items(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the ten most-rated items of every sliding week."""
     output = output or new_folder(spark, "trending")
     trending = TrendingItems(spark, f"{output}/trending")

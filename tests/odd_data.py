@@ -81,7 +81,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     feed = []
     for delivery_no, last_hour in ((2, 150), (3, 140), (7, 200), (8, 260)):
         odd_times = ODD_TIMES if delivery_no == 8 else ODD_TIMES[:3]
-        rows = [rating(chance.randint(560, 1100), 60, last_hour, (90, 91), odd_times) for _ in range(70)]
+        rows = [
+            rating(chance.randint(560, 1100), 60, last_hour, (90, 91), odd_times) for _ in range(70)
+        ]
         resent = chance.sample(ratings[-60:] + [row[:5] for row in feed], 12)
         rows = list({row[0]: row for row in rows + resent}.values())
         feed += [(*row, delivery_no) for row in rows + chance.choices(rows, k=10)]
@@ -94,7 +96,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     requests += [(300 + number, HOT_USER, item, at(30)) for number, item in enumerate([*ITEMS, 99])]
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     for number, row in enumerate(row for row in feed[::6] if row[4]):
-        requests.append((400 + number, *row[1:3], row[4] - [day, day + tick, 0 * day, -tick][number % 4]))
+        wait = [day, day + tick, 0 * day, -tick][number % 4]
+        requests.append((400 + number, *row[1:3], row[4] - wait))
     requests += chance.choices(requests, k=30) + [requests[0]] * 40
 
     dump = [(number, f"part-{number % 2}.csv", line) for number, line in enumerate(DUMP_LINES)]
@@ -117,7 +120,8 @@ def _odd_store(chance: random.Random) -> dict[str, list[tuple]]:
 
         twin = vector()
         special = {1: [0.0] * rank, 2: twin, 3: twin, 2**63 - 1: twin}
-        rows = [(key, special.get(key) or vector()) for key in ids if key < 9 or chance.random() < 0.9]
+        present = (key for key in ids if key < 9 or chance.random() < 0.9)
+        rows = [(key, special.get(key) or vector()) for key in present]
         damage = [[nan] * rank, [1.0] * (rank + 1), [], [None] * rank, [inf] * rank, vector()]
         rows += zip(chance.sample(range(10, 25), len(damage)), damage if version != 6 else [])
         tables[table] += [(next(entry), version, key, features) for key, features in rows]

@@ -81,7 +81,7 @@ def plan_of(frame) -> str:
 
 def largest_share(frame) -> float:
     """The share of the rows that the busiest task gets."""
-    sizes = Counter(row.task for row in frame.selectExpr("*", "spark_partition_id() task").collect())
+    sizes = Counter(row[-1] for row in frame.selectExpr("*", "spark_partition_id()").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -105,7 +105,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same columns and the same bag of rows, up to rounding in floating-point columns."""
     assert actual.column_names == expected.column_names
     measures = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    keys = [f.name for f in actual.schema if f.name not in measures and not pa.types.is_list(f.type)]
+    sortable = [field.name for field in actual.schema if not pa.types.is_list(field.type)]
+    keys = [name for name in sortable if name not in measures]
     order = [(name, "ascending") for name in keys + measures]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
@@ -137,9 +138,9 @@ def gather_dimensions(rows, key) -> dict:
 
 def published_vectors(data_dir, table) -> dict:
     """One side of a data folder's current model."""
-    model = max(pq.read_table(table_path(data_dir, "models")).to_pylist(), key=lambda m: m["entry_id"])
+    model = pq.read_table(table_path(data_dir, "models")).sort_by("entry_id").to_pylist()[-1]
     rows = pq.read_table(table_path(data_dir, table)).sort_by("entry_id").to_pylist()
-    last = {row["id"]: np.array(row["features"], float) for row in rows if row["model_id"] == model["id"]}
+    last = {r["id"]: np.array(r["features"], float) for r in rows if r["model_id"] == model["id"]}
     return {k: v for k, v in last.items() if len(v) == model["model_rank"] and np.isfinite(v).all()}
 
 

@@ -9,11 +9,15 @@ import pytest
 from factorloom.errors import InvalidSetting
 from factorloom.limits import BROADCAST_BYTES, TASK_ROWS
 from factorloom.operators.als import fit_als, fit_together
-from factorloom.operators.alternation import alternate
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.spark_ml import fit_with_spark_ml
-from factorloom.params import QUICK_FIT, AlsParams, Fit
-from factorloom.plans.training.variants import als_implicit, als_nonnegative, fit_biases
+from factorloom.params import QUICK_FIT, THOROUGH_FIT, AlsParams, Fit
+from factorloom.plans.training.variants import (
+    als_implicit,
+    als_nonnegative,
+    als_with_biases,
+    fit_biases,
+)
 from factorloom.sources.tables import usable_ratings
 from tests.support import (
     assert_fits,
@@ -33,11 +37,6 @@ def vectors(model):
     return split_sides(model.by_side().collect())
 
 
-def fit_by_joins(matrix, fits):
-    *_, models = alternate(matrix, fits)
-    return models
-
-
 def test_ids_keep_all_their_bits_and_repeats_count(spark, at_any_size, odd_dir):
     users, items = vectors(fit_als(usable_ratings(spark, odd_dir), QUICK_FIT))
     rows = usable_rows(odd_dir, "ratings")
@@ -46,12 +45,15 @@ def test_ids_keep_all_their_bits_and_repeats_count(spark, at_any_size, odd_dir):
     assert training_rmse(rows, users, items) < np.std([row["rating"] for row in rows])
 
 
-@pytest.mark.parametrize("solver", [fit_with_spark_ml, fit_by_joins])
-def test_models_fitted_together_learn_from_their_own_rows(spark, odd_dir, solver):
+@pytest.mark.parametrize("iterations", [2, 10])
+def test_models_fitted_together_depend_on_their_own_rows_alone(spark, odd_dir, iterations):
     ratings = usable_ratings(spark, odd_dir).where("user_id != 7 AND item_id != 7")
-    fits = [Fit(AlsParams(3, 0.05), "rating_id < 300"), Fit(AlsParams(3, 0.2))]
+    early = Fit(AlsParams(3, 0.05, iterations), "rating_id < 300")
+    fits = [early, Fit(AlsParams(3, 0.2, iterations))]
     with RatingMatrix(ratings, "rating_id") as matrix:
-        models = solver(matrix, fits)
+        models = fit_together(matrix, fits)
+    alone = fit_als(ratings.where(early.rows), early.params)
+    assert_same_vectors(vectors(models.model(0))[0], vectors(alone)[0], 1e-5)
     for model_id, fit in enumerate(fits):
         rows = [row.asDict() for row in ratings.where(fit.rows).collect()]
         assert_fits(rows, *vectors(models.model(model_id)), fit.params.reg_lambda)
@@ -67,7 +69,7 @@ def test_only_lambda_may_differ_between_models_fitted_together():
 def test_an_id_too_popular_for_the_estimator_is_fitted_from_sums(spark, odd_dir):
     fits = [Fit(AlsParams(rank=13, iterations=1))]
     with RatingMatrix(usable_ratings(spark, odd_dir)) as matrix:
-        assert fit_with_spark_ml(matrix, fits) is None
+        assert fit_with_spark_ml(matrix.ratings, fits[0].params) is None
         users, items = vectors(fit_together(matrix, fits).model(0))
     assert_fits(usable_rows(odd_dir, "ratings"), users, items, 0.01)
 
@@ -97,6 +99,14 @@ def test_a_single_rating_can_be_fitted(spark):
     assert users[5] @ items[5] == pytest.approx(4.0, rel=0.01)
 
 
+@pytest.fixture(params=["spark_ml", "joins"])
+def solver(request, monkeypatch):
+    """Each solver in turn, with the other one out of reach."""
+    other = {"spark_ml": "fit_by_joins", "joins": "fit_with_spark_ml"}[request.param]
+    monkeypatch.delattr(f"factorloom.operators.als.{other}")
+    return request.param
+
+
 def least_loss_without_negatives(system, target):
     """Try every choice of the elements that are not held at zero."""
     losses = [0.0]
@@ -108,7 +118,6 @@ def least_loss_without_negatives(system, target):
     return min(losses)
 
 
-@pytest.mark.parametrize("solver", ["spark_ml", "joins"])
 def test_nonnegative_fit(spark, small_dir, solver):
     if solver == "spark_ml":
         fitted = als_nonnegative(spark, small_dir)
@@ -124,16 +133,16 @@ def test_nonnegative_fit(spark, small_dir, solver):
         assert loss == pytest.approx(least_loss_without_negatives(system, target), rel=1e-6)
 
 
-@pytest.mark.parametrize("solver", ["spark_ml", "joins"])
-def test_implicit_fit(spark, odd_dir, solver):
+def test_implicit_fit(spark, small_dir, odd_dir, solver):
+    data_dir = small_dir if solver == "spark_ml" else odd_dir
     if solver == "spark_ml":
-        fitted = als_implicit(spark, odd_dir)
+        fitted = als_implicit(spark, data_dir)
     else:
-        counted = usable_ratings(spark, odd_dir).groupBy("user_id", "item_id").count()
+        counted = usable_ratings(spark, data_dir).groupBy("user_id", "item_id").count()
         events = counted.selectExpr("user_id", "item_id", "double(count) AS rating")
         fitted = fit_als(events, AlsParams(6, 0.09, 2, confidence=10)).by_side()
     users, items = split_sides(fitted.collect())
-    times = Counter((row["user_id"], row["item_id"]) for row in usable_rows(odd_dir, "ratings"))
+    times = Counter((row["user_id"], row["item_id"]) for row in usable_rows(data_dir, "ratings"))
     catalogue, expected = np.array(list(items.values())), {}
     for user in {user for user, _ in times}:
         seen = np.array([times[user, item] for item in items])
@@ -151,3 +160,20 @@ def test_biases_ignore_a_constant_added_to_all_ratings(spark, odd_dir):
     )
     np.testing.assert_allclose(raised.bias, plain.bias, atol=1e-12)
     np.testing.assert_allclose(raised.global_mean, plain.global_mean + 3)
+
+
+def test_offsets_are_part_of_the_vectors_and_the_rest_fits_what_they_leave(spark, odd_dir):
+    users, items = split_sides(als_with_biases(spark, odd_dir).collect())
+    assert {u[7] for u in users.values()} == {v[6] for v in items.values()} == {1.0}
+    rows = usable_rows(odd_dir, "ratings")
+    for row in rows:
+        row["rating"] -= users[row["user_id"]][6] + items[row["item_id"]][7]
+    assert_fits(rows, *({key: v[:6] for key, v in side.items()} for side in (users, items)), 0.09)
+
+
+def test_offsets_lower_the_error_on_later_ratings(spark, medium_dir):
+    users, items = split_sides(als_with_biases(spark, medium_dir).collect())
+    plain = vectors(fit_als(usable_ratings(spark, medium_dir), THOROUGH_FIT))
+    later = usable_rows(medium_dir, "rating_feed")
+    known = [row for row in later if row["user_id"] in users and row["item_id"] in items]
+    assert training_rmse(known, users, items) < training_rmse(known, *plain)

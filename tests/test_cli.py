@@ -40,18 +40,22 @@ def test_the_tuning_switch(spark, paths, monkeypatch, flags, variable, tuned):
     assert seen == [tuned]
 
 
-@pytest.mark.parametrize(("command", "n_versions"), [(["serve", "--until-idle"], 3), (["catch-up"], 1)])
+@pytest.mark.parametrize(
+    ("command", "n_versions"), [(["serve", "--until-idle"], 3), (["catch-up"], 1)]
+)
 def test_retraining_commands_can_be_run_again(spark, paths, tmp_path, command, n_versions):
     feed = Landing(spark, f"{tmp_path}/feed", RATING_FEED)
     for number in (1, 2):
         feed.deliver(number, feed_frame(spark, number, [(number, 1, 1, 4.0, at(500 + number))]))
     for _ in range(2):
-        assert main([*command, *paths, "--feed", str(feed.folder), "--log", f"{tmp_path}/log"], {}) == 0
+        sources = ["--feed", str(feed.folder), "--log", f"{tmp_path}/log"]
+        assert main([*command, *paths, *sources], {}) == 0
     assert open_store(spark, f"{tmp_path}/store").tables().models.count() == n_versions
 
 
 def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"], {}) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
-    assert main(["run", "new_ratings_probe", "--data", odd_dir, "--result", f"{tmp_path}/out"], {}) == 0
+    arguments = ["run", "new_ratings_probe", "--data", odd_dir, "--result", f"{tmp_path}/out"]
+    assert main(arguments, {}) == 0
     assert spark.read.parquet(f"{tmp_path}/out").first().retrain_due

@@ -83,7 +83,8 @@ def test_retention_reports_what_it_removed_and_then_changes_nothing(spark, odd_d
     store = copy_of_store(spark, odd_dir, str(tmp_path))
     original = store.tables()
     removed = rewriting.apply_retention(store)
-    assert removed == {name: original.rows(name) - store.tables().rows(name) for name in STORE_TABLES}
+    left = store.tables()
+    assert removed == {name: original.rows(name) - left.rows(name) for name in STORE_TABLES}
     assert sorted_rows(audit(store.tables()).select("model_id", "n_superseded", "status")) == [
         (1, 0, "ok"),
         (2, 0, "ok"),

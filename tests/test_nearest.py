@@ -31,7 +31,8 @@ def brute_force(queries, candidates, count, excluded=frozenset()):
     for query, vector in queries.items():
         scores = exact_dot(vector, vectors)
         ranked = (at for at in np.lexsort((ids, -scores)) if (query, ids[at]) not in excluded)
-        rows += [(query, place, ids[at], scores[at]) for place, at in zip(range(1, count + 1), ranked)]
+        listed = zip(range(1, count + 1), ranked)
+        rows += [(query, place, ids[at], scores[at]) for place, at in listed]
     return sorted(rows)
 
 
@@ -45,11 +46,13 @@ def tricky_vectors(count, rank, seed):
 
 
 @examples(deadline=None, max_examples=40, database=None)
-@given(st.integers(1, 1500), st.integers(1, 7), st.integers(1, 25), st.integers(0, 99), st.booleans())
+@given(
+    st.integers(1, 1500), st.integers(1, 7), st.integers(1, 25), st.integers(0, 99), st.booleans()
+)
 def test_a_catalogue_finds_the_true_matches(size, rank, count, seed, coarse):
     queries, candidates = tricky_vectors(20, rank, seed + 1), tricky_vectors(size, rank, seed)
     if coarse:
-        queries, candidates = ({k: v.round() for k, v in side.items()} for side in (queries, candidates))
+        queries, candidates = ({k: v.round() for k, v in s.items()} for s in (queries, candidates))
     catalogue = Catalogue.of(np.array(list(candidates)), np.array(list(candidates.values())))
     scores, ids = catalogue.search(Probes.plain(np.array(list(queries.values()))), count)
     found = [
@@ -113,7 +116,8 @@ def test_an_approximate_search_reaches_its_recall(spark, monkeypatch, caplog):
 
 def test_few_users_are_searched_exactly(spark, odd_dir):
     exact = recommendations.top_items_per_user(spark, odd_dir)
-    assert sorted_rows(recommendations.approx_top_items_per_user(spark, odd_dir)) == sorted_rows(exact)
+    approximate = recommendations.approx_top_items_per_user(spark, odd_dir)
+    assert sorted_rows(approximate) == sorted_rows(exact)
 
     users = published_vectors(odd_dir, "user_factors")
     directions = {key: v / np.sqrt(exact_dot(v, v)) for key, v in users.items() if v.any()}
@@ -126,7 +130,8 @@ def test_the_closest_member_of_a_large_group(spark, monkeypatch, task_rows):
     monkeypatch.setattr(grouped_nearest, "_DIRECT_PAIRS", 500)
     points = tricky_vectors(300, 3, seed=5)
     ids = list(points)
-    probes = [(1, key) for key in ids[:200]] * 2 + [(2, ids[0]), (3, ids[0]), (None, ids[0]), (1, 77)]
+    probes = [(1, key) for key in ids[:200]] * 2
+    probes += [(2, ids[0]), (3, ids[0]), (None, ids[0]), (1, 77)]
     members = [(1, key) for key in ids[100:]] + [(2, ids[0]), (4, ids[1]), (None, ids[1]), (1, 77)]
     with settings(spark, {TASK_ROWS: task_rows}):
         found = grouped_nearest.closest_in_group(

@@ -36,11 +36,13 @@ def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark,
 
 
 def test_running_totals_cut_a_hot_key_into_ranges(spark, as_if_huge):
-    rows = spark.range(4000).selectExpr("IF(id % 4 > 0, 50, id % 97) AS key", "hash(id) AS at", "id")
+    key = "IF(id % 4 > 0, 50, id % 97) AS key"
+    rows = spark.range(4000).selectExpr(key, "hash(id) AS at", "id")
     with settings(spark, {"spark.sql.shuffle.partitions": 16}):
         totals = running_totals(rows, ["key"], [F.desc("at")], total=F.col("id"))
         assert largest_share(totals) < 0.3
-    plain = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy(F.desc("at"))))
+    so_far = Window.partitionBy("key").orderBy(F.desc("at"))
+    plain = rows.withColumn("total", F.sum("id").over(so_far))
     assert sorted_rows(totals) == sorted_rows(plain)
 
 
@@ -62,7 +64,7 @@ def test_row_numbers_are_distinct_small_and_repeatable(spark):
 
 def test_agreements_among_many_distinct_ratings(spark, as_if_huge):
     chance = random.Random(0)
-    rows = [(n % 3 // 2, chance.randint(0, 150) / 8, float(chance.randint(0, 40))) for n in range(400)]
+    rows = [(n % 3 // 2, chance.randint(0, 150) / 8, chance.randint(0, 40) / 1) for n in range(400)]
     rows += [(8, 1.0, 1.0), (8, 1.0, 2.0), (9, 1.0, 0.0), (9, 2.0, -0.0)]
     expected = defaultdict(lambda: [0, 0, 0])
     for low, high in combinations(sorted(rows), 2):

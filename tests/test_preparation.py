@@ -14,7 +14,8 @@ from tests.support import at, feed_frame, ratings_frame, sorted_rows, usable_row
 
 def test_a_split_has_the_right_shares_overall_and_within_large_groups(spark, medium_dir, tmp_path):
     result = splits.split_ratings(spark, medium_dir, f"{tmp_path}/sets").toPandas()
-    assert sorted(result.rating_id) == sorted(r["rating_id"] for r in usable_rows(medium_dir, "ratings"))
+    rows = usable_rows(medium_dir, "ratings")
+    assert sorted(result.rating_id) == sorted(row["rating_id"] for row in rows)
     for group in (result, result[result.item_id == result.item_id.mode()[0]]):
         for name, share in splits.SPLIT_WEIGHTS.items():
             allowed = 4 * math.sqrt(len(group) * share * (1 - share))
@@ -36,7 +37,8 @@ def test_split_weights_are_checked(spark):
 
 
 def test_sampled_users_come_with_their_whole_histories(spark, medium_dir):
-    sampled = Counter(row.user_id for row in splits.sample_users_for_tuning(spark, medium_dir).collect())
+    sample = splits.sample_users_for_tuning(spark, medium_dir)
+    sampled = Counter(row.user_id for row in sample.collect())
     everyone = Counter(row["user_id"] for row in usable_rows(medium_dir, "ratings"))
     assert all(everyone[user] == count for user, count in sampled.items())
     assert len(sampled) == pytest.approx(len(everyone) / 10, abs=1.5 * math.sqrt(len(everyone)))
@@ -45,7 +47,8 @@ def test_sampled_users_come_with_their_whole_histories(spark, medium_dir):
 def test_lines_are_typed_or_quarantined_and_never_loaded_twice(spark, tmp_path):
     lines = [(1, "a.csv", "9007199254740993.9, -2,4.5,1709251200\r"), (2, "a.csv", "1;2")]
     dumps.load_lines(small_table(spark, lines, RATING_DUMP), str(tmp_path))
-    dumps.load_lines(small_table(spark, [*lines, (3, "b.csv", "x,1,1,1")], RATING_DUMP), str(tmp_path))
+    lines.append((3, "b.csv", "x,1,1,1"))
+    dumps.load_lines(small_table(spark, lines, RATING_DUMP), str(tmp_path))
     house = Warehouse(spark, str(tmp_path), dumps.SCHEMAS)
     assert sorted_rows(house.read("ratings")) == [(1, 2**53 + 1, -2, 4.5, at(0))]
     assert sorted_rows(house.read("quarantine")) == [
@@ -82,7 +85,8 @@ def test_merging_a_feed_again_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_new_ids_never_move_old_ones(spark, tmp_path):
     index = IdIndex(spark, str(tmp_path))
-    assert index.extend(ratings_frame(spark, [(1, 2**32 + 5, 9, None, None), (2, 5, None, 1.0, at(0))])) == 3
+    first = ratings_frame(spark, [(1, 2**32 + 5, 9, None, None), (2, 5, None, 1.0, at(0))])
+    assert index.extend(first) == 3
     later = feed_frame(spark, 4, [(3, 1, 9, 1.0, at(1))])
     assert [index.extend(later), index.extend(later)] == [1, 0]
     assert sorted_rows(index.read()) == [
