@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import to_matrix, unpack_lists
-from factorloom.functions.search import Catalogue, Probes, exact_dot
+from factorloom.functions.regions import exact_dot
+from factorloom.functions.search import Catalogue, Probes
 from factorloom.limits import task_count, task_rows
 from factorloom.model import Vectors
 from factorloom.operators.lookup import HotKeys, lookup

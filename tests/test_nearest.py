@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from factorloom.functions.search import Catalogue, Probes, exact_dot
+from factorloom.functions.regions import even_cuts, exact_dot, region_numbers
+from factorloom.functions.search import Catalogue, Probes
 from factorloom.limits import TASK_ROWS
 from factorloom.operators import grouped_nearest, nearest
 from factorloom.operators.nearest import best_matches
@@ -63,6 +64,13 @@ def test_a_catalogue_finds_the_true_matches(size, rank, count, seed, coarse):
     assert sorted(found) == brute_force(queries, candidates, count)
 
 
+def test_cuts_made_from_a_sample_divide_even_copies_evenly():
+    points = tricky_vectors(20_000, 4, seed=0)
+    ids, vectors = np.array(list(points)), np.array(list(points.values()))
+    sizes = np.bincount(region_numbers(even_cuts(ids[:2000], vectors[:2000], 4), ids, vectors))
+    assert len(sizes) == 16 and sizes.max() < 1.5 * sizes.mean()
+
+
 def test_only_candidates_of_a_checked_size_are_broadcast(spark):
     candidates = vectors_of(spark, tricky_vectors(100, 2, seed=0))
     assert isinstance(build_index(candidates), BroadcastIndex)
