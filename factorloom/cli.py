@@ -15,9 +15,11 @@ from factorloom.plans.training.retraining import Retrainer, catch_up
 from factorloom.registry import all_jobs, summary
 from factorloom.session import open_session
 from factorloom.sources import database
+from factorloom.sources.backends import BACKENDS, open_store
 from factorloom.sources.database import DatabaseSettings, RatingsDatabase
+from factorloom.sources.document_store import LOCAL_MONGODB
 from factorloom.sources.landing import Landing
-from factorloom.sources.model_store import BACKENDS, ModelStore, open_store
+from factorloom.sources.model_store import ModelStore
 from factorloom.sources.ratings_log import RatingsLog
 from factorloom.sources.tables import RATING_FEED, read_ratings
 from factorloom.streaming.consumer import POLL_SECONDS
@@ -26,6 +28,7 @@ from factorloom.streaming.service import RetrainingService, serve_database
 log = logging.getLogger(__name__)
 
 TUNING_VARIABLE = "DISABLE_FAST_TRAIN"
+MONGO_VARIABLE = "MONGO_URI"
 _SWITCHED_OFF = ("0", "false", "no", "off")
 
 Environ = Mapping[str, str]
@@ -39,6 +42,7 @@ def main(argv: Sequence[str] | None = None, environ: Environ = os.environ) -> in
     try:
         if "rank" in args:
             args.params = resolve_params(vars(args), environ)
+            args.mongo_uri = environ.get(MONGO_VARIABLE) or args.mongo_uri
             if switch := environ.get(TUNING_VARIABLE):
                 args.tune = switch.lower() not in _SWITCHED_OFF
         args.action(args, environ)
@@ -104,7 +108,8 @@ def _jobs(args: argparse.Namespace, environ: Environ) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ModelStore:
-    return open_store(spark, args.store, args.backend)
+    options = {"uri": args.mongo_uri} if args.backend == "mongodb" else {}
+    return open_store(spark, args.store, args.backend, **options)
 
 
 def _retrainer(spark: SparkSession, args: argparse.Namespace) -> Retrainer:
@@ -119,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--store", required=True, help="where models are published")
     model.add_argument("--backend", choices=sorted(BACKENDS), default="tables")
+    note = f"for the mongodb backend; ${MONGO_VARIABLE} takes precedence"
+    model.add_argument("--mongo-uri", default=LOCAL_MONGODB, help=note)
     for field, variable in ENVIRONMENT_NAMES.items():
         note = f"default {getattr(QUICK_FIT, field)}; ${variable} takes precedence"
         model.add_argument(f"--{field.removeprefix('reg_')}", dest=field, help=note)

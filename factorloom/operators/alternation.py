@@ -15,7 +15,7 @@ from factorloom.functions.ratings import OTHER_SIDE, PRODUCT, SIDE_KEYS, USER
 from factorloom.functions.sampling import uniform
 from factorloom.model import ModelSet, Vectors
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.operators.ridge import gram_matrix, normal_sums, solve
+from factorloom.operators.ridge import gram_matrix, normal_sums, solve, unpack
 from factorloom.params import AlsParams, Fit, shared_params
 from factorloom.sources.scratch import Materialized, materialize
 
@@ -89,18 +89,19 @@ def _best_vectors(
     matrix of all partners, in ``grams``, stands for them.
     """
     params, key = fits[0].params, SIDE_KEYS[side]
+    rank = params.rank
     cases = " ".join(f"WHEN {number} THEN {fit.rows}" for number, fit in enumerate(fits))
-    counted = rated.where(f"CASE model_id {cases} END")
+    grouped = unpack(rated.where(f"CASE model_id {cases} END"), rank).groupBy("model_id", key)
     metrics = {}
     if params.is_implicit:
         trust = f"{params.confidence!r}D * rating"
-        sums = normal_sums(counted, key, params.rank, weight=trust, target=f"1 + {trust}")
+        sums = grouped.agg(*normal_sums(rank, weight=trust, target=f"1 + {trust}"))
         with_unrated = F.zip_with("gram", F.get(F.lit(grams), "model_id"), lambda a, b: a + b)
         sums = sums.withColumn("gram", with_unrated)
-        own = (gram_matrix(params.rank, f"double(model_id = {at})") for at in range(len(fits)))
+        own = (gram_matrix(rank, f"double(model_id = {at})") for at in range(len(fits)))
         metrics["grams"] = F.array(*own)
     else:
-        sums = normal_sums(counted, key, params.rank)
+        sums = grouped.agg(*normal_sums(rank))
     lambdas = ", ".join(f"{fit.params.reg_lambda!r}D" for fit in fits)
-    best = solve(sums, params.rank, F.expr(f"array({lambdas})[model_id]"), params.nonnegative)
+    best = solve(sums, rank, F.expr(f"array({lambdas})[model_id]"), params.nonnegative)
     return materialize(best.withColumnRenamed(key, "id"), **metrics)

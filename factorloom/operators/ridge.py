@@ -16,56 +16,33 @@ from pyspark.sql import functions as F
 from factorloom.functions.arrays import from_matrix, to_matrix
 from factorloom.functions.least_squares import solve_nonnegative, solve_systems
 
-SUMS = "n_ratings bigint, gram array<double>, moment array<double>"
 
+def unpack(vectors: DataFrame, rank: int) -> DataFrame:
+    """Add the elements of ``features`` as the columns that :func:`normal_sums` reads.
 
-def _array_of_sums(terms: Iterable[str]) -> str:
-    return f"array({', '.join(f'sum({term})' for term in terms)})"
-
-
-def _upper_triangle(elements: list[str], weight: str | None) -> str:
-    pairs = combinations_with_replacement(elements, 2)
-    return _array_of_sums(" * ".join(filter(None, (weight, a, b))) for a, b in pairs)
-
-
-def gram_matrix(rank: int, weight: str | None = None) -> Column:
-    """The sum of the outer products of ``features``, as its upper triangle row by row."""
-    return F.expr(_upper_triangle([f"get(features, {dim})" for dim in range(rank)], weight))
+    Columns that cannot be null spare the generated code a test in every sum.
+    """
+    elements = (f"coalesce(get(features, {dim}), 0D) AS _x{dim}" for dim in range(rank))
+    return vectors.selectExpr("*", *elements)
 
 
-def normal_sums(
-    rated: DataFrame, key: str, rank: int, weight: str | None = None, target: str = "rating"
-) -> DataFrame:
-    """Sum ratings that carry their partner's ``features`` into the ``SUMS`` columns.
+def normal_sums(rank: int, weight: str | None = None, target: str = "rating") -> list[Column]:
+    """The aggregates ``n_ratings``, ``gram`` and ``moment`` over ratings with unpacked vectors.
 
-    There is one row per ``key``, and per ``model_id`` if the ratings have one. A rating adds its
-    ``weight`` times the vector's outer product to ``gram``, and its ``target`` times the vector to
-    ``moment``.
+    A rating adds its ``weight`` times the outer product of its partner's vector to ``gram``, and
+    its ``target`` times that vector to ``moment``.
     """
-    keys = [name for name in ("model_id", key) if name in rated.columns]
     elements = [f"_x{dim}" for dim in range(rank)]
-    # Terms that cannot be null spare the generated code a test in every sum.
-    unpacked = rated.selectExpr(
-        *keys,
-        f"coalesce({weight or 1}, 0D) AS _weight",
-        f"coalesce({target}, 0D) AS _target",
-        *(f"coalesce(get(features, {dim}), 0D) AS {name}" for dim, name in enumerate(elements)),
-    )
-    return unpacked.groupBy(*keys).agg(
+    return [
         F.expr("count(*) AS n_ratings"),
-        F.expr(f"{_upper_triangle(elements, weight and '_weight')} AS gram"),
-        F.expr(f"{_array_of_sums(f'_target * {name}' for name in elements)} AS moment"),
-    )
+        F.expr(f"{_upper_triangle(elements, weight)} AS gram"),
+        F.expr(f"{_array_of_sums(f'coalesce({target}, 0D) * {x}' for x in elements)} AS moment"),
+    ]
 
 
-def merge_sums(sums: DataFrame, key: str, rank: int) -> DataFrame:
-    """Combine several rows of sums per key into those of all their ratings together."""
-    cells = range(rank * (rank + 1) // 2)
-    return sums.groupBy(key).agg(
-        F.expr("sum(n_ratings) AS n_ratings"),
-        F.expr(f"{_array_of_sums(f'gram[{at}]' for at in cells)} AS gram"),
-        F.expr(f"{_array_of_sums(f'moment[{dim}]' for dim in range(rank))} AS moment"),
-    )
+def gram_matrix(rank: int, weight: str | None = None) -> Column:
+    """The sum of the outer products of ``features``, laid out like ``gram``."""
+    return F.expr(_upper_triangle([f"get(features, {dim})" for dim in range(rank)], weight))
 
 
 def solve(
@@ -85,3 +62,12 @@ def solve(
     features = best_vector(F.col("n_ratings") * reg_lambda, "gram", "moment")
     kept = [name for name in sums.columns if name not in ("gram", "moment")]
     return sums.select(*kept, features.alias("features"))
+
+
+def _upper_triangle(elements: list[str], weight: str | None) -> str:
+    pairs = combinations_with_replacement(elements, 2)
+    return _array_of_sums(" * ".join(filter(None, (weight, a, b))) for a, b in pairs)
+
+
+def _array_of_sums(terms: Iterable[str]) -> str:
+    return f"array({', '.join(f'sum({term})' for term in terms)})"

@@ -17,7 +17,7 @@ USUAL_HIGHEST_LAMBDA = 1.0
 ENVIRONMENT_NAMES = {"rank": "RANK_VAL", "reg_lambda": "LAMBDA_VAL", "iterations": "ITS_VAL"}
 
 
-def _positive(name: str, value: object) -> float:
+def positive(name: str, value: object) -> float:
     try:
         number = float(value)
     except (TypeError, ValueError):
@@ -27,8 +27,8 @@ def _positive(name: str, value: object) -> float:
     return number
 
 
-def _positive_whole(name: str, value: object) -> int:
-    number = _positive(name, value)
+def positive_whole(name: str, value: object) -> int:
+    number = positive(name, value)
     if not number.is_integer():
         raise InvalidSetting(f"{name} must be a whole number, not {value!r}")
     return int(number)
@@ -50,9 +50,9 @@ class AlsParams:
     confidence: float | None = None
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "rank", _positive_whole("rank", self.rank))
-        object.__setattr__(self, "reg_lambda", _positive("lambda", self.reg_lambda))
-        object.__setattr__(self, "iterations", _positive_whole("iterations", self.iterations))
+        object.__setattr__(self, "rank", positive_whole("rank", self.rank))
+        object.__setattr__(self, "reg_lambda", positive("lambda", self.reg_lambda))
+        object.__setattr__(self, "iterations", positive_whole("iterations", self.iterations))
 
     @property
     def is_implicit(self) -> bool:

@@ -9,9 +9,11 @@ from factorloom.concurrency import map_concurrently, run_concurrently
 from factorloom.functions.ratings import PRODUCT, USER, stack_sides
 from factorloom.operators.lookup import lookup
 from factorloom.registry import job
-from factorloom.sources.model_store import DocumentStore, TableStore, copy_of_store, open_store
+from factorloom.sources.backends import open_store
+from factorloom.sources.document_store import DocumentStore
 from factorloom.sources.scratch import materialize, new_folder, scratch_scope
 from factorloom.sources.store_tables import FACTOR_TABLES, StoreTables, current_model
+from factorloom.sources.table_store import TableStore, copy_of_store
 from factorloom.sources.tables import FACTORS
 from factorloom.sources.warehouse import Warehouse
 

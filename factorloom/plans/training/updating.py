@@ -15,12 +15,13 @@ from factorloom.operators.als import fit_als
 from factorloom.operators.alternation import fit_by_joins
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.operators.ridge import normal_sums, solve
+from factorloom.operators.ridge import normal_sums, solve, unpack
 from factorloom.params import QUICK_FIT, THOROUGH_FIT, AlsParams, Fit
 from factorloom.registry import job
-from factorloom.sources.model_store import ModelStore, TableStore, Training, copy_of_store
+from factorloom.sources.model_store import ModelStore, Training
 from factorloom.sources.scratch import materialize, new_folder
 from factorloom.sources.store_tables import StoreTables
+from factorloom.sources.table_store import TableStore, copy_of_store
 from factorloom.sources.tables import small_table, usable_feed, usable_ratings
 
 log = logging.getLogger(__name__)
@@ -89,8 +90,8 @@ def fold_in_items(
     hot_keys = HotKeys(ratings)
     uncovered = model.items.attach(ratings, "item_id", how="left_anti", hot_keys=hot_keys)
     rated = model.users.attach(uncovered, "user_id", hot_keys=hot_keys)
-    solved = solve(normal_sums(rated, "item_id", model.rank), model.rank, reg_lambda)
-    written = materialize(solved.withColumnRenamed("item_id", "id"))
+    sums = unpack(rated, model.rank).groupBy("item_id").agg(*normal_sums(model.rank))
+    written = materialize(solve(sums, model.rank, reg_lambda).withColumnRenamed("item_id", "id"))
     return Vectors(written.frame, model.rank, written.rows)
 
 

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.limits import fits_broadcast
-from factorloom.operators.lookup import lookup
 from factorloom.operators.ordering import last_per_key
 from factorloom.sources.scratch import Written
 from factorloom.sources.warehouse import Snapshot, Transaction
 
 _COMMIT = "commit_no"
-_MOST_PATCHES = 24
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as a base and the patches written since.
 
-    An upsert writes only the rows it is given, and readers lay the patches over the base. The
-    whole table is rewritten only after many patches have piled up.
+    An upsert writes only the rows it is given, and readers lay the patches over the base. Of a
+    key's rows the greatest by ``order`` counts, and among equals the one written last.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...]
+    order: tuple[str, ...] = ()
 
     @property
     def schemas(self) -> dict[str, str]:
@@ -33,29 +32,34 @@ class KeyedTable:
         return {self.name: f"{self.columns}, {_COMMIT} bigint"}
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """The newest row of every key."""
-        parts, keys = snapshot.parts_of(self.name), list(self.keys)
-        base = snapshot.read(self.name, parts[:1]).drop(_COMMIT)
+        """The row that counts for every key."""
+        parts = snapshot.parts_of(self.name)
+        base = snapshot.read(self.name, parts[:1])
         if len(parts) < 2:
-            return base
-        patches = snapshot.read(self.name, parts[1:])
-        patched = patches.select(*keys)
-        if fits_broadcast(base.sparkSession, sum(part["rows"] for part in parts[1:]), len(keys)):
-            patched = F.broadcast(patched)
-        if len(parts) > 2:
-            patches = last_per_key(patches, keys, [_COMMIT])
-        untouched = base.join(patched, keys, "left_anti").select(*base.columns)
-        return untouched.unionByName(patches.drop(_COMMIT))
+            return base.drop(_COMMIT)
+        patches = Written(snapshot.read(self.name, parts[1:]), sum(p["rows"] for p in parts[1:]))
+        winners = patches.frame
+        if self.order:
+            winners = self._winners(winners.unionByName(self._filter(base, patches, "left_semi")))
+        elif len(parts) > 2:
+            winners = self._winners(winners)
+        return self._filter(base, patches, "left_anti").unionByName(winners).drop(_COMMIT)
 
     def read_keys(self, snapshot: Snapshot, wanted: Written) -> DataFrame:
-        """The newest rows of the keys in ``wanted``. A small batch shuffles none of the table."""
-        keys = list(self.keys)
-        table = self.read(snapshot)
-        found = lookup(table, wanted.frame.select(*keys), keys, "left_semi", rows=wanted.rows)
-        return found.select(*table.columns)
+        """The rows of just the keys in ``wanted``, which holds each key once."""
+        return self._filter(self.read(snapshot), wanted, "left_semi")
 
     def upsert(self, change: Transaction, rows: DataFrame) -> Written:
-        """Insert or replace ``rows``, which hold each key once. Call it once per transaction."""
-        if len(change.parts_of(self.name)) > _MOST_PATCHES:
-            change.replace(self.name, self.read(change).withColumn(_COMMIT, F.lit(0)))
+        """Offer ``rows``, which hold each key once. Call it once per transaction."""
+        change.compact(self.name, self._winners)
         return change.append(self.name, rows.withColumn(_COMMIT, F.lit(change.number)))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [*self.order, _COMMIT])
+
+    def _filter(self, rows: DataFrame, by: Written, how: str) -> DataFrame:
+        """No key is hot on either side. Few enough keys leave ``rows`` unshuffled."""
+        keys = by.frame.select(*self.keys)
+        if fits_broadcast(rows.sparkSession, by.rows, len(self.keys)):
+            keys = F.broadcast(keys)
+        return rows.join(keys, list(self.keys), how).select(*rows.columns)

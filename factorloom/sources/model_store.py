@@ -1,4 +1,4 @@
-"""Publish models under version numbers, as Parquet tables or as JSON documents.
+"""Publish models under version numbers, whatever the backend.
 
 Executors write the vectors directly. A version's vectors, its ``models`` row and its high-water
 mark are committed together, so a version is either complete or invisible.
@@ -16,18 +16,15 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.concurrency import map_concurrently, run_concurrently
-from factorloom.errors import InvalidSetting, UnsoundModel
+from factorloom.concurrency import map_concurrently
+from factorloom.errors import UnsoundModel
 from factorloom.functions.ratings import PRODUCT, USER
 from factorloom.functions.times import utc_now
 from factorloom.functions.vectors import is_sound
-from factorloom.limits import task_count
 from factorloom.model import FactorModel, Vectors
-from factorloom.operators.ordering import number_rows
 from factorloom.params import AlsParams
-from factorloom.sources import tables
 from factorloom.sources.scratch import Written
-from factorloom.sources.store_tables import FACTOR_TABLES, STORE_TABLES, StoreTables
+from factorloom.sources.store_tables import StoreTables
 from factorloom.sources.tables import small_table
 from factorloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -122,19 +119,25 @@ class ModelStore(ABC):
             if training:
                 state["mark"] = training.high_mark.isoformat()
         log.info("published version %d to %s", version, self.warehouse.root)
+        self.hand_over()
         return version
 
-    def _write_vectors(self, change: Transaction, version: int, sides: dict[str, Vectors]) -> None:
-        def write(table: str, rows: DataFrame, rank: int) -> None:
+    def hand_over(self) -> None:
+        """Pass committed versions on to another system, if the backend has one. Safe to repeat."""
+
+    def _write_vectors(
+        self, change: Transaction, version: int, sides: dict[str, Vectors], **metrics: Column
+    ) -> list[Written]:
+        def write(side: str) -> Written:
+            table, rows = self._factor_rows(change, side, version, sides[side])
+            rank = sides[side].rank
             unsound = F.count_if(~is_sound("features", rank))
-            if count := change.append(table, rows, unsound=unsound).metrics["unsound"]:
+            written = change.append(table, rows, label=version, unsound=unsound, **metrics)
+            if count := written.metrics["unsound"]:
                 raise UnsoundModel(f"{count} vectors for {table} are not {rank} finite numbers")
+            return written
 
-        writes = [
-            partial(write, *self._factor_rows(change, side, version, vectors), vectors.rank)
-            for side, vectors in sides.items()
-        ]
-        run_concurrently(self.spark, *writes)
+        return map_concurrently(self.spark, write, sides)
 
     def _write_listing(
         self, change: Transaction, version: int, listing: tuple, training: Training | None
@@ -164,120 +167,3 @@ class ModelStore(ABC):
     @abstractmethod
     def _read(self, snapshot: Snapshot, table: str) -> DataFrame:
         """One of the three store tables, in the columns that :class:`StoreTables` expects."""
-
-
-class TableStore(ModelStore):
-    """Three Parquet tables whose rows share one rising ``entry_id`` sequence."""
-
-    FORMAT = "parquet"
-    SCHEMAS = {name: tables.SCHEMAS[name] for name in STORE_TABLES}
-
-    def load(self, source: StoreTables) -> TableStore:
-        """Make the store hold exactly the given rows, in one commit."""
-        with self.warehouse.transaction() as change:
-
-            def copy(table: str) -> dict:
-                metrics: dict[str, Column] = {
-                    "last_entry_id": F.max("entry_id"),
-                    "last_version": F.max("id" if table == "models" else "model_id"),
-                }
-                if table == "models":
-                    metrics["versions"] = F.collect_set("id")
-                return change.replace(table, source.table(table), **metrics).metrics
-
-            measured = map_concurrently(self.spark, copy, STORE_TABLES)
-            change.state["versions"] = sorted(measured[0]["versions"])
-            for name in ("last_entry_id", "last_version"):
-                seen = [values.get(name) for values in (change.state, *measured)]
-                change.state[name] = max((value for value in seen if value is not None), default=0)
-        return self
-
-    def upsert_vectors(self, version: int, side: str, vectors: Vectors) -> None:
-        """Add vectors to a published version. As the last-written rows they supersede others."""
-        with self.warehouse.transaction() as change:
-            if version not in change.state.get("versions", []):
-                raise InvalidSetting(f"version {version} is not published")
-            self._write_vectors(change, version, {side: vectors})
-
-    def _open_version(
-        self, change: Transaction, version: int, rank: int, created: datetime
-    ) -> tuple:
-        if version <= change.state.get("last_version", version - 1):
-            # Loaded tables may hold vectors of this number from a run that never listed it.
-            for table in FACTOR_TABLES.values():
-                change.replace(table, change.read(table).where(F.col("model_id") != version))
-        return self._reserve_entries(change, 1), version, rank, created
-
-    def _factor_rows(
-        self, change: Transaction, side: str, version: int, vectors: Vectors
-    ) -> tuple[str, DataFrame]:
-        files = task_count(self.spark, vectors.max_rows, weight=2)
-        first = self._reserve_entries(change, vectors.max_rows * files)
-        numbered = number_rows(vectors.frame.select("id", "features"), ["id"], files, "number")
-        return FACTOR_TABLES[side], numbered.selectExpr(
-            f"{first}L + number AS entry_id", f"{version}L AS model_id", "id", "features"
-        )
-
-    def _read(self, snapshot: Snapshot, table: str) -> DataFrame:
-        return snapshot.read(table)
-
-    @staticmethod
-    def _reserve_entries(change: Transaction, count: int) -> int:
-        first = change.state.get("last_entry_id", 0) + 1
-        change.state["last_entry_id"] = first + count - 1
-        return first
-
-
-class DocumentStore(ModelStore):
-    """Three collections of JSON documents, one per line, for a serving application to load."""
-
-    # The collection and field names that serving applications expect.
-    COLLECTIONS: ClassVar[dict[str, str]] = {
-        "user_factors": "userFactors",
-        "product_factors": "productFactors",
-    }
-    SCHEMAS = {
-        "models": "id bigint, rank int, created timestamp_ntz",
-        "userFactors": "model_id bigint, id bigint, features array<double>",
-        "productFactors": "model_id bigint, id bigint, features array<double>",
-    }
-    FORMAT = "json"
-    OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
-
-    def _open_version(
-        self, change: Transaction, version: int, rank: int, created: datetime
-    ) -> tuple:
-        return version, rank, created
-
-    def _factor_rows(
-        self, change: Transaction, side: str, version: int, vectors: Vectors
-    ) -> tuple[str, DataFrame]:
-        documents = vectors.frame.selectExpr(f"{version}L AS model_id", "id", "features")
-        return self.COLLECTIONS[FACTOR_TABLES[side]], documents
-
-    def _read(self, snapshot: Snapshot, table: str) -> DataFrame:
-        """Documents have no ``entry_id``; the order of publication stands in for it."""
-        order = ", ".join(f"{version}L" for version in snapshot.state.get("versions", [0]))
-        if table == "models":
-            entry_id = f"2 * array_position(array({order}), id) AS entry_id"
-            return snapshot.read(table).selectExpr(entry_id, "id", "rank AS model_rank", "created")
-        entry_id = f"2 * array_position(array({order}), model_id) + 1 AS entry_id"
-        return snapshot.read(self.COLLECTIONS[table]).selectExpr(entry_id, "*")
-
-
-BACKENDS: dict[str, type[ModelStore]] = {"tables": TableStore, "documents": DocumentStore}
-
-
-def open_store(spark: SparkSession, path: str, backend: str = "tables") -> ModelStore:
-    """The model store at ``path``, which need not exist yet."""
-    if backend not in BACKENDS:
-        raise InvalidSetting(f"unknown store backend {backend!r}; choose from {sorted(BACKENDS)}")
-    return BACKENDS[backend](spark, path)
-
-
-def copy_of_store(spark: SparkSession, data_dir: str, path: str) -> TableStore:
-    """The store at ``path``, started from a data folder's three tables if it is new."""
-    store = TableStore(spark, path)
-    if store.warehouse.snapshot().number == 0:
-        store.load(StoreTables.in_folder(spark, data_dir))
-    return store

@@ -7,7 +7,7 @@ the following steps exactly how many rows they have to plan for.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -67,10 +67,10 @@ class Written:
 
     frame: DataFrame
     rows: int
-    metrics: dict[str, Any]
+    metrics: dict[str, Any] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Materialized(Written):
     """An intermediate table."""
 
@@ -104,7 +104,7 @@ def materialize(frame: DataFrame, **metrics: Column) -> Materialized:
     spark = frame.sparkSession
     folder = ScratchFolder(spark, _scratch_path(spark))
     written = write_measured(frame, f"{folder}/rows", metrics)
-    return Materialized(written.frame, written.rows, written.metrics, folder)
+    return Materialized(written.frame, written.rows, written.metrics, folder=folder)
 
 
 @contextmanager

@@ -43,6 +43,14 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RATINGS).parquet(path, recursiveFileLookup=True)
 
 
+def stream_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_ratings` as a stream, which takes each file once."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    # A stream can follow a single file only if it is named by a pattern.
+    pattern = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(RATINGS).parquet(pattern, recursiveFileLookup=True)
+
+
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a data folder's ``ratings`` that a model can learn from."""
     return usable(read_table(spark, data_dir, "ratings"))

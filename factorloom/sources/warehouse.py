@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -26,6 +26,8 @@ from factorloom.sources.files import Location
 from factorloom.sources.scratch import Written, write_measured
 from factorloom.sources.tables import small_table, struct_type
 
+_MOST_PARTS = 32
+
 
 class Part(TypedDict):
     """One write to a table. The label lets a later reader or writer single it out."""
@@ -69,6 +71,8 @@ class Transaction(Snapshot):
         self, table: str, rows: DataFrame, label: int | None = None, **metrics: Column
     ) -> Written:
         """Add rows to a table. Different tables may be written from different threads."""
+        if label is None:
+            self.compact(table)
         house = self.warehouse
         folder = f"{table}/{self.number:08d}-{uuid4().hex[:12]}"
         conformed = rows.to(struct_type(house.schemas[table]))
@@ -87,6 +91,22 @@ class Transaction(Snapshot):
         self.parts[table] = [] if label is None else others
         return self.append(table, rows, label, **metrics)
 
+    def compact(self, table: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Once a table has many parts, rewrite its newer ones as one.
+
+        A part that outweighs all later ones together is left alone, so a large table is not
+        rewritten for the sake of small additions.
+        """
+        parts = self.parts_of(table)
+        if len(parts) < _MOST_PARTS:
+            return
+        sizes, kept = [part["rows"] for part in parts], 0
+        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        newer = self.read(table, parts[kept:])
+        self.parts[table] = parts[:kept]
+        self.append(table, combine(newer) if combine else newer)
+
 
 class Warehouse:
     """A folder of tables with declared schemas."""

@@ -1,17 +1,19 @@
 """Refresh user vectors between retrains."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import usable
 from factorloom.functions.vectors import by_dimension
 from factorloom.model import Vectors
-from factorloom.operators.ridge import SUMS, merge_sums, normal_sums, solve
+from factorloom.operators.lookup import HotKeys
+from factorloom.operators.ridge import normal_sums, solve, unpack
 from factorloom.params import QUICK_FIT
 from factorloom.registry import job
 from factorloom.sources.keyed_table import KeyedTable
-from factorloom.sources.scratch import materialize, new_folder
+from factorloom.sources.scratch import new_folder
 from factorloom.sources.store_tables import current_model
-from factorloom.sources.tables import read_table
+from factorloom.sources.tables import read_ratings, stream_ratings, table_path
 from factorloom.sources.warehouse import Transaction, Warehouse
 from factorloom.streaming.consumer import Consumer
 from factorloom.streaming.replay import replay_feed
@@ -20,11 +22,11 @@ from factorloom.streaming.replay import replay_feed
 class UserFoldIn(Consumer):
     """Solves anew for the vector of every user who rates, against fixed item vectors.
 
-    A user's whole history is kept as a fixed number of sums, so a refresh never rereads it. The
+    A user's whole history is a fixed number of sums in the stream's state, so a batch costs the
+    same however much came before. The Parquet ratings under ``history`` enter the first batch. The
     sums belong to one set of item vectors: give each model version a folder of its own.
     """
 
-    HISTORIES = KeyedTable("user_sums", f"user_id bigint, {SUMS}", ("user_id",))
     VECTORS = KeyedTable(
         "user_vectors", "user_id bigint, n_ratings bigint, features array<double>", ("user_id",)
     )
@@ -34,39 +36,36 @@ class UserFoldIn(Consumer):
         spark: SparkSession,
         path: str,
         items: Vectors,
+        history: str,
         reg_lambda: float = QUICK_FIT.reg_lambda,
     ):
-        super().__init__(Warehouse(spark, path, self.HISTORIES.schemas | self.VECTORS.schemas))
-        self.items, self.reg_lambda = items, reg_lambda
+        super().__init__(Warehouse(spark, path, self.VECTORS.schemas))
+        self.items, self.history, self.reg_lambda = items, history, reg_lambda
 
-    def start_from(self, ratings: DataFrame) -> None:
-        """Sum up the ratings given before the stream began, unless that was done."""
-        with self.warehouse.transaction() as change:
-            if change.number == 1:
-                self.HISTORIES.upsert(change, self._sums(ratings))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        earlier = stream_ratings(self.spark, self.history)
+        ratings = usable(stream.unionByName(earlier, allowMissingColumns=True))
+        # A stream cannot be searched for hot items ahead of time, so the history stands in.
+        hot_keys = HotKeys(read_ratings(self.spark, self.history))
+        rated = unpack(self.items.attach(ratings, "item_id", hot_keys=hot_keys), self.items.rank)
+        is_active = F.expr("count(delivery_no) > 0 AS is_active")
+        sums = rated.groupBy("user_id").agg(*normal_sums(self.items.rank), is_active)
+        return sums.where("is_active")
 
     def apply(self, change: Transaction, batch: DataFrame) -> None:
-        rank = self.items.rank
-        added = materialize(self._sums(batch))
-        both = self.HISTORIES.read_keys(change, added).unionByName(added.frame)
-        merged = self.HISTORIES.upsert(change, merge_sums(both, "user_id", rank))
-        self.VECTORS.upsert(change, solve(merged.frame, rank, self.reg_lambda))
+        self.VECTORS.upsert(change, solve(batch, self.items.rank, self.reg_lambda))
 
     def read(self) -> DataFrame:
         """The refreshed vectors: ``user_id``, ``n_ratings`` and ``features``."""
         return self.VECTORS.read(self.warehouse.snapshot())
 
-    def _sums(self, ratings: DataFrame) -> DataFrame:
-        rated = self.items.attach(usable(ratings), "item_id")
-        return normal_sums(rated, "user_id", self.items.rank)
-
 
 @job
 def stream_user_fold_in(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh a user's vector as soon as they rate, without waiting for a retrain."""
     output = output or new_folder(spark, "fold-in")
-    fold_in = UserFoldIn(spark, f"{output}/users", current_model(spark, data_dir).items)
-    fold_in.start_from(read_table(spark, data_dir, "ratings"))
+    items, history = current_model(spark, data_dir).items, table_path(data_dir, "ratings")
+    fold_in = UserFoldIn(spark, f"{output}/users", items, history)
     for feed in replay_feed(spark, data_dir, output):
         fold_in.drain(feed)
     return by_dimension(fold_in.read(), "user_id")

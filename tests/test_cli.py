@@ -3,8 +3,8 @@ import pytest
 from factorloom import cli
 from factorloom.cli import main
 from factorloom.registry import all_jobs
+from factorloom.sources.backends import open_store
 from factorloom.sources.landing import Landing
-from factorloom.sources.model_store import open_store
 from factorloom.sources.tables import RATING_FEED, table_path
 from tests.support import at, feed_frame, sorted_rows
 

@@ -6,13 +6,14 @@ import pytest
 from factorloom.errors import InvalidSetting, UnsoundModel
 from factorloom.plans.maintenance import rewriting
 from factorloom.plans.maintenance.inspection import audit
-from factorloom.sources.model_store import BACKENDS, TableStore, copy_of_store, open_store
+from factorloom.sources.backends import open_store
 from factorloom.sources.store_tables import STORE_TABLES
+from factorloom.sources.table_store import TableStore, copy_of_store
 from factorloom.sources.warehouse import Warehouse
 from tests.support import model_of, pairs_frame, run_sql, sorted_rows
 
 
-@pytest.fixture(params=sorted(BACKENDS))
+@pytest.fixture(params=["documents", "tables"])
 def store(request, spark, tmp_path):
     return open_store(spark, str(tmp_path), request.param)
 

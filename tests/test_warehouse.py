@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import map_concurrently
 from factorloom.errors import CommitConflict, InvalidSetting
-from factorloom.sources import keyed_table
+from factorloom.sources import warehouse
 from factorloom.sources.files import ScratchFolder
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
@@ -64,7 +64,7 @@ def test_the_newest_commit_is_found_among_any_number(house):
 
 
 def test_upserts_keep_one_row_per_key_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MOST_PATCHES", 2)
+    monkeypatch.setattr(warehouse, "_MOST_PARTS", 3)
     table = KeyedTable("values", "id bigint, value int", ("id",))
     house, expected = Warehouse(spark, str(tmp_path), table.schemas), {}
     for value, (start, end) in enumerate([(0, 6), (4, 8), (5, 6), (1, 5), (0, 0), (7, 9)]):
@@ -75,6 +75,17 @@ def test_upserts_keep_one_row_per_key_through_compaction(spark, tmp_path, monkey
         assert len(house.snapshot().parts_of("values")) <= 3
 
 
+def test_small_parts_are_merged_without_rewriting_a_large_one(spark, house, monkeypatch):
+    monkeypatch.setattr(warehouse, "_MOST_PARTS", 3)
+    for start, end in [(0, 100), (100, 101), (101, 102), (102, 103), (103, 104)]:
+        with house.transaction() as change:
+            change.append("left", spark.range(start, end))
+    parts = house.snapshot().parts_of("left")
+    assert [part["rows"] for part in parts] == [100, 3, 1]
+    assert parts[0]["folder"].startswith("left/00000001")
+    assert sorted_rows(house.read("left")) == [(number,) for number in range(104)]
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = materialize(spark.range(3), total=F.sum("id"))
     with scratch_scope(spark):
