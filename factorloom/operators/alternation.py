@@ -53,10 +53,12 @@ def alternate(
     solved: dict[str, Materialized] = {}
     for _ in range(params.iterations):
         for side in (PRODUCT, USER):
+            replaced = solved.get(side)
             if partners := solved.get(OTHER_SIDE[side]):
-                rated = _with_vectors(matrix, side, partners, params.rank)
+                n_ids = replaced.rows // len(fits) if replaced else None
+                rated = _with_vectors(matrix, side, partners, params.rank, n_ids)
                 grams = partners.metrics.get("grams")
-            replaced, solved[side] = solved.get(side), _best_vectors(rated, side, fits, grams)
+            solved[side] = _best_vectors(rated, side, fits, grams)
             if replaced and not keep_all:
                 replaced.release()
         yield ModelSet(
@@ -74,10 +76,12 @@ def _random_vector(params: AlsParams) -> Column:
     return F.array(*(uniform("user_id", params.seed, d, scale=scale) for d in range(params.rank)))
 
 
-def _with_vectors(matrix: RatingMatrix, side: str, partners: Materialized, rank: int) -> DataFrame:
-    key = SIDE_KEYS[OTHER_SIDE[side]]
+def _with_vectors(
+    matrix: RatingMatrix, side: str, partners: Materialized, rank: int, n_ids: int | None
+) -> DataFrame:
+    key, width = SIDE_KEYS[OTHER_SIDE[side]], Vectors.row_width(rank)
     table = partners.frame.selectExpr("model_id", f"id AS {key}", "features")
-    return matrix.with_partners(side, table, rows=partners.rows, width=Vectors.row_width(rank))
+    return matrix.with_partners(side, table, rows=partners.rows, width=width, n_ids=n_ids)
 
 
 def _best_vectors(

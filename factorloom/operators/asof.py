@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.times import DAY, period_number
 from factorloom.operators.lookup import lookup
+from factorloom.operators.ordering import running_least
 from factorloom.sources.scratch import materialize
 
 
@@ -53,23 +54,19 @@ def first_within(
 ) -> DataFrame:
     """Give each fact the first event of its key from its time to ``seconds`` later, or nulls.
 
-    ``event_order`` starts with the events' time. Facts are never paired with events. Both are
-    merged along the time line of one key and one period, and a running minimum from the period's
-    end hands each fact its next event. A busy key is thus spread over its periods.
+    ``event_order`` starts with the events' time, and the facts are distinct. They are never paired
+    with events: both are merged along each key's time line, and a running minimum from its end
+    hands each fact its next event.
     """
     event_time = event_order[0]
     values = [*event_order, *(c for c in events.columns if c not in {*keys, *event_order})]
     moments = events.groupBy(*keys, F.col(event_time).alias("_time")).agg(
         F.min(F.struct(*values)).alias("_event")
     )
-    # An event can also answer facts of the period before its own.
-    period = period_number("_time", seconds)
-    moments = moments.withColumn("_period", F.explode(F.array(period, period - 1)))
-    asked = facts.withColumn("_time", F.col(fact_time)).withColumn("_period", period)
-
-    backwards = Window.partitionBy(*keys, "_period").orderBy(F.desc("_time"), F.isnull("_event"))
-    upcoming = F.min("_event").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    merged = asked.unionByName(moments, allowMissingColumns=True).withColumn("_next", upcoming)
+    asked = facts.withColumn("_time", F.col(fact_time))
+    both = asked.unionByName(moments, allowMissingColumns=True)
+    backwards = [F.desc("_time"), F.isnull("_event"), *(c for c in facts.columns if c not in keys)]
+    merged = running_least(both, keys, backwards, _next=F.col("_event"))
     in_time = F.expr(f"_next.{event_time} - _time <= INTERVAL {seconds} SECONDS")
     answered = merged.where("_event IS NULL").withColumn("_next", F.when(in_time, F.col("_next")))
     return answered.select(*facts.columns, *(f"_next.{name}" for name in values))

@@ -1,21 +1,27 @@
 """Connected components of the graph that links users with the items they rated."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import stack_sides
+from factorloom.limits import task_rows
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.sources.scratch import Materialized, materialize
 
+_LINK_WEIGHT = 250
+
 
 def label_components(pairs: DataFrame) -> Materialized:
     """``side``, ``id`` and a ``label`` that two nodes share exactly if a path links them.
 
     Every item is first merged into its lowest user. Then, again and again, every node merges into
     a randomly preferred neighbour. Each pass removes a fixed share of the nodes that still have
-    links, so the number of passes grows with the logarithm of the size, even along a chain.
+    links, so the number of passes grows with the logarithm of the size, even along a chain. The
+    last few links, once they are counted to be few, are settled in one step.
     """
     items = materialize(pairs.groupBy("item_id").agg(F.expr("min(user_id) AS leader")))
     through_items = lookup(pairs, items.frame, "item_id", rows=items.rows)
@@ -32,12 +38,12 @@ def label_components(pairs: DataFrame) -> Materialized:
         spent, remaining = remaining, materialize(merged.distinct())
         if spent:
             spent.release()
-        if remaining.rows == 0:
-            break
         links = remaining.frame
+        if remaining.rows <= task_rows(pairs.sparkSession, _LINK_WEIGHT):
+            break
 
+    labels = materialize(links.coalesce(1).mapInArrow(_merge_all, "node bigint, leader bigint"))
     # Composing from the last merge backwards handles each table once, at its own size.
-    labels = merges.pop()
     while merges:
         labels = materialize(_follow(merges.pop().frame, "leader", labels))
     return materialize(
@@ -65,3 +71,19 @@ def _follow(
     table = leaders.frame.selectExpr(f"node AS {column}", "leader AS _leader")
     joined = lookup(rows, table, column, "left", rows=leaders.rows, hot_keys=hot_keys)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch({"node": list(parents), "leader": list(map(root, parents))})

@@ -13,8 +13,9 @@ from factorloom.limits import fits_broadcast, task_count
 from factorloom.operators.lookup import HotKeys, split_join
 from factorloom.sources.scratch import cached
 
-# The memory that a rating takes while it is summed for several models, in plain ratings.
-_RATING_WEIGHT = 4
+# In plain ratings: the memory that one takes while it is summed for several models, and the cost of
+# shuffling an id's sums.
+_RATING_WEIGHT, _SUMS_WEIGHT = 4, 2
 
 
 class RatingMatrix(ExitStack):
@@ -47,12 +48,20 @@ class RatingMatrix(ExitStack):
         return self._layout("ranges", key, arrange)
 
     def with_partners(
-        self, side: str, partners: DataFrame, how: str = "inner", *, rows: int, width: int
+        self,
+        side: str,
+        partners: DataFrame,
+        how: str = "inner",
+        *,
+        rows: int,
+        width: int,
+        n_ids: int | None = None,
     ) -> DataFrame:
         """Join a table of the other side, leaving the result ready to be summed by ``side``.
 
         ``rows`` and ``width`` bound the table's size. If it can be broadcast, no rating moves.
-        Otherwise the table is sent to where its ids' ratings lie, and these move on from there.
+        Otherwise the table is sent to where its ids' ratings lie. These move on from there, unless
+        the side's ``n_ids`` are so few that each task can sum many ratings of the same ones.
         """
         key, partner = SIDE_KEYS[side], SIDE_KEYS[OTHER_SIDE[side]]
         if fits_broadcast(self.spark, rows, width):
@@ -63,13 +72,18 @@ class RatingMatrix(ExitStack):
         hot = self._layout("hot", partner, lambda: self.ratings.where(is_hot))
         cold = self._layout("cold", partner, lambda: others.sortWithinPartitions(partner))
         joined = split_join(hot, cold, partners, is_hot, [partner], how)
-        # An id's sums are much wider than a rating, so most ids' ratings are gathered first.
+        if n_ids is not None and n_ids * _SUMS_WEIGHT * self._tasks <= self._size:
+            return joined
         salt = F.when(self._hot_keys.is_hot([key]), F.spark_partition_id())
         return joined.withColumn("_salt", salt).repartition(self._tasks, key, "_salt").drop("_salt")
 
+    @cached_property
+    def _size(self) -> int:
+        return self._n_ratings or self.ratings.count()
+
     @cached_property
     def _tasks(self) -> int:
-        return task_count(self.spark, self._n_ratings or self.ratings.count(), _RATING_WEIGHT)
+        return task_count(self.spark, self._size, _RATING_WEIGHT)
 
     def _layout(self, kind: str, key: str, arrange: Callable[[], DataFrame]) -> DataFrame:
         with self._lock:

@@ -1,6 +1,6 @@
 """Order-dependent results per key, without ever sending a whole key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,24 @@ def running_totals(
     gets the totals of its earlier ones carried in. Keys must not be null, and ``order`` should
     be unique within a key.
     """
+    return _running(rows, keys, order, amounts, F.sum, lambda a, b: a + F.zeroifnull(b))
+
+
+def running_least(
+    rows: DataFrame, keys: Sequence[str], order: Order, **values: Column
+) -> DataFrame:
+    """Like :func:`running_totals`, for the least non-null value so far."""
+    return _running(rows, keys, order, values, F.min, F.least)
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    with_carried: Callable[[Column, str], Column],
+) -> DataFrame:
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are pinned before being read twice.
     ranged = materialize(ranged).frame
@@ -50,26 +68,26 @@ def running_totals(
     # Only the last key of a range can continue in the next: one row per range.
     last_key = F.max(F.struct(*keys)).alias("key")
     tails = ranged.groupBy("_range").agg(last_key).select("_range", "key.*")
-    tail_sums = (
+    tail_values = (
         ranged.join(F.broadcast(tails), ["_range", *keys])
         .groupBy("_range", *keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
     )
     so_far = Window.partitionBy(*keys).orderBy("_range")
-    carried = tail_sums.select(
+    carried = tail_values.select(
         F.lead("_range").over(Window.orderBy("_range")).alias("_range"),
         *keys,
-        *(F.sum(name).over(so_far).alias(f"_carried_{name}") for name in amounts),
+        *(aggregate(name).over(so_far).alias(f"_carried_{name}") for name in values),
     )
 
     within = Window.partitionBy("_range", *keys).orderBy(*order)
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [
-        (F.sum(amount).over(within) + F.expr(f"coalesce(_carried_{name}, 0)")).alias(name)
-        for name, amount in amounts.items()
+    results = [
+        with_carried(aggregate(value).over(within), f"_carried_{name}").alias(name)
+        for name, value in values.items()
     ]
     return ranged.join(F.broadcast(carried), ["_range", *keys], "left").select(
-        *rows.columns, *totals
+        *rows.columns, *results
     )
 
 

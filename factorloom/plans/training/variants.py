@@ -44,7 +44,9 @@ def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -
         other = OTHER_SIDE[side]
         if other in biases:
             partners = biases[other].selectExpr(f"id AS {SIDE_KEYS[other]}", "bias AS explained")
-            rated = matrix.with_partners(side, partners, rows=n_ids[other], width=2)
+            rated = matrix.with_partners(
+                side, partners, rows=n_ids[other], width=2, n_ids=n_ids.get(side)
+            )
         else:
             rated = matrix.in_order_of(side).selectExpr("*", "0D AS explained")
         return rated.groupBy(F.expr(f"{SIDE_KEYS[side]} AS id")).agg(

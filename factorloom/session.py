@@ -2,12 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Iterative fits and streams run the same few plans over and over, so their generated code is kept,
-# and shared between a stream and the session that started it. The last setting stops PySpark from
-# noting the caller's line for every column expression.
 LAUNCH_SETTINGS = {
+    # A service would otherwise keep Spark ML's last checkpoint of every fit.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fits and streams repeat the same few plans, so their generated code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # PySpark need not note the caller's line for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Filled in where ``spark-submit`` has not set them. The first lets adaptive execution split a

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from factorloom.limits import TASK_ROWS
+from factorloom.operators.asof import first_within
 from factorloom.operators.concordance import count_agreements
 from factorloom.operators.dense_core import dense_core
 from factorloom.operators.lookup import lookup
@@ -16,7 +18,7 @@ from factorloom.operators.ordering import number_rows, running_totals, top_per_k
 from factorloom.operators.overlap import closest_by_audience
 from factorloom.plans.preparation.structure import islands
 from factorloom.sources.tables import small_table
-from tests.support import largest_share, pairs_frame, plan_of, settings, sorted_rows
+from tests.support import at, largest_share, pairs_frame, plan_of, settings, sorted_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -46,6 +48,23 @@ def test_running_totals_cut_a_hot_key_into_ranges(spark, as_if_huge):
     assert sorted_rows(totals) == sorted_rows(plain)
 
 
+def test_facts_of_one_key_and_one_moment_find_their_event_from_many_tasks(spark, as_if_huge):
+    asked = [(1, at(5 if number % 2 else number / 100), number) for number in range(2000)]
+    given = [(1, at(hour), name) for hour in (2, 5.5, 9) for name in ("b", "a")] + [(2, at(5), "c")]
+    facts = small_table(spark, asked, "key int, asked timestamp_ntz, number int")
+    events = small_table(spark, given, "key int, given timestamp_ntz, name string")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        found = first_within(facts, "asked", events, ["given", "name"], ["key"], 3600)
+        assert largest_share(found) < 0.3
+
+    def answer(key, moment):
+        until = moment + timedelta(hours=1)
+        timely = (event[1:] for event in given if event[0] == key and moment <= event[1] <= until)
+        return min(timely, default=(None, None))
+
+    assert sorted_rows(found) == sorted((*fact, *answer(*fact[:2])) for fact in asked)
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     top = top_per_key(rows, ["key"], [F.desc("id")], 1)
@@ -76,13 +95,15 @@ def test_agreements_among_many_distinct_ratings(spark, as_if_huge):
     assert sorted_rows(counted) == [(key, *counts) for key, counts in sorted(expected.items())]
 
 
-def test_components_follow_a_long_chain(spark):
+@pytest.mark.parametrize("task_rows", [5_000_000, 250])
+def test_components_follow_a_long_chain(spark, task_rows):
     names = random.Random(1).sample(range(-1000, 10_000), 400)
     chain = [(names[(link + 1) // 2], link // 2) for link in range(799)]
     # The loner's id is that of an item in the chain.
     loner = next(key for key in range(400) if key not in names)
     star = [(user, 5000) for user in range(20_000, 20_050)]
-    found = islands(pairs_frame(spark, chain + star * 2 + [(loner, 6000)])).collect()
+    with settings(spark, {TASK_ROWS: task_rows}):
+        found = islands(pairs_frame(spark, chain + star * 2 + [(loner, 6000)])).collect()
     assert Counter(row[2:] for row in found) == {
         (min(names), 400, 400): 800,
         (20_000, 50, 1): 51,
