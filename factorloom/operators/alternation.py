@@ -5,7 +5,7 @@ and solves them. The vectors are then written out, which cuts the lineage and co
 next join. Several models advance in the same stages, told apart by ``model_id``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -44,21 +44,11 @@ def alternate(
     params = shared_params(fits)
     if start is None:
         start = matrix.in_order_of(PRODUCT).withColumn("features", _random_vector(params))
-    rated = start.selectExpr("*", f"explode(sequence(0, {len(fits) - 1})) AS model_id")
-    grams = None
-    if params.is_implicit:
-        first_vectors = start.select("user_id", "features").distinct()
-        grams = [first_vectors.agg(gram_matrix(params.rank)).first()[0]] * len(fits)
-
     solved: dict[str, Materialized] = {}
     for _ in range(params.iterations):
         for side in (PRODUCT, USER):
-            replaced = solved.get(side)
-            if partners := solved.get(OTHER_SIDE[side]):
-                n_ids = replaced.rows // len(fits) if replaced else None
-                rated = _with_vectors(matrix, side, partners, params.rank, n_ids)
-                grams = partners.metrics.get("grams")
-            solved[side] = _best_vectors(rated, side, fits, grams)
+            sums = _later_sums(matrix, fits, side, solved) if solved else _first_sums(start, fits)
+            replaced, solved[side] = solved.get(side), _best_vectors(sums, fits)
             if replaced and not keep_all:
                 replaced.release()
         yield ModelSet(
@@ -76,36 +66,57 @@ def _random_vector(params: AlsParams) -> Column:
     return F.array(*(uniform("user_id", params.seed, d, scale=scale) for d in range(params.rank)))
 
 
-def _with_vectors(
-    matrix: RatingMatrix, side: str, partners: Materialized, rank: int, n_ids: int | None
-) -> DataFrame:
-    key, width = SIDE_KEYS[OTHER_SIDE[side]], Vectors.row_width(rank)
-    table = partners.frame.selectExpr("model_id", f"id AS {key}", "features")
-    return matrix.with_partners(side, table, rows=partners.rows, width=width, n_ids=n_ids)
+def _first_sums(start: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """The items' sums at the start. Models that learn from the same rows share them."""
+    params, choices = fits[0].params, list(dict.fromkeys(fit.rows for fit in fits))
+    grams = None
+    if params.is_implicit:
+        first_vectors = start.select("user_id", "features").distinct()
+        grams = [first_vectors.agg(gram_matrix(params.rank)).first()[0]] * len(choices)
+    rated = start.selectExpr("*", f"explode(sequence(0, {len(choices) - 1})) AS model_id")
+    sums = _sums(rated, PRODUCT, params, choices, grams)
+    sharing = [[at for at, fit in enumerate(fits) if fit.rows == rows] for rows in choices]
+    return sums.withColumn("model_id", F.explode(F.get(F.lit(sharing), "model_id")))
 
 
-def _best_vectors(
-    rated: DataFrame, side: str, fits: Sequence[Fit], grams: list[list[float]] | None
-) -> Materialized:
-    """Solve for one side of every model.
+def _later_sums(
+    matrix: RatingMatrix, fits: Sequence[Fit], side: str, solved: Mapping[str, Materialized]
+) -> DataFrame:
+    params, other = fits[0].params, OTHER_SIDE[side]
+    rated = matrix.with_partners(
+        side,
+        solved[other].frame.selectExpr("model_id", f"id AS {SIDE_KEYS[other]}", "features"),
+        rows=solved[other].rows,
+        width=Vectors.row_width(params.rank),
+        n_ids=solved[side].rows // len(fits) if side in solved else None,
+    )
+    grams = solved[other].metrics.get("grams")
+    return _sums(rated, side, params, [fit.rows for fit in fits], grams)
+
+
+def _sums(
+    rated: DataFrame, side: str, params: AlsParams, rows: Sequence[str], grams: list | None
+) -> DataFrame:
+    """The normal equations per ``model_id`` and ``id``, over the ``rows`` of each model.
 
     With implicit feedback the unrated pairs count too. They are never listed: each model's Gram
     matrix of all partners, in ``grams``, stands for them.
     """
-    params, key = fits[0].params, SIDE_KEYS[side]
-    rank = params.rank
-    cases = " ".join(f"WHEN {number} THEN {fit.rows}" for number, fit in enumerate(fits))
-    grouped = unpack(rated.where(f"CASE model_id {cases} END"), rank).groupBy("model_id", key)
-    metrics = {}
-    if params.is_implicit:
-        trust = f"{params.confidence!r}D * rating"
-        sums = grouped.agg(*normal_sums(rank, weight=trust, target=f"1 + {trust}"))
-        with_unrated = F.zip_with("gram", F.get(F.lit(grams), "model_id"), lambda a, b: a + b)
-        sums = sums.withColumn("gram", with_unrated)
-        own = (gram_matrix(rank, f"double(model_id = {at})") for at in range(len(fits)))
-        metrics["grams"] = F.array(*own)
-    else:
-        sums = grouped.agg(*normal_sums(rank))
+    cases = " ".join(f"WHEN {model_id} THEN {chosen}" for model_id, chosen in enumerate(rows))
+    counted = unpack(rated.where(f"CASE model_id {cases} END"), params.rank)
+    grouped = counted.groupBy("model_id", F.expr(f"{SIDE_KEYS[side]} AS id"))
+    if not params.is_implicit:
+        return grouped.agg(*normal_sums(params.rank))
+    trust = f"{params.confidence!r}D * rating"
+    sums = grouped.agg(*normal_sums(params.rank, weight=trust, target=f"1 + {trust}"))
+    return sums.withColumn("gram", F.zip_with("gram", F.get(F.lit(grams), "model_id"), F.try_add))
+
+
+def _best_vectors(sums: DataFrame, fits: Sequence[Fit]) -> Materialized:
+    params = fits[0].params
     lambdas = ", ".join(f"{fit.params.reg_lambda!r}D" for fit in fits)
-    best = solve(sums, rank, F.expr(f"array({lambdas})[model_id]"), params.nonnegative)
-    return materialize(best.withColumnRenamed(key, "id"), **metrics)
+    best = solve(sums, params.rank, F.expr(f"array({lambdas})[model_id]"), params.nonnegative)
+    if not params.is_implicit:
+        return materialize(best)
+    own = (gram_matrix(params.rank, f"double(model_id = {at})") for at in range(len(fits)))
+    return materialize(best, grams=F.array(*own))

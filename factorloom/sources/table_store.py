@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import map_concurrently
 from factorloom.errors import InvalidSetting
-from factorloom.functions.ratings import USER
+from factorloom.functions.ratings import USER, stack_sides
 from factorloom.limits import task_count
 from factorloom.model import Vectors
 from factorloom.operators.ordering import number_rows
-from factorloom.sources import tables
 from factorloom.sources.model_store import ModelStore
 from factorloom.sources.scratch import Written
 from factorloom.sources.store_tables import FACTOR_TABLES, STORE_TABLES, StoreTables
+from factorloom.sources.tables import FACTORS, MODELS
 from factorloom.sources.warehouse import Snapshot, Transaction
 
 
@@ -24,7 +24,16 @@ class TableStore(ModelStore):
     """Three Parquet tables whose rows share one rising ``entry_id`` sequence."""
 
     FORMAT = "parquet"
-    SCHEMAS = {name: tables.SCHEMAS[name] for name in STORE_TABLES}
+    SCHEMAS = {
+        "models": MODELS,
+        **dict.fromkeys(FACTOR_TABLES.values(), f"{FACTORS}, n_ratings bigint"),
+    }
+
+    def fitted_vectors(self) -> DataFrame:
+        """The stored vectors that came from a fit, each with the ``n_ratings`` behind it."""
+        stored = stack_sides(*map(self.warehouse.snapshot().read, FACTOR_TABLES.values()))
+        fitted = stored.where("n_ratings IS NOT NULL")
+        return fitted.select("model_id", "side", "id", "n_ratings", "features")
 
     def load(self, source: StoreTables) -> TableStore:
         """Make the store hold exactly the given rows, in one commit."""
@@ -77,13 +86,13 @@ class TableStore(ModelStore):
         """The two sides are written at the same time, so they take every other entry id."""
         first = change.state["last_entry_id"] + (1 if side == USER else 2)
         files = task_count(self.spark, vectors.max_rows)
-        numbered = number_rows(vectors.frame.select("id", "features"), ["id"], files, "number")
+        numbered = number_rows(vectors.frame, ["id"], files, "number")
         return FACTOR_TABLES[side], numbered.selectExpr(
-            f"{first}L + 2 * number AS entry_id", f"{version}L AS model_id", "id", "features"
+            f"{first}L + 2 * number AS entry_id", f"{version}L AS model_id", "*"
         )
 
     def _read(self, snapshot: Snapshot, table: str) -> DataFrame:
-        return snapshot.read(table)
+        return snapshot.read(table).drop("n_ratings")
 
 
 def copy_of_store(spark: SparkSession, data_dir: str, path: str) -> TableStore:
