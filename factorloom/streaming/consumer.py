@@ -56,7 +56,11 @@ class Consumer(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds")
-        with _starting, _defaults(self.spark, _STATE_ON_DISK):
+        settings, context = dict(_STATE_ON_DISK), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every partition opens a state store, and one machine has no use for 200.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _starting, _defaults(self.spark, settings):
             return writer.start()
 
     def drain(self, stream: DataFrame) -> None:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from factorloom.functions.regions import even_cuts, exact_dot, region_numbers
 from factorloom.functions.search import Catalogue, Probes
-from factorloom.limits import TASK_ROWS
+from factorloom.limits import BROADCAST_BYTES, TASK_ROWS
 from factorloom.operators import grouped_nearest, nearest
 from factorloom.operators.nearest import best_matches
 from factorloom.operators.vector_index import BroadcastIndex, CellIndex, build_index
@@ -74,11 +74,12 @@ def test_cuts_made_from_a_sample_divide_even_copies_evenly():
 def test_only_candidates_of_a_checked_size_are_broadcast(spark):
     candidates = vectors_of(spark, tricky_vectors(100, 2, seed=0))
     assert isinstance(build_index(candidates), BroadcastIndex)
-    with settings(spark, {"spark.factorloom.broadcastBytes": 5000}):
+    with settings(spark, {BROADCAST_BYTES: 5000}):
         assert isinstance(build_index(candidates), CellIndex)
 
 
-def test_exclusions_ties_and_short_lists(spark, at_any_size):
+@pytest.mark.parametrize("broadcast_bytes", [2**27, 30_000, 0], ids=["all", "longest", "none"])
+def test_exclusions_ties_and_short_lists(spark, as_if_huge, broadcast_bytes):
     queries, candidates = tricky_vectors(40, 3, seed=1), tricky_vectors(700, 3, seed=2)
     sated, nearly_sated, *others = queries
     best = brute_force({query: queries[query] for query in others}, candidates, 30)
@@ -86,7 +87,7 @@ def test_exclusions_ties_and_short_lists(spark, at_any_size):
     excluded += [(sated, match) for match in candidates]
     excluded += [(nearly_sated, match) for match in list(candidates)[4:]] * 2
     excluded += [(None, 1), (others[0], None), (others[0], 12345), (12345, -5)]
-    with settings(spark, {TASK_ROWS: 6000}):
+    with settings(spark, {TASK_ROWS: 6000, BROADCAST_BYTES: broadcast_bytes}):
         found = best_matches(
             vectors_of(spark, queries),
             vectors_of(spark, candidates),
