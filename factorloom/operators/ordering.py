@@ -91,6 +91,15 @@ def _running(
     )
 
 
+def spread(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Divide rows by their keys into exactly so many partitions.
+
+    Spark would skip a shuffle by the bare keys where the rows are so divided already, and then be
+    free to merge the partitions.
+    """
+    return rows.repartition(partitions, F.xxhash64(*keys))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], partitions: int, name: str) -> DataFrame:
     """Give rows with unique ``keys`` distinct small numbers from 0, leaving only a few gaps.
 
@@ -98,4 +107,4 @@ def number_rows(rows: DataFrame, keys: Sequence[str], partitions: int, name: str
     """
     row_in_partition = f"monotonically_increasing_id() & {2**33 - 1}"
     number = F.expr(f"({row_in_partition}) * {partitions} + spark_partition_id()")
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys).withColumn(name, number)
+    return spread(rows, keys, partitions).sortWithinPartitions(*keys).withColumn(name, number)

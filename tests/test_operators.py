@@ -17,6 +17,7 @@ from factorloom.operators.lookup import lookup
 from factorloom.operators.ordering import number_rows, running_totals, top_per_key
 from factorloom.operators.overlap import closest_by_audience
 from factorloom.plans.preparation.structure import islands
+from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import small_table
 from tests.support import at, largest_share, pairs_frame, plan_of, settings, sorted_rows
 
@@ -81,6 +82,13 @@ def test_row_numbers_are_distinct_small_and_repeatable(spark):
     assert len(set(first.values())) == 2000 and max(first.values()) < 2400
 
 
+def test_row_numbers_stay_spread_after_an_aggregation_by_the_same_key(spark):
+    counted = spark.range(2000).selectExpr("id DIV 2 AS key").groupBy("key").count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = materialize(number_rows(counted, ["key"], partitions, "number")).frame
+    assert {row.number % partitions for row in written.collect()} == set(range(partitions))
+
+
 def test_agreements_among_many_distinct_ratings(spark, as_if_huge):
     chance = random.Random(0)
     rows = [(n % 3 // 2, chance.randint(0, 150) / 8, chance.randint(0, 40) / 1) for n in range(400)]
