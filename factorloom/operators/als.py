@@ -38,7 +38,7 @@ def fit_together(matrix: RatingMatrix, fits: Sequence[Fit]) -> ModelSet:
         return fit_by_joins(matrix, fits)
 
     def fit_alone(fit: Fit) -> FactorModel:
-        estimated = fit_with_spark_ml(matrix.ratings.where(fit.rows), fit.params)
-        return estimated or fit_by_joins(matrix, [fit]).model(0)
+        seen = matrix.ratings.where(f"part < {fit.unseen.start} OR part >= {fit.unseen.stop}")
+        return fit_with_spark_ml(seen, fit.params) or fit_by_joins(matrix, [fit]).model(0)
 
     return ModelSet.of(map_concurrently(matrix.spark, fit_alone, fits))

@@ -3,9 +3,12 @@
 Half an iteration joins every rating with its partner's vector, adds up each id's normal equations
 and solves them. The vectors are then written out, which cuts the lineage and counts them for the
 next join. Several models advance in the same stages, told apart by ``model_id``.
+
+Which parts a model leaves out is a column and not part of the plan, so that all steps run the same
+generated code, which the JVM then has to warm up only once.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,8 @@ from factorloom.operators.ridge import gram_matrix, normal_sums, solve, unpack
 from factorloom.params import AlsParams, Fit, shared_params
 from factorloom.sources.scratch import Materialized, materialize
 
+_BOUNDS_WIDTH = 4
+
 
 def fit_by_joins(
     matrix: RatingMatrix, fits: Sequence[Fit], start: DataFrame | None = None
@@ -68,14 +73,14 @@ def _random_vector(params: AlsParams) -> Column:
 
 def _first_sums(start: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """The items' sums at the start. Models that learn from the same rows share them."""
-    params, choices = fits[0].params, list(dict.fromkeys(fit.rows for fit in fits))
+    params, choices = fits[0].params, list(dict.fromkeys(fit.unseen for fit in fits))
     grams = None
     if params.is_implicit:
         first_vectors = start.select("user_id", "features").distinct()
         grams = [first_vectors.agg(gram_matrix(params.rank)).first()[0]] * len(choices)
-    rated = start.selectExpr("*", f"explode(sequence(0, {len(choices) - 1})) AS model_id")
-    sums = _sums(rated, PRODUCT, params, choices, grams)
-    sharing = [[at for at, fit in enumerate(fits) if fit.rows == rows] for rows in choices]
+    rated = start.selectExpr("*", f"posexplode({_bounds(choices)}) AS (model_id, unseen)")
+    sums = _sums(rated, PRODUCT, params, grams)
+    sharing = [[at for at, fit in enumerate(fits) if fit.unseen == own] for own in choices]
     return sums.withColumn("model_id", F.explode(F.get(F.lit(sharing), "model_id")))
 
 
@@ -83,27 +88,29 @@ def _later_sums(
     matrix: RatingMatrix, fits: Sequence[Fit], side: str, solved: Mapping[str, Materialized]
 ) -> DataFrame:
     params, other = fits[0].params, OTHER_SIDE[side]
+    unseen = f"{_bounds(fit.unseen for fit in fits)}[model_id] AS unseen"
     rated = matrix.with_partners(
         side,
-        solved[other].frame.selectExpr("model_id", f"id AS {SIDE_KEYS[other]}", "features"),
+        solved[other].frame.selectExpr("model_id", f"id AS {SIDE_KEYS[other]}", "features", unseen),
         rows=solved[other].rows,
-        width=Vectors.row_width(params.rank),
+        width=Vectors.row_width(params.rank) + _BOUNDS_WIDTH,
         n_ids=solved[side].rows // len(fits) if side in solved else None,
     )
-    grams = solved[other].metrics.get("grams")
-    return _sums(rated, side, params, [fit.rows for fit in fits], grams)
+    return _sums(rated, side, params, solved[other].metrics.get("grams"))
 
 
-def _sums(
-    rated: DataFrame, side: str, params: AlsParams, rows: Sequence[str], grams: list | None
-) -> DataFrame:
-    """The normal equations per ``model_id`` and ``id``, over the ``rows`` of each model.
+def _bounds(ranges: Iterable[range]) -> str:
+    listed = ", ".join(f"struct({one.start}L AS start, {one.stop}L AS stop)" for one in ranges)
+    return f"array({listed})"
+
+
+def _sums(rated: DataFrame, side: str, params: AlsParams, grams: list | None) -> DataFrame:
+    """The normal equations per ``model_id`` and ``id``, without the model's ``unseen`` parts.
 
     With implicit feedback the unrated pairs count too. They are never listed: each model's Gram
     matrix of all partners, in ``grams``, stands for them.
     """
-    cases = " ".join(f"WHEN {model_id} THEN {chosen}" for model_id, chosen in enumerate(rows))
-    counted = unpack(rated.where(f"CASE model_id {cases} END"), params.rank)
+    counted = unpack(rated.where("part < unseen.start OR part >= unseen.stop"), params.rank)
     grouped = counted.groupBy("model_id", F.expr(f"{SIDE_KEYS[side]} AS id"))
     if not params.is_implicit:
         return grouped.agg(*normal_sums(params.rank))

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import OTHER_SIDE, PAIR, SIDE_KEYS
@@ -19,16 +19,19 @@ _RATING_WEIGHT, _SUMS_WEIGHT = 4, 2
 
 
 class RatingMatrix(ExitStack):
-    """Usable ratings and the ``extra`` columns that choose among them; a context manager.
+    """Usable ratings, each in a numbered ``part`` such as a fold; a context manager.
 
     Each layout that a step needs is shuffled once and stays cached, with its lineage, until the
     ``with`` block ends. Pass ``n_ratings`` if it is known already.
     """
 
-    def __init__(self, ratings: DataFrame, *extra: str, n_ratings: int | None = None):
+    def __init__(
+        self, ratings: DataFrame, part: Column | None = None, n_ratings: int | None = None
+    ):
         super().__init__()
         self.spark = ratings.sparkSession
-        self.ratings = ratings.selectExpr(*PAIR, "rating", *extra)
+        part = F.lit(0) if part is None else F.zeroifnull(part)
+        self.ratings = ratings.select(*PAIR, "rating", part.cast("bigint").alias("part"))
         self._n_ratings = n_ratings
         self._hot_keys = HotKeys(self.ratings)
         self._layouts: dict[tuple[str, str], DataFrame] = {}
@@ -43,7 +46,7 @@ class RatingMatrix(ExitStack):
             # The partition that a row came from tells apart even the copies of one row.
             placed = source.withColumn("_origin", F.spark_partition_id())
             ranged = placed.repartitionByRange(self._tasks, key, partner, "_origin")
-            return ranged.drop("_origin").sortWithinPartitions(key)
+            return ranged.select(key, partner, "rating", "part").sortWithinPartitions(key)
 
         return self._layout("ranges", key, arrange)
 

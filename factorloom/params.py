@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from factorloom.errors import InvalidSetting
 from factorloom.functions.sampling import DEFAULT_SEED
@@ -61,10 +62,15 @@ class AlsParams:
 
 @dataclass(frozen=True)
 class Fit:
-    """One of several models of the same ratings. It learns from the ``rows`` that meet this SQL."""
+    """One of several models of the same ratings. It learns from all but the ``unseen`` parts."""
 
     params: AlsParams
-    rows: str = "true"
+    unseen: range = range(0)
+
+    @classmethod
+    def before(cls, params: AlsParams, part: int) -> Self:
+        """The model of all parts with a lower number."""
+        return cls(params, range(part, 2**63 - 1))
 
 
 def shared_params(fits: Sequence[Fit]) -> AlsParams:

@@ -48,14 +48,14 @@ def test_ids_keep_all_their_bits_and_repeats_count(spark, at_any_size, odd_dir):
 @pytest.mark.parametrize("iterations", [2, 10])
 def test_models_fitted_together_depend_on_their_own_rows_alone(spark, odd_dir, iterations):
     ratings = usable_ratings(spark, odd_dir).where("user_id != 7 AND item_id != 7")
-    early = Fit(AlsParams(3, 0.05, iterations), "rating_id < 300")
+    early = Fit.before(AlsParams(3, 0.05, iterations), 300)
     fits = [early, Fit(AlsParams(3, 0.2, iterations))]
-    with RatingMatrix(ratings, "rating_id") as matrix:
+    with RatingMatrix(ratings, ratings.rating_id) as matrix:
         models = fit_together(matrix, fits)
-    alone = fit_als(ratings.where(early.rows), early.params)
+    alone = fit_als(ratings.where("rating_id < 300"), early.params)
     assert_same_vectors(vectors(models.model(0))[0], vectors(alone)[0], 1e-5)
     for model_id, fit in enumerate(fits):
-        rows = [row.asDict() for row in ratings.where(fit.rows).collect()]
+        rows = [row.asDict() for row in ratings.collect() if row.rating_id not in fit.unseen]
         assert_fits(rows, *vectors(models.model(model_id)), fit.params.reg_lambda)
         counts = models.model(model_id).users.frame.select("id", "n_ratings").collect()
         assert dict(counts) == Counter(row["user_id"] for row in rows)
