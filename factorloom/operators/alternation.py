@@ -29,7 +29,9 @@ def fit_by_joins(
     matrix: RatingMatrix, fits: Sequence[Fit], start: DataFrame | None = None
 ) -> ModelSet:
     """The models after the last iteration of :func:`alternate`."""
-    *_, models = alternate(matrix, fits, start)
+    for models in alternate(matrix, fits, start):
+        if models.users.max_rows == 0:
+            break
     return models
 
 
