@@ -1,4 +1,4 @@
-"""Connected components of the graph that links users with the items they rated."""
+"""Connected components, such as those of the graph that links users with the items they rated."""
 
 from collections.abc import Iterator
 from itertools import count
@@ -16,17 +16,29 @@ _LINK_WEIGHT = 250
 
 
 def label_components(pairs: DataFrame) -> Materialized:
-    """``side``, ``id`` and a ``label`` that two nodes share exactly if a path links them.
+    """``side``, ``id`` and a ``label`` that two users or items share exactly if a path links them.
 
-    Every item is first merged into its lowest user. Then, again and again, every node merges into
-    a randomly preferred neighbour. Each pass removes a fixed share of the nodes that still have
-    links, so the number of passes grows with the logarithm of the size, even along a chain. The
-    last few links, once they are counted to be few, are settled in one step.
+    Every item is first merged into its lowest user, which leaves a graph of users alone.
     """
     items = materialize(pairs.groupBy("item_id").agg(F.expr("min(user_id) AS leader")))
     through_items = lookup(pairs, items.frame, "item_id", rows=items.rows)
-    links = through_items.selectExpr("user_id AS a", "leader AS b")
+    labels = find_leaders(through_items.selectExpr("user_id AS a", "leader AS b"))
+    return materialize(
+        stack_sides(
+            labels.frame.selectExpr("node AS id", "leader AS label"),
+            _follow(items.frame, "leader", labels).selectExpr("item_id AS id", "leader AS label"),
+        )
+    )
+
+
+def find_leaders(links: DataFrame) -> Materialized:
+    """For every ``node`` of the links ``a``-``b``, a ``leader`` common to its whole component.
 
+    Again and again, every node merges into a randomly preferred neighbour. Each pass removes a
+    fixed share of the nodes that still have links, so the number of passes grows with the logarithm
+    of the size, even along a chain. The last few links, once they are counted to be few, are
+    settled in one step.
+    """
     merges: list[Materialized] = []
     remaining = None
     for number in count():
@@ -39,19 +51,14 @@ def label_components(pairs: DataFrame) -> Materialized:
         if spent:
             spent.release()
         links = remaining.frame
-        if remaining.rows <= task_rows(pairs.sparkSession, _LINK_WEIGHT):
+        if remaining.rows <= task_rows(links.sparkSession, _LINK_WEIGHT):
             break
 
     labels = materialize(links.coalesce(1).mapInArrow(_merge_all, "node bigint, leader bigint"))
     # Composing from the last merge backwards handles each table once, at its own size.
     while merges:
         labels = materialize(_follow(merges.pop().frame, "leader", labels))
-    return materialize(
-        stack_sides(
-            labels.frame.selectExpr("node AS id", "leader AS label"),
-            _follow(items.frame, "leader", labels).selectExpr("item_id AS id", "leader AS label"),
-        )
-    )
+    return labels
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
+
 from pyspark.sql import SparkSession
 
 
@@ -63,6 +65,9 @@ class ScratchFolder(Location):
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+    def remove(self, sparing: Set[str] = frozenset()) -> None:
+        """Remove the folder, or all its other entries if some are named in ``sparing``."""
+        names = set(self.names()) if sparing else set()
+        for doomed in [self / name for name in names - sparing] if names & sparing else [self]:
+            self._system.cancelDeleteOnExit(doomed._path)
+            self._system.delete(doomed._path, True)

@@ -5,10 +5,11 @@ the following steps exactly how many rows they have to plan for.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from factorloom.sources.files import ScratchFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "factorloom.scratchScope"
 
+Arguments = ParamSpec("Arguments")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -45,20 +48,39 @@ def _scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[list[DataFrame]]:
     """Remove the tables materialized inside the block when it ends.
 
-    Outside a scope they stay until the application exits, which a service never does.
+    Those that are read by a DataFrame appended to the yielded list are spared. Outside a scope,
+    tables stay until the application exits, which a service never does.
     """
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
     folder = ScratchFolder(spark, _scratch_path(spark))
     context.setLocalProperty(_SCOPE_PROPERTY, str(folder))
+    results: list[DataFrame] = []
     try:
-        yield
+        yield results
     finally:
         context.setLocalProperty(_SCOPE_PROPERTY, outer)
-        folder.remove()
+        paths = (path for result in results for path in result.inputFiles())
+        folder.remove(sparing={name for path in paths for name in path.split("/")})
+
+
+def tidy(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function leave behind only those of its intermediate tables that its result reads.
+
+    Its first argument must be a session or a DataFrame.
+    """
+
+    @wraps(function)
+    def tidied(first: SparkSession | DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        with scratch_scope(spark) as results:
+            results.append(function(first, *args, **kwargs))
+        return results[0]
+
+    return tidied
 
 
 @dataclass(frozen=True)
