@@ -20,9 +20,14 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def broadcast_rows(spark: SparkSession, width: int) -> int:
+    """How many rows of ``width`` eight-byte values may be sent to every executor."""
+    return _setting(spark, BROADCAST_BYTES) // (_ROW_OVERHEAD_BYTES + 8 * width)
+
+
 def fits_broadcast(spark: SparkSession, rows: int, width: int) -> bool:
-    """Whether ``rows`` rows of ``width`` eight-byte values may be sent to every executor."""
-    return rows * (_ROW_OVERHEAD_BYTES + 8 * width) <= _setting(spark, BROADCAST_BYTES)
+    """Whether so many rows are within :func:`broadcast_rows`."""
+    return rows <= broadcast_rows(spark, width)
 
 
 def task_rows(spark: SparkSession, weight: int = 1) -> int:

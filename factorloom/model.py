@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.ratings import stack_sides
 from factorloom.functions.vectors import dot, unit_length
 from factorloom.operators.lookup import HotKeys, lookup
+from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import small_table
 
 
@@ -40,6 +41,11 @@ class Vectors:
     def width(self) -> int:
         return self.row_width(self.rank)
 
+    def pinned(self) -> Vectors:
+        """The same vectors, written out once for a job that reads them again and again."""
+        written = materialize(self.frame)
+        return Vectors(written.frame, self.rank, written.rows)
+
     def directions(self) -> Vectors:
         """The same vectors at length one, without the all-zero ones."""
         return Vectors(unit_length(self.frame, self.rank), self.rank, lambda: self.max_rows)
@@ -76,6 +82,10 @@ class FactorModel:
     def rank(self) -> int:
         return self.users.rank
 
+    def pinned(self) -> FactorModel:
+        """The same model with both sides :meth:`~Vectors.pinned`."""
+        return replace(self, users=self.users.pinned(), items=self.items.pinned())
+
     def by_side(self) -> DataFrame:
         """All vectors in one table, told apart by ``side``."""
         return stack_sides(self.users.frame, self.items.frame)
@@ -99,10 +109,14 @@ class FactorModel:
 
 @dataclass(frozen=True)
 class ModelSet:
-    """Several models in one pair of tables, told apart by a ``model_id`` column."""
+    """Several models in one pair of tables, told apart by a ``model_id`` column.
+
+    ``sizes`` bounds the users and the items of each model, where they are known.
+    """
 
     users: Vectors
     items: Vectors
+    sizes: Mapping[int, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, models: Sequence[FactorModel]) -> ModelSet:
@@ -113,14 +127,19 @@ class ModelSet:
             rows = sum(one.max_rows for one in sides)
             return Vectors(reduce(DataFrame.unionByName, frames), sides[0].rank, rows)
 
-        return cls(stacked([one.users for one in models]), stacked([one.items for one in models]))
+        return cls(
+            stacked([one.users for one in models]),
+            stacked([one.items for one in models]),
+            {at: (one.users.max_rows, one.items.max_rows) for at, one in enumerate(models)},
+        )
 
     def model(self, model_id: int) -> FactorModel:
-        def own(vectors: Vectors) -> Vectors:
+        def own(vectors: Vectors, max_rows: int) -> Vectors:
             rows = vectors.frame.where(f"model_id = {model_id}").drop("model_id")
-            return Vectors(rows, vectors.rank, vectors.max_rows)
+            return Vectors(rows, vectors.rank, max_rows)
 
-        return FactorModel(own(self.users), own(self.items))
+        sizes = self.sizes.get(model_id) or (self.users.max_rows, self.items.max_rows)
+        return FactorModel(*map(own, (self.users, self.items), sizes))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Each row once per model that knows its user and item, with ``model_id`` and ``score``.

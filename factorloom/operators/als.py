@@ -1,26 +1,19 @@
 """Fit factor models by alternating least squares.
 
-Two solvers minimise the same loss. Spark ML's estimator is slow to set up and quick per iteration,
-so it takes the long and the wide fits. The short ones, and ratings that the estimator cannot take,
-such as an id too popular for one task, are fitted by joins and sums.
+There is one solver, so a model depends on the ratings and the parameters alone, and not on the
+size of the data or of the cluster.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from factorloom.concurrency import map_concurrently
+from factorloom.limits import broadcast_rows
 from factorloom.model import FactorModel, ModelSet
-from factorloom.operators.alternation import fit_by_joins
+from factorloom.operators.alternation import fit_by_joins, partner_width
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.operators.spark_ml import fit_with_spark_ml
 from factorloom.params import AlsParams, Fit, shared_params
 
-# The estimator also needs about this many iterations to make up for its start of mixed signs.
-_LONG_FIT = 8
-# From this rank on, an id's sums are too many columns for Spark's generated code.
-_WIDE_FIT = 13
-
 
 def fit_als(ratings: DataFrame, params: AlsParams, n_ratings: int | None = None) -> FactorModel:
     """Fit usable ratings. Every rated id gets a vector, and a repeated pair counts each time."""
@@ -31,14 +24,22 @@ def fit_als(ratings: DataFrame, params: AlsParams, n_ratings: int | None = None)
 def fit_together(matrix: RatingMatrix, fits: Sequence[Fit]) -> ModelSet:
     """Fit several models of one matrix. A ``model_id`` is a position in ``fits``.
 
-    No model depends in any way on the rows that it does not learn from.
+    No model depends in any way on the rows that it does not learn from, or on the other fits.
     """
-    params = shared_params(fits)
-    if params.iterations < _LONG_FIT and params.rank < _WIDE_FIT:
+    size = fits_at_once(matrix, fits)
+    if size == len(fits):
         return fit_by_joins(matrix, fits)
-
-    def fit_alone(fit: Fit) -> FactorModel:
-        seen = matrix.ratings.where(f"part < {fit.unseen.start} OR part >= {fit.unseen.stop}")
-        return fit_with_spark_ml(seen, fit.params) or fit_by_joins(matrix, [fit]).model(0)
-
-    return ModelSet.of(map_concurrently(matrix.spark, fit_alone, fits))
+    models = []
+    for start in range(0, len(fits), size):
+        batch = fits[start : start + size]
+        models += map(fit_by_joins(matrix, batch).model, range(len(batch)))
+    return ModelSet.of(models)
+
+
+def fits_at_once(matrix: RatingMatrix, fits: Sequence[Fit]) -> int:
+    """How many fits can share their stages and still broadcast every side that one alone could."""
+    width = partner_width(shared_params(fits).rank)
+    room = broadcast_rows(matrix.spark, width)
+    if len(fits) == 1 or matrix.size * len(fits) <= room:
+        return len(fits)
+    return min([len(fits), *(room // n_ids for n_ids in matrix.id_counts if 0 < n_ids <= room)])

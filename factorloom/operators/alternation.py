@@ -25,6 +25,11 @@ from factorloom.sources.scratch import Materialized, materialize
 _BOUNDS_WIDTH = 4
 
 
+def partner_width(rank: int) -> int:
+    """Eight-byte values per row of the table that the ratings are joined with."""
+    return Vectors.row_width(rank) + _BOUNDS_WIDTH
+
+
 def fit_by_joins(
     matrix: RatingMatrix, fits: Sequence[Fit], start: DataFrame | None = None
 ) -> ModelSet:
@@ -58,8 +63,10 @@ def alternate(
             replaced, solved[side] = solved.get(side), _best_vectors(sums, fits)
             if replaced and not keep_all:
                 replaced.release()
+        users, items = solved[USER], solved[PRODUCT]
         yield ModelSet(
-            *(Vectors(solved[s].frame, params.rank, solved[s].rows) for s in (USER, PRODUCT))
+            *(Vectors(side.frame, params.rank, side.rows) for side in (users, items)),
+            sizes=dict(enumerate(zip(users.metrics["sizes"], items.metrics["sizes"]))),
         )
 
 
@@ -95,7 +102,7 @@ def _later_sums(
         side,
         solved[other].frame.selectExpr("model_id", f"id AS {SIDE_KEYS[other]}", "features", unseen),
         rows=solved[other].rows,
-        width=Vectors.row_width(params.rank) + _BOUNDS_WIDTH,
+        width=partner_width(params.rank),
         n_ids=solved[side].rows // len(fits) if side in solved else None,
     )
     return _sums(rated, side, params, solved[other].metrics.get("grams"))
@@ -125,7 +132,8 @@ def _best_vectors(sums: DataFrame, fits: Sequence[Fit]) -> Materialized:
     params = fits[0].params
     lambdas = ", ".join(f"{fit.params.reg_lambda!r}D" for fit in fits)
     best = solve(sums, params.rank, F.expr(f"array({lambdas})[model_id]"), params.nonnegative)
-    if not params.is_implicit:
-        return materialize(best)
-    own = (gram_matrix(params.rank, f"double(model_id = {at})") for at in range(len(fits)))
-    return materialize(best, grams=F.array(*own))
+    is_own = [f"model_id = {at}" for at in range(len(fits))]
+    metrics = {"sizes": F.array(*(F.expr(f"count_if({own})") for own in is_own))}
+    if params.is_implicit:
+        metrics["grams"] = F.array(*(gram_matrix(params.rank, f"double({own})") for own in is_own))
+    return materialize(best, **metrics)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import cached_property
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -75,18 +76,25 @@ class RatingMatrix(ExitStack):
         hot = self._layout("hot", partner, lambda: self.ratings.where(is_hot))
         cold = self._layout("cold", partner, lambda: others.sortWithinPartitions(partner))
         joined = split_join(hot, cold, partners, is_hot, [partner], how)
-        if n_ids is not None and n_ids * _SUMS_WEIGHT * self._tasks <= self._size:
+        if n_ids is not None and n_ids * _SUMS_WEIGHT * self._tasks <= self.size:
             return joined
         salt = F.when(self._hot_keys.is_hot([key]), F.spark_partition_id())
         return joined.withColumn("_salt", salt).repartition(self._tasks, key, "_salt").drop("_salt")
 
     @cached_property
-    def _size(self) -> int:
+    def size(self) -> int:
+        """The number of ratings."""
         return self._n_ratings or self.ratings.count()
 
+    @cached_property
+    def id_counts(self) -> list[int]:
+        """The numbers of users and of items, estimated a little on the high side."""
+        estimates = self.ratings.agg(*(F.approx_count_distinct(key, 0.03) for key in PAIR))
+        return [ceil(1.1 * count) for count in estimates.first()]
+
     @cached_property
     def _tasks(self) -> int:
-        return task_count(self.spark, self._size, _RATING_WEIGHT)
+        return task_count(self.spark, self.size, _RATING_WEIGHT)
 
     def _layout(self, kind: str, key: str, arrange: Callable[[], DataFrame]) -> DataFrame:
         with self._lock:

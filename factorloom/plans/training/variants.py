@@ -69,19 +69,27 @@ def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -
 def fit_with_biases(
     ratings: DataFrame, params: AlsParams = THOROUGH_FIT, damping: float = 5.0
 ) -> FactorModel:
-    """Fit offsets first, and vectors to what they leave unexplained.
+    """Fit offsets, and vectors to what they leave unexplained.
 
-    The offsets become two more elements of every vector, so a prediction is still a plain dot
-    product and the model can be published and served like any other.
+    The first offsets also soak up some taste, so both are fitted a second time, with the offsets
+    learning from what the first vectors leave. They become two more elements of every vector, so a
+    prediction is still a plain dot product and the model can be published like any other.
     """
-    biases = fit_biases(ratings, damping, passes=2).selectExpr(
-        "side", "id", f"bias + IF(side = '{USER}', global_mean, 0) AS offset"
-    )
-    n_ids, hot_keys, unexplained = biases.count(), HotKeys(ratings), ratings
-    for side, key in SIDE_KEYS.items():
-        joined = lookup(unexplained, one_side(biases, side), key, rows=n_ids, hot_keys=hot_keys)
-        unexplained = joined.selectExpr(*PAIR, "rating - offset AS rating")
-    tastes = fit_als(unexplained, params)
+    hot_keys = HotKeys(ratings)
+
+    def fit_both(for_offsets: DataFrame) -> tuple[DataFrame, int, FactorModel]:
+        biases = fit_biases(for_offsets, damping, passes=2).selectExpr(
+            "side", "id", f"bias + IF(side = '{USER}', global_mean, 0) AS offset"
+        )
+        n_ids, unexplained = biases.count(), ratings
+        for side, key in SIDE_KEYS.items():
+            joined = lookup(unexplained, one_side(biases, side), key, rows=n_ids, hot_keys=hot_keys)
+            unexplained = joined.selectExpr(*PAIR, "rating - offset AS rating")
+        return biases, n_ids, fit_als(unexplained, params)
+
+    *_, first_tastes = fit_both(ratings)
+    without_taste = first_tastes.score(ratings).selectExpr(*PAIR, "rating - score AS rating")
+    biases, n_ids, tastes = fit_both(without_taste)
 
     def extended(vectors: Vectors, side: str, elements: str) -> Vectors:
         both = vectors.frame.join(biases.where(f"side = '{side}'"), "id")

@@ -3,8 +3,6 @@
 from pyspark.sql import SparkSession
 
 LAUNCH_SETTINGS = {
-    # A service would otherwise keep Spark ML's last checkpoint of every fit.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Fits and streams repeat the same few plans, so their generated code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,4 +1,4 @@
-"""Both ways of fitting solve the same least-squares problems."""
+"""Fits solve their least-squares problems, and depend on the ratings and parameters alone."""
 
 from collections import Counter
 from itertools import combinations
@@ -8,9 +8,8 @@ import pytest
 
 from factorloom.errors import InvalidSetting
 from factorloom.limits import BROADCAST_BYTES, TASK_ROWS
-from factorloom.operators.als import fit_als, fit_together
+from factorloom.operators.als import fit_als, fit_together, fits_at_once
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.operators.spark_ml import fit_with_spark_ml
 from factorloom.params import QUICK_FIT, THOROUGH_FIT, AlsParams, Fit
 from factorloom.plans.training.variants import (
     als_implicit,
@@ -66,12 +65,31 @@ def test_only_lambda_may_differ_between_models_fitted_together():
         fit_together(None, [Fit(AlsParams(rank=2)), Fit(AlsParams(rank=3))])
 
 
-def test_an_id_too_popular_for_the_estimator_is_fitted_from_sums(spark, odd_dir):
-    fits = [Fit(AlsParams(rank=13, iterations=1))]
+def test_a_wide_fit(spark, odd_dir):
+    model = fit_als(usable_ratings(spark, odd_dir), AlsParams(rank=13, iterations=1))
+    assert_fits(usable_rows(odd_dir, "ratings"), *vectors(model), 0.01)
+
+
+def test_the_size_limits_do_not_change_a_long_fit(spark, small_dir):
+    ratings = usable_ratings(spark, small_dir)
+    usual = vectors(fit_als(ratings, THOROUGH_FIT))
+    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 3000}):
+        for side, expected in zip(vectors(fit_als(ratings, THOROUGH_FIT)), usual):
+            assert_same_vectors(side, expected)
+
+
+def test_fits_are_batched_so_that_their_vectors_can_be_broadcast(spark, odd_dir):
+    fits = [Fit(AlsParams(2, value, 1)) for value in (0.1, 0.2, 0.3)]
     with RatingMatrix(usable_ratings(spark, odd_dir)) as matrix:
-        assert fit_with_spark_ml(matrix.ratings, fits[0].params) is None
-        users, items = vectors(fit_together(matrix, fits).model(0))
-    assert_fits(usable_rows(odd_dir, "ratings"), users, items, 0.01)
+        assert fits_at_once(matrix, fits) == 3
+        together = fit_together(matrix, fits)
+        with settings(spark, {BROADCAST_BYTES: 17_000}):
+            assert fits_at_once(matrix, fits) == 2
+            batched = fit_together(matrix, fits)
+    for number in range(3):
+        users, _ = vectors(together.model(number))
+        assert_same_vectors(vectors(batched.model(number))[0], users)
+        assert batched.model(number).users.max_rows == len(users)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**27])
@@ -99,14 +117,6 @@ def test_a_single_rating_can_be_fitted(spark):
     assert users[5] @ items[5] == pytest.approx(4.0, rel=0.01)
 
 
-@pytest.fixture(params=["spark_ml", "joins"])
-def solver(request, monkeypatch):
-    """Each solver in turn, with the other one out of reach."""
-    other = {"spark_ml": "fit_by_joins", "joins": "fit_with_spark_ml"}[request.param]
-    monkeypatch.delattr(f"factorloom.operators.als.{other}")
-    return request.param
-
-
 def least_loss_without_negatives(system, target):
     """Try every choice of the elements that are not held at zero."""
     losses = [0.0]
@@ -118,13 +128,8 @@ def least_loss_without_negatives(system, target):
     return min(losses)
 
 
-def test_nonnegative_fit(spark, small_dir, solver):
-    if solver == "spark_ml":
-        fitted = als_nonnegative(spark, small_dir)
-    else:
-        params = AlsParams(6, 0.09, 2, nonnegative=True)
-        fitted = fit_als(usable_ratings(spark, small_dir), params).by_side()
-    users, items = split_sides(fitted.collect())
+def test_nonnegative_fit(spark, small_dir):
+    users, items = split_sides(als_nonnegative(spark, small_dir).collect())
     rows = usable_rows(small_dir, "ratings")
     assert min(vector.min() for vector in [*users.values(), *items.values()]) >= 0
     assert training_rmse(rows, users, items) < np.std([row["rating"] for row in rows])
@@ -133,15 +138,10 @@ def test_nonnegative_fit(spark, small_dir, solver):
         assert loss == pytest.approx(least_loss_without_negatives(system, target), rel=1e-6)
 
 
-def test_implicit_fit(spark, small_dir, odd_dir, solver):
-    data_dir = small_dir if solver == "spark_ml" else odd_dir
-    if solver == "spark_ml":
-        fitted = als_implicit(spark, data_dir)
-    else:
-        counted = usable_ratings(spark, data_dir).groupBy("user_id", "item_id").count()
-        events = counted.selectExpr("user_id", "item_id", "double(count) AS rating")
-        fitted = fit_als(events, AlsParams(6, 0.09, 2, confidence=10)).by_side()
-    users, items = split_sides(fitted.collect())
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_implicit_fit(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    users, items = split_sides(als_implicit(spark, data_dir).collect())
     times = Counter((row["user_id"], row["item_id"]) for row in usable_rows(data_dir, "ratings"))
     catalogue, expected = np.array(list(items.values())), {}
     for user in {user for user, _ in times}:
@@ -150,6 +150,9 @@ def test_implicit_fit(spark, small_dir, odd_dir, solver):
         penalty = 0.09 * np.count_nonzero(seen) * np.eye(6)
         expected[user] = np.linalg.solve(weighted @ catalogue + penalty, weighted @ (seen > 0))
     assert_same_vectors(users, expected, 1e-5)
+    scores = np.array(list(users.values())) @ catalogue.T
+    is_rated = np.array([[times[user, item] > 0 for item in items] for user in users])
+    assert scores[is_rated].mean() >= scores[~is_rated].mean() + 0.1
 
 
 def test_biases_ignore_a_constant_added_to_all_ratings(spark, odd_dir):
