@@ -24,13 +24,24 @@ def is_sound(vector: str, rank: int | Column) -> Column:
 
 
 def unit_length(vectors: DataFrame, rank: int) -> DataFrame:
-    """Scale ``features`` so that dot products are cosines. All-zero vectors are left out."""
-    scaled = ", ".join(f"get(features, {dim}) / norm" for dim in range(rank))
+    """Scale ``features`` so that dot products are cosines. All-zero vectors are left out.
+
+    A vector is first divided by a power of two near its largest element. That changes no digit,
+    and keeps the squares from overflowing or vanishing.
+    """
+
+    def divided_by(divisor: str) -> Column:
+        return F.expr(f"array({', '.join(f'{element} / {divisor}' for element in elements)})")
+
+    elements = [f"get(features, {dim})" for dim in range(rank)]
+    largest = f"greatest(0D, {', '.join(f'abs({element})' for element in elements)})"
     return (
-        vectors.withColumn("norm", F.sqrt(dot("features", "features", rank)))
-        .where("norm > 0")
-        .withColumn("features", F.expr(f"array({scaled})"))
-        .drop("norm")
+        vectors.where(f"{largest} > 0")
+        .withColumn("scale", F.expr(f"pow(2, greatest(-1022, floor(log2({largest})) - 1))"))
+        .withColumn("features", divided_by("scale"))
+        .withColumn("norm", F.sqrt(dot("features", "features", rank)))
+        .withColumn("features", divided_by("norm"))
+        .drop("scale", "norm")
     )
 
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import to_matrix, unpack_lists
+from factorloom.functions.arrays import bounded_slices, spans_to_indices, to_matrix, unpack_lists
 from factorloom.functions.regions import exact_dot
-from factorloom.functions.search import Catalogue, Probes
+from factorloom.functions.search import NO_ID, Catalogue, Probes
 from factorloom.limits import task_count, task_rows
 from factorloom.model import Vectors
 from factorloom.operators.lookup import HotKeys, lookup
@@ -39,11 +39,15 @@ def closest_in_group(probes: DataFrame, members: DataFrame, vectors: Vectors) ->
     entries = materialize(tagged[0].unionByName(tagged[1]).distinct())
     large = materialize(
         entries.frame.groupBy("group_id")
-        .agg(
-            F.expr(f"greatest(1, ceil(count_if(is_probe) / {side_length})) AS probe_cuts"),
-            F.expr(f"greatest(1, ceil(count_if(NOT is_probe) / {side_length})) AS member_cuts"),
+        .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS members"))
+        .selectExpr(
+            "group_id",
+            f"greatest(1, ceil(probes / {side_length})) AS probe_cuts",
+            f"greatest(1, ceil(members / {side_length})) AS member_cuts",
+            "probes * (member_cuts - 1) + members * (probe_cuts - 1) AS copies",
         )
-        .where("probe_cuts > 1 OR member_cuts > 1")
+        .where("probe_cuts > 1 OR member_cuts > 1"),
+        copies=F.expr("coalesce(sum(copies), 0)"),
     )
 
     hot_keys = HotKeys(entries.frame)
@@ -56,7 +60,7 @@ def closest_in_group(probes: DataFrame, members: DataFrame, vectors: Vectors) ->
 
     tile = ["group_id", "probe_cut", "member_cut"]
     tiles = (
-        placed.repartition(task_count(spark, entries.rows, rank), *tile)
+        placed.repartition(task_count(spark, entries.rows + large.metrics["copies"], rank), *tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(struct(id, features)) FILTER (WHERE is_probe) AS probes"),
@@ -75,34 +79,41 @@ def closest_in_group(probes: DataFrame, members: DataFrame, vectors: Vectors) ->
 
 
 def _answer_tiles(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """All small tiles of a batch are scored together. A large one gets a search of its own."""
     for batch in batches:
-        probe_ids, probes, probe_spans = _unpack(batch["probes"], rank)
-        member_ids, members, member_spans = _unpack(batch["members"], rank)
-        answers = [
-            _answer(probe_ids[asked], probes[asked], member_ids[held], members[held])
-            for asked, held in zip(probe_spans, member_spans)
-        ]
-        n_members, match_ids, scores = map(np.concatenate, zip(*answers))
-        groups = batch["group_id"].take(batch["probes"].value_parent_indices())
-        columns = [groups, probe_ids, n_members, match_ids, scores]
+        probe_ids, probes, probe_offsets = _unpack(batch["probes"], rank)
+        member_ids, members, member_offsets = _unpack(batch["members"], rank)
+        n_probes, n_held = np.diff(probe_offsets), np.diff(member_offsets)
+        tile_of = np.repeat(np.arange(batch.num_rows), n_probes)
+        n_members, match_ids = np.empty((2, len(probes)), np.int64)
+        scores, is_large = np.empty(len(probes)), n_probes * n_held > _DIRECT_PAIRS
+
+        in_small = np.flatnonzero(~is_large[tile_of])
+        for part in bounded_slices(n_held[tile_of[in_small]], _DIRECT_PAIRS):
+            rows = in_small[part]
+            sizes = n_held[tile_of[rows]]
+            asked, starts = np.repeat(rows, sizes), sizes.cumsum() - sizes
+            held = spans_to_indices(member_offsets[tile_of[rows]], sizes)
+            is_other = probe_ids[asked] != member_ids[held]
+            scored = np.where(is_other, exact_dot(probes[asked], members[held]), -np.inf)
+            n_members[rows] = np.add.reduceat(is_other, starts, dtype=np.int64)
+            scores[rows] = np.maximum.reduceat(scored, starts)
+            best = np.where(scored == scores[asked], member_ids[held], NO_ID)
+            match_ids[rows] = np.minimum.reduceat(best, starts)
+
+        for tile in np.flatnonzero(is_large):
+            asked, held = (slice(*o[tile : tile + 2]) for o in (probe_offsets, member_offsets))
+            own = {"excluded_rows": np.arange(n_probes[tile]), "excluded_ids": probe_ids[asked]}
+            catalogue = Catalogue.of(member_ids[held], members[held])
+            found = catalogue.search(Probes.plain(probes[asked])._replace(**own), 1)
+            scores[asked], match_ids[asked] = map(np.ravel, found)
+            n_members[asked] = n_held[tile] - np.isin(probe_ids[asked], member_ids[held])
+
+        columns = [batch["group_id"].take(tile_of), probe_ids, n_members, match_ids, scores]
         names = ["group_id", "id", "n_members", "match_id", "score"]
         yield pa.record_batch(dict(zip(names, columns))).filter(n_members > 0)
 
 
-def _unpack(column: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray, Iterator[slice]]:
+def _unpack(column: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     entries, offsets = unpack_lists(column)
-    vectors = to_matrix(entries.field("features"), rank)
-    return entries.field("id").to_numpy(), vectors, map(slice, offsets, offsets[1:])
-
-
-def _answer(probe_ids: np.ndarray, probes: np.ndarray, member_ids: np.ndarray, members: np.ndarray):
-    """For each probe of a tile: the number of other members, the best one and its score."""
-    if len(probes) * len(members) > _DIRECT_PAIRS:
-        not_self = {"excluded_rows": np.arange(len(probes)), "excluded_ids": probe_ids}
-        search = Probes.plain(probes)._replace(**not_self)
-        scores, ids = Catalogue.of(member_ids, members).search(search, 1)
-        return len(members) - np.isin(probe_ids, member_ids), ids[:, 0], scores[:, 0]
-    order = member_ids.argsort()
-    is_other = probe_ids[:, None] != member_ids[order]
-    scores = np.where(is_other, exact_dot(probes[:, None], members[order]), -np.inf)
-    return is_other.sum(axis=1), member_ids[order[scores.argmax(axis=1)]], scores.max(axis=1)
+    return entries.field("id").to_numpy(), to_matrix(entries.field("features"), rank), offsets

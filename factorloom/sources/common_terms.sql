@@ -53,7 +53,12 @@ item_vectors AS (
 current_users AS (SELECT user_id, u FROM user_vectors WHERE age = 1),
 current_items AS (SELECT item_id, v FROM item_vectors WHERE age = 1),
 item_directions AS (
-    SELECT item_id, v, sqrt(list_dot_product(v, v)) AS norm FROM current_items WHERE norm > 0
+    SELECT item_id, v, sqrt(list_dot_product(v, v)) AS norm
+    FROM (
+        SELECT item_id, [x / pow(2, floor(log2(largest))) FOR x IN v] AS v
+        FROM (SELECT *, list_max([abs(x) FOR x IN v]) AS largest FROM current_items)
+        WHERE largest > 0
+    )
 ),
 -- The last-written row of each id within the publication that wrote it.
 publication_rows AS (

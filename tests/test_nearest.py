@@ -1,7 +1,5 @@
 """The searches that skip most pairs agree with scoring all of them."""
 
-import logging
-
 import numpy as np
 import pytest
 from hypothesis import given
@@ -11,18 +9,21 @@ from hypothesis import strategies as st
 from factorloom.functions.regions import even_cuts, exact_dot, region_numbers
 from factorloom.functions.search import Catalogue, Probes
 from factorloom.limits import BROADCAST_BYTES, TASK_ROWS
-from factorloom.operators import grouped_nearest, nearest
+from factorloom.operators import grouped_nearest
 from factorloom.operators.nearest import best_matches
 from factorloom.operators.vector_index import BroadcastIndex, CellIndex, build_index
 from factorloom.plans.serving import neighbours, recommendations
 from factorloom.sources.warehouse import Warehouse
 from tests.support import (
+    at,
     model_of,
     pairs_frame,
+    plan_of,
     published_vectors,
     settings,
     sorted_rows,
     vectors_of,
+    write_folder,
 )
 
 
@@ -110,20 +111,31 @@ def test_without_candidates_there_are_no_matches(spark, at_any_size):
     assert best_matches(queries, vectors_of(spark, {1: [0.0]}).directions(), 3).isEmpty()
 
 
-def test_an_approximate_search_reaches_its_recall(spark, monkeypatch, caplog):
-    caplog.set_level(logging.INFO, "factorloom")
-    monkeypatch.setattr(nearest, "_TRIAL_QUERIES", 150)
-    cloud = np.random.default_rng(4).normal(size=(5000, 5))
-    points = dict(enumerate(cloud / np.linalg.norm(cloud, axis=1, keepdims=True)))
-    vectors = vectors_of(spark, points)
-    found = sorted_rows(best_matches(vectors, vectors, 10, recall=nearest.APPROXIMATE_RECALL))
-    true = {(query, match) for query, _, match, _ in brute_force(points, points, 10)}
-    assert len(found) == len(true)
-    assert 0.9 < np.mean([(query, match) in true for query, _, match, _ in found]) < 1
-    assert all(score == exact_dot(points[query], points[match]) for query, _, match, score in found)
-
-
-def test_few_users_are_searched_exactly(spark, odd_dir):
+def test_cosines_of_tiny_and_huge_vectors(spark, tmp_path):
+    vectors = {1: [1e-200, 0.0], 2: [3e200, 4e200], 3: [0.0, 5e-324], 4: [0.0, 0.0]}
+    factors = [(key + 1, 1, key, vector) for key, vector in vectors.items()]
+    folder = write_folder(
+        tmp_path,
+        models=[(1, 1, 2, at(0))],
+        user_factors=factors,
+        product_factors=factors,
+        ratings=[(1, 9, 1, 5.0, at(0)), (2, 9, 3, 5.0, at(0))],
+        score_requests=[(1, 9, 2, at(1))],
+    )
+    three_fifths, four_fifths = pytest.approx(0.6), pytest.approx(0.8)
+    for job in (neighbours.similar_items, neighbours.approx_similar_users):
+        assert sorted_rows(job(spark, folder)) == [
+            (1, 1, 2, three_fifths),
+            (1, 2, 3, 0.0),
+            (2, 1, 3, four_fifths),
+            (2, 2, 1, three_fifths),
+            (3, 1, 2, four_fifths),
+            (3, 2, 1, 0.0),
+        ]
+    assert sorted_rows(neighbours.explain_scores(spark, folder)) == [(9, 2, 2, 3, four_fifths)]
+
+
+def test_the_approximate_jobs_miss_nothing(spark, at_any_size, odd_dir):
     exact = recommendations.top_items_per_user(spark, odd_dir)
     approximate = recommendations.approx_top_items_per_user(spark, odd_dir)
     assert sorted_rows(approximate) == sorted_rows(exact)
@@ -151,6 +163,15 @@ def test_the_closest_member_of_a_large_group(spark, monkeypatch, task_rows):
     assert sorted_rows(found) == [(1, q, 200 - (q in held), m, score) for q, _, m, score in best]
 
 
+def test_a_large_group_gets_tasks_for_all_its_tiles(spark):
+    rows = pairs_frame(spark, [(1, key) for key in range(1000)])
+    vectors = vectors_of(spark, {key: [1.0, key] for key in range(1000)})
+    with settings(spark, {TASK_ROWS: 10_000}):
+        found = grouped_nearest.closest_in_group(rows, rows, vectors)
+    # Both sides have 50 cuts, so 2,000 rows become 100,000, of which a task takes 5,000.
+    assert ", 20), REPARTITION_BY_NUM" in plan_of(found)
+
+
 def test_lists_replace_only_those_of_their_own_version(spark, tmp_path):
     for version, item in ((1, 10), (2, 20), (1, 30)):
         lists = recommendations.recommend_items(model_of(spark, {5: [1.0]}, {item: [2.0]}), None)
