@@ -143,11 +143,19 @@ def test_pruning_unravels_a_long_ladder(spark, task_rows):
     assert len(core) > len(block)
 
 
-@pytest.mark.parametrize(("task_rows", "least"), [(5_000_000, 2), (900, 2), (900, 1), (3000, 3)])
-def test_shared_audiences_with_a_user_and_an_item_linked_to_everything(spark, task_rows, least):
+@pytest.mark.parametrize(
+    ("task_rows", "least", "n_heavy"),
+    [(5_000_000, 2, 0), (5_000_000, 2, 3), (900, 2, 3), (900, 1, 2), (3000, 3, 4), (5000, 2, 70)],
+)
+def test_shared_audiences_with_users_and_items_linked_to_nearly_everything(
+    spark, task_rows, least, n_heavy
+):
     chance = random.Random(3)
     pairs = [(chance.randrange(80), chance.randrange(100) * 2**31) for _ in range(700)]
     pairs += [(0, item * 2**31) for item in range(120)] + [(user, 0) for user in range(90)]
+    for item in range(300):
+        pairs += [(-user - 1, item * 2**31) for user in range(n_heavy) if chance.random() < 0.9]
+        pairs += [(1000 * own + item, item * 2**31) for own in range(1, 2 + item % 3)]
     audiences = defaultdict(set)
     for user, item in pairs:
         audiences[item].add(user)
@@ -162,3 +170,15 @@ def test_shared_audiences_with_a_user_and_an_item_linked_to_everything(spark, ta
     with settings(spark, {TASK_ROWS: task_rows}):
         found = closest_by_audience(pairs_frame(spark, pairs), 5, least)
         assert sorted_rows(found) == sorted(expected)
+
+
+def test_users_who_rate_everything_do_not_cost_the_square_of_the_catalogue(spark):
+    raters = "explode(array(-1, -2, -3, id)) AS user_id"
+    edges = spark.range(200_000).selectExpr("id AS item_id", raters)
+    found = closest_by_audience(edges, 2).groupBy("position", "other_item_id", "jaccard").count()
+    assert sorted_rows(found) == [
+        (1, 0, 0.6, 199_999),
+        (1, 1, 0.6, 1),
+        (2, 1, 0.6, 199_998),
+        (2, 2, 0.6, 2),
+    ]
