@@ -27,3 +27,11 @@ class CommitConflict(FactorloomError):
 
 class UnsoundModel(FactorloomError):
     """A model holds vectors that must not be served."""
+
+
+class VersionConflict(FactorloomError):
+    """A version number is already in use for other vectors."""
+
+
+class NoSegmentation(FactorloomError):
+    """Double precision cannot tell enough of the vectors apart to form the segments."""

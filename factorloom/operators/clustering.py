@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from factorloom.errors import NoSegmentation
 from factorloom.limits import task_count
 from factorloom.model import Vectors
 from factorloom.sources.scratch import materialize
@@ -15,7 +16,6 @@ from factorloom.sources.tables import small_table
 SEGMENTS = "segment int, segment_size bigint, centre array<double>"
 
 _MOST_MISPLACED = 0.02
-_MOST_REPAIRS = 200
 # K-means stops once no centre moves by more than this share of the vectors' spread.
 _SETTLED = 0.02
 
@@ -25,7 +25,8 @@ def segment_vectors(vectors: Vectors, count: int, seed: int) -> tuple[DataFrame,
 
     There are ``count`` non-empty segments unless there are fewer distinct vectors, numbered from 0
     by their lowest id. Identical vectors are clustered as one weighted point. Spark ML finds the
-    centres; a cluster that it leaves empty is restarted at the worst-served point.
+    centres; a cluster that it leaves empty is restarted at the worst-served point. They are then
+    moved until nearly all vectors are nearest to their own, however many steps that takes.
     """
     spark, rank = vectors.frame.sparkSession, vectors.rank
     distinct = vectors.frame.groupBy("features").agg(
@@ -44,14 +45,18 @@ def segment_vectors(vectors: Vectors, count: int, seed: int) -> tuple[DataFrame,
     else:
         centres = [row.features for row in points.take(count)] or [[0.0] * rank]
 
-    clusters = _clusters(points, centres, rank)
-    for _ in range(_MOST_REPAIRS):
+    clusters, tried = _clusters(points, centres, rank), []
+    while True:
         means = [cluster.centre for cluster in clusters]
         if len(clusters) < wanted:
             worst = points.orderBy(F.desc(F.array_min(_distances(means))), "lowest_id").first()
             means.append(worst.features)
         elif not clusters or _misplaced(points, centres, means) <= _MOST_MISPLACED:
             break
+        # Every step lowers the squared distances, so only rounding can lead back.
+        if means in tried:
+            raise NoSegmentation(f"rounding keeps the vectors from forming {wanted} segments")
+        tried.append(means)
         centres, clusters = means, _clusters(points, means, rank)
 
     numbered = [(row.cluster, at, row.size, row.centre) for at, row in enumerate(clusters)]
