@@ -52,7 +52,7 @@ def apply_retention(store: TableStore, keep: int = 2) -> dict[str, int]:
     """Keep only the live rows of the newest versions that have vectors on both sides.
 
     All three tables change in one commit. Returns the rows removed per table. The files that held
-    them stay for running readers, and are listed by the warehouse's ``unused_folders``.
+    them stay for running readers, and are logged for the operator to remove.
     """
     spark, stored, before = store.spark, store.tables(), store.warehouse.snapshot()
     with scratch_scope(spark):
@@ -78,6 +78,8 @@ def apply_retention(store: TableStore, keep: int = 2) -> dict[str, int]:
             }
             store.load(StoreTables(remaining.get))
     log.info("rows removed per table: %s", removed)
+    for folder in store.warehouse.unused_folders():
+        log.info("no longer in use: %s", folder)
     return removed
 
 
@@ -125,4 +127,4 @@ def model_document_export(
     store = open_store(spark, output or new_folder(spark, "documents"), backend="documents")
     if model.version is not None:
         store.publish(model, model.version, created=model.created)
-    return read_documents(store)
+    return read_documents(store).where(F.col("model_id") == model.version)

@@ -9,6 +9,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from factorloom.sources.scratch import tidy
+
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 _JOB_PACKAGES = ("factorloom.plans", "factorloom.streaming")
@@ -16,9 +18,12 @@ _jobs: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function under its own name on the command line."""
-    _jobs[function.__name__] = function
-    return function
+    """Offer a function under its own name on the command line.
+
+    Of its intermediate tables, only those that its result reads outlast the call.
+    """
+    _jobs[function.__name__] = tidy(function)
+    return _jobs[function.__name__]
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

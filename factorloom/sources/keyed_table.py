@@ -1,5 +1,6 @@
 """Upserts into a warehouse table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,13 +32,14 @@ class KeyedTable:
         """The declaration to pass to the warehouse."""
         return {self.name: f"{self.columns}, {_COMMIT} bigint"}
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The row that counts for every key."""
+    def read(self, snapshot: Snapshot, slices: Collection | None = None) -> DataFrame:
+        """The row that counts for every key. In a sliced table, a key must stay in its slice."""
         parts = snapshot.parts_of(self.name)
-        base = snapshot.read(self.name, parts[:1])
+        base = snapshot.read(self.name, parts[:1], slices)
         if len(parts) < 2:
             return base.drop(_COMMIT)
-        patches = Written(snapshot.read(self.name, parts[1:]), sum(p["rows"] for p in parts[1:]))
+        most_rows = sum(part["rows"] for part in parts[1:])
+        patches = Written(snapshot.read(self.name, parts[1:], slices), most_rows)
         winners = patches.frame
         if self.order:
             winners = self._winners(winners.unionByName(self._filter(base, patches, "left_semi")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import map_concurrently
-from factorloom.errors import UnsoundModel
+from factorloom.errors import UnsoundModel, VersionConflict
 from factorloom.functions.ratings import PRODUCT, USER
 from factorloom.functions.times import utc_now
 from factorloom.functions.vectors import is_sound
@@ -54,6 +54,15 @@ class Training:
         return cls(params.reg_lambda, params.iterations, n_ratings, n_new or n_ratings, high_mark)
 
 
+@dataclass(frozen=True)
+class Rollback:
+    """A ``withdrawn`` version gave way to the ``restored`` one, ``published`` as a new version."""
+
+    withdrawn: int
+    restored: int
+    published: int
+
+
 class ModelStore(ABC):
     """The publishing protocol. A backend supplies the layout of the three collections."""
 
@@ -93,6 +102,11 @@ class ModelStore(ABC):
         mark = self.warehouse.snapshot().state.get("mark")
         return mark and datetime.fromisoformat(mark)
 
+    def rollbacks(self) -> dict[int, Rollback]:
+        """Every rollback so far, by its withdrawn version."""
+        recorded = self.warehouse.snapshot().state.get("rollbacks", [])
+        return {numbers[0]: Rollback(*numbers) for numbers in recorded}
+
     def publish(
         self,
         model: FactorModel,
@@ -100,16 +114,20 @@ class ModelStore(ABC):
         *,
         training: Training | None = None,
         created: datetime | None = None,
+        rollback: Rollback | None = None,
     ) -> int:
         """Add a version, by default the next one, and return its number.
 
-        A published version never changes: publishing its number again does nothing.
+        A published version never changes: publishing the same vectors under its number does
+        nothing, and other vectors are refused.
         """
         version = self.next_version() if version is None else version
         with self.warehouse.transaction() as change:
             state = change.state
             if version in state.get("versions", []):
-                log.warning("version %d is already published and stays as it is", version)
+                if not _same_vectors(self.tables().version(version), model):
+                    raise VersionConflict(f"version {version} is published with other vectors")
+                log.info("version %d is already published", version)
                 return version
             listing = self._open_version(change, version, model.rank, created or utc_now())
             self._write_vectors(change, version, {USER: model.users, PRODUCT: model.items})
@@ -118,6 +136,8 @@ class ModelStore(ABC):
             state["last_version"] = max(version, state.get("last_version", version))
             if training:
                 state["mark"] = training.high_mark.isoformat()
+            if rollback:
+                state["rollbacks"] = [*state.get("rollbacks", []), astuple(rollback)]
         log.info("published version %d to %s", version, self.warehouse.root)
         self.hand_over()
         return version
@@ -167,3 +187,9 @@ class ModelStore(ABC):
     @abstractmethod
     def _read(self, snapshot: Snapshot, table: str) -> DataFrame:
         """One of the three store tables, in the columns that :class:`StoreTables` expects."""
+
+
+def _same_vectors(stored: FactorModel, offered: FactorModel) -> bool:
+    one, other = (model.by_side().select("side", "id", "features") for model in (stored, offered))
+    unmatched = one.union(other).groupBy(*one.columns).count().where("count != 2")
+    return stored.rank == offered.rank and unmatched.isEmpty()

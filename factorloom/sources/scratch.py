@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import wraps
+from inspect import signature
 from typing import Any, ParamSpec
 from uuid import uuid4
 
@@ -74,10 +75,11 @@ def tidy(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFr
     """
 
     @wraps(function)
-    def tidied(first: SparkSession | DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+    def tidied(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        first = signature(function).bind(*args, **kwargs).args[0]
         spark = first.sparkSession if isinstance(first, DataFrame) else first
         with scratch_scope(spark) as results:
-            results.append(function(first, *args, **kwargs))
+            results.append(function(*args, **kwargs))
         return results[0]
 
     return tidied
@@ -109,16 +111,23 @@ def write_measured(
     metrics: dict[str, Column],
     file_format: str = "parquet",
     options: dict[str, str] | None = None,
+    sliced_by: Column | None = None,
 ) -> Written:
-    """Write a new table, counting its rows and computing ``metrics`` in the same pass."""
+    """Write a new table, counting its rows and computing ``metrics`` in the same pass.
+
+    Each value of ``sliced_by`` gets a sub-folder of its own, ``slice=<value>``.
+    """
     options = options or {}
     observation = Observation()
     named = [column.alias(name) for name, column in metrics.items()]
-    observed = frame.observe(observation, F.expr("count(*) AS _rows"), *named)
-    observed.write.options(**options).save(path, file_format)
+    rows, folders = frame, None
+    if sliced_by is not None:
+        rows, folders = frame.withColumn("slice", sliced_by).hint("rebalance", "slice"), "slice"
+    observed = rows.observe(observation, F.expr("count(*) AS _rows"), *named)
+    observed.write.options(**options).save(path, file_format, partitionBy=folders)
     measured = dict(observation.get)
-    read_back = frame.sparkSession.read.options(**options).load(path, file_format, frame.schema)
-    return Written(read_back, measured.pop("_rows"), measured)
+    reader = frame.sparkSession.read.options(**options, recursiveFileLookup=True)
+    return Written(reader.load(path, file_format, frame.schema), measured.pop("_rows"), measured)
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Materialized:

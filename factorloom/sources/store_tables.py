@@ -68,6 +68,10 @@ class StoreTables:
         """The version that was published last, which need not be the greatest."""
         return self._models_of(self.models, 1)[0]
 
+    def version(self, number: int) -> PublishedModel:
+        """One version by its number."""
+        return self._models_of(self.models.where(F.col("id") == number), 1)[0]
+
     def newest(self, count: int) -> list[PublishedModel]:
         """The last ``count`` different versions, newest first, padded with empty models."""
         return self._models_of(self.versions(), count)

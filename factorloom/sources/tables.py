@@ -16,6 +16,7 @@ RATING_DUMP = "line_id bigint, file_name string, raw_line string"
 SCORE_REQUESTS = "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp_ntz"
 MODELS = "entry_id bigint, id bigint, model_rank int, created timestamp_ntz"
 FACTORS = "entry_id bigint, model_id bigint, id bigint, features array<double>"
+ERASURE_REQUESTS = "erasure_id bigint, user_id bigint, requested_at timestamp_ntz"
 
 SCHEMAS = {
     "ratings": RATINGS,
@@ -25,6 +26,7 @@ SCHEMAS = {
     "models": MODELS,
     "user_factors": FACTORS,
     "product_factors": FACTORS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 
@@ -48,7 +50,16 @@ def stream_ratings(spark: SparkSession, path: str) -> DataFrame:
     folder, slash, name = path.rstrip("/").rpartition("/")
     # A stream can follow a single file only if it is named by a pattern.
     pattern = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(RATINGS).parquet(pattern, recursiveFileLookup=True)
+    return stream_files(spark, pattern, RATINGS)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Take each Parquet file under a path once, whenever it was written.
+
+    Moving a file keeps its time, and by default Spark ignores those a week older than the newest.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from factorloom.errors import CommitConflict
+from factorloom.operators.lookup import lookup
 from factorloom.sources.files import Location
 from factorloom.sources.scratch import Written, write_measured
 from factorloom.sources.tables import small_table, struct_type
@@ -53,14 +55,20 @@ class Snapshot:
     def rows(self, table: str) -> int:
         return sum(part["rows"] for part in self.parts_of(table))
 
-    def read(self, table: str, parts: list[Part] | None = None) -> DataFrame:
-        """Scan a table, or only some of its parts, with its declared schema."""
+    def read(
+        self, table: str, parts: list[Part] | None = None, slices: Iterable | None = None
+    ) -> DataFrame:
+        """Scan a table with its declared schema, or only some of its parts or slices."""
         house = self.warehouse
         parts = self.parts_of(table) if parts is None else parts
-        if not parts:
-            return small_table(house.spark, [], house.schemas[table])
         paths = [f"{house.root}/{part['folder']}" for part in parts]
-        reader = house.spark.read.options(**house.options)
+        if slices is not None:
+            wanted = {f"slice={value}" for value in slices}
+            listed = {path: Location(house.spark, path).names() for path in paths}
+            paths = [f"{path}/{name}" for path in paths for name in listed[path] if name in wanted]
+        if not paths:
+            return small_table(house.spark, [], house.schemas[table])
+        reader = house.spark.read.options(**house.options, recursiveFileLookup=True)
         return reader.load(paths, house.format, house.schemas[table])
 
 
@@ -77,7 +85,8 @@ class Transaction(Snapshot):
         folder = f"{table}/{self.number:08d}-{uuid4().hex[:12]}"
         conformed = rows.to(struct_type(house.schemas[table]))
         path = f"{house.root}/{folder}"
-        written = write_measured(conformed, path, metrics, house.format, house.options)
+        layout = house.format, house.options, house.slicing.get(table)
+        written = write_measured(conformed, path, metrics, *layout)
         if written.rows:
             part = Part(folder=folder, rows=written.rows, label=label)
             self.parts[table] = [*self.parts_of(table), part]
@@ -91,6 +100,13 @@ class Transaction(Snapshot):
         self.parts[table] = [] if label is None else others
         return self.append(table, rows, label, **metrics)
 
+    def delete(self, table: str, keys: Written) -> int:
+        """Take out the rows that match one of the distinct ``keys``, and return their number."""
+        matched = partial(lookup, self.read(table), keys.frame, keys.frame.columns, rows=keys.rows)
+        if doomed := matched("left_semi").count():
+            self.replace(table, matched("left_anti"))
+        return doomed
+
     def compact(self, table: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Once a table has many parts, rewrite its newer ones as one.
 
@@ -109,7 +125,11 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """A folder of tables with declared schemas."""
+    """A folder of tables with declared schemas.
+
+    ``slicing`` gives some tables an expression, such as the week, by whose values they can be read
+    without opening any other file.
+    """
 
     def __init__(
         self,
@@ -118,12 +138,14 @@ class Warehouse:
         schemas: Mapping[str, str],
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        slicing: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, root)
         self.schemas = dict(schemas)
         self.format = file_format
         self.options = dict(options or {})
+        self.slicing = dict(slicing or {})
 
     def snapshot(self) -> Snapshot:
         """The newest commit. It stays readable whatever is committed later."""
@@ -151,13 +173,13 @@ class Warehouse:
         except FileExistsError as error:
             raise CommitConflict(f"another writer has committed to {self.root}") from error
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest commit does not name.
+    def unused_folders(self, *tables: str) -> list[str]:
+        """Folders of the given tables, or of all, that the newest commit does not name.
 
         They can be deleted once no writer and no reader of an older commit is running.
         """
         used = {part["folder"] for parts in self.snapshot().parts.values() for part in parts}
-        tables = [table for table in self.schemas if (self.root / table).exists()]
+        tables = [table for table in tables or self.schemas if (self.root / table).exists()]
         found = {f"{table}/{name}" for table in tables for name in (self.root / table).names()}
         return sorted(f"{self.root}/{folder}" for folder in found - used)
 

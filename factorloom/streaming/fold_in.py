@@ -1,6 +1,6 @@
 """Refresh user vectors between retrains."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import usable
@@ -27,7 +27,7 @@ class UserFoldIn(Consumer):
     sums belong to one set of item vectors: give each model version a folder of its own.
     """
 
-    VECTORS = KeyedTable(
+    TABLE = KeyedTable(
         "user_vectors", "user_id bigint, n_ratings bigint, features array<double>", ("user_id",)
     )
 
@@ -39,8 +39,8 @@ class UserFoldIn(Consumer):
         history: str,
         reg_lambda: float = QUICK_FIT.reg_lambda,
     ):
-        super().__init__(Warehouse(spark, path, self.VECTORS.schemas))
-        self.items, self.history, self.reg_lambda = items, history, reg_lambda
+        super().__init__(Warehouse(spark, path, self.TABLE.schemas))
+        self.items, self.history, self.reg_lambda = items.pinned(), history, reg_lambda
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         earlier = stream_ratings(self.spark, self.history)
@@ -48,16 +48,18 @@ class UserFoldIn(Consumer):
         # A stream cannot be searched for hot items ahead of time, so the history stands in.
         hot_keys = HotKeys(read_ratings(self.spark, self.history))
         rated = unpack(self.items.attach(ratings, "item_id", hot_keys=hot_keys), self.items.rank)
-        is_active = F.expr("count(delivery_no) > 0 AS is_active")
-        sums = rated.groupBy("user_id").agg(*normal_sums(self.items.rank), is_active)
-        return sums.where("is_active")
+        return rated.groupBy("user_id").agg(*self._state()).where("is_active")
+
+    def _state(self) -> list[Column]:
+        """What is kept of each user's ratings."""
+        return [*normal_sums(self.items.rank), F.expr("count(delivery_no) > 0 AS is_active")]
 
     def apply(self, change: Transaction, batch: DataFrame) -> None:
-        self.VECTORS.upsert(change, solve(batch, self.items.rank, self.reg_lambda))
+        self.TABLE.upsert(change, solve(batch, self.items.rank, self.reg_lambda))
 
     def read(self) -> DataFrame:
         """The refreshed vectors: ``user_id``, ``n_ratings`` and ``features``."""
-        return self.VECTORS.read(self.warehouse.snapshot())
+        return self.TABLE.read(self.warehouse.snapshot())
 
 
 @job

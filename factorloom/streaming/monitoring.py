@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.ratings import RATING_COLUMNS, usable
 from factorloom.model import FactorModel
-from factorloom.operators.lookup import lookup
 from factorloom.operators.ordering import top_per_key
 from factorloom.registry import job
 from factorloom.sources.keyed_table import KeyedTable
@@ -44,7 +43,7 @@ class DailyError(Consumer):
 
     def __init__(self, spark: SparkSession, path: str, model: FactorModel):
         super().__init__(Warehouse(spark, path, self.TABLE.schemas))
-        self.model = model
+        self.model = model.pinned()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _new_ratings(stream)
@@ -70,11 +69,12 @@ class DailyError(Consumer):
 
 
 class TrendingItems(Consumer):
-    """The most-rated items of every window of ``days`` days that starts at a midnight."""
+    """The most-rated items of every window of ``days`` days that starts at a midnight.
 
-    DAYS = KeyedTable(
-        "item_days", "day date, item_id bigint, n_ratings bigint, total double", ("day", "item_id")
-    )
+    Each batch's daily counts are stored by week, so a later one reads only the weeks around it.
+    """
+
+    DAYS = "day int, item_id bigint, n_ratings bigint, total double"
     LEADERS = KeyedTable(
         "trending",
         "window_start timestamp_ntz, position int, item_id bigint, n_ratings bigint,"
@@ -83,29 +83,31 @@ class TrendingItems(Consumer):
     )
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, count: int = 10):
-        super().__init__(Warehouse(spark, path, self.DAYS.schemas | self.LEADERS.schemas))
+        schemas = {"item_days": self.DAYS, **self.LEADERS.schemas}
+        by_week = {"item_days": F.expr("floor(day / 7)")}
+        super().__init__(Warehouse(spark, path, schemas, slicing=by_week))
         self.days, self.count = days, count
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _new_ratings(stream)
 
     def apply(self, change: Transaction, batch: DataFrame) -> None:
-        increments = materialize(
-            batch.groupBy(F.col("rated_at").cast("date").alias("day"), "item_id").agg(
-                F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total")
-            ),
-            span=F.expr("coalesce(datediff(max(day), min(day)), 0)"),
+        day = F.unix_date(F.col("rated_at").cast("date")).alias("day")
+        counts = batch.groupBy(day, "item_id").agg(
+            F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total")
         )
-        _add_to(self.DAYS, change, increments)
+        # The calendar bounds these sets, whatever the size of the batch.
+        touched = change.append("item_days", counts, days=F.collect_set("day")).metrics["days"]
+        starts = {day - back for day in touched for back in range(self.days)}
+        needed = {start + ahead for start in starts for ahead in range(self.days)}
 
-        # Only the windows that hold one of the batch's days are ranked again.
-        starts = F.expr(f"explode(transform(sequence(0, {self.days - 1}), back -> day - back))")
-        touched = increments.frame.select(starts.alias("start")).distinct()
-        spread = self.DAYS.read(change).withColumn("start", starts)
-        most_windows = increments.metrics["span"] + self.days
+        nearby = change.read("item_days", slices={day // 7 for day in needed})
+        start = F.date_from_unix_date("start").cast("timestamp_ntz").alias("window_start")
         windows = (
-            lookup(spread, touched, "start", "left_semi", rows=most_windows)
-            .groupBy(F.col("start").cast("timestamp_ntz").alias("window_start"), "item_id")
+            nearby.where(F.col("day").isin(needed))
+            .withColumn("start", F.expr(f"explode(sequence(day - {self.days - 1}, day))"))
+            .where(F.col("start").isin(starts))
+            .groupBy(start, "item_id")
             .agg(
                 F.expr("sum(n_ratings) AS n_ratings"),
                 F.expr("sum(total) / sum(n_ratings) AS mean_rating"),

@@ -1,9 +1,10 @@
 import json
+import logging
 from datetime import datetime
 
 import pytest
 
-from factorloom.errors import InvalidSetting, UnsoundModel
+from factorloom.errors import InvalidSetting, UnsoundModel, VersionConflict
 from factorloom.plans.maintenance import rewriting
 from factorloom.plans.maintenance.inspection import audit
 from factorloom.sources.backends import open_store
@@ -33,7 +34,10 @@ def test_versions_count_up_and_the_last_published_is_current(spark, store):
 def test_a_published_version_never_changes(spark, store):
     store.publish(model_of(spark, {1: [1.0]}, {1: [2.0]}), 1)
     before = store.warehouse.snapshot()
-    store.publish(model_of(spark, {2: [5.0]}, {2: [5.0]}), 1)
+    assert store.publish(model_of(spark, {1: [1.0]}, {1: [2.0]}), 1) == 1
+    for items in ({1: [5.0]}, {1: [2.0], 2: [2.0]}):
+        with pytest.raises(VersionConflict):
+            store.publish(model_of(spark, {1: [1.0]}, items), 1)
     assert store.warehouse.snapshot() == before
     assert store.warehouse.unused_folders() == []
 
@@ -80,7 +84,16 @@ def test_entry_ids_go_on_from_loaded_tables_and_unlisted_leftovers_are_dropped(
     assert stored.current().users.frame.count() == len(many)
 
 
-def test_retention_reports_what_it_removed_and_then_changes_nothing(spark, odd_dir, tmp_path):
+def test_an_export_returns_its_own_version_alone(spark, odd_dir, tmp_path):
+    open_store(spark, str(tmp_path), "documents").publish(model_of(spark, {1: [1.0]}, {1: [1.0]}))
+    for _ in range(2):
+        exported = rewriting.model_document_export(spark, odd_dir, str(tmp_path)).collect()
+        assert {row.model_id for row in exported} == {2}
+        assert len({(row.collection, row.id) for row in exported}) == len(exported)
+
+
+def test_retention_reports_what_it_removed_and_then_rests(spark, odd_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "factorloom")
     store = copy_of_store(spark, odd_dir, str(tmp_path))
     original = store.tables()
     removed = rewriting.apply_retention(store)
@@ -91,6 +104,8 @@ def test_retention_reports_what_it_removed_and_then_changes_nothing(spark, odd_d
         (2, 0, "ok"),
     ]
     assert store.next_version() == 8
+    freed = store.warehouse.unused_folders()
+    assert len(freed) == 3 and all(folder in caplog.text for folder in freed)
 
     shrunk = store.warehouse.snapshot()
     assert rewriting.apply_retention(store) == dict.fromkeys(STORE_TABLES, 0)

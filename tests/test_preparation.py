@@ -13,6 +13,7 @@ from tests.support import at, feed_frame, ratings_frame, sorted_rows, usable_row
 
 
 def test_a_split_has_the_right_shares_overall_and_within_large_groups(spark, medium_dir, tmp_path):
+    splits.split_ratings(spark, medium_dir, f"{tmp_path}/sets")
     result = splits.split_ratings(spark, medium_dir, f"{tmp_path}/sets").toPandas()
     rows = usable_rows(medium_dir, "ratings")
     assert sorted(result.rating_id) == sorted(row["rating_id"] for row in rows)
@@ -20,7 +21,7 @@ def test_a_split_has_the_right_shares_overall_and_within_large_groups(spark, med
         for name, share in splits.SPLIT_WEIGHTS.items():
             allowed = 4 * math.sqrt(len(group) * share * (1 - share))
             assert (group.split == name).sum() == pytest.approx(len(group) * share, abs=allowed)
-    alone = spark.read.parquet(f"{tmp_path}/sets/split=test")
+    alone = splits.split_sets(spark, f"{tmp_path}/sets").snapshot().read("sets", slices=["test"])
     assert alone.count() == (result.split == "test").sum()
 
 

@@ -9,7 +9,7 @@ from factorloom.errors import CommitConflict, InvalidSetting
 from factorloom.sources import warehouse
 from factorloom.sources.files import ScratchFolder
 from factorloom.sources.keyed_table import KeyedTable
-from factorloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
+from factorloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root, tidy
 from factorloom.sources.warehouse import Warehouse
 from tests.support import sorted_rows
 
@@ -96,6 +96,18 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert str(outside.folder).startswith(shared_root(spark))
 
 
+def test_a_tidy_function_leaves_only_what_its_result_reads(spark):
+    tables = []
+
+    @tidy
+    def count_down(rows, steps):
+        tables.append(materialize(rows.selectExpr("id - 1 AS id")))
+        return count_down(tables[-1].frame, steps - 1) if steps > 1 else tables[-1].frame
+
+    assert sorted_rows(count_down(rows=spark.range(5, 6), steps=3)) == [(2,)]
+    assert [table.folder.exists() for table in tables] == [False, False, True]
+
+
 def test_an_existing_folder_never_becomes_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         ScratchFolder(spark, str(tmp_path))
