@@ -9,9 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from factorloom.errors import FactorloomError, InvalidSetting
-from factorloom.params import ENVIRONMENT_NAMES, QUICK_FIT, resolve_params
+from factorloom.params import ENVIRONMENT_NAMES, QUICK_FIT, AlsParams, resolve_params
+from factorloom.plans.maintenance.erasure import erase_users
+from factorloom.plans.maintenance.rollback import roll_back
 from factorloom.plans.training.publishing import train
 from factorloom.plans.training.retraining import Retrainer, catch_up
+from factorloom.plans.training.tuning import parameter_grid
 from factorloom.registry import all_jobs, summary
 from factorloom.session import open_session
 from factorloom.sources import database
@@ -21,6 +24,7 @@ from factorloom.sources.document_store import LOCAL_MONGODB
 from factorloom.sources.landing import Landing
 from factorloom.sources.model_store import ModelStore
 from factorloom.sources.ratings_log import RatingsLog
+from factorloom.sources.table_store import TableStore
 from factorloom.sources.tables import RATING_FEED, read_ratings
 from factorloom.streaming.consumer import POLL_SECONDS
 from factorloom.streaming.service import RetrainingService, serve_database
@@ -30,6 +34,7 @@ log = logging.getLogger(__name__)
 TUNING_VARIABLE = "DISABLE_FAST_TRAIN"
 MONGO_VARIABLE = "MONGO_URI"
 _SWITCHED_OFF = ("0", "false", "no", "off")
+_GRID_AXES = ("ranks", "lambdas", "iterations")
 
 Environ = Mapping[str, str]
 
@@ -40,9 +45,10 @@ def main(argv: Sequence[str] | None = None, environ: Environ = os.environ) -> in
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        if "rank" in args:
-            args.params = resolve_params(vars(args), environ)
+        if "mongo_uri" in args:
             args.mongo_uri = environ.get(MONGO_VARIABLE) or args.mongo_uri
+        if "rank" in args:
+            args.params, args.grid = resolve_params(vars(args), environ), _grid(args)
             if switch := environ.get(TUNING_VARIABLE):
                 args.tune = switch.lower() not in _SWITCHED_OFF
         args.action(args, environ)
@@ -54,12 +60,12 @@ def main(argv: Sequence[str] | None = None, environ: Environ = os.environ) -> in
 
 def _train(args: argparse.Namespace, environ: Environ) -> None:
     """Fit all ratings of a Parquet folder or a database, and publish the next version."""
-    spark = open_session("train")
+    spark, search = open_session("train"), {"tune": args.tune, "grid": args.grid}
     if args.ratings:
-        train(read_ratings(spark, args.ratings), _store(spark, args), args.params, tune=args.tune)
+        train(read_ratings(spark, args.ratings), _store(spark, args), args.params, **search)
     else:
         with _database(spark, args, environ).snapshot() as ratings:
-            train(ratings, _store(spark, args), args.params, tune=args.tune)
+            train(ratings, _store(spark, args), args.params, **search)
 
 
 def _catch_up(args: argparse.Namespace, environ: Environ) -> None:
@@ -75,7 +81,10 @@ def _serve(args: argparse.Namespace, environ: Environ) -> None:
     service = RetrainingService(_retrainer(spark, args))
     service.start_from(read_ratings(spark, args.ratings))
     feed = Landing(spark, args.feed, RATING_FEED).stream()
-    service.start(feed, None if args.until_idle else args.poll_seconds).awaitTermination()
+    if args.until_idle:
+        service.drain(feed)
+    else:
+        service.serve(feed, args.poll_seconds)
 
 
 def _serve_database(args: argparse.Namespace, environ: Environ) -> None:
@@ -86,6 +95,23 @@ def _serve_database(args: argparse.Namespace, environ: Environ) -> None:
     serve_database(source, _retrainer(spark, args), args.poll_seconds, **stop_when_idle)
 
 
+def _roll_back(args: argparse.Namespace, environ: Environ) -> None:
+    """Withdraw the version in service, and publish the last servable one before it again."""
+    roll_back(_store(open_session("roll-back"), args), args.version)
+
+
+def _forget(args: argparse.Namespace, environ: Environ) -> None:
+    """Erase users from a ratings log and a store of tables, and keep them out from now on."""
+    spark = open_session("forget")
+    requests = spark.read.parquet(args.requests)
+    erase_users(RatingsLog(spark, args.log), TableStore(spark, args.store), requests)
+
+
+def _compact(args: argparse.Namespace, environ: Environ) -> None:
+    """Rewrite a ratings log as few files, keeping every row and mark."""
+    RatingsLog(open_session("compact"), args.log).compact()
+
+
 def _run(args: argparse.Namespace, environ: Environ) -> None:
     """Run a named job on a data folder, and show or save its result."""
     function = all_jobs().get(args.job)
@@ -104,7 +130,14 @@ def _run(args: argparse.Namespace, environ: Environ) -> None:
 def _jobs(args: argparse.Namespace, environ: Environ) -> None:
     """List the named jobs."""
     for name, function in all_jobs().items():
-        print(f"{name:28}{summary(function)}")
+        print(f"{name:31} {summary(function)}")
+
+
+def _grid(args: argparse.Namespace) -> list[AlsParams] | None:
+    """The grid of the given lists, with the default values for any other; None without a list."""
+    given = {axis: getattr(args, f"tune_{axis}") for axis in _GRID_AXES}
+    lists = {axis: text.split(",") for axis, text in given.items() if text is not None}
+    return parameter_grid(**lists) if lists else None
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ModelStore:
@@ -113,7 +146,8 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ModelStore:
 
 
 def _retrainer(spark: SparkSession, args: argparse.Namespace) -> Retrainer:
-    return Retrainer(RatingsLog(spark, args.log), _store(spark, args), args.params, tune=args.tune)
+    ratings_log, store = RatingsLog(spark, args.log), _store(spark, args)
+    return Retrainer(ratings_log, store, args.params, tune=args.tune, grid=args.grid)
 
 
 def _database(spark: SparkSession, args: argparse.Namespace, environ: Environ) -> RatingsDatabase:
@@ -121,16 +155,20 @@ def _database(spark: SparkSession, args: argparse.Namespace, environ: Environ) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    model = argparse.ArgumentParser(add_help=False)
-    model.add_argument("--store", required=True, help="where models are published")
-    model.add_argument("--backend", choices=sorted(BACKENDS), default="tables")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--store", required=True, help="where models are published")
+    stored.add_argument("--backend", choices=sorted(BACKENDS), default="tables")
     note = f"for the mongodb backend; ${MONGO_VARIABLE} takes precedence"
-    model.add_argument("--mongo-uri", default=LOCAL_MONGODB, help=note)
+    stored.add_argument("--mongo-uri", default=LOCAL_MONGODB, help=note)
+
+    model = argparse.ArgumentParser(add_help=False, parents=[stored])
     for field, variable in ENVIRONMENT_NAMES.items():
         note = f"default {getattr(QUICK_FIT, field)}; ${variable} takes precedence"
         model.add_argument(f"--{field.removeprefix('reg_')}", dest=field, help=note)
     note = f"search for the best rank and lambda; ${TUNING_VARIABLE} takes precedence"
     model.add_argument("--tune", action="store_true", help=note)
+    for axis in _GRID_AXES:
+        model.add_argument(f"--tune-{axis}", help=f"search among these {axis}, such as 2,4")
 
     source = argparse.ArgumentParser(add_help=False)
     for field, variable in database.ENVIRONMENT_NAMES.items():
@@ -163,6 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, model, logged, files)
     command("serve", _serve, model, logged, files, polling)
     command("serve-database", _serve_database, model, logged, source, polling)
+    command("roll-back", _roll_back, stored).add_argument("version", type=int)
+    forgetting = command("forget", _forget, logged)
+    forgetting.add_argument("--store", required=True, help="where models are published")
+    forgetting.add_argument("--requests", required=True, help="Parquet rows with a user_id")
+    command("compact", _compact, logged)
     running = command("run", _run)
     running.add_argument("job")
     running.add_argument("--data", required=True, help="folder of the input tables")

@@ -1,5 +1,6 @@
 """Expressions over zone-less UTC times. None depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def is_after(column: str, mark: datetime | None) -> Column:
     return F.isnotnull(column) if mark is None else F.col(column) > time_literal(mark)
 
 
+def marks_passed(column: str, marks: Iterable[datetime]) -> Column:
+    """How many of the marks a time lies strictly after."""
+    return sum((is_after(column, mark).cast("int") for mark in marks), F.lit(0))
+
+
 def seconds_between(earlier: str, later: str) -> Column:
     """The whole seconds from one time to a later one."""
     return F.expr(f"CAST({later} - {earlier} AS BIGINT)")

@@ -62,6 +62,11 @@ class TableStore(ModelStore):
                 raise InvalidSetting(f"version {version} is not published")
             self._write_vectors(change, version, {side: vectors})
 
+    def remove_users(self, users: Written) -> int:
+        """Take all vectors of these distinct ``user_id`` out of every version; return how many."""
+        with self.warehouse.transaction() as change:
+            return change.delete("user_factors", Written(users.frame.toDF("id"), users.rows))
+
     def _open_version(
         self, change: Transaction, version: int, rank: int, created: datetime
     ) -> tuple:

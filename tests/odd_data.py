@@ -14,6 +14,15 @@ STARS = [0.5, 1.0, 2.0, 3.0, 3.5, 4.0, 4.5, 5.0]
 ODD_STARS = [None, nan, inf, -inf, -1.0, 0.0, 3.75, 10.0]
 # The last time does not exist in the test session's zone, where clocks go forward that night.
 ODD_TIMES = [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23), datetime(2024, 3, 10, 2, 30)]
+ERASURE_REQUESTS = [
+    (1, HOT_USER, at(0)),
+    (1, HOT_USER, at(0)),
+    (2, HOT_USER, None),
+    (3, None, at(0)),
+    (4, 77, at(9999)),
+    (5, 90, at(0)),
+    (6, 2**32 + 1, at(0)),
+]
 
 # Deliberately malformed lines, made up for the tests.
 DUMP_LINES = [
@@ -106,6 +115,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "rating_feed": feed,
         "score_requests": requests,
         "rating_dump": dump,
+        "erasure_requests": ERASURE_REQUESTS,
         **_odd_store(chance),
     }
 

@@ -25,6 +25,8 @@ def test_bad_settings_stop_a_command_before_spark_starts(paths, monkeypatch, cap
     monkeypatch.delattr(cli, "open_session")
     assert main(["train", *paths, "--lambda", "0"], {}) == 2
     assert "lambda must be a positive number" in caplog.text
+    assert main(["train", *paths, "--tune-ranks", ""], {}) == 2
+    assert main(["train", *paths, "--tune-iterations", "2,2.5"], {}) == 2
     assert main(["run", "no_such_job", "--data", "nowhere"], {}) == 2
     assert main(["run", "popular_items", "--data", "nowhere", "--output", "nowhere"], {}) == 2
 
@@ -35,7 +37,7 @@ def test_bad_settings_stop_a_command_before_spark_starts(paths, monkeypatch, cap
 )
 def test_the_tuning_switch(spark, paths, monkeypatch, flags, variable, tuned):
     seen = []
-    monkeypatch.setattr(cli, "train", lambda *_, tune: seen.append(tune))
+    monkeypatch.setattr(cli, "train", lambda *_, tune, grid: seen.append(tune))
     main(["train", *paths, *flags], {cli.TUNING_VARIABLE: variable})
     assert seen == [tuned]
 
@@ -53,6 +55,24 @@ def test_retraining_commands_can_be_run_again(spark, paths, tmp_path, command, n
     assert open_store(spark, f"{tmp_path}/store").tables().models.count() == n_versions
 
 
+def test_a_grid_reaches_training_and_retraining_and_the_store_can_be_kept(spark, paths, tmp_path):
+    store, logged = open_store(spark, f"{tmp_path}/store"), ["--log", f"{tmp_path}/log"]
+    feed = Landing(spark, f"{tmp_path}/feed", RATING_FEED)
+    feed.deliver(1, feed_frame(spark, 1, [(1, 1, 1, 4.0, at(500))]))
+    grid = ["--tune-ranks", "3", "--tune-iterations", "1", "--tune-lambdas"]
+    assert main(["train", *paths, *grid, "0.3,900"], {}) == 0
+    assert main(["catch-up", *paths, *logged, "--feed", str(feed.folder), *grid, "0.4"], {}) == 0
+    used = store.history().select("model_id", "model_rank", "reg_lambda", "iterations")
+    assert sorted_rows(used) == [(1, 3, 0.3, 1), (2, 3, 0.4, 1)]
+
+    requests = ["--requests", f"{feed.folder}/delivery-00000001"]
+    assert main(["roll-back", *paths[2:], "2"], {}) == 0
+    assert main(["forget", *paths[2:], *logged, *requests], {}) == 0
+    assert main(["compact", *logged], {}) == 0
+    assert store.tables().current().version == 3
+    assert store.tables().factors("user").where("id = 1").isEmpty()
+
+
 def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"], {}) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
