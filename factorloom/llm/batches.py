@@ -2,40 +2,22 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from factorloom.functions.arrays import bounded_slices
+
 # Working arrays are some twenty times the size of the text that they describe.
 _SLICE_BYTES = 2 << 20
 
 
-def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices that each weigh less than ``limit`` plus their last element."""
-    before = np.cumsum(weights, dtype=np.int64) - weights
-    starts = np.flatnonzero(np.diff(before // limit, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(weights)]))
-
-
 def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     """Slices of a batch that hold whole texts of about ``limit`` bytes together."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def spans_to_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``range(start, start + length)`` of every span, one after the other."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row differs from the one before it in any column."""
-    starts = np.ones(len(columns[0]), dtype=bool)
-    starts[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return starts
-
-
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, and offsets such that string i is ``offsets[i]:offsets[i + 1]``."""
     strings = strings.cast(pa.large_binary())

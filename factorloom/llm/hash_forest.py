@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.errors import InvalidSetting
-from factorloom.functions.arrays import to_matrix
-from factorloom.llm.batches import run_starts, spans_to_indices
+from factorloom.functions.arrays import run_starts, spans_to_indices, to_matrix
 from factorloom.llm.corpus import read_corpus
 from factorloom.operators.ordering import top_per_key
 

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import unpack_lists
-from factorloom.llm.batches import bounded_slices, run_starts, spans_to_indices
+from factorloom.functions.arrays import bounded_slices, run_starts, spans_to_indices, unpack_lists
 from factorloom.sources.scratch import materialize
 
 # The sizes of a group's sets differ by less than this factor.

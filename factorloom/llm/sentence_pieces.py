@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from factorloom.errors import InvalidSetting
-from factorloom.functions.arrays import unpack_lists
-from factorloom.llm.batches import bounded_slices, string_bytes, text_slices
+from factorloom.functions.arrays import bounded_slices, unpack_lists
+from factorloom.llm.batches import string_bytes, text_slices
 from factorloom.llm.corpus import read_corpus, text_of, unused_name
 from factorloom.llm.piece_model import MARKER, PieceModel, without_normalizer
 

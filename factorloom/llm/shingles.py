@@ -14,7 +14,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from factorloom.llm.batches import lowered_words, spans_to_indices, text_slices
+from factorloom.functions.arrays import spans_to_indices
+from factorloom.llm.batches import lowered_words, text_slices
 
 _STRIPES, _STRIPE_COUNTERS = 128, 1 << 16
 _COUNTERS = _STRIPES * _STRIPE_COUNTERS

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.llm.batches import Pieces, lowered_words, run_starts, string_bytes, text_slices
+from factorloom.functions.arrays import run_starts
+from factorloom.llm.batches import Pieces, lowered_words, string_bytes, text_slices
 from factorloom.llm.stop_words import STOP_WORDS
 
 _BYTE_CLASSES = {
