@@ -63,7 +63,8 @@ def _running(
 ) -> DataFrame:
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are pinned before being read twice.
-    ranged = materialize(ranged).frame
+    written = materialize(ranged, ranges=F.expr("coalesce(max(_range), 0) + 1"))
+    ranged = written.frame
 
     # Only the last key of a range can continue in the next: one row per range.
     last_key = F.max(F.struct(*keys)).alias("key")
@@ -86,9 +87,10 @@ def _running(
         with_carried(aggregate(value).over(within), f"_carried_{name}").alias(name)
         for name, value in values.items()
     ]
-    return ranged.join(F.broadcast(carried), ["_range", *keys], "left").select(
-        *rows.columns, *results
-    )
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    apart = ranged.repartitionById(written.metrics["ranges"], "_range")
+    joined = apart.join(F.broadcast(carried), ["_range", *keys], "left")
+    return joined.select(*rows.columns, *results)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
