@@ -41,7 +41,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key(id_col: str, *content: str) -> Column:
     """A short, never-null key that tells apart rows with the same id but other content."""
-    return F.concat_ws(":", F.col(id_col).cast("string"), F.hex(F.xxhash64(*content)))
+    digest = F.xxhash64(*content, *map(F.isnull, content))
+    return F.concat_ws(":", F.col(id_col).cast("string"), F.hex(digest))
 
 
 def unused_name() -> str:

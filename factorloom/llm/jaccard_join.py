@@ -121,9 +121,11 @@ def _join(docs: DataFrame, params: JoinParams, id_col: str, text_col: str) -> Da
 
     leaders = find_leaders(links.selectExpr("set_id AS a", "label AS b")).frame
     linked = leaders.withColumnRenamed("node", "set_id")
-    heads = linked.join(sets, "set_id").groupBy("leader").agg(F.min("first").alias("head"))
+    by_leader = linked.join(sets, "set_id").groupBy("leader")
+    heads = materialize(by_leader.agg(F.min("first").alias("head")))
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    resolved = sets.join(linked.join(heads, "leader").join(degrees, "set_id"), "set_id", "left")
+    headed = lookup(linked, heads.frame, "leader", rows=heads.rows, width=10)
+    resolved = sets.join(headed.join(degrees, "set_id"), "set_id", "left")
     return signed.frame.join(resolved, ["fingerprint", "size"]).selectExpr(
         "doc_id",
         "size AS n_shingles",

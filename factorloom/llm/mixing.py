@@ -21,7 +21,7 @@ from factorloom.llm.corpus import (
     unused_name,
     word_count,
 )
-from factorloom.operators.lookup import lookup
+from factorloom.operators.lookup import HotKeys, lookup, split_join
 from factorloom.operators.ordering import running_totals
 from factorloom.sources.scratch import Materialized, materialize, tidy
 
@@ -74,11 +74,14 @@ def plan_mix(
             F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("source_key"),
             row_key(id_col, text_col, source_col).alias("row_key"),
             word_count(text_of(text_col)).alias("size"),
+            # Lets the ranges divide even the copies of one row, which are interchangeable.
+            F.monotonically_increasing_id().alias("copy"),
         )
     )
     targets = _source_targets(sized.frame, recipe)
     drawn = sized.frame.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row_key"))
-    summed = running_totals(drawn, ["source_key"], ["draw", "row_key"], reached=F.col("size"))
+    order = ["draw", "row_key", "copy"]
+    summed = running_totals(drawn, ["source_key"], order, reached=F.col("size"))
 
     budget = "CAST(round(target) AS bigint)"
     whole_epochs = f"{budget} DIV source_size"
@@ -109,15 +112,17 @@ def mix(
     decisions = (
         plan_mix(docs, recipe, id_col, text_col, source_col)
         .where("taken > 0")
-        .groupBy(F.col("row_key").alias(key))
-        .agg(F.struct(F.max("size").alias("size"), F.sum("taken").alias("taken")).alias(decision))
+        .select(F.col("row_key").alias(key), F.struct("size", "taken").alias(decision))
     )
     distinct = docs.withColumn(key, row_key(id_col, text_col, source_col)).dropDuplicates([key])
+    is_hot = HotKeys(decisions).is_hot([key])
+    hot, cold = decisions.where(is_hot), decisions.where(~is_hot)
+
     size, taken = F.col(decision)["size"], F.col(decision)["taken"]
     words_left = taken - (F.col("epoch") - 1) * size
     text = F.col(text_col)
     return (
-        distinct.join(decisions, key)
+        split_join(hot, cold, distinct, is_hot, [key], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(taken / size))))
         .withColumn(
             "taken_text", F.when(words_left < size, _first_words(text, words_left)).otherwise(text)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import bounded_slices, run_starts, spans_to_indices, unpack_lists
+from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import materialize
 
 # The sizes of a group's sets differ by less than this factor.
@@ -127,17 +128,17 @@ def _form_groups(shared: DataFrame, group_sets: int, group_tokens: int) -> DataF
 
     This decides how the work is shared out, and never which links are found.
     """
-    followers = (
+    followers = materialize(
         shared.groupBy("set_id", "size", "votes_needed", "anchor")
         .agg(F.count("*").alias("votes"))
         .groupBy("set_id", "size")
         .agg(F.expr("min(IF(votes >= votes_needed, anchor, set_id)) AS family"))
+    ).frame
+    parts = f"ceil(greatest(count(*) / {group_sets}, sum(size) / {group_tokens})) AS parts"
+    families = materialize(
+        followers.groupBy("family").agg(F.expr(parts), F.expr("count(*) = 1 AS alone"))
     )
-    families = followers.groupBy("family").agg(
-        F.expr(f"ceil(greatest(count(*) / {group_sets}, sum(size) / {group_tokens})) AS parts"),
-        F.expr("count(*) = 1 AS alone"),
-    )
-    return followers.join(families, "family").selectExpr(
+    return lookup(followers, families.frame, "family", rows=families.rows).selectExpr(
         "set_id", "xxhash64(family, pmod(xxhash64(set_id), parts)) AS group", "alone"
     )
 

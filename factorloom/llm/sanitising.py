@@ -192,7 +192,10 @@ def _disclosures(texts: DataFrame, evidence: DataFrame, policy: Policy) -> DataF
 
 
 def _term_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
-    """In how many of all documents each term occurs."""
+    """In how many of all documents each term occurs.
+
+    The table is written out, because Spark splits a join's hot keys only between plain tables.
+    """
 
     def flush(counts: Counter) -> pa.RecordBatch:
         columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
@@ -212,7 +215,7 @@ def _term_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
         yield flush(counts)
 
     partial = texts.select("text").mapInArrow(count, "term string, n_term long")
-    return partial.groupBy("term").agg(F.sum("n_term").alias("n_term"))
+    return materialize(partial.groupBy("term").agg(F.sum("n_term").alias("n_term"))).frame
 
 
 def _spans(text: Column, unsafe_terms: Column, policy: Policy) -> Column:

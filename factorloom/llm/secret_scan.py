@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import attach, read_corpus, row_key, text_of
 from factorloom.llm.spans import masked, search_texts, span_report
+from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import materialize, tidy
 
 # A span is a whole match. The credential is the group "value" where there is one, else the match.
@@ -91,7 +92,7 @@ def scan_secrets(
     )
     hint = "|".join(pattern.pattern.replace("?P<value>", "") for pattern in _PATTERNS.values())
     found = materialize(search_texts(rows, hint, _candidates, _CANDIDATE).distinct())
-    holders = (
+    holders = materialize(
         found.frame.select("digest", "owner", "repository")
         .distinct()
         .groupBy("digest", "owner")
@@ -103,7 +104,7 @@ def scan_secrets(
     secret = F.struct("kind", "start", "end", verdict, "n_repositories", "n_owners")
     in_order = F.sort_array(F.collect_list(F.struct("start", "place", secret.alias("secret"))))
     findings = materialize(
-        found.frame.join(holders, "digest")
+        lookup(found.frame, holders.frame, "digest", rows=holders.rows, width=12)
         .groupBy("row_key")
         .agg(in_order["secret"].alias("secrets"))
     )
