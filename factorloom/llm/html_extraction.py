@@ -7,6 +7,7 @@ begins where that sum surges, and ends where it dives to nothing.
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,18 @@ from factorloom.errors import InvalidSetting
 from factorloom.llm.corpus import read_corpus, text_of
 from factorloom.llm.html_lines import page_lines
 
+# So many times more text is needed to be preferred to the text under a headline.
+_HEADLINE_WEIGHT = 8
+
 
 def extract_main_text(
     pages: DataFrame, window: int = 3, surge: float = 0.25, html_col: str = "html"
 ) -> DataFrame:
     """Add ``text``: the blocks of the page's article in order, joined by blank lines.
 
-    A surge is a sum over ``window`` lines of at least ``surge`` times the page's highest. Null and
-    empty pages, and those with nothing but furniture, give the empty text. Pages of any length are
-    read whole, each on its own, so the job has no shuffle and repeated rows agree.
+    A surge is a sum over ``window`` lines of at least ``surge`` times the article's highest. Null
+    and empty pages, and those with nothing but furniture, give the empty text. Pages of any length
+    are read whole, each on its own, so the job has no shuffle and repeated rows agree.
     """
     if window < 1 or not 0 <= surge <= 1:
         raise InvalidSetting("window must be at least 1, and surge between 0 and 1")
@@ -42,23 +46,54 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+class Stretch(NamedTuple):
+    """The lines from the foot of a rise of the window sums to the dive that ends it."""
+
+    start: int
+    stop: int
+    peak: int
+
+
+def dense_stretches(lengths: Sequence[int], window: int) -> Iterator[Stretch]:
+    """Slide a window over the lines' text lengths, and cut wherever its sum dives to zero."""
+    totals = [0, *accumulate([*lengths, *[0] * window])]
+    foot = peak = 0
+    for line, (before, after) in enumerate(zip(totals, totals[window:])):
+        peak = max(peak, after - before)
+        if after == before:
+            if peak:
+                yield Stretch(foot, line, peak)
+            foot, peak = line + 1, 0
+
+
 def main_text(html: str, window: int, surge: float) -> str:
-    """The text between the surges and dives of one page."""
+    """The text from the article's first surge to its last dive.
+
+    The article is the stretch with the most text, and an advert or a picture may have cut others
+    off from it. Those are told from sidebars and comments by being laid out like it, and by lying
+    under its headline or, if it has none, by surging themselves.
+    """
     lines = page_lines(html)
-    stretches = dense_stretches([len(line) for line in lines], window, surge)
-    return "\n\n".join(line for stretch in stretches for line in lines[stretch] if line)
+    stretches = list(dense_stretches([len(line.text) for line in lines], window))
+    if not stretches:
+        return ""
+    held = [[line for line in lines[start:stop] if line.text] for start, stop, _ in stretches]
+    headlines = {at: line for at, own in enumerate(held) for line in own if line.is_headline}
 
+    def weight(at: int) -> int:
+        is_headed = at in headlines or at - 1 in headlines and len(held[at - 1]) < 2
+        return sum(len(line.text) for line in held[at]) * (_HEADLINE_WEIGHT if is_headed else 1)
 
-def dense_stretches(lengths: Sequence[int], window: int, surge: float) -> Iterator[slice]:
-    """The lines from the foot of each surge of the window sums to the dive that follows it."""
-    totals = [0, *accumulate([*lengths, *[0] * window])]
-    sums = [after - before for before, after in zip(totals, totals[window:])]
-    least = surge * max(sums)
-    foot, has_surged = 0, False
-    for line, amount in enumerate(sums):
-        if amount:
-            has_surged |= amount >= least
-            continue
-        if has_surged:
-            yield slice(foot, line)
-        foot, has_surged = line + 1, False
+    main = max(range(len(stretches)), key=weight)
+    region = max(held[main], key=lambda line: len(line.text)).region
+    headed = next((at for at in (main, main - 1) if at in headlines), None)
+    around = set((region if headed is None else headlines[headed].region).lineage())
+    scope = next(element for element in region.lineage() if element in around)
+
+    def continues(at: int) -> bool:
+        surges = headed is None and stretches[at].peak >= surge * stretches[main].peak
+        alike = (line.region for line in held[at] if line.region.style == region.style)
+        return any(surges or scope.encloses(other) for other in alike)
+
+    kept = [s for at, s in enumerate(stretches) if at in (main, headed) or continues(at)]
+    return "\n\n".join(line.text for line in lines[kept[0].start : kept[-1].stop] if line.text)

@@ -1,14 +1,16 @@
 """Strip a page's markup, leaving one line per block of text and blank lines for its layout.
 
-Line breaks in the source say nothing, since many pages have none. So the tags make the lines: each
-container that opens or closes leaves a blank one, and so does each block of links or of page
-furniture. The scan is linear in the page's length and accepts any broken markup.
+Line breaks in the source say nothing, since many pages have none. So the tags make the lines: the
+edges of containers leave blank ones, and so does each block of links or of page furniture.
+The scan is linear in the page's length and accepts any broken markup.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -28,12 +30,13 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset figure footer form header html main "
-    "menu nav section table".split()
+    "menu nav section table td th".split()
 )
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 _BLOCKS = _CONTAINERS | _SELF_ENDING | frozenset(
     "address blockquote caption dl figcaption h1 h2 h3 h4 h5 h6 hr ol p pre summary ul".split()
 )
+_MENU_TAGS = ("div", "li")
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
     "video".split()
@@ -47,63 +50,101 @@ _FURNITURE_WORDS = frozenset(
 )
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _SHORTEST_WRAPPED_ARTICLE = 200
+# Blank lines at each edge of a container of blocks. One that holds only text leaves a single one.
+_REGION_GAP = 3
 
 
 @dataclass(eq=False)
-class _Element:
+class Element:
+    """``style`` is equal for elements with the same chain of tags and classes above them.
+
+    ``runs`` are the numbers of the page's text runs that lie inside the element.
+    """
+
     tag: str
-    parent: "_Element | None" = None
-    block: "_Element | None" = None
-    article: "_Element | None" = None
+    style: int = 0
+    parent: "Element | None" = None
+    block: "Element | None" = None
+    container: "Element | None" = None
+    article: "Element | None" = None
     in_link: bool = False
     is_furniture: bool = False
     has_headline: bool = False
+    has_blocks: bool = False
     chars: int = 0
+    runs: range = range(0)
+
+    def encloses(self, other: "Element") -> bool:
+        return self.parent is None or other.runs.start in self.runs
 
+    def lineage(self) -> Iterator["Element"]:
+        """The element and all that enclose it, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
-@dataclass(frozen=True)
-class _Line:
+
+class Line(NamedTuple):
     text: str
-    element: _Element
-    link_chars: int = 0
+    element: Element
+
+    @property
+    def is_headline(self) -> bool:
+        return bool(self.text) and self.element.block.tag == "h1"
+
+    @property
+    def region(self) -> Element:
+        """The container in which the line stands beside other blocks."""
+        container = self.element.container
+        return container if container.has_blocks else container.parent.container
 
 
-def page_lines(html: str) -> list[str]:
+def page_lines(html: str) -> list[Line]:
     """The page's lines in order, with references decoded and white space collapsed.
 
-    If the page marks its article as such, all other lines are blank, and the article has no blank
-    ones: an advert in its middle does not end it.
+    If the page marks its main part, all other lines are blank. A marked article has no blank ones:
+    an advert in its middle does not end it.
     """
-    lines = _Page(html).lines
-    texts = ["" if _is_noise(line) else line.text for line in lines]
-    sizes = Counter()
-    for line, text in zip(lines, texts):
-        sizes[line.element.article] += len(text)
+    lines, sizes = list(_Page(html).lines()), Counter()
+    for line in lines:
+        sizes[line.element.article] += len(line.text)
     total = sizes.total()
     credible = [a for a, n in sizes.items() if a and n and (a.has_headline or 4 * n >= total)]
+    # Reader comments are often marked as articles too.
+    if any(line.is_headline and not line.element.article for line in lines):
+        credible = [a for a in credible if a.has_headline or sizes[a] > 4 * sizes[None]]
     if not credible:
-        return texts
-    article = max(credible, key=lambda a: (a.has_headline, a.tag == "article", sizes[a]))
-    inside = (line.element.article is article for line in lines)
-    return [text if own else "" for text, own in zip(texts, inside) if text or not own]
+        return lines
+    main = max(credible, key=lambda a: (a.has_headline, a.tag == "article", sizes[a]))
+    return [
+        line if line.element.article is main else Line("", line.element)
+        for line in lines
+        if line.text or line.element.article is not main or main.tag != "article"
+    ]
+
 
+def _line(runs: list[tuple[str, Element]]) -> Line | None:
+    """A block's line: blank if it is furniture or mostly links, and None if it has no text."""
+    shown = [run for run in runs if not run[1].is_furniture] or runs
+    text, element = " ".join("".join(part for part, _ in shown).split()), shown[0][1]
+    linked = "".join(part for part, holder in shown if holder.in_link)
+    is_prose = element.block.tag == "h1" or element.article and element.block.tag not in _MENU_TAGS
+    is_menu = linked and not is_prose and _letters(linked) > 0.7 * _letters(text)
+    return Line("" if element.is_furniture or is_menu else text, element) if text else None
 
-def _is_noise(line: _Line) -> bool:
-    element = line.element
-    if element.is_furniture or not line.link_chars:
-        return element.is_furniture
-    if element.block.tag == "h1" or element.article and element.block.tag not in ("li", "div"):
-        return False
-    return line.link_chars > 0.7 * sum(map(str.isalnum, line.text))
+
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
 
 
 class _Page:
     def __init__(self, html: str):
-        root = self._current = _Element("")
-        root.block = root
+        root = self._current = Element("", has_blocks=True)
+        root.block = root.container = root
         self._elements, self._open_tags = [], Counter()
         # Runs of text, and None for the end of a block, each with the element that holds it.
-        self._runs: list[tuple[str | None, _Element]] = []
+        self._runs: list[tuple[str | None, Element]] = []
 
         position = 0
         for match in _MARKUP.finditer(html):
@@ -124,22 +165,17 @@ class _Page:
             own = element.is_furniture and not (element.has_headline and element.chars > bulk)
             element.is_furniture = own or element.parent.is_furniture
 
-    @property
-    def lines(self) -> list[_Line]:
-        lines, runs = [], []
+    def lines(self) -> Iterator[Line]:
+        runs = []
         for text, element in self._runs:
             if text is not None:
                 runs.append((text, element))
                 continue
-            if runs:
-                shown = [run for run in runs if not run[1].is_furniture] or runs
-                if joined := " ".join("".join(part for part, _ in shown).split()):
-                    linked = (part for part, holder in shown if holder.in_link)
-                    lines.append(_Line(joined, shown[0][1], sum(map(str.isalnum, "".join(linked)))))
-                runs = []
+            if runs and (line := _line(runs)):
+                yield line
+            runs = []
             if element.tag in _CONTAINERS:
-                lines.append(_Line("", element))
-        return lines
+                yield from [Line("", element)] * (_REGION_GAP if element.has_blocks else 1)
 
     def _add_text(self, source: str) -> None:
         if source:
@@ -159,13 +195,17 @@ class _Page:
                 self._runs.append((" " if tag == "br" else None, parent))
             return
 
-        element = _Element(tag, parent, parent.block, parent.article, parent.in_link or tag == "a")
-        element.has_headline = tag == "h1"
-        element.is_furniture = _is_furniture(tag, attributes, in_article=bool(parent.article))
+        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        style = hash((parent.style, tag, named.get("class")))
+        element = Element(tag, style, parent, parent.block, parent.container, parent.article)
+        element.in_link, element.has_headline = parent.in_link or tag == "a", tag == "h1"
+        element.is_furniture = _is_furniture(tag, named, in_article=bool(parent.article))
         if tag in ("article", "main") and not (parent.article and parent.article.tag == "article"):
             element.article = element
+        element.runs = range(len(self._runs), len(self._runs))
         if tag in _BLOCKS:
-            element.block = element
+            element.block, parent.container.has_blocks = element, True
+            element.container = element if tag in _CONTAINERS else parent.container
             self._runs.append((None, element))
         self._current = element
         self._elements.append(element)
@@ -185,19 +225,19 @@ class _Page:
         self._open_tags[element.tag] -= 1
         if element.block is element:
             self._runs.append((None, element))
+        element.runs = range(element.runs.start, len(self._runs))
         return element.tag
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     marks = {tag} & _FURNITURE_TAGS
     if attributes and tag not in ("html", "body", "main"):
-        for name, value in _ATTRIBUTE.findall(attributes.lower()):
-            if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-                return True
-            # The id of a heading or a paragraph is usually made from its words.
-            if name in ("class", "role") or name == "id" and tag in _CONTAINERS | {"ul", "ol"}:
-                for label in value.strip("\"'").split():
-                    if not label.startswith(_DESCRIPTIVE_PREFIXES):
-                        marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", label))
+        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+            return True
+        # The id of a heading is usually made from its words.
+        names = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "role", "id")
+        for label in " ".join(attributes.get(name, "") for name in names).split():
+            if not label.startswith(_DESCRIPTIVE_PREFIXES):
+                marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", label))
     # An article's own header holds its headline.
     return bool(marks - {"header"} if in_article else marks)

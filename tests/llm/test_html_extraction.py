@@ -21,8 +21,14 @@ def extracted(html):
 
 def test_surges_and_dives():
     lengths = [4, 0, 0, 0, 5, 90, 0, 0, 3, 80, 0, 0, 0, 9, 9, 0, 0, 0, 60]
-    kept = [[n for n in lengths[stretch] if n] for stretch in dense_stretches(lengths, 3, 0.25)]
-    assert kept == [[5, 90, 3, 80], [60]]
+    found = [([*filter(None, lengths[a:b])], peak) for a, b, peak in dense_stretches(lengths, 3)]
+    assert found == [([4], 4), ([5, 90, 3, 80], 95), ([9, 9], 18), ([60], 60)]
+
+
+def test_without_a_headline_only_surges_continue_the_article():
+    blocks = ["Welcome", ONE, "Yes.", TWO, "Contact us"]
+    html = "".join(f"<div><p>{block}</p></div>" for block in blocks)
+    assert extracted(html) == "\n\n".join(blocks[1:4])
 
 
 @pytest.mark.parametrize(
@@ -31,6 +37,13 @@ def test_surges_and_dives():
         BODY,
         f"<div>Site</div><div>{MENU}</div><div>{BODY}</div><div><div>© Site, 2020</div></div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}<tr><td>Contact us</table>",
+        f"<table><tr><td>{ASIDE}</td><td>{BODY}</td><td><p>{ASIDE}</p></td></tr></table>",
+        f"<p>{ASIDE}</p><div>{BODY}</div><div><p>{ASIDE}</p></div><div>{ASIDE}</div>",
+        f"<main><div class=a>{BODY}</div><div class=b>{f'<p>{ASIDE}</p>' * 9}</div></main>",
+        f"<div>{BODY}<div><h3>2 replies</h3>{f'<div><b>Jo</b><p>{ASIDE}</div>' * 2}</div></div>",
+        f"<div>{BODY}</div><section>{f'<article><p>{ASIDE * 2}</article>' * 2}</section>",
+        f"<div><div><h1>Title</h1></div><div><p>{ONE}<div class=ad><p>Buy</div><p>Yes.</div>"
+        f"<div><p>{TWO}</div></div><div><div><p>{ASIDE}</div></div>",
         f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{ASIDE}</aside>",
         f"<div class='has-sidebar'>{BODY}<div id=comments><p>{ASIDE * 9}</div></div>",
         f"<form><div class='cookie-notice'>{ASIDE}</div>{BODY}</form>",
