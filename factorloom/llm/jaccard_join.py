@@ -114,9 +114,9 @@ def _join(docs: DataFrame, params: JoinParams, id_col: str, text_col: str) -> Da
         )
     ).frame
     prefixes = signed.frame.selectExpr("number AS set_id", "size", "prefix")
-    candidates = find_candidates(
-        prefixes.join(sets, "set_id", "semi"), params.bounds, params.group_sets, params.group_tokens
-    )
+    copies = materialize(prefixes.select("set_id").join(sets, "set_id", "anti"))
+    distinct = lookup(prefixes, copies.frame, "set_id", "left_anti", rows=copies.rows)
+    candidates = find_candidates(distinct, params.bounds, params.group_sets, params.group_tokens)
     links = materialize(_verify(texts, sets, candidates, params)).frame
 
     leaders = find_leaders(links.selectExpr("set_id AS a", "label AS b")).frame

@@ -68,10 +68,10 @@ def find_candidates(
     # Ranges, unlike hashes, cut the list of a very common token into even parts.
     in_lists = entries.repartitionByRange("token", "set_id").sortWithinPartitions("token")
     shared = materialize(in_lists.mapInArrow(_shared_entries, _SHARED_ENTRY)).frame
-    grouped = materialize(_form_groups(shared, group_sets, group_tokens)).frame
+    grouped = materialize(_form_groups(shared, group_sets, group_tokens))
 
     lists = (
-        shared.join(grouped, "set_id")
+        lookup(shared, grouped.frame, "set_id", rows=grouped.rows)
         .groupBy("token", "group")
         .agg(F.min("size").alias("size"), F.max("room").alias("room"))
         .groupBy("token")
@@ -86,7 +86,7 @@ def find_candidates(
         .select("a", "b")
     ).frame
     paired = pairs.selectExpr("explode(array(a, b)) AS group", "true AS paired").distinct()
-    members = grouped.join(paired, "group", "left").where("paired OR NOT alone")
+    members = grouped.frame.join(paired, "group", "left").where("paired OR NOT alone")
     return Candidates(members.select("set_id", "group"), pairs)
 
 
