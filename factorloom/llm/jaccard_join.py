@@ -2,15 +2,12 @@
 
 It uses the two kinds of skipping of Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in
 Exact Set Similarity Join" (2017). Index lists are skipped block by block
-(:mod:`~factorloom.llm.prefix_index`), and a set's answers are derived from those of a very similar
-one (:mod:`~factorloom.llm.set_deltas`). Equal sets are joined once. Only prefixes are shuffled for
-all documents; a whole text moves only if the index finds it a possible partner.
+(``prefix_index``), and a set's answers are derived from those of a very similar one (``set_deltas``
+and ``family_links``). Equal sets are joined once. Only prefixes are shuffled for all documents; a
+whole text moves only if the index finds it a possible partner.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,38 +15,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.errors import InvalidSetting
-from factorloom.functions.arrays import unpack_lists
 from factorloom.llm.corpus import attach, read_corpus, row_key, text_of, unused_name
-from factorloom.llm.prefix_index import Bounds, Candidates, find_candidates
-from factorloom.llm.set_deltas import DeltaGroup, summarise_links
+from factorloom.llm.family_links import verify_candidates
+from factorloom.llm.join_params import JoinParams
+from factorloom.llm.prefix_index import find_candidates
 from factorloom.llm.shingles import count_levels, shingle_sets
 from factorloom.operators.components import find_leaders
 from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import materialize, tidy
-from factorloom.sources.tables import arrow_schema
-
-
-@dataclass(frozen=True)
-class JoinParams:
-    """Documents link if their sets of ``width``-word shingles reach the Jaccard ``threshold``.
-
-    Similar sets are compared in groups of about ``group_sets`` sets and ``group_tokens`` shingles
-    at most. These two bound a task's memory and have no effect on the result.
-    """
-
-    width: int = 5
-    threshold: float = 0.8
-    group_sets: int = 1536
-    group_tokens: int = 1_000_000
-
-    def __post_init__(self) -> None:
-        if min(self.width, self.group_sets, self.group_tokens) < 1 or not 0 < self.threshold <= 1:
-            raise InvalidSetting(f"out of range: {self}")
-
-    @property
-    def bounds(self) -> Bounds:
-        return Bounds(Fraction(self.threshold).limit_denominator(10**6))
 
 
 def jaccard_join(
@@ -116,8 +89,9 @@ def _join(docs: DataFrame, params: JoinParams, id_col: str, text_col: str) -> Da
     prefixes = signed.frame.selectExpr("number AS set_id", "size", "prefix")
     copies = materialize(prefixes.select("set_id").join(sets, "set_id", "anti"))
     distinct = lookup(prefixes, copies.frame, "set_id", "left_anti", rows=copies.rows)
-    candidates = find_candidates(distinct, params.bounds, params.group_sets, params.group_tokens)
-    links = materialize(_verify(texts, sets, candidates, params)).frame
+    candidates = find_candidates(distinct, params.bounds)
+    examples = sets.select("set_id", "copies", "first.row_key")
+    links = materialize(verify_candidates(texts, examples, candidates, params)).frame
 
     leaders = find_leaders(links.selectExpr("set_id AS a", "label AS b")).frame
     linked = leaders.withColumnRenamed("node", "set_id")
@@ -158,50 +132,3 @@ def _sign(texts: DataFrame, params: JoinParams) -> DataFrame:
     id_type = texts.schema["doc_id"].dataType.simpleString()
     added = "size long, fingerprint binary, prefix array<long>"
     return texts.mapInArrow(sign, f"doc_id {id_type}, row_key string, {added}")
-
-
-def _verify(
-    texts: DataFrame, sets: DataFrame, candidates: Candidates, params: JoinParams
-) -> DataFrame:
-    """``set_id``, ``label`` and ``links``, once for each group that a set has links into."""
-    fields = ", ".join(f"{name} array<long>" for name in DeltaGroup._fields)
-    group_type = pa.struct(arrow_schema(fields))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, offsets = unpack_lists(batch["members"])
-            ids, copies = members.field("set_id").to_numpy(), members.field("copies").to_numpy()
-            tokens = shingle_sets(members.field("text"), params.width)
-            encoded = [
-                DeltaGroup.of_sets(ids[a:b], copies[a:b], list(islice(tokens, b - a)))
-                for a, b in pairwise(offsets)
-            ]
-            yield pa.record_batch({"group": batch["group"], "sets": pa.array(encoded, group_type)})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for left, right in zip(batch["one"], batch["other"]):
-                one = DeltaGroup.of_row(left)
-                other = DeltaGroup.of_row(right) if right.is_valid else one
-                rows.extend(summarise_links(one, other, params.bounds))
-            yield pa.record_batch(list(np.concatenate(rows).T), ["set_id", "label", "links"])
-
-    wanted = materialize(
-        candidates.members.join(sets, "set_id").select("first.row_key", "group", "set_id", "copies")
-    )
-    groups = materialize(
-        lookup(texts, wanted.frame, "row_key", rows=wanted.rows, width=8)
-        .groupBy("group")
-        .agg(F.collect_set(F.struct("set_id", "copies", "text")).alias("members"))
-        .mapInArrow(encode, f"group long, sets struct<{fields}>")
-    ).frame
-    within = groups.where("size(sets.ids) > 1").selectExpr("sets AS one")
-    between = (
-        candidates.pairs.join(groups.toDF("a", "one"), "a")
-        .join(groups.toDF("b", "other"), "b")
-        .select("one", "other")
-    )
-    return between.unionByName(within, allowMissingColumns=True).mapInArrow(
-        compare, "set_id long, label long, links long"
-    )

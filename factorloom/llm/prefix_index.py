@@ -1,14 +1,13 @@
-"""The filtering half of the Jaccard join: which groups of sets could hold a similar pair.
+"""The filtering half of the Jaccard join: which families of sets could hold a similar pair.
 
 Two similar sets must share several tokens of their prefixes, and early enough in both to leave room
-for the rest of their overlap. Sets that keep meeting in index lists are first gathered into groups
-of bounded size. The index proper then has one entry per group and token, so that a list stays short
-even if a third of the corpus are near copies of one text.
+for the rest of their overlap. Sets that keep meeting in index lists are first gathered into
+families. The index proper then has one entry per family and token, so that a list stays short even
+if a third of the corpus are near copies of one text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,66 +15,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import bounded_slices, run_starts, spans_to_indices, unpack_lists
+from factorloom.llm.join_params import Bounds
 from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import materialize
 
-# The sizes of a group's sets differ by less than this factor.
+# The sizes of a family's sets differ by less than this factor.
 _SIZE_BAND = 1.25
+# So many sets in one list are cheaper to compare as a family than to pair up, alike or not.
+_CROWD = 64
 _PAIRS_AT_ONCE = 1 << 20
-
-
-@dataclass(frozen=True)
-class Bounds:
-    """What a Jaccard threshold demands of two sets, in exact integer arithmetic."""
-
-    threshold: Fraction
-
-    def overlap(self, size_sum: np.ndarray) -> np.ndarray:
-        """The fewest tokens that two linked sets share, given the sum of their sizes."""
-        above, below = self.threshold.as_integer_ratio()
-        return -(-above * size_sum // (above + below))
-
-    def prefix_length(self, size: int) -> int:
-        above, below = self.threshold.as_integer_ratio()
-        return size * (below - above) // below + self.witnesses(size)
-
-    @staticmethod
-    def witnesses(size: int | np.ndarray) -> int | np.ndarray:
-        """How many prefix tokens a set shares with any linked one that is no smaller.
-
-        Each one beyond the first lengthens the prefix by a token, and rules out pairs that only
-        have a phrase or a quotation in common.
-        """
-        return (size + 70) // 40
+_SHARED_ENTRY = (
+    "token long, set_id long, size long, room long, witnesses long, band long, anchor long,"
+    " crowd long, is_cut boolean"
+)
 
 
 @dataclass(frozen=True)
 class Candidates:
-    """``members`` has the ``set_id`` and ``group`` of every set that may have a link.
+    """``members`` has the ``set_id``, ``size`` and ``family`` of every set that may have a link.
 
-    A link lies within one group, or between the groups ``a`` and ``b`` of one of the ``pairs``.
+    A link lies within one family, or between the families ``a`` and ``b`` of one of the ``pairs``.
     """
 
     members: DataFrame
     pairs: DataFrame
 
 
-def find_candidates(
-    sets: DataFrame, bounds: Bounds, group_sets: int, group_tokens: int
-) -> Candidates:
+def find_candidates(sets: DataFrame, bounds: Bounds) -> Candidates:
     """Filter distinct sets, given by ``set_id``, ``size`` and ``prefix``, without losing a link."""
     entries = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "token"))
     # Ranges, unlike hashes, cut the list of a very common token into even parts.
     in_lists = entries.repartitionByRange("token", "set_id").sortWithinPartitions("token")
     shared = materialize(in_lists.mapInArrow(_shared_entries, _SHARED_ENTRY)).frame
-    grouped = materialize(_form_groups(shared, group_sets, group_tokens))
+    members = materialize(_form_families(shared))
 
     lists = (
-        lookup(shared, grouped.frame, "set_id", rows=grouped.rows)
-        .groupBy("token", "group")
+        lookup(shared, members.frame.drop("size"), "set_id", rows=members.rows)
+        .groupBy("token", "family")
         .agg(F.min("size").alias("size"), F.max("room").alias("room"))
         .groupBy("token")
-        .agg(F.collect_list(F.struct("group", "size", "room")).alias("entries"))
+        .agg(F.collect_list(F.struct("family", "size", "room")).alias("entries"))
         .where("size(entries) > 1")
     )
     pairs = materialize(
@@ -84,67 +63,64 @@ def find_candidates(
         .agg(F.expr("count(*) >= min(needed) AS witnessed"))
         .where("witnessed")
         .select("a", "b")
-    ).frame
-    paired = pairs.selectExpr("explode(array(a, b)) AS group", "true AS paired").distinct()
-    members = grouped.frame.join(paired, "group", "left").where("paired OR NOT alone")
-    return Candidates(members.select("set_id", "group"), pairs)
-
-
-_SHARED_ENTRY = "token long, set_id long, size long, room long, anchor long, votes_needed long"
+    )
+    return Candidates(members.frame, pairs.frame)
 
 
 def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the entries that are alone in their list, which most are.
 
     ``room`` is the largest overlap for which an entry can still be one of the witnesses. It falls
-    as the position rises. ``anchor`` is the first set of like size in the same list.
+    as the position rises. Of the list's sets in the same ``band`` of sizes, ``anchor`` is the first
+    and ``crowd`` their number. A list at either end may go on in another batch, and ``is_cut``.
     """
     for batch in batches:
         starts = run_starts(batch["token"].to_numpy())
         alone = starts & np.r_[starts[1:], False]
-        # The lists at both ends may go on in another batch.
         alone[:1] = False
         set_id, size, position, token = (c.to_numpy() for c in batch.filter(~alone).columns)
 
-        band = np.floor(np.log(size) / np.log(_SIZE_BAND))
+        band = (np.log(size) / np.log(_SIZE_BAND)).astype(np.int64)
         order = np.lexsort((set_id, band, token))
-        firsts = run_starts(token[order], band[order])
-        anchor = np.empty_like(set_id)
-        anchor[order] = set_id[order][firsts][np.cumsum(firsts) - 1]
+        firsts, run = run_starts(token[order], band[order]), np.empty_like(order)
+        run[order] = np.cumsum(firsts) - 1
         yield pa.record_batch(
             {
                 "token": token,
                 "set_id": set_id,
                 "size": size,
                 "room": size - position + Bounds.witnesses(size) - 1,
-                "anchor": anchor,
-                "votes_needed": Bounds.witnesses(size),
+                "witnesses": Bounds.witnesses(size),
+                "band": band,
+                "anchor": set_id[order][firsts][run],
+                "crowd": np.bincount(run)[run],
+                "is_cut": (token == token[:1]) | (token == token[-1:]),
             }
         )
 
 
-def _form_groups(shared: DataFrame, group_sets: int, group_tokens: int) -> DataFrame:
-    """Sets follow the first anchor that enough of their lists name; large families are split.
+def _form_families(shared: DataFrame) -> DataFrame:
+    """A set follows the first anchor that enough of its lists name, or one crowded list.
 
     This decides how the work is shared out, and never which links are found.
     """
-    followers = materialize(
-        shared.groupBy("set_id", "size", "votes_needed", "anchor")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("set_id", "size")
-        .agg(F.expr("min(IF(votes >= votes_needed, anchor, set_id)) AS family"))
-    ).frame
-    parts = f"ceil(greatest(count(*) / {group_sets}, sum(size) / {group_tokens})) AS parts"
-    families = materialize(
-        followers.groupBy("family").agg(F.expr(parts), F.expr("count(*) = 1 AS alone"))
+    rejoined = materialize(
+        shared.where("is_cut")
+        .groupBy("token", "band")
+        .agg(F.expr("min(anchor) AS whole_anchor"), F.expr("count(*) AS whole_crowd"))
     )
-    return lookup(followers, families.frame, "family", rows=families.rows).selectExpr(
-        "set_id", "xxhash64(family, pmod(xxhash64(set_id), parts)) AS group", "alone"
+    is_backed = f"count(*) >= min(witnesses) OR max(coalesce(whole_crowd, crowd)) >= {_CROWD}"
+    return (
+        lookup(shared, rejoined.frame, ["token", "band"], "left", rows=rejoined.rows)
+        .groupBy("set_id", "size", F.coalesce("whole_anchor", "anchor").alias("named"))
+        .agg(F.expr(is_backed).alias("is_backed"))
+        .groupBy("set_id", "size")
+        .agg(F.expr("min(IF(is_backed, named, set_id)) AS family"))
     )
 
 
 def _probe(batches: Iterator[pa.RecordBatch], bounds: Bounds) -> Iterator[pa.RecordBatch]:
-    """The pairs of groups in each list that pass the length and position filters.
+    """The pairs of families in each list that pass the length and position filters.
 
     A list is cut into blocks of one size, each in order of position. An entry visits only the
     blocks of fitting size. All of a block needs the same overlap with it, so the first entry that
@@ -153,9 +129,9 @@ def _probe(batches: Iterator[pa.RecordBatch], bounds: Bounds) -> Iterator[pa.Rec
     for batch in batches:
         entries, offsets = unpack_lists(batch["entries"])
         in_list = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        group, size, room = (field.to_numpy() for field in entries.flatten())
+        family, size, room = (field.to_numpy() for field in entries.flatten())
         order = np.lexsort((-room, size, in_list))
-        group, size, room = group[order], size[order], room[order]
+        family, size, room = family[order], size[order], room[order]
 
         block_key = in_list << 32 | size
         opens_block = run_starts(block_key)
@@ -174,7 +150,7 @@ def _probe(batches: Iterator[pa.RecordBatch], bounds: Bounds) -> Iterator[pa.Rec
             end = np.searchsorted(by_position, (block << 32) - overlap, side="right")
             passing = np.where(room[probe] >= overlap, np.minimum(end, probe) - start, 0)
 
-            one, other = np.repeat(group[probe], passing), group[spans_to_indices(start, passing)]
+            one, other = np.repeat(family[probe], passing), family[spans_to_indices(start, passing)]
             needed = np.repeat(np.minimum(bounds.witnesses(size[start]), overlap), passing)
             yield pa.record_batch(
                 {"a": np.minimum(one, other), "b": np.maximum(one, other), "needed": needed}

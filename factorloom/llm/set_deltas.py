@@ -1,9 +1,10 @@
 """The verifying half of the Jaccard join: answers derived from those of a highly similar set.
 
-A group keeps one of its sets whole, the pivot, and of the others only their deltas: the tokens in
-which they differ from it. Only pivots are ever compared in full. Every token of a delta then moves
-the pivots' distance by one, up if the pivots agree on it and down if they do not, and a token in
-the deltas of both sets moves it not at all.
+A group of near copies is kept as one whole set, the pivot, and each member's deltas: the tokens in
+which it differs from the pivot. Only pivots are ever compared in full. Every token of a delta then
+moves the pivots' distance by one, up if the pivots agree on it and down if they do not, and a token
+in the deltas of both sets moves it not at all. Sets close enough to the same pivot need not even
+that: they are its core, and all linked with one another.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from factorloom.llm.prefix_index import Bounds
+from factorloom.llm.join_params import Bounds
 
 _TOKENS_AT_ONCE = 2048
 
@@ -29,18 +30,28 @@ class DeltaGroup(NamedTuple):
 
     @classmethod
     def of_sets(cls, ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray]) -> "DeltaGroup":
-        """The most copied set becomes the pivot, since the others are likely edits of it."""
-        pivot = sets[np.argmax(copies)]
-        deltas = [np.setxor1d(pivot, tokens, assume_unique=True) for tokens in sets]
+        """The pivot has the tokens that most sets have: the original that they are edits of."""
+        tokens, holders = np.unique(np.concatenate(sets), return_counts=True)
+        pivot = tokens[2 * holders > len(sets)]
+        deltas = [np.setxor1d(pivot, own, assume_unique=True) for own in sets]
         owners = np.repeat(np.arange(len(sets)), list(map(len, deltas)))
-        sizes = np.array(list(map(len, sets)))
-        tokens = pivot.view(np.int64), np.concatenate(deltas).view(np.int64)
-        return cls(ids, copies, sizes, *tokens, owners)
+        signed = pivot.view(np.int64), np.concatenate(deltas).view(np.int64)
+        return cls(ids, copies, np.array(list(map(len, sets))), *signed, owners)
 
     @classmethod
     def of_row(cls, row: pa.StructScalar) -> "DeltaGroup":
         return cls(*(row[name].values.to_numpy() for name in cls._fields))
 
+    def is_core(self, bounds: Bounds) -> np.ndarray:
+        """Which sets' deltas use up no more than their half of what a link allows."""
+        n_deltas = np.bincount(self.owners, minlength=len(self.ids))
+        return self.sizes - n_deltas >= bounds.overlap(2 * self.sizes)
+
+    def only(self, chosen: np.ndarray) -> "DeltaGroup":
+        described = self.ids[chosen], self.copies[chosen], self.sizes[chosen]
+        kept, place = chosen[self.owners], np.cumsum(chosen) - 1
+        return DeltaGroup(*described, self.pivot, self.deltas[kept], place[self.owners[kept]])
+
 
 def summarise_links(one: DeltaGroup, other: DeltaGroup, bounds: Bounds) -> Iterator[np.ndarray]:
     """Rows of set id, label and number of linked documents; linked sets get the same label.

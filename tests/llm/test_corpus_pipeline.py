@@ -1,10 +1,14 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, run
 from factorloom.llm.corpus import read_corpus
 from factorloom.llm.sentence_pieces import PieceCodec, decode
-from tests.llm.corpora import documents, edited, folder_of, prose, words_of
+from factorloom.sources.tables import small_table
+from tests.llm.corpora import DOCUMENTS, documents, edited, folder_of, prose, words_of
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -36,5 +40,14 @@ def test_stages_hand_on_the_columns_of_documents(spark, small_dir, tmp_path):
     assert counts[4] == counts[5] > 0
 
 
+@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(STAGES).values(), [3, 4, 6, 3, 6])))
+def test_each_stage_takes_odd_rows_on_its_own(spark, stage, n_rows):
+    rows = [(1, prose(1), "en", "web", 5)] * 2 + [(None, prose(2, 100_000), None, "web", None)]
+    rows += [(2, "", "en", "", 0)] + [(None,) * 5] * 2
+    clashing = dict.fromkeys(["secrets", "new_text", "taken_text", "epoch", "token_ids"], F.lit(0))
+    result = stage(spark, small_table(spark, rows, DOCUMENTS).withColumns(clashing), "unused")
+    assert len(result.collect()) == n_rows
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, folder_of(tmp_path, documents=documents(spark, []))).collect() == []

@@ -4,12 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from factorloom.llm.jaccard_join import (
-    JoinParams,
-    drop_near_duplicates,
-    jaccard_components,
-    jaccard_join,
-)
+from factorloom.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_join
+from factorloom.llm.join_params import JoinParams
 from tests.llm.corpora import documents, edited, prose, stored, words_of
 from tests.support import settings
 
@@ -64,6 +60,19 @@ def test_split_lists_and_groups_lose_no_link(spark, as_if_huge):
     assert sorted(found) == brute_force(texts, 3, 0.9)
 
 
+def test_a_split_family_with_a_core_and_outliers(spark):
+    base = prose("base", 200)
+    texts = [edited(base, copy % 500, copy % 7) for copy in range(700)]
+    found = jaccard_join(documents(spark, texts), JoinParams(3, 0.9, group_sets=60))
+    assert sorted(found.collect()) == brute_force(texts, 3, 0.9)
+
+
+def test_very_many_light_edits_are_linked_without_comparing_them(spark):
+    stamped = spark.range(60_000).selectExpr("id AS doc_id", f"'{prose(1, 60)} ' || id AS text")
+    found = jaccard_join(stamped, JoinParams(group_sets=20)).drop("doc_id")
+    assert found.groupBy(*found.columns).count().collect() == [(57, 0, 59_999, 60_000)]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{i}" for i in range(102)]
     others = [f"v{i}" for i in range(102)]
