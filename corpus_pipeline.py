@@ -1,45 +1,58 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``. Null and empty texts end at the first stage and
-repeated rows at the second; each stage also accepts them, and an empty table, on its own.
+but the last return the columns of ``documents``. Each reads whole texts, accepts nulls in any
+column, drops extra columns, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus, with_text
-from factorloom.llm.jaccard_join import JoinParams, drop_near_duplicates
+from factorloom.llm.jaccard_join import drop_near_duplicates
+from factorloom.llm.join_params import JoinParams
 from factorloom.llm.mixing import mix
 from factorloom.llm.quality_rules import keep_passing
 from factorloom.llm.secret_scan import scan_secrets, without_live_secrets
 from factorloom.llm.sentence_pieces import PieceCodec, encode
+from factorloom.session import open_session
 from factorloom.sources.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty texts do. Repeats stay."""
     return keep_passing(docs.select(*DOCUMENT_COLUMNS))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A repeated row stays once. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), JoinParams(width=5, threshold=0.8))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials that look live, and leave widely copied examples as they are."""
+    """Mask the credentials that look live, and leave widely copied examples as they are.
+
+    Every row stays, and a null text stays null.
+    """
     scanned = scan_secrets(docs.select(*DOCUMENT_COLUMNS))
     return with_text(scanned, without_live_secrets(F.col("text"), F.col("secrets")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until every source has its share of the words."""
+    """Drop and repeat documents until every source has its share of the words.
+
+    Texts without words go, the null source is one of its own, and repeated rows count separately.
+    """
     return with_text(mix(docs.select(*DOCUMENT_COLUMNS)), F.col("taken_text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ids, of which null and empty texts have none."""
     encoded = encode(docs.select(*DOCUMENT_COLUMNS), PieceCodec.load())
     return encoded.select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids")
 
@@ -67,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if spent:
             spent.release()
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(open_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
