@@ -77,21 +77,20 @@ class PieceModel:
         """Whether no piece reaches from one word into the spaces before the next."""
         return not any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
 
-    def normalizer(self) -> normalizers.Normalizer:
-        """From raw text to the model's alphabet, with the marker in place of spaces."""
+    def normalizer(self) -> normalizers.Normalizer | None:
+        """The model's character map and trimming of spaces, if it has either."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.trim_spaces:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
             steps.append(normalizers.Replace(Regex(r"\A | \z"), ""))
-        if self.dummy_prefix:
-            steps.append(normalizers.Prepend(MARKER))
-        return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+        return normalizers.Sequence(steps) if steps else None
 
     def segmenter(self) -> Tokenizer:
-        """From normalised text to ids."""
+        """From normalised text to ids, by way of the marker that stands for a space."""
         tokenizer = self._unigram() if self.is_unigram else self._bpe()
+        tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         whole = [p for p, kind in zip(self.pieces, self.kinds) if kind == Kind.USER_DEFINED]
-        tokenizer.add_tokens([AddedToken(piece, normalized=False) for piece in whole])
+        tokenizer.add_tokens([AddedToken(piece, normalized=True) for piece in whole])
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
@@ -108,7 +107,7 @@ class PieceModel:
     def _unigram(self) -> Tokenizer:
         """Text that spells "<s>" or "<0x41>" must not become that piece.
 
-        The former is renamed with a space, which normalised text lacks. Byte pieces have to keep
+        The former is renamed with a space, which marked text lacks. Byte pieces have to keep
         their names, so text that spells one is cut in two.
         """
         hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)

@@ -1,6 +1,6 @@
 """Encode texts to SentencePiece ids with the ``tokenizers`` library, and decode them again.
 
-Where the vocabulary shows that no piece spans two words, a batch's distinct words are encoded once,
+Where the vocabulary shows that no piece spans two words, a task's distinct words are encoded once,
 on several threads, and their ids are then gathered for every place they occur. That also makes it
 affordable to check every word of a corpus against the ``sentencepiece`` library. Neither direction
 needs a shuffle.
@@ -9,6 +9,7 @@ needs a shuffle.
 import os
 import re
 from collections.abc import Iterator
+from operator import ne
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +27,12 @@ from factorloom.llm.piece_model import MARKER, PieceModel, without_normalizer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_BYTES = 6 << 20
-_WORDS_AT_ONCE = 8192
+_IDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 512
+_MOST_REMEMBERED_BYTES = 32 << 20
+_SEGMENTED = pa.schema(
+    {"word": pa.large_string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()}
+)
 _PROBES = (
     "",
     "Plain words, and 1234 digits.",
@@ -46,14 +51,14 @@ class PieceCodec:
         model = PieceModel.parse(serialized)
         self._normalizer, self._segmenter = model.normalizer(), model.segmenter()
         self._original = SentencePieceProcessor(model_proto=without_normalizer(serialized))
-        self._by_words = model.keeps_words_apart
+        self._by_words, self._dummy_prefix = model.keeps_words_apart, model.dummy_prefix
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface], pa.binary())
         is_marked = np.array([*(piece.startswith(MARKER) for piece in model.pieces), False])
         self._has_dummy_prefix = is_marked & (model.dummy_prefix or model.trim_spaces)
+        self._known = self._segment([], verify=False)
 
         expected = SentencePieceProcessor(model_proto=serialized).encode(list(_PROBES))
-        rebuilt = [self._segmenter.encode(self._normalizer.normalize_str(t)).ids for t in _PROBES]
-        if rebuilt != expected:
+        if self.encode(pa.array(_PROBES), verify=True).field("token_ids").to_pylist() != expected:
             raise InvalidSetting("this model uses features that cannot be rebuilt faithfully")
 
     @classmethod
@@ -68,15 +73,13 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array, verify: bool) -> pa.StructArray:
         """``token_ids`` of each text, and if verified its ``parity`` and ``round_trip``."""
-        normalised = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), pa.string())
-        words, firsts = self._split(normalised)
-        encoded = words.dictionary_encode()
-        ids, differs = self._segment(encoded.dictionary, verify)
-        gathered = ids.take(encoded.indices)
-        token_ids = pa.ListArray.from_arrays(gathered.offsets.take(firsts), gathered.values)
+        words, firsts = self._split(self._normalise(texts))
+        found = self._look_up(words, verify)
+        ids = found["ids"].combine_chunks()
+        token_ids = pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
         if not verify:
             return pa.StructArray.from_arrays([token_ids], ["token_ids"])
-        differing = np.flatnonzero(differs[encoded.indices.to_numpy()])
+        differing = np.flatnonzero(found["differs"])
         parity = pa.array(np.diff(np.searchsorted(differing, firsts)) == 0)
         round_trip = pc.equal(self.decode(token_ids), texts)
         return pa.StructArray.from_arrays(
@@ -95,33 +98,48 @@ class PieceCodec:
         spans = zip(starts + self._has_dummy_prefix[first_visible], ends)
         return pa.array((_to_text(data[start:end].tobytes()) for start, end in spans), pa.string())
 
+    def _normalise(self, texts: pa.Array) -> pa.Array:
+        if self._normalizer is not None:
+            texts = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), texts.type)
+        if not self._dummy_prefix:
+            return texts
+        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+
     def _split(self, normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Words with the markers before them, and where each text's words begin, then the end."""
-        if not self._by_words:
-            return normalised, np.arange(len(normalised) + 1)
+        """Words with the spaces before them, and where each text's words begin, then the end."""
         data, offsets = string_bytes(normalised)
-        first, second, third = MARKER.encode()
-        is_marker = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(is_marker)] = is_marker
-        is_cut[3:] &= ~is_marker
+        if self._by_words:
+            is_space, may_end_marker = data == ord(" "), data == MARKER.encode()[-1]
+            is_cut[1:-1] = is_space[1:] & ~(is_space | may_end_marker)[:-1]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return words, np.searchsorted(cuts, offsets)
 
-    def _segment(self, words: pa.Array, verify: bool) -> tuple[pa.ListArray, np.ndarray]:
-        """Each word's ids, and whether ``sentencepiece`` gives it others."""
-        id_list = pa.list_(pa.int32())
-        parts, differs = [pa.array([], id_list)], []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encodings = self._segmenter.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            parts.append(pa.array(ids, id_list))
-            if verify:
-                differs += map(list.__ne__, ids, self._original.encode(some, num_threads=1))
-        return pa.concat_arrays(parts), np.array(differs, bool)
+    def _look_up(self, words: pa.Array, verify: bool) -> pa.Table:
+        """The ``ids`` and ``differs`` of each word. Only those not remembered are segmented."""
+        known, encoded = self._known, words.dictionary_encode()
+        if known.nbytes > _MOST_REMEMBERED_BYTES or verify and known["differs"].null_count:
+            known = known.schema.empty_table()
+        # Hashing the few distinct words here is quicker than hashing all the known ones.
+        wanted_as = pc.index_in(known["word"], encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = encoded.dictionary.filter(places < 0).to_pylist()
+        places[places < 0] = np.arange(len(known), len(known) + len(new))
+        some = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
+        added = (self._segment(batch, verify) for batch in some)
+        self._known = pa.concat_tables([known, *added]).combine_chunks()
+        return self._known.drop_columns("word").take(places).take(encoded.indices)
+
+    def _segment(self, words: list[str], verify: bool) -> pa.Table:
+        """Each ``word``, its ``ids`` and, if verified, whether ``sentencepiece`` ``differs``."""
+        encodings = self._segmenter.encode_batch_fast(words, add_special_tokens=False)
+        ids, differs = [encoding.ids for encoding in encodings], [None] * len(words)
+        if verify:
+            differs = list(map(ne, ids, self._original.encode(words, num_threads=1)))
+        return pa.table([words, ids, differs], schema=_SEGMENTED)
 
 
 def encode(
@@ -146,7 +164,7 @@ def encode(
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         for texts in batches:
-            for part in text_slices(texts, _SLICE_BYTES):
+            for part in text_slices(texts):
                 yield codec.encode(texts[part], verify)
 
     name = unused_name()
@@ -167,7 +185,7 @@ def decode(rows: DataFrame, codec: PieceCodec, ids_col: str = "token_ids") -> Da
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in bounded_slices(lengths, _SLICE_BYTES // 4):
+            for part in bounded_slices(lengths, _IDS_AT_ONCE):
                 yield codec.decode(lists[part])
 
     return rows.withColumn("decoded", decode_all(F.col(ids_col)))
