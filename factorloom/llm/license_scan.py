@@ -24,8 +24,9 @@ from factorloom.sources.tables import small_table
 
 Templates = Mapping[str, Sequence[str]]
 
-# Every ASCII character but letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits. Java looks up listed characters in a table, whereas
+# it tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # A block ends with a line that ends a sentence or has no word, so wrapped lines stay together.
 _BLOCK_END = rf"\n(?:(?<=[.!?]\r?\n)|[{_SEPARATORS}&&[^\n]]*+\n)"
