@@ -190,6 +190,9 @@ class ModelStore(ABC):
 
 
 def _same_vectors(stored: FactorModel, offered: FactorModel) -> bool:
-    one, other = (model.by_side().select("side", "id", "features") for model in (stored, offered))
-    unmatched = one.union(other).groupBy(*one.columns).count().where("count != 2")
-    return stored.rank == offered.rank and unmatched.isEmpty()
+    """Equal but for the rounding by which two runs of one fit differ."""
+    old = stored.by_side().selectExpr("side", "id", "features AS old")
+    both = old.join(offered.by_side(), ["side", "id"], "full")
+    gap = "array_max(zip_with(old, features, (x, y) -> abs(x - y)))"
+    agrees = F.expr(f"{gap} <= 1e-9 * greatest(array_max(old), -array_min(old))")
+    return stored.rank == offered.rank and both.where(~agrees.eqNullSafe(True)).isEmpty()

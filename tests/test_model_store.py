@@ -34,8 +34,8 @@ def test_versions_count_up_and_the_last_published_is_current(spark, store):
 def test_a_published_version_never_changes(spark, store):
     store.publish(model_of(spark, {1: [1.0]}, {1: [2.0]}), 1)
     before = store.warehouse.snapshot()
-    assert store.publish(model_of(spark, {1: [1.0]}, {1: [2.0]}), 1) == 1
-    for items in ({1: [5.0]}, {1: [2.0], 2: [2.0]}):
+    assert store.publish(model_of(spark, {1: [1.0]}, {1: [2.0 + 1e-15]}), 1) == 1
+    for items in ({1: [2.000001]}, {1: [2.0], 2: [2.0]}):
         with pytest.raises(VersionConflict):
             store.publish(model_of(spark, {1: [1.0]}, items), 1)
     assert store.warehouse.snapshot() == before
