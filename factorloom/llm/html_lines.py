@@ -36,11 +36,13 @@ _SELF_ENDING = frozenset("dd dt li td th tr".split())
 _BLOCKS = _CONTAINERS | _SELF_ENDING | frozenset(
     "address blockquote caption dl figcaption h1 h2 h3 h4 h5 h6 hr ol p pre summary ul".split()
 )
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _MENU_TAGS = ("div", "li")
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
     "video".split()
 )
+_NEVER_WRAPPERS = _FURNITURE_TAGS - {"form"}
 # Words by which classes, ids and roles customarily mark what is not the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
@@ -48,6 +50,10 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_APPENDIX = re.compile(
+    r"(\d+ )?(reader )?(comments?|replies|responses|related \w+|leave a \w+)( \(\d+\))?:?", re.I
+)
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _SHORTEST_WRAPPED_ARTICLE = 200
 # Blank lines at each edge of a container of blocks. One that holds only text leaves a single one.
@@ -106,7 +112,7 @@ def page_lines(html: str) -> list[Line]:
     If the page marks its main part, all other lines are blank. A marked article has no blank ones:
     an advert in its middle does not end it.
     """
-    lines, sizes = list(_Page(html).lines()), Counter()
+    lines, sizes = list(_without_appendices(_Page(html).lines())), Counter()
     for line in lines:
         sizes[line.element.article] += len(line.text)
     total = sizes.total()
@@ -118,12 +124,22 @@ def page_lines(html: str) -> list[Line]:
         return lines
     main = max(credible, key=lambda a: (a.has_headline, a.tag == "article", sizes[a]))
     return [
-        line if line.element.article is main else Line("", line.element)
+        line if main.encloses(line.element) else Line("", line.element)
         for line in lines
         if line.text or line.element.article is not main or main.tag != "article"
     ]
 
 
+def _without_appendices(lines: Iterator[Line]) -> Iterator[Line]:
+    """Blank a heading such as "Comments", and the rest of its container."""
+    appendix = None
+    for line in lines:
+        if not (appendix and appendix.encloses(line.element)):
+            is_heading = line.element.block.tag in _HEADINGS[1:]
+            appendix = line.region if is_heading and _APPENDIX.fullmatch(line.text) else None
+        yield Line("", line.element) if appendix else line
+
+
 def _line(runs: list[tuple[str, Element]]) -> Line | None:
     """A block's line: blank if it is furniture or mostly links, and None if it has no text."""
     shown = [run for run in runs if not run[1].is_furniture] or runs
@@ -142,7 +158,7 @@ class _Page:
     def __init__(self, html: str):
         root = self._current = Element("", has_blocks=True)
         root.block = root.container = root
-        self._elements, self._open_tags = [], Counter()
+        self._elements, self._open_tags, self._after_break = [], Counter(), False
         # Runs of text, and None for the end of a block, each with the element that holds it.
         self._runs: list[tuple[str | None, Element]] = []
 
@@ -159,10 +175,10 @@ class _Page:
             self._pop()
         self._runs.append((None, root))
 
-        # A form or a "sidebar-left" around the headline and most of the text is the page itself.
-        bulk = max(root.chars / 2, _SHORTEST_WRAPPED_ARTICLE)
+        # A form or a "sidebar-left" around a headline and a real text is the page itself.
         for element in self._elements:
-            own = element.is_furniture and not (element.has_headline and element.chars > bulk)
+            is_wrapper = element.has_headline and element.chars > _SHORTEST_WRAPPED_ARTICLE
+            own = element.is_furniture and not (is_wrapper and element.tag not in _NEVER_WRAPPERS)
             element.is_furniture = own or element.parent.is_furniture
 
     def lines(self) -> Iterator[Line]:
@@ -181,7 +197,8 @@ class _Page:
         if source:
             text = unescape(_HUGE_REFERENCE.sub("\ufffd", source)) if "&" in source else source
             self._runs.append((text, self._current))
-            self._current.chars += len(text.strip())
+            self._current.chars += 0 if self._current.in_link else len(text.strip())
+            self._after_break &= text.isspace()
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -192,15 +209,19 @@ class _Page:
         parent = self._current
         if tag in _VOID:
             if tag in ("br", "hr"):
-                self._runs.append((" " if tag == "br" else None, parent))
+                # One line break is white space, and two in a row end a paragraph.
+                is_space = tag == "br" and not self._after_break
+                self._runs.append((" ", parent) if is_space else (None, Element(tag)))
+                self._after_break = True
             return
 
-        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         style = hash((parent.style, tag, named.get("class")))
         element = Element(tag, style, parent, parent.block, parent.container, parent.article)
         element.in_link, element.has_headline = parent.in_link or tag == "a", tag == "h1"
-        element.is_furniture = _is_furniture(tag, named, in_article=bool(parent.article))
-        if tag in ("article", "main") and not (parent.article and parent.article.tag == "article"):
+        within = parent.article and parent.article.tag
+        element.is_furniture = _is_furniture(tag, named, within)
+        if tag in ("article", "main") and within != "article":
             element.article = element
         element.runs = range(len(self._runs), len(self._runs))
         if tag in _BLOCKS:
@@ -229,15 +250,20 @@ class _Page:
         return element.tag
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    marks = {tag} & _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body", "main"):
-        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+def _is_furniture(tag: str, attributes: dict[str, str], within: str | None) -> bool:
+    """Within an article, a header holds its headline, and another article is a comment on it."""
+    excused = {"header"} if within else set()
+    if tag in _FURNITURE_TAGS and tag not in excused or tag == within == "article":
+        return True
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        return True
+    # The id of a heading is usually made from its words.
+    names = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    for label in " ".join(attributes.get(name, "") for name in names).split():
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+        marks = words - ({"header"} if words & _ARTICLE_WORDS else excused)
+        if marks & _FURNITURE_WORDS and not label.startswith(_DESCRIPTIVE_PREFIXES):
             return True
-        # The id of a heading is usually made from its words.
-        names = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "role", "id")
-        for label in " ".join(attributes.get(name, "") for name in names).split():
-            if not label.startswith(_DESCRIPTIVE_PREFIXES):
-                marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", label))
-    # An article's own header holds its headline.
-    return bool(marks - {"header"} if in_article else marks)
+    return False

@@ -44,6 +44,13 @@ def test_without_a_headline_only_surges_continue_the_article():
         f"<div>{BODY}</div><section>{f'<article><p>{ASIDE * 2}</article>' * 2}</section>",
         f"<div><div><h1>Title</h1></div><div><p>{ONE}<div class=ad><p>Buy</div><p>Yes.</div>"
         f"<div><p>{TWO}</div></div><div><div><p>{ASIDE}</div></div>",
+        f"<div><h1>Title</h1>{ONE}<br><br>Yes.<br/> <br/>{TWO}</div><div>{ASIDE}</div>",
+        f"<main><h1>Title</h1><article>{BODY[14:]}</article><section><p>{ASIDE}</section></main>",
+        f"<article>{BODY}<section><h3>2 Comments</h3><div><p>{ASIDE}</div></section></article>",
+        f"<article>{BODY}<article><p>{ASIDE}</article></article>",
+        f"<div><div class=post-header><h1>Title</h1></div><div>{BODY[14:]}</div></div>",
+        f"<div>{BODY}<div class=adBox>Buy</div><div class=userComment>{ASIDE}</div></div>",
+        f"<div class=layout-sidebar>{BODY}</div><div class=comments>{ASIDE * 9}</div>",
         f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{ASIDE}</aside>",
         f"<div class='has-sidebar'>{BODY}<div id=comments><p>{ASIDE * 9}</div></div>",
         f"<form><div class='cookie-notice'>{ASIDE}</div>{BODY}</form>",
