@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ def sql_definition(function: Callable) -> str | None:
     The statement lies beside the job's module under the job's name, and builds on the shared terms
     in ``sources/common_terms.sql``. It says what is computed, with no regard for scale.
     """
-    statement = files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
+    statement = Path(inspect.getmodule(function).__file__).with_name(f"{function.__name__}.sql")
     if not statement.is_file():
         return None
     terms = (files("factorloom.sources") / "common_terms.sql").read_text()
