@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 from factorloom.functions.arrays import bounded_slices
 
 # Working arrays are some twenty times the size of the text that they describe.
-_SLICE_BYTES = 2 << 20
+SLICE_BYTES = 2 << 20
 
 
-def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of a batch that hold whole texts of about ``limit`` bytes together."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.llm.batches import SLICE_BYTES
 from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import Written
 from factorloom.sources.tables import table_path
@@ -14,12 +15,24 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan ``documents``, ``labels``, ``pages`` or ``embeddings`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's batches suit short rows. Of documents they hold tens of megabytes, which both the JVM
+    and the worker then buffer several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def text_of(column: str) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

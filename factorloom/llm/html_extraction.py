@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.errors import InvalidSetting
-from factorloom.llm.corpus import read_corpus, text_of
+from factorloom.llm.corpus import read_corpus, text_of, use_small_batches
 from factorloom.llm.html_lines import page_lines
 
 # So many times more text is needed to be preferred to the text under a headline.
@@ -37,6 +37,7 @@ def extract_main_text(
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), window, surge) for html in htmls), pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", extract(text_of(html_col)))
 
 

@@ -15,7 +15,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import attach, read_corpus, row_key, text_of, unused_name
+from factorloom.llm.corpus import (
+    attach,
+    read_corpus,
+    row_key,
+    text_of,
+    unused_name,
+    use_small_batches,
+)
 from factorloom.llm.family_links import verify_candidates
 from factorloom.llm.join_params import JoinParams
 from factorloom.llm.prefix_index import find_candidates
@@ -73,6 +80,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tidy
 def _join(docs: DataFrame, params: JoinParams, id_col: str, text_col: str) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         row_key(id_col, text_col).alias("row_key"),

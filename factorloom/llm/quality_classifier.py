@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import from_matrix, to_matrix
 from factorloom.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
-from factorloom.llm.corpus import read_corpus, text_of
+from factorloom.llm.corpus import read_corpus, text_of, use_small_batches
 from factorloom.llm.text_features import FEATURES, text_features
 from factorloom.sources.scratch import materialize, scratch_scope
 
@@ -25,6 +25,7 @@ def describe_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             features = from_matrix(text_features(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(describe, f"doc_id {id_type}, features array<float>")

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from factorloom.errors import InvalidSetting
 from factorloom.functions.arrays import bounded_slices, unpack_lists
 from factorloom.llm.batches import string_bytes, text_slices
-from factorloom.llm.corpus import read_corpus, text_of, unused_name
+from factorloom.llm.corpus import read_corpus, text_of, unused_name, use_small_batches
 from factorloom.llm.piece_model import MARKER, PieceModel, without_normalizer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -157,6 +157,7 @@ def encode(
     any model does to the marker character itself. Each Python worker encodes on ``threads``
     threads, as set by its first use.
     """
+    use_small_batches(docs.sparkSession)
     flags = ["parity", "round_trip"] if verify else []
     fields = ", ".join(["token_ids: array<int>", *(f"{flag}: boolean" for flag in flags)])
 
@@ -166,6 +167,7 @@ def encode(
         for texts in batches:
             for part in text_slices(texts):
                 yield codec.encode(texts[part], verify)
+                pa.default_memory_pool().release_unused()
 
     name = unused_name()
     result = F.col(name)
@@ -188,6 +190,7 @@ def decode(rows: DataFrame, codec: PieceCodec, ids_col: str = "token_ids") -> Da
             for part in bounded_slices(lengths, _IDS_AT_ONCE):
                 yield codec.decode(lists[part])
 
+    use_small_batches(rows.sparkSession)
     return rows.withColumn("decoded", decode_all(F.col(ids_col)))
 
 

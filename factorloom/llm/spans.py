@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.llm.corpus import use_small_batches
 from factorloom.sources.tables import arrow_schema, struct_type
 
 
@@ -19,6 +20,7 @@ def search_texts(
     ``search`` sees only the texts in which the RE2 pattern ``hint`` occurs. That test runs on whole
     batches in linear time, and must pass every text that could hold a finding.
     """
+    use_small_batches(rows.sparkSession)
     finding = pa.struct(arrow_schema(schema))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
