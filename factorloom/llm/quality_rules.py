@@ -180,13 +180,15 @@ def _repeat_words(words: Column) -> Column:
         start = number.bitwiseAND(0x7FFFFFFF).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    def covered(found: Column) -> Column:
-        return F.sequence(found["start"], found["start"] + 2)
+    def covered(starts: Column) -> Column:
+        """Each window adds its words up to where the next one starts."""
+        gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(3)))
 
     numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), packed)
     suspects = _with_repeated_key(numbers, lambda number: F.shiftright(number, 32))
     repeated = _with_repeated_key(F.transform(suspects, spelled), lambda found: found["words"])
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column:
