@@ -7,6 +7,7 @@ and position filters (Xiao, Wang, Lin and Yu, 2008) then discard nearly all bloc
 that matches. Executors run Spark's own functions only.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -20,7 +21,6 @@ from factorloom.errors import InvalidSetting
 from factorloom.llm.corpus import attach, let, read_corpus, row_key, text_of
 from factorloom.llm.license_templates import PHRASES, TEMPLATES
 from factorloom.sources.scratch import materialize, tidy
-from factorloom.sources.tables import small_table
 
 Templates = Mapping[str, Sequence[str]]
 
@@ -30,6 +30,7 @@ _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD = f"[^{_SEPARATORS}]+"
 # A block ends with a line that ends a sentence or has no word, so wrapped lines stay together.
 _BLOCK_END = rf"\n(?:(?<=[.!?]\r?\n)|[{_SEPARATORS}&&[^\n]]*+\n)"
+_INDEX = "array<struct<rank bigint, label string, variant int, template array<bigint>, needed int>>"
 
 
 @tidy
@@ -128,17 +129,14 @@ def _join(
 ) -> DataFrame:
     rank_of = {word: rank for rank, word in enumerate(by_rarity, 1)}
     entries = []
-    for name, words in wordings.items():
+    for (label, variant), words in wordings.items():
         ranks, needed = sorted(map(rank_of.get, words)), ceil(threshold * len(words))
-        prefix = ranks[: len(ranks) - needed + 1]
-        entries += [(rank, *name, ranks, needed) for rank in prefix]
-    index = small_table(
-        blocks.sparkSession,
-        entries,
-        "rank bigint, label string, variant int, template array<bigint>, needed int",
-    )
-    indexed = sorted({by_rarity[entry[0] - 1] for entry in entries})
-    shortest = min(entry[-1] for entry in entries)
+        template = {"label": label, "variant": variant, "template": ranks, "needed": needed}
+        entries += [{"rank": rank, **template} for rank in ranks[: len(ranks) - needed + 1]]
+    listed = F.from_json(F.lit(json.dumps(entries)), _INDEX)
+    index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    indexed = sorted({by_rarity[entry["rank"] - 1] for entry in entries})
+    shortest = min(entry["needed"] for entry in entries)
 
     ranked = F.transform("words", lambda word: F.array_position(F.lit(by_rarity), word))
     probes = (
