@@ -8,7 +8,9 @@ one kept would have been met with the requested probability (Aumüller and other
 so recall holds for any size and shape of data without tuning.
 
 Vectors are dealt by hash into shards of bounded size, which also spreads any number of equal ones.
-Each shard has its own forest, through which the queries stream in blocks.
+A task builds one shard's forest and answers one bounded block of queries. Shards are searched in
+growing waves, and a query carries its worst kept distance into the next wave. Most shards can
+therefore stop at long prefixes, and return only what improves on the answer so far.
 """
 
 from collections.abc import Iterator
@@ -25,9 +27,13 @@ from factorloom.errors import InvalidSetting
 from factorloom.functions.arrays import run_starts, spans_to_indices, to_matrix
 from factorloom.llm.corpus import read_corpus
 from factorloom.operators.ordering import top_per_key
+from factorloom.sources.scratch import materialize, tidy
+from factorloom.sources.tables import small_table
 
 _HASH_BITS = 48
-_RUN_COLUMNS = ("shard", "width", "asks")
+_WAVE_GROWTH = 8
+_RUN_COLUMNS = ("tile", "width", "asks")
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -35,19 +41,22 @@ class ForestParams:
     """``recall`` is the least probability with which each true neighbour is found.
 
     At 1 every query ascends to the roots, which is an exact search. More ``trees`` let it stop at
-    longer prefixes. A task holds about ``shard_rows`` vectors.
+    longer prefixes. A task holds about ``shard_rows`` vectors and answers ``block_queries``.
     """
 
     recall: float = 0.95
     trees: int = 96
     shard_rows: int = 16_384
+    block_queries: int = 65_536
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (0 < self.recall <= 1 and 1 <= self.trees < 2**15 and self.shard_rows >= 1):
+        sizes = self.trees, self.shard_rows, self.block_queries
+        if not (0 < self.recall <= 1 and min(sizes) >= 1 and self.trees < 2**15):
             raise InvalidSetting(f"out of range: {self}")
 
 
+@tidy
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -62,25 +71,18 @@ def nearest_neighbours(
     that are null, empty, zero or not finite throughout take no part. Only vectors of one length
     are compared. A repeated row counts once, and an id with several vectors by its nearest.
     """
-    indexed, asked = (_usable(frame, id_col, vector_col) for frame in (vectors, queries))
-    shards = max(1, ceil(vectors.count() / params.shard_rows))
-    own_shard = F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    dealt = indexed.select("*", own_shard.alias("shard"), F.lit(0).alias("asks")).unionByName(
-        asked.select("*", every_shard.alias("shard"), F.lit(1).alias("asks"))
-    )
-    found = (
-        dealt.withColumn("width", F.size("vector"))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", "width", "asks", "id")
-        .mapInArrow(
-            lambda batches: _search_shards(batches, count, params),
-            "query_id bigint, vec_id bigint, score double",
-        )
-    )
-    best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = top_per_key(best, ["query_id"], ["score", "vec_id"], count)
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    indexed, asked = (materialize(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
+    shards = ceil(indexed.rows / params.shard_rows)
+    blocks = max(1, ceil(asked.rows / params.block_queries))
+    best = small_table(vectors.sparkSession, [], f"{_FOUND}, position int")
+    for wave in _waves(shards):
+        radii = best.where(f"position = {count}").selectExpr("query_id AS id", "score AS radius")
+        tiles = _tiles(indexed.frame, asked.frame.join(radii, "id", "left"), wave, shards, blocks)
+        found = tiles.mapInArrow(lambda batches: _search_tiles(batches, count, params), _FOUND)
+        pairs = found.union(best.drop("position")).groupBy("query_id", "vec_id")
+        nearest = pairs.agg(F.min("score").alias("score"))
+        best = materialize(top_per_key(nearest, ["query_id"], ["score", "vec_id"], count)).frame
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 def measure_recall(
@@ -108,14 +110,43 @@ def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return typed.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)").distinct()
 
 
+def _waves(shards: int) -> Iterator[range]:
+    done = 0
+    while done < shards:
+        wave = range(done, min(shards, _WAVE_GROWTH * max(done, 1)))
+        yield wave
+        done = wave.stop
+
+
+def _tiles(
+    vectors: DataFrame, queries: DataFrame, wave: range, shards: int, blocks: int
+) -> DataFrame:
+    """One partition for each shard of the wave and block of queries, the vectors first."""
+    shard = f"pmod(xxhash64(id, vector), {shards}) - {wave.start}"
+    n_tiles = len(wave) * blocks
+    held = vectors.where(f"{shard} BETWEEN 0 AND {len(wave) - 1}").selectExpr(
+        "*", f"explode(sequence(({shard}) * {blocks}, ({shard} + 1) * {blocks} - 1)) AS tile"
+    )
+    asking = queries.selectExpr(
+        "*", f"explode(sequence(pmod(xxhash64(id), {blocks}), {n_tiles - 1}, {blocks})) AS tile"
+    )
+    return (
+        held.withColumn("asks", F.lit(0))
+        .unionByName(asking.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+        .withColumns({"width": F.size("vector"), "tile": F.col("tile").cast("int")})
+        .repartitionById(n_tiles, "tile")
+        .sortWithinPartitions(*_RUN_COLUMNS, "id")
+    )
+
+
 class Forest:
     """The trees of one shard, as one sorted array of tree numbers followed by hash strings."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, params: ForestParams):
         self._ids, self._vectors, self._params = ids, vectors, params
         self._centre = vectors.mean(axis=0)
-        radii = np.linalg.norm(vectors - self._centre, axis=1)
-        self._radii = radii.min(), radii.max()
+        self._lengths, self._directions = _polar(vectors - self._centre)
+        self._shortest, self._longest = float(self._lengths.min()), float(self._lengths.max())
         shape = params.trees, vectors.shape[1], _HASH_BITS
         self._planes = np.random.default_rng(params.seed).standard_normal(shape)
         strings = self.strings(vectors)
@@ -130,65 +161,87 @@ class Forest:
         return np.array(hashes, np.int64) | np.arange(len(hashes))[:, None] << _HASH_BITS
 
     def search(
-        self, query_id: int, query: np.ndarray, strings: np.ndarray, count: int
+        self, query_id: int, query: np.ndarray, strings: np.ndarray, radius: float, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest vectors found, given the query's hash strings."""
+        """The ids and distances of the nearest found within ``radius``, given a query's strings."""
         ids, distances = np.empty(0, np.int64), np.empty(0)
-        seen = self._ids == query_id
+        length, direction = _polar(query - self._centre)
+        for depth, rows in self._ascend(strings, self._ids == query_id):
+            if len(rows := self._may_be_within(rows, length, direction, radius)):
+                measured = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
+                ids, distances = np.append(ids, self._ids[rows]), np.append(distances, measured)
+                order = np.lexsort((ids, distances))
+                best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
+                ids, distances = ids[best], distances[best]
+                radius = distances[-1] if len(ids) == count else radius
+            if self._is_enough(float(length), float(radius), depth):
+                break
+        return ids, distances
+
+    def _ascend(self, strings: np.ndarray, seen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each prefix length from the longest match down, and the rows that it adds in any tree."""
         low = high = np.searchsorted(self._sorted, strings)
         for depth in range(self._longest_match(strings, low), -1, -1):
             free_bits = (1 << (_HASH_BITS - depth)) - 1
             new_low = np.searchsorted(self._sorted, strings & ~free_bits)
             new_high = np.searchsorted(self._sorted, strings | free_bits, side="right")
-            gained = spans_to_indices(np.r_[new_low, high], np.r_[low - new_low, new_high - high])
+            gained = np.concatenate([low - new_low, new_high - high])
+            before = seen.copy()
+            seen[self._rows.take(spans_to_indices(np.concatenate([new_low, high]), gained))] = True
             low, high = new_low, new_high
+            yield depth, np.flatnonzero(seen ^ before)
 
-            before = seen.copy()
-            seen[self._rows[gained]] = True
-            rows = np.flatnonzero(seen & ~before)
-            measured = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
-            near = measured <= (distances[-1] if len(ids) == count else np.inf)
-            ids, distances = np.r_[ids, self._ids[rows[near]]], np.r_[distances, measured[near]]
-            best = np.lexsort((ids, distances))[:count]
-            ids, distances = ids[best], distances[best]
-            if len(ids) == count and self._is_enough(query, distances[-1], depth):
-                break
-        return ids, distances
+    def _may_be_within(
+        self, rows: np.ndarray, length: float, direction: np.ndarray, radius: float
+    ) -> np.ndarray:
+        """Rule out far rows by a single-precision cosine, leaving room for all its rounding."""
+        lengths, cosines = self._lengths.take(rows), self._directions.take(rows, axis=0) @ direction
+        slack = (len(direction) + 4) * 2.0**-23
+        least = (lengths**2 + length**2) * (1 - slack) - 2 * length * lengths * cosines
+        return rows[~(np.isfinite(least) & (least > radius * radius))]
 
     def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
         beside = self._sorted.take([places - 1, places], mode="clip")
         return max(0, _HASH_BITS - int((beside ^ strings).min()).bit_length())
 
-    def _is_enough(self, query: np.ndarray, distance: float, depth: int) -> bool:
-        """Whether any vector within ``distance`` is likely to share ``depth`` bits in some tree."""
-        own = float(np.linalg.norm(query - self._centre))
-        # Seen from the centre, such a vector makes the widest angle with the query at this radius.
-        radius = float(np.clip(sqrt(max(own * own - distance * distance, 0)), *self._radii))
-        if not own * radius:
+    def _is_enough(self, own: float, radius: float, depth: int) -> bool:
+        """Whether any vector within ``radius`` is likely to share ``depth`` bits in some tree.
+
+        ``own`` is the query's distance from the centre.
+        """
+        # Seen from the centre, such a vector makes the widest angle with the query at this length.
+        length = min(max(sqrt(max(own * own - radius * radius, 0)), self._shortest), self._longest)
+        if not own * length:
             return False
-        cosine = (own * own + radius * radius - distance * distance) / (2 * own * radius)
+        cosine = (own * own + length * length - radius * radius) / (2 * own * length)
         same_bit = 1 - acos(min(1.0, max(-1.0, cosine))) / pi
         return (1 - same_bit**depth) ** self._params.trees < 1 - self._params.recall
 
 
-def _search_shards(
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths, and directions in single precision. A zero vector keeps a zero direction."""
+    lengths = np.linalg.norm(vectors, axis=-1)
+    return lengths, (vectors / np.where(lengths > 0, lengths, 1)[..., None]).astype(np.float32)
+
+
+def _search_tiles(
     batches: Iterator[pa.RecordBatch], count: int, params: ForestParams
 ) -> Iterator[pa.RecordBatch]:
     """Rows come sorted, so that a forest's vectors are followed by its queries."""
     forest, built_for = None, None
-    for (shard, width, asks), runs in groupby(chain.from_iterable(map(_runs, batches)), _run_key):
+    for (tile, width, asks), runs in groupby(chain.from_iterable(map(_runs, batches)), _run_key):
         if not asks:
             rows = pa.Table.from_batches(runs)
             forest = Forest(rows["id"].to_numpy(), to_matrix(rows["vector"], width), params)
-            built_for = shard, width
-        elif built_for == (shard, width):
-            for block in runs:
-                queries = to_matrix(block["vector"], width)
-                yield _answer(forest, block["id"].to_numpy(), queries, count)
+            built_for = tile, width
+        elif built_for == (tile, width):
+            yield from (_answer(forest, block, width, count) for block in runs)
 
 
-def _answer(forest: Forest, ids: np.ndarray, queries: np.ndarray, count: int) -> pa.RecordBatch:
-    asked = zip(ids, queries, forest.strings(queries).T)
+def _answer(forest: Forest, block: pa.RecordBatch, width: int, count: int) -> pa.RecordBatch:
+    ids, queries = block["id"].to_numpy(), to_matrix(block["vector"], width)
+    radii = block["radius"].fill_null(np.inf).to_numpy()
+    asked = zip(ids, queries, forest.strings(queries).T, radii)
     found, distances = zip(*(forest.search(*query, count) for query in asked))
     return pa.record_batch(
         {

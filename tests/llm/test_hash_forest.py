@@ -59,6 +59,38 @@ def test_shards_and_blocks_lose_nothing_and_ties_go_to_the_smaller_id(spark):
     assert sorted(found) == list(true_neighbours(vectors, 20))
 
 
+def test_waves_and_blocks_of_queries_lose_nothing(spark):
+    vectors = shaped("far clusters")[:400]
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    params = ForestParams(recall=1, trees=2, shard_rows=40, block_queries=7)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), params=params).collect()
+    assert sorted(found) == list(true_neighbours(vectors, 20))
+
+
+def test_recall_holds_when_later_waves_stop_early(spark):
+    vectors = shaped("sphere")
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    params = ForestParams(shard_rows=40)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), params=params)
+    assert recall(found.collect(), vectors, 20) >= 0.95
+
+
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    rows = [(1, [1.0, step / 100]) for step in range(1, 13)]
+    rows += [(number, [1.0, float(number)]) for number in (0, 2, 3, 4)]
+    table = small_table(spark, rows, SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 3).collect()
+    assert sorted(found) == [(0, 1, 1, 0.01), (0, 2, 2, 2.0), (0, 3, 3, 3.0)]
+
+
+def test_differences_below_single_precision_decide_the_order(spark):
+    vectors = shaped("sphere")[:4].repeat(50, axis=0) + 1e-10 * shaped("mixed lengths")[:200]
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    params = ForestParams(recall=1, trees=2, shard_rows=20)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), params=params)
+    assert sorted(found.collect()) == list(true_neighbours(vectors, 20))
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (2, [1.0, 2.0, 3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
