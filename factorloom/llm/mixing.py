@@ -2,7 +2,8 @@
 
 Every document gets a random key from a hash. A source's documents are range-sorted by it, so even
 the largest source is spread over many tasks, and running totals of their sizes show where the
-budget ends. A budget beyond the source's size repeats the whole source first.
+budget ends. A budget beyond the source's size repeats the whole source first. Only keys and
+sizes are sorted: a text is taken where it lies, by comparing its key with its source's cut.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from factorloom.errors import InvalidSetting
 from factorloom.llm.corpus import (
     WHITE_SPACE,
+    WORD,
     read_corpus,
     row_key,
     text_of,
@@ -65,38 +67,11 @@ def plan_mix(
     of its own, a text without words is never taken, and repeated rows count separately. The plan
     depends on the rows and the seed alone, not on their order or partitioning.
     """
-    source = F.col(source_col).cast("string")
-    sized = materialize(
-        docs.select(
-            F.col(id_col).alias("doc_id"),
-            source.alias("source"),
-            # Never null, and ordered like the sources with null last.
-            F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("source_key"),
-            row_key(id_col, text_col, source_col).alias("row_key"),
-            word_count(text_of(text_col)).alias("size"),
-            # Lets the ranges divide even the copies of one row, which are interchangeable.
-            F.monotonically_increasing_id().alias("copy"),
-        )
-    )
-    targets = _source_targets(sized.frame, recipe)
-    drawn = sized.frame.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row_key"))
-    order = ["draw", "row_key", "copy"]
-    summed = running_totals(drawn, ["source_key"], order, reached=F.col("size"))
-
-    budget = "CAST(round(target) AS bigint)"
-    whole_epochs = f"{budget} DIV source_size"
-    last_epoch = f"least(size, greatest(0, {budget} % source_size - (reached - size)))"
-    return lookup(summed, targets.frame, "source_key", rows=targets.rows, width=16).selectExpr(
-        "doc_id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        f"IF(size = 0, 0, ({whole_epochs}) * size + {last_epoch}) AS taken",
-        "row_key",
-    )
+    plan = _plan(docs, recipe, id_col, text_col, source_col)
+    return plan.select("doc_id", "source", "size", "source_size", "target", "taken", "row_key")
 
 
+@tidy
 def mix(
     docs: DataFrame,
     recipe: Recipe = Recipe(),
@@ -107,27 +82,38 @@ def mix(
     """The mix itself: each row once for every ``epoch`` that :func:`plan_mix` takes it in.
 
     ``taken_text`` is the row's text, or its first words where a source's budget ends inside it.
+    While one row per source fits the broadcast limit, no text is shuffled but those at the cuts.
     """
-    key, decision = unused_name(), unused_name()
-    decisions = (
-        plan_mix(docs, recipe, id_col, text_col, source_col)
+    source, cut, taken = unused_name(), unused_name(), unused_name()
+    plan = materialize(
+        _plan(docs, recipe, id_col, text_col, source_col)
         .where("taken > 0")
-        .select(F.col("row_key").alias(key), F.struct("size", "taken").alias(decision))
+        .select(F.col("source_key").alias(source), "row_key", "size", "whole_epochs", "taken")
+    ).frame
+    goes_further = F.expr("taken > whole_epochs * size")
+    last = F.max(F.when(goes_further, _place(F.col("row_key"), recipe))).alias("place")
+    whole = F.max("whole_epochs").alias("whole_epochs")
+    cuts = materialize(plan.groupBy(source).agg(F.struct(whole, last).alias(cut)))
+    planned, marked = (
+        lookup(rows, cuts.frame, source, rows=cuts.rows, width=20).drop(source)
+        for rows in (plan, docs.withColumn(source, _source_key(source_col)))
     )
-    distinct = docs.withColumn(key, row_key(id_col, text_col, source_col)).dropDuplicates([key])
-    is_hot = HotKeys(decisions).is_hot([key])
-    hot, cold = decisions.where(is_hot), decisions.where(~is_hot)
 
-    size, taken = F.col(decision)["size"], F.col(decision)["taken"]
-    words_left = taken - (F.col("epoch") - 1) * size
-    text = F.col(text_col)
+    key, text = row_key(id_col, text_col, source_col), F.col(text_col)
+    place, end = _place(key, recipe), F.col(cut)["place"]
+    epochs = F.col(cut)["whole_epochs"] + F.when(place < end, 1).otherwise(0)
+    off_cut = marked.where(~place.eqNullSafe(end) & (epochs > 0) & text.rlike(WORD))
+    at_cut = _as_planned(
+        marked.where(place == end), key, planned.where(F.col("row_key") == end["row_key"]), taken
+    )
+    last_epoch, words = F.col(taken)["epochs"], F.col(taken)["last_words"]
+    is_short = (F.col("epoch") == last_epoch) & (words > 0)
     return (
-        split_join(hot, cold, distinct, is_hot, [key], "inner")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(taken / size))))
-        .withColumn(
-            "taken_text", F.when(words_left < size, _first_words(text, words_left)).otherwise(text)
-        )
-        .drop(key, decision)
+        off_cut.withColumn(taken, _taken(epochs, F.lit(0)))
+        .union(at_cut)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), last_epoch)))
+        .withColumn("taken_text", F.when(is_short, _first_words(text, words)).otherwise(text))
+        .drop(cut, taken)
     )
 
 
@@ -137,6 +123,61 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def _source_key(source_col: str) -> Column:
+    """Never null, and ordered like the sources with null last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col(source_col).cast("string")), F.lit("1"))
+
+
+def _place(key: Column, recipe: Recipe) -> Column:
+    """Where a row stands in its source's random order."""
+    return F.struct(F.xxhash64(F.lit(recipe.seed), key).alias("draw"), key.alias("row_key"))
+
+
+def _taken(epochs: Column, last_words: Column) -> Column:
+    """A row's number of epochs, and the words taken in the last one; 0 for all."""
+    return F.struct(epochs.alias("epochs"), last_words.cast("long").alias("last_words"))
+
+
+def _plan(
+    docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str
+) -> DataFrame:
+    sized = materialize(
+        docs.select(
+            F.col(id_col).alias("doc_id"),
+            F.col(source_col).cast("string").alias("source"),
+            _source_key(source_col).alias("source_key"),
+            row_key(id_col, text_col, source_col).alias("row_key"),
+            word_count(text_of(text_col)).alias("size"),
+            # Lets the ranges divide even the copies of one row, which are interchangeable.
+            F.monotonically_increasing_id().alias("copy"),
+        )
+    )
+    targets = _source_targets(sized.frame, recipe)
+    drawn = sized.frame.withColumn("draw", _place(F.col("row_key"), recipe)["draw"])
+    order = ["draw", "row_key", "copy"]
+    summed = running_totals(drawn, ["source_key"], order, reached=F.col("size"))
+
+    budget = "CAST(round(target) AS bigint)"
+    last_epoch = f"least(size, greatest(0, {budget} % source_size - (reached - size)))"
+    return (
+        lookup(summed, targets.frame, "source_key", rows=targets.rows, width=16)
+        .withColumn("whole_epochs", F.expr(f"{budget} DIV greatest(source_size, 1)"))
+        .withColumn("taken", F.expr(f"IF(size = 0, 0, whole_epochs * size + {last_epoch})"))
+    )
+
+
+def _as_planned(docs: DataFrame, key: Column, plan: DataFrame, name: str) -> DataFrame:
+    """One row for each of the plan's, since a cut may treat the copies of a row differently."""
+    on = unused_name()
+    taken = _taken(F.expr("(taken + size - 1) DIV size"), F.expr("taken % size"))
+    decisions = plan.select(F.col("row_key").alias(on), taken.alias(name))
+    distinct = docs.withColumn(on, key).dropDuplicates([on])
+    is_hot = HotKeys(decisions).is_hot([on])
+    hot, cold = decisions.where(is_hot), decisions.where(~is_hot)
+    joined = split_join(hot, cold, distinct, is_hot, [on], "inner")
+    return joined.selectExpr(f"* EXCEPT ({on}, {name})", name)
+
+
 def _source_targets(sized: DataFrame, recipe: Recipe) -> Materialized:
     """``source_size`` and ``target`` per ``source_key``, for any number of sources.
 
