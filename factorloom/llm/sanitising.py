@@ -4,7 +4,8 @@ Masking an address is of little use if the name beside it appears with no other
 Sánchez and Batet, "C-sanitized" (2016), the corpus itself measures this. An entity c carries the
 information IC(c) = -log p(c), of which a term t discloses PMI(c, t) = log p(c, t) / (p(c) p(t)).
 A term that discloses too large a share is replaced by its first broader term that does not, and is
-removed if there is none. Probabilities are shares of all documents.
+removed if there is none. Probabilities are shares of all distinct texts, since copying a text says
+nothing new about its words.
 """
 
 import re
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from factorloom.llm import identifiers
 from factorloom.llm.corpus import attach, read_corpus, row_key, text_of, unused_name
 from factorloom.llm.spans import masked, search_texts, span_report
+from factorloom.operators.lookup import lookup
 from factorloom.sources.scratch import materialize, tidy
 from factorloom.sources.tables import arrow_schema
 
@@ -30,9 +32,10 @@ REMOVED = "[REMOVED]"
 _TERM = re.compile(r"\w+")
 _SPAN = "kind string, start int, end int, replacement string"
 _EVIDENCE = (
-    "entities array<string>, terms array<string>,"
-    " nearby array<struct<entity: string, term: string, passage: bigint>>"
+    "digest binary, entities array<string>, terms array<string>,"
+    " nearby array<struct<entity: string, term: string>>"
 )
+_PSEUDO_COUNT = 0.5
 _TERMS_IN_MEMORY = 500_000
 
 
@@ -42,15 +45,13 @@ class Policy:
 
     Direct identifiers are always protected, and so are the ``protected`` words and phrases, in any
     case. A term occurs with an entity if it stands within ``window`` words of it. It is unsafe if
-    it discloses ``most_disclosure`` of the entity's information or more, on the evidence of at
-    least ``least_passages`` differently worded passages; copies of one passage prove nothing.
+    it discloses ``most_disclosure`` of the entity's information or more, however rare either is.
     ``broader`` maps lower-case terms to more general ones. Numbers generalise by losing digits.
     """
 
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     most_disclosure: float = 0.9
-    least_passages: int = 3
     window: int = 8
 
     @property
@@ -99,8 +100,8 @@ def find_personal_data(
 
     Protected entities come first, by kind and start. Spans of the kind ``term`` follow: all places
     where the text has a term that is unsafe for one of its own entities. A text that mentions no
-    entity is therefore left alone, and it has an empty list, like a null or empty one. Repeated
-    rows count as documents but not as further passages, and get the same spans.
+    entity is therefore left alone, and it has an empty list, like a null or empty one. Copies
+    of a text count once, and get the same spans.
     """
     texts = _texts(docs, id_col, text_col)
     evidence = _evidence(texts, policy)
@@ -159,38 +160,60 @@ def _evidence(texts: DataFrame, policy: Policy) -> DataFrame:
             return
         matches = list(_TERM.finditer(_blanked(text, mentions)))
         words, starts = [match[0] for match in matches], [match.start() for match in matches]
-        entities, nearby = set(), {}
+        entities, nearby = set(), set()
         for kind, start, _, spelling in mentions:
             entities.add(entity := xxhash.xxh3_128_hexdigest(f"{kind}:{spelling}".encode()))
             place = bisect_left(starts, start)
             around = words[max(0, place - policy.window) : place + policy.window]
-            passage = xxhash.xxh3_64_intdigest(" ".join(around).lower().encode()) >> 1
-            nearby.update({(entity, term): passage for term in policy.concepts(around)})
-        pairs = [(*pair, passage) for pair, passage in nearby.items()]
-        yield list(entities), list(policy.concepts(words)), pairs
+            nearby.update((entity, term) for term in policy.concepts(around))
+        digest = xxhash.xxh3_128_digest(text.encode())
+        yield digest, list(entities), list(policy.concepts(words)), list(nearby)
 
     return materialize(search_texts(texts, policy.hint, describe, _EVIDENCE)).frame
 
 
 def _disclosures(texts: DataFrame, evidence: DataFrame, policy: Policy) -> DataFrame:
+    distinct, n_texts = _without_copies(texts)
+    evidence = evidence.dropDuplicates(["digest"])
     together = (
         evidence.selectExpr("inline(nearby)")
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("passage").alias("n_passages"))
-        .where(F.col("n_passages") >= policy.least_passages)
+        .agg(F.count("*").alias("n_both"))
     )
-    entities = evidence.selectExpr("explode(entities) AS entity").groupBy("entity").count()
-    n_documents = float(texts.count())
-    information = F.log(n_documents / F.col("count"))
-    mutual_information = F.log(n_documents * F.col("n_both") / F.col("count") / F.col("n_term"))
+    mentions = evidence.selectExpr("explode(entities) AS entity")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
     return (
-        together.join(_term_frequencies(texts, policy), "term")
+        together.join(_term_frequencies(distinct, policy), "term")
         .join(entities, "entity")
-        .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+        .select("entity", "term", _disclosure(n_texts).alias("disclosure"))
         .where(F.round("disclosure", 12) >= policy.most_disclosure)
     )
 
 
+def _disclosure(n_texts: float) -> Column:
+    """PMI over IC, from the numbers of texts ``n_entity``, ``n_term`` and ``n_both``.
+
+    A much-mentioned entity meets many rare words by chance. So a term's count is smoothed by up to
+    half a text, in proportion to the entity's texts that lack it. A term that accompanies every
+    mention loses nothing, even if there is only one.
+    """
+    n_entity, n_both = F.col("n_entity"), F.col("n_both")
+    smoothed = F.col("n_term") + _PSEUDO_COUNT * (1 - n_both / n_entity)
+    return F.try_divide(F.log(n_texts * n_both / n_entity / smoothed), F.log(n_texts / n_entity))
+
+
+def _without_copies(texts: DataFrame) -> tuple[DataFrame, float]:
+    """Each ``text`` once, and their number. Only those that share their hash are regrouped."""
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    single, copied = (
+        lookup(hashed, shared.frame, "hash", how, rows=shared.rows).select("text")
+        for how in ("left_anti", "left_semi")
+    )
+    distinct = single.union(materialize(copied.distinct()).frame)
+    return distinct, float(distinct.count())
+
+
 def _term_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     """In how many of all documents each term occurs.
 

@@ -69,7 +69,8 @@ def corpus():
 def test_disclosure_follows_the_corpus_counts(spark):
     found = disclosing_terms(documents(spark, corpus()))
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(
-        {"wexlow": 1, "90417": 1, "quixby": log(100 / 4) / log(100 / 3)}
+        {"wexlow": 1, "90417": 1, "quixby": log(96 / 4) / log(96 / 3)}
+        | dict.fromkeys(["copied", "zorbel", "line", "with"], 1)
     )
 
 
@@ -79,10 +80,24 @@ def test_unsafe_terms_are_generalised_or_removed(spark, at_any_size):
     found = by_id(sanitise(documents(spark, texts), policy))
     assert found[0].sanitised == "Write to [REMOVED] of town 9041* at [EMAIL] today"
     assert found[2].sanitised.endswith("Thanks, [REMOVED]")
-    assert found[4].sanitised == "Copied Zorbel line with [EMAIL]"
+    assert found[4].sanitised == "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [EMAIL]"
     assert all(found[i].sanitised == texts[i] for i in (3, *range(9, 100)))
 
 
+def test_a_single_mention_is_enough_to_remove_a_name(spark):
+    texts = ["Ask Vornik at vo@mail.example", "Ask Plimth at pl@mail.example", "pl@mail.example"]
+    texts += [f"Ask at desk{i}" for i in range(97)]
+    found = by_id(sanitise(documents(spark, texts)))
+    assert [found[i].sanitised for i in (0, 1)] == ["Ask [REMOVED] at [EMAIL]"] * 2
+
+
+def test_copies_of_a_text_do_not_make_its_ordinary_words_unsafe(spark):
+    texts = ["Regards, Vornik vo@mail.example"] * 500 + [f"Regards, desk{i}" for i in range(2)]
+    texts += [f"note{i}" for i in range(100)]
+    found = by_id(sanitise(documents(spark, texts)))
+    assert {found[i].sanitised for i in range(500)} == {"Regards, [REMOVED] [EMAIL]"}
+
+
 def test_named_entities_are_protected_too(spark):
     texts = [f"Case {word}: Blue Fever, given zentrapil" for word in ("one", "two", "three")]
     texts += ["a case of given blue feverfew"] * 20
