@@ -9,7 +9,6 @@ nothing new about its words.
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,10 +30,7 @@ REMOVED = "[REMOVED]"
 
 _TERM = re.compile(r"\w+")
 _SPAN = "kind string, start int, end int, replacement string"
-_EVIDENCE = (
-    "digest binary, entities array<string>, terms array<string>,"
-    " nearby array<struct<entity: string, term: string>>"
-)
+_EVIDENCE = "digest binary, entities array<string>, terms array<string>"
 _PSEUDO_COUNT = 0.5
 _TERMS_IN_MEMORY = 500_000
 
@@ -44,7 +40,7 @@ class Policy:
     """What is protected, and how strictly.
 
     Direct identifiers are always protected, and so are the ``protected`` words and phrases, in any
-    case. A term occurs with an entity if it stands within ``window`` words of it. It is unsafe if
+    case. A term occurs with an entity if it stands anywhere in the same text. It is unsafe if
     it discloses ``most_disclosure`` of the entity's information or more, however rare either is.
     ``broader`` maps lower-case terms to more general ones. Numbers generalise by losing digits.
     """
@@ -52,7 +48,6 @@ class Policy:
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     most_disclosure: float = 0.9
-    window: int = 8
 
     @property
     def hint(self) -> str:
@@ -89,7 +84,10 @@ def disclosing_terms(
 ) -> DataFrame:
     """Every unsafe ``term``, the hash of the ``entity`` it reveals, and its ``disclosure``."""
     texts = _texts(docs, id_col, text_col)
-    return _disclosures(texts, _evidence(texts, policy), policy)
+    evidence = _evidence(texts, policy)
+    entities = _entities(evidence)
+    disclosures, _ = _disclosures(texts, evidence, entities, policy)
+    return disclosures.join(entities, "cohort").select("entity", "term", "disclosure")
 
 
 @tidy
@@ -105,18 +103,16 @@ def find_personal_data(
     """
     texts = _texts(docs, id_col, text_col)
     evidence = _evidence(texts, policy)
-    mentioned = evidence.selectExpr("row_key", "explode(entities) AS entity")
-    revealing = (
-        evidence.selectExpr("row_key", "explode(terms) AS term")
-        .join(materialize(_disclosures(texts, evidence, policy)).frame, "term")
-        .join(mentioned, ["row_key", "entity"], "semi")
-    )
+    _, revealing = _disclosures(texts, evidence, _entities(evidence), policy)
     unsafe = unused_name()
+    by_text = materialize(
+        revealing.unionByName(evidence.select("digest"), allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.collect_set("term").alias(unsafe))
+    )
+    keys = evidence.select("row_key", "digest").distinct()
     findings = materialize(
-        revealing.select("row_key", "term")
-        .unionByName(evidence.select("row_key"), allowMissingColumns=True)
-        .groupBy("row_key")
-        .agg(F.collect_set("term").alias(unsafe)),
+        keys.join(by_text.frame, "digest").drop("digest"),
         mean_terms=F.avg(F.size(unsafe)),
     )
     width = 8 + round(3 * (findings.metrics["mean_terms"] or 0))
@@ -153,41 +149,64 @@ def _blanked(text: str, mentions: list[tuple]) -> str:
 
 
 def _evidence(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each text with an entity: its entities, its terms, and which stand near which."""
+    """For each text with an entity: a digest that its copies share, its entities and its terms."""
 
     def describe(text: str) -> Iterator[tuple]:
         if not (mentions := policy.mentions(text)):
             return
-        matches = list(_TERM.finditer(_blanked(text, mentions)))
-        words, starts = [match[0] for match in matches], [match.start() for match in matches]
-        entities, nearby = set(), set()
-        for kind, start, _, spelling in mentions:
-            entities.add(entity := xxhash.xxh3_128_hexdigest(f"{kind}:{spelling}".encode()))
-            place = bisect_left(starts, start)
-            around = words[max(0, place - policy.window) : place + policy.window]
-            nearby.update((entity, term) for term in policy.concepts(around))
-        digest = xxhash.xxh3_128_digest(text.encode())
-        yield digest, list(entities), list(policy.concepts(words)), list(nearby)
+        names = {f"{kind}:{spelling}" for kind, _, _, spelling in mentions}
+        entities = [xxhash.xxh3_128_hexdigest(name.encode()) for name in names]
+        terms = policy.concepts(_TERM.findall(_blanked(text, mentions)))
+        yield xxhash.xxh3_128_digest(text.encode()), entities, list(terms)
 
     return materialize(search_texts(texts, policy.hint, describe, _EVIDENCE)).frame
 
 
-def _disclosures(texts: DataFrame, evidence: DataFrame, policy: Policy) -> DataFrame:
+def _mentions(evidence: DataFrame) -> DataFrame:
+    return evidence.selectExpr("digest", "explode(entities) AS entity").distinct()
+
+
+def _entities(evidence: DataFrame) -> DataFrame:
+    """Each ``entity``, its number of texts, and its ``cohort``: a 128-bit hash of those texts.
+
+    Entities that stand in exactly the same texts are disclosed by the same terms. They are judged
+    together, so that a directory does not cost the product of its addresses and its names.
+    """
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.substring("digest", at, 8)))) for at in (1, 9))
+    measures = F.count("*").alias("n_entity"), F.concat_ws(":", *halves).alias("cohort")
+    return materialize(_mentions(evidence).groupBy("entity").agg(*measures)).frame
+
+
+def _disclosures(
+    texts: DataFrame, evidence: DataFrame, entities: DataFrame, policy: Policy
+) -> tuple[DataFrame, DataFrame]:
+    """The unsafe terms of each ``cohort``, with their ``disclosure``, and of each ``digest``."""
     distinct, n_texts = _without_copies(texts)
-    evidence = evidence.dropDuplicates(["digest"])
-    together = (
-        evidence.selectExpr("inline(nearby)")
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"))
-    )
-    mentions = evidence.selectExpr("explode(entities) AS entity")
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    return (
-        together.join(_term_frequencies(distinct, policy), "term")
+    # As n_both <= n_entity, a term in more texts than this cannot disclose enough.
+    n_entity = F.col("n_entity")
+    reach = F.ceil(n_entity * F.pow(n_texts / n_entity, 1 - policy.most_disclosure))
+    cohorts = materialize(
+        _mentions(evidence)
         .join(entities, "entity")
-        .select("entity", "term", _disclosure(n_texts).alias("disclosure"))
+        .select("digest", "cohort", "n_entity", reach.alias("reach"))
+        .distinct()
+    ).frame
+    rare = materialize(
+        evidence.dropDuplicates(["digest"])
+        .join(cohorts.groupBy("digest").agg(F.max("reach").alias("reach")), "digest")
+        .selectExpr("digest", "reach", "explode(terms) AS term")
+        .join(_term_frequencies(distinct, policy), "term")
+        .where("n_term <= reach")
+        .drop("reach")
+    ).frame
+    pairs = rare.join(cohorts, "digest").where("n_term <= reach")
+    disclosures = materialize(
+        pairs.groupBy("cohort", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"))
+        .select("cohort", "term", _disclosure(n_texts).alias("disclosure"))
         .where(F.round("disclosure", 12) >= policy.most_disclosure)
-    )
+    ).frame
+    return disclosures, pairs.join(disclosures, ["cohort", "term"], "semi").select("digest", "term")
 
 
 def _disclosure(n_texts: float) -> Column:

@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
 from math import log
 
 import pytest
@@ -66,11 +68,18 @@ def corpus():
     return texts + [f"{common} {prose(i, 20)}" for i in range(91)]
 
 
+def lone_words():
+    """The words that the long passage shares with no other text."""
+    words = [set(re.findall(r"\w+", text.lower())) for text in corpus()]
+    return words.pop(2).difference(*words)
+
+
 def test_disclosure_follows_the_corpus_counts(spark):
     found = disclosing_terms(documents(spark, corpus()))
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(
         {"wexlow": 1, "90417": 1, "quixby": log(96 / 4) / log(96 / 3)}
         | dict.fromkeys(["copied", "zorbel", "line", "with"], 1)
+        | dict.fromkeys(lone_words(), log(96 / 3 / (1 + 1 / 3)) / log(96 / 3))
     )
 
 
@@ -79,7 +88,8 @@ def test_unsafe_terms_are_generalised_or_removed(spark, at_any_size):
     policy = Policy(broader={"wexlow": "wexshire", "wexshire": "town", "town": "town"})
     found = by_id(sanitise(documents(spark, texts), policy))
     assert found[0].sanitised == "Write to [REMOVED] of town 9041* at [EMAIL] today"
-    assert found[2].sanitised.endswith("Thanks, [REMOVED]")
+    rest = re.sub(rf"\b({'|'.join(lone_words())})\b", "[REMOVED]", prose(0))
+    assert found[2].sanitised == f"[EMAIL] is [REMOVED] in town 9041*. {rest} [REMOVED], [REMOVED]"
     assert found[4].sanitised == "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [EMAIL]"
     assert all(found[i].sanitised == texts[i] for i in (3, *range(9, 100)))
 
@@ -98,6 +108,46 @@ def test_copies_of_a_text_do_not_make_its_ordinary_words_unsafe(spark):
     assert {found[i].sanitised for i in range(500)} == {"Regards, [REMOVED] [EMAIL]"}
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(spark):
+    filler = "and so on " * 50
+    texts = [f"Dear Vornik, {filler}desk{i} vo@mail.example" for i in range(4)]
+    texts += [f"Dear all, {filler}desk{i % 4} note{i}" for i in range(96)]
+    found = by_id(sanitise(documents(spark, texts)))
+    for i in range(4):
+        assert found[i].sanitised == f"Dear [REMOVED], {filler}desk{i} [EMAIL]"
+
+
+@pytest.mark.parametrize("limit", [0.6, 0.9])
+def test_removed_terms_equal_brute_force(spark, limit):
+    rng = random.Random(10)
+
+    def draw(form, n_values, most):
+        numbers = (int(n_values * rng.random() ** 3) for _ in range(rng.randrange(most)))
+        return tuple(sorted(set(map(form.format, numbers))))
+
+    rows = [(draw("u{}@mail.example", 150, 4), draw("w{}", 1500, 30)) for _ in range(200)]
+    rows += rng.choices(rows, k=60)
+    n = len(set(rows))
+    counts = Counter(key for row in set(rows) for key in (*row[0], *row[1], *product(*row)))
+
+    def is_unsafe(entity, term):
+        share = counts[entity, term] / counts[entity]
+        disclosure = log(n * share / (counts[term] + (1 - share) / 2)) / log(n / counts[entity])
+        return disclosure >= limit
+
+    texts = [" ".join(entities + terms) for entities, terms in rows]
+    found = by_id(sanitise(documents(spark, texts), Policy(most_disclosure=limit)))
+    for i, (entities, terms) in enumerate(rows):
+        left = ["[REMOVED]" if any(is_unsafe(e, t) for e in entities) else t for t in terms]
+        assert found[i].sanitised.split() == ["[EMAIL]"] * len(entities) + left
+
+
+def test_a_directory_loses_all_its_names(spark):
+    directory = " ".join(f"name{i} u{i}@mail.example" for i in range(20_000))
+    found = by_id(sanitise(documents(spark, [directory, "another text"])))
+    assert found[0].sanitised.split() == ["[REMOVED]", "[EMAIL]"] * 20_000
+
+
 def test_named_entities_are_protected_too(spark):
     texts = [f"Case {word}: Blue Fever, given zentrapil" for word in ("one", "two", "three")]
     texts += ["a case of given blue feverfew"] * 20
