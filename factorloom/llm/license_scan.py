@@ -48,28 +48,7 @@ def match_blocks(
     punctuation, spaces and controls, in lower case. Null and empty texts match nothing, and
     repeated rows match repeatedly.
     """
-    wordings = {
-        (label, variant): set(re.findall(_WORD, text.lower()))
-        for label, texts in templates.items()
-        for variant, text in enumerate(texts)
-    }
-    if not (0 < threshold <= 1 and wordings and all(wordings.values())):
-        raise InvalidSetting("give templates with words, and a threshold above 0 and up to 1")
-    vocabulary = sorted(set().union(*wordings.values()))
-
-    split = docs.select(
-        F.col(id_col).alias("doc_id"),
-        row_key(id_col, text_col).alias("row_key"),
-        text_of(text_col).alias("text"),
-    ).select("doc_id", "row_key", F.posexplode(F.split("text", _BLOCK_END)).alias("block", "text"))
-    # Words of no template add nothing to any containment.
-    known = F.array_distinct(F.filter(_words(F.lower("text")), lambda word: word.isin(vocabulary)))
-    blocks = materialize(split.withColumn("words", known).drop("text")).frame
-
-    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
-    frequency = dict(counted.collect())
-    by_rarity = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
-    return _join(blocks, wordings, by_rarity, Fraction(str(threshold)))
+    return _matches(docs, templates, threshold, id_col, text_col).drop("shared")
 
 
 @tidy
@@ -85,16 +64,17 @@ def scan_licenses(
 
     ``n_base`` counts the places where a phrase's words stand in a row, ``first_word`` and
     ``last_word`` are their least and greatest start among the ``n_words``, and ``base_labels`` are
-    theirs. ``labels`` adds each block's best templates: those most fully contained, of these the
-    longest, and all of them in a tie. ``score`` is the best containment of a match, else 0. Null
-    and empty texts have no words, null starts and empty lists.
+    theirs. ``labels`` adds every matching template, unless a better match in the same block holds
+    all its shared words, as "CC BY-NC" does those of "CC BY". Better means more fully contained, or
+    as fully and longer. ``score`` is the best containment of a match, else 0. Null and empty texts
+    have no words, null starts and empty lists.
     """
-    matches = match_blocks(docs, templates, threshold, id_col, text_col)
+    matches = _matches(docs, templates, threshold, id_col, text_col)
     fit = F.struct("containment", "n_shared").alias("fit")
     findings = materialize(
         matches.groupBy("row_key", "block")
-        .agg(F.max(fit).alias("best"), F.collect_set(F.struct(fit, "label")).alias("found"))
-        .selectExpr("row_key", "inline(filter(found, match -> match.fit = best))")
+        .agg(F.collect_set(F.struct(fit, "label", "shared")).alias("found"))
+        .select("row_key", F.inline(_without_covered(F.col("found"))))
         .groupBy("row_key")
         .agg(F.collect_set("label").alias("matched"), F.max("fit.containment").alias("score"))
     )
@@ -124,6 +104,47 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
 
 
+def _matches(
+    docs: DataFrame, templates: Templates, threshold: float, id_col: str, text_col: str
+) -> DataFrame:
+    """The rows of :func:`match_blocks`, with the ranks of their ``shared`` words."""
+    wordings = {
+        (label, variant): set(re.findall(_WORD, text.lower()))
+        for label, texts in templates.items()
+        for variant, text in enumerate(texts)
+    }
+    if not (0 < threshold <= 1 and wordings and all(wordings.values())):
+        raise InvalidSetting("give templates with words, and a threshold above 0 and up to 1")
+    vocabulary = sorted(set().union(*wordings.values()))
+
+    split = docs.select(
+        F.col(id_col).alias("doc_id"),
+        row_key(id_col, text_col).alias("row_key"),
+        text_of(text_col).alias("text"),
+    ).select("doc_id", "row_key", F.posexplode(F.split("text", _BLOCK_END)).alias("block", "text"))
+    # Words of no template add nothing to any containment.
+    known = F.array_distinct(F.filter(_words(F.lower("text")), lambda word: word.isin(vocabulary)))
+    blocks = materialize(split.withColumn("words", known).drop("text")).frame
+
+    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
+    frequency = dict(counted.collect())
+    by_rarity = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
+    return _join(blocks, wordings, by_rarity, Fraction(str(threshold)))
+
+
+def _without_covered(found: Column) -> Column:
+    """A block's matches, less those whose shared words all belong to one that fits better."""
+
+    def is_covered(match: Column) -> Column:
+        def covers(other: Column) -> Column:
+            own_words = F.array_except(match["shared"], other["shared"])
+            return (other["fit"] > match["fit"]) & (F.size(own_words) == 0)
+
+        return F.exists(found, covers)
+
+    return F.filter(found, lambda match: ~is_covered(match))
+
+
 def _join(
     blocks: DataFrame, wordings: dict[tuple, set[str]], by_rarity: list[str], threshold: Fraction
 ) -> DataFrame:
@@ -156,6 +177,7 @@ def _join(
             "block",
             "label",
             "variant",
+            "shared",
             "size(shared) AS n_shared",
             "size(shared) / size(template) AS containment",
         )

@@ -85,3 +85,19 @@ def test_notices_get_their_most_specific_label(spark, at_any_size):
     found = by_id(scan_licenses(docs))
     assert [found[i].labels for i in range(len(labelled))] == list(labelled.values())
     assert [found[i].score for i in (0, 3, 5)] == [1, pytest.approx(18 / 19), 0]
+
+
+def test_notices_on_one_line_all_keep_their_labels(spark, at_any_size):
+    reworded = (
+        "Redistribution and use in source and binary forms, with or without changes, are "
+        "permitted provided that the following conditions are met"
+    )
+    labelled = {
+        "Released under the BSD License or licensed under the Mozilla Public License": "bsd,mpl",
+        "All rights reserved. Licensed under CC BY-NC 4.0.": "cc-by-nc,proprietary",
+        f"All rights reserved. {reworded}": "bsd,proprietary",
+        f"All rights reserved. {TEMPLATES['gpl'][1]}": "gpl,proprietary",
+    }
+    found = by_id(scan_licenses(documents(spark, list(labelled))))
+    assert [",".join(found[i].labels) for i in range(len(labelled))] == list(labelled.values())
+    assert {row.score for row in found.values()} == {1}
