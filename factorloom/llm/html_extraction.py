@@ -5,6 +5,7 @@ is short lines far apart. The text lengths are summed over a sliding window of l
 begins where that sum surges, and ends where it dives to nothing.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from factorloom.errors import InvalidSetting
 from factorloom.llm.corpus import read_corpus, text_of, use_small_batches
-from factorloom.llm.html_lines import page_lines
+from factorloom.llm.html_lines import Line, page_lines
 
 # So many times more text is needed to be preferred to the text under a headline.
 _HEADLINE_WEIGHT = 8
+# Likewise for text that the page marks with <article> or <main>.
+_MARKED_WEIGHT = 2
 
 
 def extract_main_text(
@@ -72,7 +75,8 @@ def main_text(html: str, window: int, surge: float) -> str:
 
     The article is the stretch with the most text, and an advert or a picture may have cut others
     off from it. Those are told from sidebars and comments by being laid out like it, and by lying
-    under its headline or, if it has none, by surging themselves.
+    under its headline or, if it has none or they have their own, by surging themselves. Marked text
+    weighs more, and the stretches of one ``<article>`` count as one.
     """
     lines = page_lines(html)
     stretches = list(dense_stretches([len(line.text) for line in lines], window))
@@ -80,21 +84,32 @@ def main_text(html: str, window: int, surge: float) -> str:
         return ""
     held = [[line for line in lines[start:stop] if line.text] for start, stop, _ in stretches]
     headlines = {at: line for at, own in enumerate(held) for line in own if line.is_headline}
+    sizes = [sum(map(_weighted_length, own)) for own in held]
+    longest = [max(own, key=lambda line: len(line.text)) for own in held]
+    wholes, totals = [line.story or at for at, line in enumerate(longest)], Counter()
+    for whole, size in zip(wholes, sizes):
+        totals[whole] += size
 
-    def weight(at: int) -> int:
+    def weight(at: int) -> tuple[int, int]:
         is_headed = at in headlines or at - 1 in headlines and len(held[at - 1]) < 2
-        return sum(len(line.text) for line in held[at]) * (_HEADLINE_WEIGHT if is_headed else 1)
+        return totals[wholes[at]] * (_HEADLINE_WEIGHT if is_headed else 1), sizes[at]
 
     main = max(range(len(stretches)), key=weight)
-    region = max(held[main], key=lambda line: len(line.text)).region
+    region = longest[main].region
     headed = next((at for at in (main, main - 1) if at in headlines), None)
     around = set((region if headed is None else headlines[headed].region).lineage())
     scope = next(element for element in region.lineage() if element in around)
 
     def continues(at: int) -> bool:
-        surges = headed is None and stretches[at].peak >= surge * stretches[main].peak
+        may_surge = headed is None or at in headlines
+        surges = may_surge and stretches[at].peak >= surge * stretches[main].peak
         alike = (line.region for line in held[at] if line.region.style == region.style)
         return any(surges or scope.encloses(other) for other in alike)
 
-    kept = [s for at, s in enumerate(stretches) if at in (main, headed) or continues(at)]
+    chosen = {whole for at, whole in enumerate(wholes) if at in (main, headed) or continues(at)}
+    kept = [stretch for stretch, whole in zip(stretches, wholes) if whole in chosen]
     return "\n\n".join(line.text for line in lines[kept[0].start : kept[-1].stop] if line.text)
+
+
+def _weighted_length(line: Line) -> int:
+    return len(line.text) * (_MARKED_WEIGHT if line.element.article else 1)

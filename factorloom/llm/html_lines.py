@@ -99,6 +99,12 @@ class Line(NamedTuple):
     def is_headline(self) -> bool:
         return bool(self.text) and self.element.block.tag == "h1"
 
+    @property
+    def story(self) -> Element | None:
+        """The ``<article>`` that holds the line, if any."""
+        marked = self.element.article
+        return marked if marked and marked.tag == "article" else None
+
     @property
     def region(self) -> Element:
         """The container in which the line stands beside other blocks."""
@@ -107,27 +113,8 @@ class Line(NamedTuple):
 
 
 def page_lines(html: str) -> list[Line]:
-    """The page's lines in order, with references decoded and white space collapsed.
-
-    If the page marks its main part, all other lines are blank. A marked article has no blank ones:
-    an advert in its middle does not end it.
-    """
-    lines, sizes = list(_without_appendices(_Page(html).lines())), Counter()
-    for line in lines:
-        sizes[line.element.article] += len(line.text)
-    total = sizes.total()
-    credible = [a for a, n in sizes.items() if a and n and (a.has_headline or 4 * n >= total)]
-    # Reader comments are often marked as articles too.
-    if any(line.is_headline and not line.element.article for line in lines):
-        credible = [a for a in credible if a.has_headline or sizes[a] > 4 * sizes[None]]
-    if not credible:
-        return lines
-    main = max(credible, key=lambda a: (a.has_headline, a.tag == "article", sizes[a]))
-    return [
-        line if main.encloses(line.element) else Line("", line.element)
-        for line in lines
-        if line.text or line.element.article is not main or main.tag != "article"
-    ]
+    """The page's lines in order, with references decoded and white space collapsed."""
+    return list(_without_appendices(_Page(html).lines()))
 
 
 def _without_appendices(lines: Iterator[Line]) -> Iterator[Line]:

@@ -65,6 +65,25 @@ def test_layouts(html):
     assert extracted(html) == ARTICLE
 
 
+def test_sibling_articles_are_kept_if_they_surge():
+    html = f"<article><p>{ONE} {ONE}</article><article><p>{TWO}</article><article><p>More</article>"
+    assert extracted(html) == f"{ONE} {ONE}\n\n{TWO}"
+    assert main_text(html, window=3, surge=0.9) == f"{ONE} {ONE}"
+    assert extracted(f"<article>{BODY}</article>" * 2) == f"{ARTICLE}\n\n{ARTICLE}"
+
+
+def test_a_marked_teaser_does_not_displace_a_longer_body():
+    html = f"<article><p>{ASIDE}</article><div><p>{ONE}<p>{TWO}<p>{ONE[:200]}.</div>"
+    assert extracted(html) == f"{ONE}\n\n{TWO}\n\n{ONE[:200]}."
+    assert extracted(f"<div><p>{ONE} And more.</div><article><p>{ONE}</article>") == ONE
+
+
+def test_the_window_sets_the_bounds_of_a_marked_page():
+    html = f"<article>{BODY}</article><p>{ASIDE}"
+    assert extracted(html) == ARTICLE
+    assert main_text(html, window=4, surge=0.25) == f"{ARTICLE}\n\n{ASIDE}"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<p id='a>b'> 1 < 2 &amp;amp;\n<b>bo</b>ld<br>&#x1F99C;&nbsp;<a href=x/>&lt;p&gt;</a> "
     assert extracted(html) == "1 < 2 &amp; bold 🦜 <p>"
