@@ -62,14 +62,15 @@ class Snapshot:
         house = self.warehouse
         parts = self.parts_of(table) if parts is None else parts
         paths = [f"{house.root}/{part['folder']}" for part in parts]
-        if slices is not None:
-            wanted = {f"slice={value}" for value in slices}
-            listed = {path: Location(house.spark, path).names() for path in paths}
-            paths = [f"{path}/{name}" for path in paths for name in listed[path] if name in wanted]
         if not paths:
             return small_table(house.spark, [], house.schemas[table])
-        reader = house.spark.read.options(**house.options, recursiveFileLookup=True)
-        return reader.load(paths, house.format, house.schemas[table])
+        if slices is None:
+            reader = house.spark.read.options(**house.options, recursiveFileLookup=True)
+            return reader.load(paths, house.format, house.schemas[table])
+        # Each part is the root of its own slices, and by default Spark accepts only one root.
+        reader = house.spark.read.options(**house.options, ignoreInvalidPartitionPaths=True)
+        sliced = reader.load(paths, house.format, f"{house.schemas[table]}, slice string")
+        return sliced.where(sliced["slice"].isin([str(value) for value in slices])).drop("slice")
 
 
 class Transaction(Snapshot):

@@ -29,6 +29,19 @@ def test_tables_and_state_appear_together(spark, house):
     assert (house.read("right").count(), house.snapshot().state) == (3, {"mark": 1})
 
 
+def test_slices_of_all_parts_are_found_by_partition_pruning(spark, tmp_path):
+    hour = F.format_string("%d:00", F.col("id") % 3)
+    house = Warehouse(spark, str(tmp_path), {"events": "id bigint"}, slicing={"events": hour})
+    for start in (0, 3):
+        with house.transaction() as change:
+            change.append("events", spark.range(start, start + 3))
+    found = house.snapshot().read("events", slices=["1:00", "7:00"])
+    assert sorted(found.collect()) == [(1,), (4,)]
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "slice" in scan.partitionFilters().toString()
+    assert house.snapshot().read("events", slices=[]).isEmpty()
+
+
 def test_a_failed_transaction_leaves_only_unused_folders(spark, house):
     with pytest.raises(ZeroDivisionError), house.transaction() as change:
         change.append("left", spark.range(2))
