@@ -40,11 +40,6 @@ def normal_sums(rank: int, weight: str | None = None, target: str = "rating") ->
     ]
 
 
-def gram_matrix(rank: int, weight: str | None = None) -> Column:
-    """The sum of the outer products of ``features``, laid out like ``gram``."""
-    return F.expr(_upper_triangle([f"get(features, {dim})" for dim in range(rank)], weight))
-
-
 def solve(
     sums: DataFrame, rank: int, reg_lambda: float | Column, nonnegative: bool = False
 ) -> DataFrame:

@@ -11,8 +11,8 @@ from factorloom.functions.metrics import rmse
 from factorloom.functions.ratings import PRODUCT
 from factorloom.functions.vectors import by_dimension
 from factorloom.model import FactorModel, Vectors
-from factorloom.operators.als import fit_als
-from factorloom.operators.alternation import fit_by_joins
+from factorloom.operators.als import LeastSquares, fit_als
+from factorloom.operators.alternation import fit_vectors
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.ridge import normal_sums, solve, unpack
@@ -76,11 +76,9 @@ def warm_start(
     )
     if known.rows == 0 or n_ratings == 0:
         return None
+    rule = LeastSquares(Fit(replace(params, rank=users.rank)), known.metrics["mean"])
     with RatingMatrix(ratings, n_ratings=n_ratings) as matrix:
-        table = known.frame.selectExpr("id AS user_id", "features")
-        rated = matrix.with_partners(PRODUCT, table, "left", rows=known.rows, width=users.width)
-        start = rated.withColumn("features", F.coalesce("features", F.lit(known.metrics["mean"])))
-        return fit_by_joins(matrix, [Fit(replace(params, rank=users.rank))], start).model(0)
+        return fit_vectors(matrix, [rule], params.iterations, known.frame).model(0)
 
 
 def fold_in_items(
