@@ -61,3 +61,15 @@ def test_a_backtest_moves_no_rating_per_iteration(spark, ratings):
     feed = ratings.where("rating_id >= 50000").selectExpr("*", "int(rating_id % 2) AS delivery_no")
     history, params = ratings.where("rating_id < 50000"), AlsParams(iterations=3)
     assert bytes_per_rating(spark, lambda: backtest(history, feed, params).collect()) < 80
+
+
+def test_short_trials_are_measured_on_the_way_to_long_ones(spark, ratings):
+    trials = []
+
+    def search(*iterations):
+        grid = parameter_grid([6], [0.1], iterations)
+        return bytes_per_rating(spark, lambda: trials.append(run_trials(ratings, grid)))
+
+    assert search(1, 2, 3) < 1.1 * search(3)
+    assert trials[0][2].rmse == pytest.approx(trials[1][0].rmse)
+    assert trials[0][0].rmse == pytest.approx(run_trials(ratings, [trials[0][0].params])[0].rmse)
