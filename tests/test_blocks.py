@@ -73,3 +73,18 @@ def test_short_trials_are_measured_on_the_way_to_long_ones(spark, ratings):
     assert search(1, 2, 3) < 1.1 * search(3)
     assert trials[0][2].rmse == pytest.approx(trials[1][0].rmse)
     assert trials[0][0].rmse == pytest.approx(run_trials(ratings, [trials[0][0].params])[0].rmse)
+
+
+def test_tracing_a_fit_moves_no_rating_per_iteration(spark, ratings):
+    params, later = AlsParams(iterations=3), ratings.where("rating_id < 1000")
+    assert bytes_per_rating(spark, lambda: trace_convergence(ratings, later, params).collect()) < 60
+
+
+def test_the_ratings_of_hot_ids_count_in_the_trace(spark, as_if_huge, skewed):
+    params = AlsParams(3, 0.1, 2)
+    fitted = fit_als(skewed, params).by_side().collect()
+    last = trace_convergence(skewed, skewed.where("user_id = -7"), params).collect()[-1]
+    assert (last.n_ratings, last.n_scored) == (1200, 400)
+    assert last.train_rmse == pytest.approx(training_rmse(skewed.collect(), *split_sides(fitted)))
+    lengths = sum(row.n_ratings * np.square(row.features).sum() for row in fitted)
+    assert last.penalty == pytest.approx(0.1 * lengths)
