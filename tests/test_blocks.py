@@ -88,3 +88,7 @@ def test_the_ratings_of_hot_ids_count_in_the_trace(spark, as_if_huge, skewed):
     assert last.train_rmse == pytest.approx(training_rmse(skewed.collect(), *split_sides(fitted)))
     lengths = sum(row.n_ratings * np.square(row.features).sum() for row in fitted)
     assert last.penalty == pytest.approx(0.1 * lengths)
+
+
+def test_cross_validation_moves_no_rating_per_model(spark, ratings):
+    assert bytes_per_rating(spark, lambda: cross_validate_lambdas(ratings).collect()) < 130
