@@ -1,21 +1,15 @@
 """Other models of the same ratings."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import (
-    OTHER_SIDE,
-    PAIR,
-    PRODUCT,
-    SIDE_KEYS,
-    USER,
-    one_side,
-    stack_sides,
-)
+from factorloom.functions.ratings import PAIR, PRODUCT, SIDE_KEYS, USER, one_side
 from factorloom.model import FactorModel, Vectors
 from factorloom.operators.als import fit_als
+from factorloom.operators.alternation import fit_vectors
 from factorloom.operators.averages import DAMPING
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
@@ -28,6 +22,27 @@ from factorloom.sources.tables import usable_ratings
 CONFIDENCE = 10.0
 
 
+@dataclass(frozen=True)
+class _DampedMean:
+    """The rule of :func:`fit_biases`. An offset is a vector of one element."""
+
+    mean: float | None
+    damping: float
+
+    rank = n_terms = 1
+    unseen = range(0)
+    needs_gram = False
+
+    def first(self, ids: np.ndarray) -> np.ndarray:
+        return np.zeros((len(ids), 1))
+
+    def terms(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        return ratings - self.mean - partners
+
+    def solve(self, counts: np.ndarray, sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        return sums / (counts + self.damping)[:, None]
+
+
 def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -> DataFrame:
     """An offset from the ``global_mean`` for every user and item, fitted in alternation.
 
@@ -36,34 +51,9 @@ def fit_biases(ratings: DataFrame, damping: float = DAMPING, passes: int = 10) -
     """
     n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
     global_mean = F.lit(mean).cast("double").alias("global_mean")
-    centred = ratings.withColumn("rating", F.col("rating") - global_mean)
-    biases: dict[str, DataFrame] = {}
-    n_ids: dict[str, int] = {}
-
-    def refit(matrix: RatingMatrix, side: str) -> DataFrame:
-        other = OTHER_SIDE[side]
-        if other in biases:
-            partners = biases[other].selectExpr(f"id AS {SIDE_KEYS[other]}", "bias AS explained")
-            rated = matrix.with_partners(
-                side, partners, rows=n_ids[other], width=2, n_ids=n_ids.get(side)
-            )
-        else:
-            rated = matrix.in_order_of(side).selectExpr("*", "0D AS explained")
-        return rated.groupBy(F.expr(f"{SIDE_KEYS[side]} AS id")).agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr(f"sum(rating - explained) / (count(*) + {damping!r}D) AS bias"),
-        )
-
-    with RatingMatrix(centred, n_ratings=n_ratings) as matrix:
-        for done in range(1, passes + 1):
-            for side in (PRODUCT, USER):
-                biases[side] = refit(matrix, side)
-                # The items are only written to be counted, at first, and to be returned.
-                if side == USER or done in (1, passes):
-                    written = materialize(biases[side])
-                    biases[side], n_ids[side] = written.frame, written.rows
-    fitted = stack_sides(biases[USER], biases[PRODUCT])
-    return fitted.select("side", "id", "n_ratings", global_mean, "bias")
+    with RatingMatrix(ratings, n_ratings=n_ratings) as matrix:
+        fitted = fit_vectors(matrix, [_DampedMean(mean, damping)], passes).model(0).by_side()
+    return fitted.select("side", "id", "n_ratings", global_mean, F.expr("features[0] AS bias"))
 
 
 def fit_with_biases(

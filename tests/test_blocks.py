@@ -92,3 +92,8 @@ def test_the_ratings_of_hot_ids_count_in_the_trace(spark, as_if_huge, skewed):
 
 def test_cross_validation_moves_no_rating_per_model(spark, ratings):
     assert bytes_per_rating(spark, lambda: cross_validate_lambdas(ratings).collect()) < 130
+
+
+def test_offsets_stay_on_the_executors(spark):
+    ratings = random_ratings(spark, 400_000, n_users=200_000, n_items=50_000)
+    assert traffic(spark, lambda: fit_biases(ratings, passes=3).count())["returned"] < 1_500_000
