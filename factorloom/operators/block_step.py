@@ -141,7 +141,7 @@ class Step:
         solved = [(hot[:0], hot_counts[:0], np.empty((0, rule.rank)))]
         (numbers,) = next(layout.read("parts"), [hot[:0]])
         is_seen = (numbers < rule.unseen.start) | (numbers >= rule.unseen.stop)
-        for ids, lengths, places, ratings, parts in layout.read("ratings"):
+        for ids, lengths, places, ratings, parts in layout.ratings():
             rows = slice(None) if is_seen.all() else np.flatnonzero(is_seen[parts])
             owners = np.repeat(np.arange(len(ids)), lengths)[rows]
             counts = np.bincount(owners, minlength=len(ids))
@@ -234,7 +234,7 @@ def _solve_where(
 def _errors(layout: Parcels, own: _Solved, hot: _Solved, partners: _Partners) -> Iterator[tuple]:
     """Parts with their scored ratings' count, squared error, mean and scatter, chunk by chunk."""
     for (parts,) in layout.read("parts"):
-        for ids, lengths, places, ratings, codes in layout.read("ratings"):
+        for ids, lengths, places, ratings, codes in layout.ratings():
             among_own, is_hot = own.ids.searchsorted(ids), np.isin(ids, hot.ids)
             counts, vectors = own.counts[among_own], own.vectors[among_own]
             among_hot = hot.ids.searchsorted(ids[is_hot])

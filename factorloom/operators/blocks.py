@@ -75,6 +75,22 @@ class Parcels:
     def read(self, kind: str, model_id: int = 0) -> Iterator[list[np.ndarray]]:
         return (arrays for _, arrays in self.numbered(kind, model_id))
 
+    def ratings(self) -> Iterator[list[np.ndarray]]:
+        """Chunks of ids, their numbers of ratings, and those ratings' partner, value and part.
+
+        If the block holds the vectors of a ``base`` model, the values are less its scores.
+        """
+        shares = [vectors for (vectors,) in self.read("partner base")]
+        if not shares:
+            yield from self.read("ratings")
+            return
+        partners = np.concatenate(shares)
+        shares.clear()
+        for chunk, (own,) in zip(self.read("ratings"), self.read("base"), strict=True):
+            ids, lengths, places, values, parts = chunk
+            scores = np.einsum("ni,ni->n", own.repeat(lengths, 0), partners.take(places, 0))
+            yield [ids, lengths, places, values - scores, parts]
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -113,7 +129,7 @@ class Blocking:
 
         bundles = self.deliver(placed.mapInArrow(_bundle, PARCELS))
         built = bundles.groupBy("block").applyInArrow(build, PARCELS)
-        return self.deliver(built).sortWithinPartitions("block")
+        return self.deliver(built)
 
     def deliver(self, rows: DataFrame) -> DataFrame:
         """Move rows to the partition of their ``block``."""

@@ -55,9 +55,11 @@ class RatingMatrix(ExitStack):
             if self._blocks is None:
                 blocking = self._choose_blocking()
                 layouts = {
-                    side: self.enter_context(cached(blocking.arrange(self.ratings, side)))
+                    side: self._arrange(blocking, side).sortWithinPartitions("block")
                     for side in SIDE_KEYS
                 }
+                for layout in layouts.values():
+                    self.enter_context(cached(layout))
                 # Spark relies on the partitioning of a cached table only once it is filled.
                 map_concurrently(self.spark, DataFrame.count, layouts.values())
                 self._blocks = blocking, layouts
@@ -134,6 +136,9 @@ class RatingMatrix(ExitStack):
 
         return Blocking(count, {side: hot(side) for side in SIDE_KEYS})
 
+    def _arrange(self, blocking: Blocking, side: str) -> DataFrame:
+        return blocking.arrange(self.ratings, side)
+
     def _layout(self, kind: str, key: str, arrange: Callable[[], DataFrame]) -> DataFrame:
         with self._lock:
             if (kind, key) not in self._layouts:

@@ -3,17 +3,17 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import PAIR, PRODUCT, SIDE_KEYS, USER, one_side
+from factorloom.functions.ratings import PAIR
 from factorloom.model import FactorModel, Vectors
-from factorloom.operators.als import fit_als
+from factorloom.operators.als import fit_als, fit_together
 from factorloom.operators.alternation import fit_vectors
 from factorloom.operators.averages import DAMPING
-from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.params import THOROUGH_FIT, AlsParams
+from factorloom.operators.residuals import Residuals
+from factorloom.params import THOROUGH_FIT, AlsParams, Fit
 from factorloom.registry import job
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import usable_ratings
@@ -65,30 +65,37 @@ def fit_with_biases(
     learning from what the first vectors leave. They become two more elements of every vector, so a
     prediction is still a plain dot product and the model can be published like any other.
     """
-    hot_keys = HotKeys(ratings)
-
-    def fit_both(for_offsets: DataFrame) -> tuple[DataFrame, int, FactorModel]:
-        biases = fit_biases(for_offsets, damping, passes=2).selectExpr(
-            "side", "id", f"bias + IF(side = '{USER}', global_mean, 0) AS offset"
-        )
-        n_ids, unexplained = biases.count(), ratings
-        for side, key in SIDE_KEYS.items():
-            joined = lookup(unexplained, one_side(biases, side), key, rows=n_ids, hot_keys=hot_keys)
-            unexplained = joined.selectExpr(*PAIR, "rating - offset AS rating")
-        return biases, n_ids, fit_als(unexplained, params)
-
-    *_, first_tastes = fit_both(ratings)
-    without_taste = first_tastes.score(ratings).selectExpr(*PAIR, "rating - score AS rating")
-    biases, n_ids, tastes = fit_both(without_taste)
-
-    def extended(vectors: Vectors, side: str, elements: str) -> Vectors:
-        both = vectors.frame.join(biases.where(f"side = '{side}'"), "id")
-        features = f"concat(features, array({elements})) AS features"
-        return Vectors(both.selectExpr("id", "n_ratings", features), params.rank + 2, n_ids)
-
-    return FactorModel(
-        extended(tastes.users, USER, "offset, 1D"), extended(tastes.items, PRODUCT, "1D, offset")
-    )
+    n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
+    with RatingMatrix(ratings, n_ratings=n_ratings) as matrix:
+
+        def fit_tastes(offsets: FactorModel) -> FactorModel:
+            with Residuals(matrix, offsets) as unexplained:
+                return fit_together(unexplained, [Fit(params)]).model(0)
+
+        first_tastes = fit_tastes(_fit_offsets(matrix, mean, damping))
+        with Residuals(matrix, first_tastes) as without_taste:
+            offsets = _fit_offsets(without_taste, without_taste.mean(), damping)
+        tastes = fit_tastes(offsets)
+
+    def extended(vectors: Vectors, added: Vectors) -> Vectors:
+        both = vectors.frame.join(added.frame.selectExpr("id", "features AS added"), "id")
+        rows = both.selectExpr("id", "n_ratings", "concat(features, added) AS features")
+        return Vectors(rows, params.rank + 2, vectors.max_rows)
+
+    return FactorModel(extended(tastes.users, offsets.users), extended(tastes.items, offsets.items))
+
+
+def _fit_offsets(matrix: RatingMatrix, mean: float | None, damping: float) -> FactorModel:
+    """A model of rank 2 that predicts the mean plus the user's and the item's offset."""
+    biases = fit_vectors(matrix, [_DampedMean(mean, damping)], iterations=2).model(0)
+    bias, one = F.col("features")[0], F.lit(1.0)
+
+    def widened(vectors: Vectors, *elements: Column) -> Vectors:
+        rows = vectors.frame.withColumn("features", F.array(*elements))
+        return Vectors(rows, len(elements), vectors.max_rows)
+
+    users = widened(biases.users, bias + F.lit(mean).cast("double"), one)
+    return FactorModel(users, widened(biases.items, one, bias))
 
 
 @job

@@ -94,6 +94,19 @@ def test_cross_validation_moves_no_rating_per_model(spark, ratings):
     assert bytes_per_rating(spark, lambda: cross_validate_lambdas(ratings).collect()) < 130
 
 
+def test_residuals_are_fitted_without_joining_the_ratings(spark, ratings):
+    assert bytes_per_rating(spark, lambda: fit_with_biases(ratings, AlsParams())) < 100
+
+
+def test_residuals_of_hot_ids(spark, skewed):
+    params = AlsParams(2, 0.1, 1)
+    in_one_block = split_sides(fit_with_biases(skewed, params).by_side().collect())
+    with settings(spark, {TASK_ROWS: 600}):
+        spread = split_sides(fit_with_biases(skewed, params).by_side().collect())
+    for side, expected in zip(spread, in_one_block):
+        assert_same_vectors(side, expected)
+
+
 def test_offsets_stay_on_the_executors(spark):
     ratings = random_ratings(spark, 400_000, n_users=200_000, n_items=50_000)
     assert traffic(spark, lambda: fit_biases(ratings, passes=3).count())["returned"] < 1_500_000
