@@ -9,8 +9,9 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import stack_sides
+from factorloom.functions.ratings import PAIR, stack_sides
 from factorloom.functions.vectors import dot, unit_length
+from factorloom.limits import fits_broadcast
 from factorloom.operators.lookup import HotKeys, lookup
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import small_table
@@ -101,9 +102,14 @@ class FactorModel:
 
     def _with_score(self, pairs: DataFrame, name: str, how: str) -> DataFrame:
         hot_keys = HotKeys(pairs)
-        # Items first: there are fewer, so that join is the likelier one to need no shuffle.
-        pairs = self.items.attach(pairs, "item_id", "_item", how, hot_keys)
-        pairs = self.users.attach(pairs, "user_id", "_user", how, hot_keys)
+        # A side that is broadcast comes last, so that its vectors are not shuffled with every row.
+        sides = [(self.items, "item"), (self.users, "user")]
+        if fits_broadcast(pairs.sparkSession, self.items.max_rows, self.items.width):
+            sides.reverse()
+        others = [column for column in pairs.columns if column not in PAIR]
+        for vectors, side in sides:
+            pairs = vectors.attach(pairs, f"{side}_id", f"_{side}", how, hot_keys)
+        pairs = pairs.select(*PAIR, *others, "_item", "_user")
         return pairs.withColumn(name, dot("_user", "_item", self.rank))
 
 

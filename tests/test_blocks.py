@@ -107,6 +107,14 @@ def test_residuals_of_hot_ids(spark, skewed):
         assert_same_vectors(side, expected)
 
 
+def test_broadcast_item_vectors_are_not_shuffled_with_the_scored_rows(spark, ratings):
+    model = fit_als(ratings, AlsParams(rank=12, iterations=1))
+    only_items = {BROADCAST_BYTES: 140_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, only_items):
+        moved = traffic(spark, lambda: model.score(ratings).agg({"score": "sum"}).first())["moved"]
+    assert moved < 15 * N_RATINGS
+
+
 def test_offsets_stay_on_the_executors(spark):
     ratings = random_ratings(spark, 400_000, n_users=200_000, n_items=50_000)
     assert traffic(spark, lambda: fit_biases(ratings, passes=3).count())["returned"] < 1_500_000
