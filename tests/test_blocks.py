@@ -115,6 +115,10 @@ def test_broadcast_item_vectors_are_not_shuffled_with_the_scored_rows(spark, rat
     assert moved < 15 * N_RATINGS
 
 
+def test_comparing_histories_moves_no_rating_per_window(spark, ratings):
+    assert bytes_per_rating(spark, lambda: compare_histories(ratings, ratings).collect()) < 130
+
+
 def test_offsets_stay_on_the_executors(spark):
     ratings = random_ratings(spark, 400_000, n_users=200_000, n_items=50_000)
     assert traffic(spark, lambda: fit_biases(ratings, passes=3).count())["returned"] < 1_500_000
