@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from numpy.lib import format as npy
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from factorloom.functions.sampling import hash_ids
 PARCELS = "block int, kind string, model_id int, number int, data binary"
 _PARCEL_TYPES = (pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.binary())
 _ROWS_AT_ONCE = 1 << 18
+_CODEC, _SIZE_BYTES = "zstd", 4
 
 
 class Parcel(NamedTuple):
@@ -38,10 +40,17 @@ class Parcel(NamedTuple):
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of any shapes and number types as one value."""
+    """Arrays of any shapes and number types as one value, compressed without loss.
+
+    The n-th bytes of all elements are compressed together. Exponents and the high bytes of ids
+    vary little, which a shuffle's own codec cannot see between the other bytes.
+    """
     stream = BytesIO()
-    for array in arrays:
-        np.save(stream, array)
+    for array in (np.asarray(one, order="C") for one in arrays):
+        npy.write_array_header_1_0(stream, npy.header_data_from_array_1_0(array))
+        for plane in _byte_planes(array):
+            compressed = pa.compress(np.ascontiguousarray(plane), _CODEC)
+            stream.writelines([compressed.size.to_bytes(_SIZE_BYTES), compressed])
     return stream.getvalue()
 
 
@@ -49,10 +58,20 @@ def unpack(data: pa.BinaryScalar) -> list[np.ndarray]:
     """The arrays that were given to :func:`pack`."""
     stream, arrays = pa.BufferReader(data.as_buffer()), []
     while stream.tell() < stream.size():
-        arrays.append(np.lib.format.read_array(stream))
+        npy.read_magic(stream)
+        shape, _, dtype = npy.read_array_header_1_0(stream)
+        arrays.append(np.empty(shape, dtype))
+        for plane in _byte_planes(arrays[-1]):
+            compressed = stream.read_buffer(int.from_bytes(stream.read(_SIZE_BYTES)))
+            plane[:] = np.frombuffer(pa.decompress(compressed, len(plane), _CODEC), np.uint8)
     return arrays
 
 
+def _byte_planes(array: np.ndarray) -> np.ndarray:
+    """A view of a contiguous array whose n-th row holds the n-th byte of every element."""
+    return array.reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T
+
+
 def parcel_table(parcels: Iterable[Parcel]) -> pa.Table:
     """Rows of the schema ``PARCELS``, converted one by one so that none is held twice."""
     schema = pa.schema(zip(Parcel._fields, _PARCEL_TYPES))
