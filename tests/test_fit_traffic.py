@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from factorloom.operators.blocks import pack, unpack
+from factorloom.operators.matrix import RatingMatrix
+from tests.traffic import random_ratings, traffic
 
 
 def test_packed_arrays_are_smaller_and_keep_every_bit():
@@ -23,3 +25,8 @@ def test_packed_arrays_are_smaller_and_keep_every_bit():
     for found, given in zip(unpack(pa.scalar(pack(*arrays))), arrays, strict=True):
         assert (found.shape, found.dtype) == (given.shape, given.dtype)
         assert found.tobytes() == given.tobytes()
+
+
+def test_ratings_are_shuffled_once_per_side(spark):
+    with RatingMatrix(random_ratings(spark, 200_000, n_users=10_000, n_items=2000)) as matrix:
+        assert traffic(spark, matrix.blocks)["moved"] < 9 * matrix.size
