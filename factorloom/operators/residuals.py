@@ -57,7 +57,7 @@ class Residuals(RatingMatrix):
                 rows.append(ids.searchsorted(own))
                 yield Parcel(block, f"{side} base", 0, number, pack(features[rows[-1]]))
             row_of = np.concatenate(rows)
-            for target, (route,) in layout.numbered("routes"):
+            for target, (route, _) in layout.numbered("routes"):
                 yield Parcel(target, outgoing, 0, block, pack(features[row_of[route]]))
             hot = features[ids.searchsorted(blocking.hot[side])]
             yield Parcel(block, outgoing, 0, blocking.count, pack(hot))

@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
+from factorloom.operators.als import measure_together
 from factorloom.operators.blocks import pack, unpack
 from factorloom.operators.matrix import RatingMatrix
+from factorloom.params import AlsParams, Fit
 from tests.traffic import random_ratings, traffic
 
 
@@ -30,3 +32,14 @@ def test_packed_arrays_are_smaller_and_keep_every_bit():
 def test_ratings_are_shuffled_once_per_side(spark):
     with RatingMatrix(random_ratings(spark, 200_000, n_users=10_000, n_items=2000)) as matrix:
         assert traffic(spark, matrix.blocks)["moved"] < 9 * matrix.size
+
+
+def test_no_user_vector_travels_for_held_out_ratings(spark):
+    ratings, params = random_ratings(spark, 200_000, n_users=10_000, n_items=200), AlsParams()
+    with RatingMatrix(ratings, ratings.rating_id % 8) as matrix:
+        matrix.blocks()
+
+        def moved(fit):
+            return traffic(spark, lambda: measure_together(matrix, [fit]))["moved"]
+
+        assert moved(Fit.before(params, 1)) < 0.65 * moved(Fit(params))
