@@ -3,10 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from factorloom.operators.als import measure_together
+from factorloom.limits import BROADCAST_BYTES
+from factorloom.operators.als import fit_together, measure_together
 from factorloom.operators.blocks import pack, unpack
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.params import AlsParams, Fit
+from factorloom.sources.table_store import TableStore
+from tests.support import settings
 from tests.traffic import random_ratings, traffic
 
 
@@ -43,3 +46,19 @@ def test_no_user_vector_travels_for_held_out_ratings(spark):
             return traffic(spark, lambda: measure_together(matrix, [fit]))["moved"]
 
         assert moved(Fit.before(params, 1)) < 0.65 * moved(Fit(params))
+
+
+def test_fitted_models_are_published_without_a_shuffle(spark, tmp_path):
+    ratings = random_ratings(spark, 60_000, n_users=10_000, n_items=2000)
+    with settings(spark, {BROADCAST_BYTES: 0}), RatingMatrix(ratings) as matrix:
+        models = fit_together(matrix, [Fit(AlsParams(6, value, 1)) for value in (0.1, 0.2)])
+    store = TableStore(spark, str(tmp_path))
+    moved = traffic(spark, lambda: [store.publish(models.model(at)) for at in (0, 1)])["moved"]
+    assert moved < 1.2 * sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    stored = store.tables()
+    listed = stored.models.select("entry_id", "id")
+    rows = stored.all_factors().select("entry_id", "model_id").union(listed).collect()
+    entries, versions = zip(*sorted(rows))
+    assert len(set(entries)) == len(entries) == 2 + models.users.max_rows + models.items.max_rows
+    assert list(versions) == sorted(versions)
