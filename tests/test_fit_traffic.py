@@ -9,7 +9,8 @@ from factorloom.operators.blocks import pack, unpack
 from factorloom.operators.matrix import RatingMatrix
 from factorloom.params import AlsParams, Fit
 from factorloom.sources.table_store import TableStore
-from tests.support import settings
+from factorloom.streaming.live_scoring import NewestVersionScorer
+from tests.support import model_of, settings
 from tests.traffic import random_ratings, traffic
 
 
@@ -62,3 +63,24 @@ def test_fitted_models_are_published_without_a_shuffle(spark, tmp_path):
     entries, versions = zip(*sorted(rows))
     assert len(set(entries)) == len(entries) == 2 + models.users.max_rows + models.items.max_rows
     assert list(versions) == sorted(versions)
+
+
+def test_a_new_version_is_shuffled_once_for_scoring(spark, as_if_huge, tmp_path):
+    users = np.random.default_rng(1).normal(size=(4000, 12))
+    store = TableStore(spark, f"{tmp_path}/store")
+    store.publish(model_of(spark, dict(enumerate(users.tolist())), {1: [1.0] * 12}))
+    # A stateful stream has a session of its own, without adaptive execution.
+    streaming = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
+        if name.startswith("spark.factorloom") or streaming.conf.isModifiable(name):
+            streaming.conf.set(name, value)
+    requests = streaming.range(0, 50, numPartitions=1).selectExpr(
+        "id AS request_id", "id AS user_id", "1L AS item_id"
+    )
+    scorer = NewestVersionScorer(f"{tmp_path}/answers", store)
+    with scorer.warehouse.transaction() as change:
+        moved = traffic(spark, lambda: scorer.apply(change, requests))["moved"]
+    scorer.release()
+    assert moved < 1.8 * users.nbytes
+    scores = [row.score for row in scorer.read().orderBy("request_id").collect()]
+    np.testing.assert_allclose(scores, users[:50].sum(axis=1))
