@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_concurrently
 from factorloom.functions.metrics import rmse
-from factorloom.functions.ratings import PRODUCT
+from factorloom.functions.ratings import PAIR, PRODUCT
 from factorloom.functions.vectors import by_dimension
 from factorloom.model import FactorModel, Vectors
 from factorloom.operators.als import LeastSquares, fit_als
@@ -52,7 +52,9 @@ def challenge(
     challenger = fit_als(ratings, params, n_ratings)
 
     unseen = lookup(later, ratings.select("rating_id"), "rating_id", "left_anti", rows=n_ratings)
-    both = challenger.score(current.score(unseen, "current"), "challenger")
+    # Scoring reads its rows more than once, and would each time repeat the joins behind them.
+    unseen = materialize(unseen.select(*PAIR, "rating")).frame
+    both = challenger.score(materialize(current.score(unseen, "current")).frame, "challenger")
     n_compared, old, new = both.agg(F.count("*"), rmse("current"), rmse("challenger")).first()
     log.info("RMSE on %d ratings: current %s, challenger %s", n_compared, old, new)
     if not (n_compared and new < old):

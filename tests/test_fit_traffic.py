@@ -7,7 +7,8 @@ from factorloom.limits import BROADCAST_BYTES
 from factorloom.operators.als import fit_together, measure_together
 from factorloom.operators.blocks import pack, unpack
 from factorloom.operators.matrix import RatingMatrix
-from factorloom.params import AlsParams, Fit
+from factorloom.params import QUICK_FIT, AlsParams, Fit
+from factorloom.plans.training.updating import challenge
 from factorloom.sources.table_store import TableStore
 from factorloom.streaming.live_scoring import NewestVersionScorer
 from tests.support import model_of, settings
@@ -84,3 +85,14 @@ def test_a_new_version_is_shuffled_once_for_scoring(spark, as_if_huge, tmp_path)
     assert moved < 1.8 * users.nbytes
     scores = [row.score for row in scorer.read().orderBy("request_id").collect()]
     np.testing.assert_allclose(scores, users[:50].sum(axis=1))
+
+
+def test_a_contest_rules_out_the_trained_ratings_once(spark, tmp_path):
+    ratings = random_ratings(spark, 200_000, n_users=20, n_items=10)
+    trained, later = ratings.where("rating_id >= 100"), ratings.where("rating_id < 200")
+    store, contests = TableStore(spark, str(tmp_path)), []
+    store.publish(model_of(spark, *(dict.fromkeys(range(n), [1.0]) for n in (20, 10))))
+    with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        used = traffic(spark, lambda: contests.append(challenge(store, trained, later, QUICK_FIT)))
+    assert (contests[0].n_compared, contests[0].published) == (100, True)
+    assert used["moved"] < 5 * 200_000
