@@ -73,9 +73,18 @@ class LeastSquares:
         return minimise(systems, sums[:, len(rows) :])
 
 
-def fit_als(ratings: DataFrame, params: AlsParams, n_ratings: int | None = None) -> FactorModel:
-    """Fit usable ratings. Every rated id gets a vector, and a repeated pair counts each time."""
-    with RatingMatrix(ratings, n_ratings=n_ratings) as matrix:
+def fit_als(
+    ratings: DataFrame,
+    params: AlsParams,
+    n_ratings: int | None = None,
+    *,
+    add_repeats: bool = False,
+) -> FactorModel:
+    """Fit usable ratings. Every rated id gets a vector, and a repeated pair counts each time.
+
+    With ``add_repeats`` it counts once instead, with the sum of its ratings.
+    """
+    with RatingMatrix(ratings, n_ratings=n_ratings, add_repeats=add_repeats) as matrix:
         return fit_together(matrix, [Fit(params)]).model(0)
 
 

@@ -114,10 +114,14 @@ class Parcels:
 
 @dataclass(frozen=True)
 class Blocking:
-    """The number of blocks on each side, and each side's sorted hot ids."""
+    """The number of blocks on each side, and each side's sorted hot ids.
+
+    With ``add_repeats`` the blocks hold one rating per pair and part: the sum of those given.
+    """
 
     count: int
     hot: dict[str, np.ndarray]
+    add_repeats: bool = False
 
     def home(self, ids: np.ndarray) -> np.ndarray:
         """The block of ids that are not hot."""
@@ -131,6 +135,12 @@ class Blocking:
     def arrange(self, ratings: DataFrame, side: str) -> DataFrame:
         """The blocks of one side as ``PARCELS``, one block to a partition."""
         key, partner = SIDE_KEYS[side], SIDE_KEYS[OTHER_SIDE[side]]
+        if self.add_repeats and all(map(len, self.hot.values())):
+            # Only between two hot ids do the repeats of a pair not meet in one block.
+            both_hot = self._is_hot(side, key) & self._is_hot(OTHER_SIDE[side], partner)
+            pairs = ratings.where(both_hot).groupBy(key, partner, "part")
+            totals = pairs.agg(F.expr("sum(rating) AS rating"))
+            ratings = ratings.where(~both_hot).unionByName(totals)
         block = (
             F.when(~self._is_hot(side, key), self._home(key))
             .when(~self._is_hot(OTHER_SIDE[side], partner), self._home(partner))
@@ -214,7 +224,8 @@ class Blocking:
         is_cold, routes = ~np.isin(ids, self.hot[side]), []
         for number, span in enumerate(bounded_slices(lengths, _ROWS_AT_ONCE)):
             rows = slice(offsets[span.start], offsets[span.stop])
-            data = pack(ids[span], lengths[span], places[rows], values[rows], codes[rows])
+            chunk = lengths[span], places[rows], values[rows], codes[rows]
+            data = pack(ids[span], *(_add_repeats(*chunk) if self.add_repeats else chunk))
             yield Parcel(block, "ratings", 0, number, data)
             shape = self.count, span.stop - span.start, len(parts)
             owners = np.arange(shape[1], dtype=np.int32).repeat(lengths[span])
@@ -281,6 +292,19 @@ def _runs(file: pq.ParquetFile, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids.searchsorted(own[starts]), np.diff(starts, append=len(own))
 
 
+def _add_repeats(
+    lengths: np.ndarray, places: np.ndarray, values: np.ndarray, codes: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """A chunk of ratings with those of the same id, partner and part added up."""
+    owners = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+    order = np.lexsort((codes, places, owners))
+    places, codes = places[order], codes[order]
+    starts = np.flatnonzero(run_starts(owners, places, codes))
+    totals = np.add.reduceat(values[order], starts, dtype=np.float64)
+    totals = totals.astype(np.float16) if _fits_half(totals) else totals
+    return np.bincount(owners[starts]), places[starts], totals, codes[starts]
+
+
 def _fits_half(values: np.ndarray) -> bool:
     with np.errstate(over="ignore"):
         return np.array_equal(values.astype(np.float16), values)

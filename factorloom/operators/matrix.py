@@ -35,17 +35,23 @@ class RatingMatrix(ExitStack):
     """Usable ratings, each in a numbered ``part`` such as a fold; a context manager.
 
     Each layout that a step needs is shuffled once and stays cached, with its lineage, until the
-    ``with`` block ends. Pass ``n_ratings`` if it is known already.
+    ``with`` block ends. Pass ``n_ratings`` if it is known already. With ``add_repeats``, the
+    :meth:`blocks` hold the sum of a pair's ratings within a part as one rating.
     """
 
     def __init__(
-        self, ratings: DataFrame, part: Column | None = None, n_ratings: int | None = None
+        self,
+        ratings: DataFrame,
+        part: Column | None = None,
+        n_ratings: int | None = None,
+        *,
+        add_repeats: bool = False,
     ):
         super().__init__()
         self.spark = ratings.sparkSession
         part = F.lit(0) if part is None else F.zeroifnull(part)
         self.ratings = ratings.select(*PAIR, "rating", part.cast("bigint").alias("part"))
-        self._n_ratings = n_ratings
+        self._n_ratings, self._add_repeats = n_ratings, add_repeats
         self._hot_keys = HotKeys(self.ratings)
         self._layouts: dict[tuple[str, str], DataFrame] = {}
         self._blocks: tuple[Blocking, dict[str, DataFrame]] | None = None
@@ -136,7 +142,7 @@ class RatingMatrix(ExitStack):
         def hot(side: str) -> np.ndarray:
             return np.array(sorted(e.item for row in found for e in row[f"hot_{side}"]), np.int64)
 
-        return Blocking(count, {side: hot(side) for side in SIDE_KEYS})
+        return Blocking(count, {side: hot(side) for side in SIDE_KEYS}, self._add_repeats)
 
     def _arrange(self, blocking: Blocking, side: str) -> DataFrame:
         return blocking.arrange(self.ratings, side)

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.ratings import PAIR
 from factorloom.model import FactorModel, Vectors
 from factorloom.operators.als import fit_als, fit_together
 from factorloom.operators.alternation import fit_vectors
@@ -15,7 +14,6 @@ from factorloom.operators.matrix import RatingMatrix
 from factorloom.operators.residuals import Residuals
 from factorloom.params import THOROUGH_FIT, AlsParams, Fit
 from factorloom.registry import job
-from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import usable_ratings
 
 # How much more an implicit fit trusts a pair for each time that it was rated.
@@ -120,7 +118,6 @@ def als_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model which items users choose to rate, trusting a pair more the more often it was rated."""
-    pairs = usable_ratings(spark, data_dir).groupBy(*PAIR)
-    events = materialize(pairs.agg(F.expr("double(count(*)) AS rating")))
-    model = fit_als(events.frame, replace(THOROUGH_FIT, confidence=CONFIDENCE), events.rows)
+    events = usable_ratings(spark, data_dir).withColumn("rating", F.lit(1.0))
+    model = fit_als(events, replace(THOROUGH_FIT, confidence=CONFIDENCE), add_repeats=True)
     return model.by_side().withColumnRenamed("n_ratings", "n_partners")
